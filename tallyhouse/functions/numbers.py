@@ -10,6 +10,9 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 # U+3000 is the last white-space character in Unicode.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# Most texts are plain amounts such as '12' or '-3,50', which can skip the rules below.
+_PLAIN_AMOUNT = r"\A-?\d++(?:[.,]\d\d?)?\z"
+
 # A dot between a digit and a group of exactly three digits separates thousands.
 _THOUSANDS_DOT = r"(?<=\d)\.(?=\d{3}\b)"
 
@@ -35,16 +38,20 @@ def parse_locale_number(text: ColumnOrName, decimal_mark: str | None = None) ->
     """
     if decimal_mark not in (None, ".", ","):
         raise ValueError(f"The decimal mark must be '.' or ',', not {decimal_mark!r}")
-    comma, dot = F.lit(","), F.lit(".")
-    if decimal_mark is None:
-        grouping_mark = F.when(F.substring_index(text, ".", -1).contains(comma), dot).otherwise(comma)
-    else:
-        grouping_mark = dot if decimal_mark == "," else comma
+    text, comma, dot = as_column(text), F.lit(","), F.lit(".")
     compact = F.replace(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(" "))
-    numeral = F.replace(F.replace(compact, grouping_mark), comma, dot)
-    if decimal_mark is None:
-        numeral = F.regexp_replace(numeral, _THOUSANDS_DOT, "")
-    return F.replace(F.regexp_extract(numeral, _NUMERAL, 0), F.lit("_")).try_cast("double")
+
+    def without(grouping_mark: Column) -> Column:
+        return F.replace(F.replace(compact, grouping_mark), comma, dot)
+
+    def checked(numeral: Column) -> Column:
+        return F.replace(F.regexp_extract(numeral, _NUMERAL, 0), F.lit("_"))
+
+    if decimal_mark:
+        return checked(without(dot if decimal_mark == "," else comma)).try_cast("double")
+    comma_is_last = F.substring_index(text, ".", -1).contains(comma)
+    guessed = checked(F.regexp_replace(without(F.when(comma_is_last, dot).otherwise(comma)), _THOUSANDS_DOT, ""))
+    return F.when(text.rlike(_PLAIN_AMOUNT), F.replace(text, comma, dot)).otherwise(guessed).try_cast("double")
 
 
 def cell_value(cell: ColumnOrName, decimal_mark: str | None = None) -> Column:

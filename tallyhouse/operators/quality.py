@@ -14,6 +14,7 @@ from tallyhouse.functions.keys import UNKNOWN_KEY, product_number
 from tallyhouse.functions.numbers import AMBIGUOUS_NUMBER, cell_text, parse_locale_number
 from tallyhouse.functions.sums import decimal_sum, decimal_sum_value, merge_decimal_sums, total
 from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns, position_columns, sort_key, union_all
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.quantiles import exact_quantiles, stack_columns
 from tallyhouse.runtime import local_frame, materialize
 
@@ -125,9 +126,14 @@ def column_totals(staged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def id_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The record ids that several rows hold, with the number of distinct versions and where they differ."""
-    content = content_columns(staged)
-    versions = staged.where(F.isnotnull(feed.record_id)).groupBy(*content).agg(F.count("*").alias("_copies"))
+    """The record ids that several rows hold, with the number of distinct versions and where they differ.
+
+    Repeated ids are rare, so they are found from the id column alone, and only their rows are compared.
+    """
+    content, identified = content_columns(staged), staged.where(F.isnotnull(feed.record_id))
+    repeated = materialize(identified.groupBy(feed.record_id).count().where("count > 1").drop("count"))
+    suspects = join_lookup(identified, repeated, feed.record_id, "left_semi")
+    versions = suspects.groupBy(*content).agg(F.count("*").alias("_copies"))
 
     def name_if_differing(name: str) -> Column:
         column = F.col(quoted(name))
@@ -135,14 +141,10 @@ def id_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
         return F.when(partly_null | (F.min(column) != F.max(column)), name)
 
     compared = [name for name in staged.columns if quoted(name) in content and name != feed.record_id]
-    return (
-        versions.groupBy(F.lit(feed.name).alias("feed"), F.col(feed.record_id).alias("record_id"))
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.array_compact(F.array(*map(name_if_differing, compared))).alias("differing_columns"),
-        )
-        .where("row_count > 1")
+    return versions.groupBy(F.lit(feed.name).alias("feed"), F.col(feed.record_id).alias("record_id")).agg(
+        F.sum("_copies").alias("row_count"),
+        F.count("*").alias("versions"),
+        F.array_compact(F.array(*map(name_if_differing, compared))).alias("differing_columns"),
     )
 
 

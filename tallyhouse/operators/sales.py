@@ -28,7 +28,7 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
     """Sales per month, quarter, year and all time, for each store and the chain, with exact customer counts.
 
     A plain rollup with a distinct count would shuffle every sale eight times. Here the additive figures
-    are rolled up from store-months, and a customer travels once per store as a set of months.
+    are rolled up from store-months, and a customer travels once per store and year as a bit set of months.
     """
     dated = sales.where(_DATED).withColumns({"store_key": foreign_key("store_id"), "month": month_key("sale_date")})
     additive = (
@@ -42,16 +42,8 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
         .withColumn("store_key", store_and_chain())
         .withColumn("period", F.explode(F.array(*[period_code("month", grain) for grain in Grain])))
     )
-    periods = F.flatten(F.transform("months", lambda month: F.array(*[period_code(month, grain) for grain in Grain])))
-    visits = (
-        dated.where("customer_id IS NOT NULL")
-        .withColumn("store_key", store_and_chain())
-        .groupBy("store_key", "customer_id")
-        .agg(F.collect_set("month").alias("months"))
-        .select("store_key", "customer_id", F.explode(F.array_distinct(periods)).alias("period"))
-    )
     return (
-        union_all([additive, visits])
+        union_all([additive, _customer_periods(dated)])
         .groupBy("period", "store_key")
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
@@ -62,6 +54,30 @@ def calendar_rollup(sales: DataFrame) -> DataFrame:
     )
 
 
+def _customer_periods(dated: DataFrame) -> DataFrame:
+    """Each customer once per ``period`` in which they bought, in each store and in the chain."""
+    years = (
+        dated.where("customer_id IS NOT NULL")
+        .withColumn("store_key", store_and_chain())
+        .groupBy("store_key", "customer_id", period_code("month", Grain.YEAR).alias("year"))
+        .agg(F.expr("bit_or(shiftleft(1, month % 100))").alias("months"))
+    )
+
+    def if_active(grain: Grain, months: range) -> Column:
+        bought = F.col("months").bitwiseAND(sum(1 << month for month in months)) != 0
+        return F.when(bought, period_code(F.col("year") + months[0], grain))
+
+    is_first_year = F.row_number().over(Window.partitionBy("store_key", "customer_id").orderBy("year")) == 1
+    periods = F.array(
+        *[if_active(Grain.MONTH, range(month, month + 1)) for month in range(1, 13)],
+        *[if_active(Grain.QUARTER, range(month, month + 3)) for month in range(1, 13, 3)],
+        "year",
+        F.when(is_first_year, period_code("year", Grain.ALL)),
+    )
+    listed = years.withColumn("periods", periods).select("store_key", "customer_id", F.explode("periods").alias("period"))
+    return listed.where("period IS NOT NULL")
+
+
 def category_segment_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Quarterly revenue and profit by product category and customer segment.
 

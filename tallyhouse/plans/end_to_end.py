@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.feeds import FEEDS, HeaderMap, feeds_for
+from tallyhouse.feeds import FEEDS, HeaderMap
 from tallyhouse.models.components import DEFAULT_COMPONENTS
 from tallyhouse.plans.analytics import AnalyticsSummary, run_pca
 from tallyhouse.plans.control import RunControl
-from tallyhouse.plans.ingest import ingest_extract, ingest_workbooks
+from tallyhouse.plans.ingest import ingest_extracts, ingest_workbooks
 from tallyhouse.plans.star import build_star
-from tallyhouse.runtime import concurrently, local_frame
-from tallyhouse.sources.extracts import require_extract
+from tallyhouse.runtime import local_frame
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -63,11 +61,7 @@ def run_from_extracts(
     So after a stop or a crash the same call finishes the work, and after a new HR extract it rebuilds
     only what depends on HR.
     """
-    spark, feeds = staging.spark, feeds_for(header_map)
-    for feed in feeds:
-        require_extract(spark, extracts.get(feed.name), feed)
-    counts = concurrently(spark, [partial(ingest_extract, extracts[feed.name], feed, staging, control) for feed in feeds])
-    staged = {feed.name: count for feed, count in zip(feeds, counts)}
+    staged = ingest_extracts(extracts, staging, header_map, control)
     return _model_and_analyse(staged, staging, warehouse, report_folder, n_components, control)
 
 

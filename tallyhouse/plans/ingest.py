@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,7 @@ from tallyhouse.feeds import Feed, HeaderMap, feeds_for
 from tallyhouse.operators.cleanse import drop_repeats, read_values
 from tallyhouse.plans.control import RunControl
 from tallyhouse.runtime import concurrently, materialize
-from tallyhouse.sources.extracts import fingerprint, read_extract
+from tallyhouse.sources.extracts import fingerprint, read_extract, require_extract
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.workbooks import open_sheets, sheet_rows, unreadable_workbooks
 
@@ -70,3 +71,17 @@ def ingest_extract(path: str, feed: Feed, staging: Staging, control: RunControl
         return staging.write(feed, drop_repeats(read_values(extract, feed)), built_from=inputs)
 
     return control.produce(staging.table(feed), inputs, stage).rows_written
+
+
+def ingest_extracts(
+    extracts: Mapping[str, str],
+    staging: Staging,
+    header_map: HeaderMap | None = None,
+    control: RunControl = RunControl(),
+) -> dict[str, int]:
+    """Stage the extracts of all three feeds, given as feed name -> path. Nothing is written if one is missing."""
+    spark, feeds = staging.spark, feeds_for(header_map)
+    for feed in feeds:
+        require_extract(spark, extracts.get(feed.name), feed)
+    jobs = [partial(ingest_extract, extracts[feed.name], feed, staging, control) for feed in feeds]
+    return {feed.name: count for feed, count in zip(feeds, concurrently(spark, jobs))}

@@ -19,6 +19,10 @@ def per_measure(select: Callable[[Feed, str], str]) -> str:
     return union(select(feed, measure) for feed in FEEDS for measure in feed.measures)
 
 
+def without_nan(value: str) -> str:
+    return f"if(isnan({value}), NULL, {value})"
+
+
 def number(text: str) -> str:
     """A text read as a number. DuckDB has no lookbehind, so thousands dots are marked in two passes."""
     compact = rf"replace(regexp_replace({text}, '^[\s\pZ\x0b\x85]+|[\s\pZ\x0b\x85]+$', '', 'g'), ' ', '')"
@@ -63,12 +67,12 @@ def content(feed: Feed) -> str:
 
 
 def staged(feed: Feed) -> str:
-    cleaned = ", ".join(f"nullif({measure}, 'NaN') AS {measure}" for measure in feed.measures)
+    cleaned = ", ".join(f"{without_nan(measure)} AS {measure}" for measure in feed.measures)
     return f"(SELECT * REPLACE ({cleaned}) FROM staged_{feed.name})"
 
 
 def delivered(feed: Feed) -> str:
-    values = [f"coalesce(nullif(r.{m}.num, 'NaN'), {number(f'r.{m}.text')}) AS {m}" for m in feed.measures]
+    values = [f"coalesce({without_nan(f'r.{m}.num')}, {number(f'r.{m}.text')}) AS {m}" for m in feed.measures]
     values.append(f"{timestamp(f'r.{feed.date_column}')} AS {feed.date_column}")
     return f"(SELECT * REPLACE ({', '.join(values)}) FROM raw_{feed.name} r)"
 

@@ -37,7 +37,7 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged ids that occur more than once, and whether their rows agree."""
     data = Dataset(spark, data_dir)
-    return union_all(quality.id_conflicts(data.staged(feed), feed) for feed in FEEDS)
+    return union_all(concurrently(spark, [partial(quality.id_conflicts, data.staged(feed), feed) for feed in FEEDS]))
 
 
 def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

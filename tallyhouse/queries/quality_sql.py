@@ -9,7 +9,8 @@ _LOST_NUMBERS = sql.per_measure(
     lambda feed, measure: f"""
         SELECT '{feed.name}' AS feed, row_no, '{measure}' AS column_name, {measure}.text AS cell_text,
                'bad_number' AS reason
-        FROM raw_{feed.name} WHERE nullif({measure}.num, 'NaN') IS NULL AND {sql.number(f"{measure}.text")} IS NULL"""
+        FROM raw_{feed.name}
+        WHERE {sql.without_nan(f"{measure}.num")} IS NULL AND {sql.number(f"{measure}.text")} IS NULL"""
 )
 _LOST_DATES = sql.per_feed(
     lambda feed: f"""
@@ -25,7 +26,7 @@ AMBIGUOUS_NUMBER_AUDIT = sql.per_measure(
                coalesce(sum(regexp_replace(t, '[.,]', '')::DOUBLE), 0) AS total_as_thousands,
                coalesce(sum(replace(t, ',', '.')::DOUBLE), 0) AS total_as_decimals
         FROM (SELECT nullif(regexp_extract(replace({measure}.text, ' ', ''), '^[+-]?\d\d?\d?[.,]\d\d\d$'), '') AS t
-              FROM raw_{feed.name} WHERE nullif({measure}.num, 'NaN') IS NULL AND {measure}.text IS NOT NULL)"""
+              FROM raw_{feed.name} WHERE {sql.without_nan(f"{measure}.num")} IS NULL AND {measure}.text IS NOT NULL)"""
 )
 
 INGEST_RECONCILIATION = sql.per_feed(

@@ -69,6 +69,19 @@ REORDER_LIST = f"""
     FROM {sql.latest_counts(STAGED_INVENTORY)} WHERE stock_qty <= reorder_level
 """
 
+STOCKOUT_EPISODES = f"""
+    WITH counts AS (
+        SELECT product_key, warehouse_key, snapshot_date, arg_max(stock_qty, row_no) <= 0 AS is_out
+        FROM {sql.usable_counts(STAGED_INVENTORY)} GROUP BY 1, 2, 3),
+    numbered AS (
+        SELECT *, count(*) FILTER (NOT is_out) OVER timeline AS run, lead(snapshot_date) OVER timeline AS next_count
+        FROM counts WINDOW timeline AS (PARTITION BY product_key, warehouse_key ORDER BY snapshot_date))
+    SELECT product_key, warehouse_key, min(snapshot_date) AS started_at,
+           last(next_count ORDER BY snapshot_date) AS restocked_at, count(*) AS snapshots,
+           (restocked_at::DATE - started_at::DATE)::INT AS days_out
+    FROM numbered WHERE is_out GROUP BY product_key, warehouse_key, run
+"""
+
 _TODAY = "(SELECT max(sale_date)::DATE FROM staged_sales)"
 STOCK_COVER_DAYS = f"""
     SELECT product_key, stock_on_hand, coalesce(units, 0) AS units_sold,

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.files import Files
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+
 SUMMARY_ROWS = 50_000
 """The most rows that :func:`settle` keeps in memory."""
 
@@ -39,8 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tallyhouse/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the session's own part of the shared folder."""
+    root = _scratch_roots.setdefault(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
+    return f"{root}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch space that this session made. DataFrames that still read from it stop working."""
+    root = _scratch_roots.pop(spark, None)
+    if root:
+        system, location = Files(spark).locate(root)
+        system.delete(location, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

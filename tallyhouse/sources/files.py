@@ -15,35 +15,36 @@ class Files:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """The Hadoop ``FileSystem`` and ``Path`` of a path."""
         location = self._path(path)
         return location.getFileSystem(self._conf), location
 
     def exists(self, pattern: str) -> bool:
         """Whether a path, or anything matching a glob pattern, exists."""
-        system, location = self._locate(pattern)
+        system, location = self.locate(pattern)
         return bool(system.globStatus(location))
 
     def modified_at(self, path: str) -> int:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getFileStatus(location).getModificationTime()
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the match of a glob pattern that sorts last."""
-        system, location = self._locate(pattern)
+        system, location = self.locate(pattern)
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def child_names(self, folder: str) -> list[str]:
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         return [status.getPath().getName() for status in system.listStatus(location)]
 
     def make_folder(self, folder: str) -> None:
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,7 +52,7 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.create(location, True)
         try:
             stream.write(text.encode())
@@ -67,11 +68,11 @@ class Files:
     def copy(self, source: str, target: str) -> None:
         """Give the file ``target`` the content of the file ``source``."""
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
-        copy(*self._locate(source), *self._locate(target), False, self._conf)
+        copy(*self.locate(source), *self.locate(target), False, self._conf)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
-        system, location = self._locate(target)
+        system, location = self.locate(target)
         if system.exists(location):
             raise FileExistsError(target)
         if not system.rename(self._path(source), location):

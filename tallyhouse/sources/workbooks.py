@@ -68,9 +68,9 @@ def open_sheets(workbooks: DataFrame) -> DataFrame:
     one row, with a ``problem`` and no cells.
     """
     workbooks = workbooks.select("workbook_id", "feed", "file_name", "xlsx_bytes")
-    # Unpacking costs far more than reading, so a few small input files should still occupy every core.
+    # Unpacking costs far more than reading, so an input of few splits is dealt out evenly first.
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.rdd.getNumPartitions() * 2 <= cores:
+    if workbooks.rdd.getNumPartitions() <= 2 * cores:
         workbooks = workbooks.repartition(cores, "workbook_id")
     labels = workbooks.drop("xlsx_bytes").schema
     sheet = StructField("sheet", from_arrow_type(xlsx.SHEET_PART, prefer_timestamp_ntz=True))

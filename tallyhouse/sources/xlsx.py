@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -38,7 +39,8 @@ SHEET_PART = pa.struct(
     ]
 )
 ROWS_PER_PART = 200
-_ROWS_PER_BATCH = 20_000
+_ROWS_PER_BATCH = 2_000
+_STREAMED_BYTES = 2**20
 
 # The built-in number formats that show a date or time (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -76,16 +78,15 @@ class _Workbook:
 
     def rows(self) -> Iterator[tuple[int, list[tuple]]]:
         """(row number, cells) for each row of the first sheet that has a non-empty cell."""
-        row_tag, cell_tag, number = f"{self._ns}row", f"{self._ns}c", 0
-        for _, row in ElementTree.iterparse(self._archive.open(self._sheet_path)):
-            if row.tag != row_tag:
-                continue
-            number, column, cells = int(row.get("r", number + 1)), 0, []
+        cell_tag, value_tag, number = f"{self._ns}c", f"{self._ns}v", 0
+        for row in self._elements(self._sheet_path, f"{self._ns}row"):
+            column, address, cells = 0, "", []
             for cell in row.findall(cell_tag):
-                address = cell.get("r")
-                number, column = _position(address) if address else (number, column + 1)
-                if content := self._content(cell):
+                address = cell.get("r", "")
+                column = _column_number(address.rstrip(string.digits)) or column + 1
+                if content := self._content(cell, cell.findtext(value_tag)):
                     cells.append((column, *content))
+            number = int(address.lstrip(string.ascii_letters) or row.get("r", number + 1))
             if not 0 < number <= _LARGEST_POSITION:
                 raise ValueError(f"impossible row number {number}")
             if cells:
@@ -95,6 +96,12 @@ class _Workbook:
     def _parse(self, path: str | None) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(path)) if path else ElementTree.Element("absent")
 
+    def _elements(self, path: str, tag: str) -> Iterator[ElementTree.Element]:
+        """A part's elements with a tag. A large part is streamed, which is slower but never holds its whole tree."""
+        if self._archive.getinfo(path).file_size < _STREAMED_BYTES:
+            return iter(list(self._parse(path).iter(tag)))
+        return (element for _, element in ElementTree.iterparse(self._archive.open(path)) if element.tag == tag)
+
     def _links(self, path: str) -> dict[str, str]:
         """Where a part's relationships lead, both by their id and by their type."""
         folder, name = posixpath.split(path)
@@ -114,12 +121,12 @@ class _Workbook:
 
     def _text(self, item: ElementTree.Element) -> str:
         """A plain or rich string. Phonetic hints are no part of it."""
-        runs = [item, *item.findall(f"{self._ns}r")]
-        return _unescape("".join(run.findtext(f"{self._ns}t", "") for run in runs))
+        tag = f"{self._ns}t"
+        return _unescape("".join([run.findtext(tag, "") for run in (item, *item.findall(f"{self._ns}r"))]))
 
-    def _content(self, cell: ElementTree.Element) -> tuple | None:
+    def _content(self, cell: ElementTree.Element, stored: str | None) -> tuple | None:
         """(kind, num, text, date) of a cell, or None if it is empty. A formula counts as its stored result."""
-        match cell.get("t"), cell.findtext(f"{self._ns}v"):
+        match cell.get("t"), stored:
             case "inlineStr", _:
                 text = "".join(map(self._text, cell.findall(f"{self._ns}is")))
             case _, None | "":
@@ -154,15 +161,14 @@ def _unescape(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _position(address: str) -> tuple[int, int]:
-    """The row and column, counted from 1, of an address such as 'AB12'."""
-    letters = address.rstrip("0123456789")
+def _column_number(letters: str) -> int:
+    """1 for 'A' and 28 for 'AB'; 0 for a cell without an address."""
     if len(letters) > 3:
-        raise ValueError(f"impossible cell address {address}")
-    column = 0
-    for letter in letters.upper():
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(address[len(letters) :]), column
+        raise ValueError(f"impossible column {letters}")
+    number = 0
+    for letter in letters:
+        number = number * 26 + int(letter, 36) - 9
+    return number
 
 
 def _sheet_parts(content: bytes | None) -> list[tuple]:

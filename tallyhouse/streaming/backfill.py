@@ -32,6 +32,9 @@ class Backfill:
             numbered = rows.withColumn("delivery", delivery_number(rows, rows.columns[0], deliveries))
             numbered.write.partitionBy("delivery").parquet(f"{self._waiting}/{name}")
             self._files.make_folder(self.landings[name].folder)
+            # An empty backlog still lands once, so that the job creates its tables.
+            if not self._files.exists(f"{self._waiting}/{name}/delivery=0"):
+                rows.write.parquet(f"{self._waiting}/{name}/delivery=0")
 
         concurrently(spark, [partial(cut, name, rows) for name, rows in backlogs.items()])
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallyhouse.session import start_session
+from tests.support.awkward import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,14 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module", params=["awkward_data", "small_data"])
+def data_dir(request):
+    """Each of the two data folders that whole queries are checked on."""
+    return request.getfixturevalue(request.param)
