@@ -15,6 +15,9 @@ from tallyhouse.runtime import materialize
 # Frequency and spending have long tails, so they are compared on a log scale.
 _COORDINATES = ("double(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))")
 
+# The search ends once no centre moves by more than this many standard deviations.
+_SETTLED_MOVE = 0.005
+
 
 def cluster_customers(customers: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add ``cluster`` to customers that have all three RFM metrics. Cluster 0 spends least.
@@ -25,10 +28,11 @@ def cluster_customers(customers: DataFrame, clusters: int = 4, seed: int = 0) ->
     if placed is None:
         return customers.limit(0).withColumn("cluster", F.lit(0))
     points = materialize(placed.groupBy("point").agg(F.count("*").alias("customers")))
-    # The search ends once no centre moves by more than this many standard deviations.
-    kmeans = KMeans(weightCol="customers", k=clusters, seed=seed, maxIter=100, tol=0.005)
-    model = kmeans.fit(points.withColumn("features", array_to_vector(F.col("point"))))
-    centres = _without_idle_centres(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    centres = [row.point for row in points.take(clusters + 1)]
+    if len(centres) > clusters:
+        kmeans = KMeans(weightCol="customers", k=clusters, seed=seed, maxIter=100, tol=_SETTLED_MOVE)
+        model = kmeans.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+        centres = _without_idle_centres(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
     return _assign(placed, sorted(centres, key=lambda centre: centre[::-1])).drop("point", "distance")
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split skewed join partitions even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets staging read Parquet that pandas wrote, with timestamps in nanoseconds.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs repeat the same plans on several feeds, passes and batches; keep their compiled code.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed, Role
-from tallyhouse.functions.dates import month_key
+from tallyhouse.functions.dates import month_key, timestamp_literal
 from tallyhouse.operators.cleanse import EXTRACT_POSITION, WORKBOOK_POSITION, read_values
 from tallyhouse.sources.extracts import EXPORTED_CSV
 from tallyhouse.sources.files import Files
@@ -103,9 +103,9 @@ class Staging:
             if spare and current.file_format == "parquet":
                 yield partial(self._read_version, table, spare)
         files = Files(self.spark)
-        loaders = {f"{table.path}.parquet": self._read_parquet, f"{table.path}.csv": partial(self._read_csv, feed)}
+        loaders = {f"{table.path}.parquet": self._read_plain_parquet, f"{table.path}.csv": self._read_plain_csv}
         for path in sorted(filter(files.exists, loaders), key=files.modified_at, reverse=True):
-            yield partial(loaders[path], path)
+            yield partial(loaders[path], feed, path)
 
     def _read_version(self, table: Table, version: Version) -> DataFrame:
         paths = table.paths(version)
@@ -117,7 +117,15 @@ class Staging:
         """Merging the schemas opens every footer, so a truncated file fails here and not halfway through a job."""
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
-    def _read_csv(self, feed: Feed, path: str) -> DataFrame:
+    def _read_plain_parquet(self, feed: Feed, path: str) -> DataFrame:
+        """Nanosecond timestamps load only under ``spark.sql.legacy.parquet.nanosAsLong``, and then as integers."""
+        rows = self._read_parquet(path)
+        if (feed.date_column, "bigint") not in rows.dtypes:
+            return rows
+        micros = F.expr(f"{feed.date_column} div 1000")
+        return rows.withColumn(feed.date_column, F.timestamp_add("MICROSECOND", micros, timestamp_literal("1970-01-01")))
+
+    def _read_plain_csv(self, feed: Feed, path: str) -> DataFrame:
         """Staged values are already clean, so they are cast and never read by the locale rule again."""
         text = self.spark.read.options(**EXPORTED_CSV).csv(path)
         roles = {**dict.fromkeys([*EXTRACT_POSITION, *WORKBOOK_POSITION], Role.ID), **feed.roles}

@@ -36,6 +36,7 @@ LOSSLESS_CSV = {
     "lineSep": "\n",
     "quoteAll": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -48,11 +49,11 @@ class Journal:
 
     def __init__(self, files: Files, folder: str):
         self._files = files
-        self._folder = folder
+        self.folder = folder
 
     def latest(self) -> int:
         """The current entry's number, or 0 if there is none."""
-        name = self._files.last_match(f"{self._folder}/*.json")
+        name = self._files.last_match(f"{self.folder}/*.json")
         return int(name.removesuffix(".json")) if name else 0
 
     def read(self, number: int) -> dict:
@@ -63,7 +64,7 @@ class Journal:
         self._files.publish_text(self._path(number), json.dumps(entry, indent=1))
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}.json"
+        return f"{self.folder}/{number:08d}.json"
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from tallyhouse.session import start_session
+from tallyhouse.sources.staging import Staging
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_data
 
 
@@ -49,3 +51,13 @@ def awkward_data(tmp_path_factory):
 def data_dir(request):
     """Each of the two data folders that whole queries are checked on."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def staging(spark, tmp_path):
+    return Staging(spark, tmp_path / "staging")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse")
