@@ -13,12 +13,12 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # Most texts are plain amounts such as '12' or '-3,50', which can skip the rules below.
 _PLAIN_AMOUNT = r"\A-?\d++(?:[.,]\d\d?)?\z"
 
-# A dot between a digit and a group of exactly three digits separates thousands.
+# What stands between digits only for readability: a dot before exactly three digits, and an underscore.
 _THOUSANDS_DOT = r"(?<=\d)\.(?=\d{3}\b)"
+_DIGIT_UNDERSCORE = r"(?<=\d)_(?=\d)"
 
-# Spark's own cast also takes '7d', '0x1p3' and 'nan', so texts are checked against this grammar first.
-_DIGITS = r"\d++(?:_\d++)*+"
-_NUMERAL = rf"(?i)\A[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?|inf(?:inity)?)\z"
+# Spark's cast checks a numeral's grammar, but also takes '7d', '0x1p3' and 'nan'. These alphabets shut those out.
+_NUMERAL_ALPHABET = rf"(?i)\A[{_WHITE_SPACE}]*+(?:[-+\d.,_e ]++|[-+infty ]++)[{_WHITE_SPACE}]*+\z"
 
 # One separator followed by three digits, as in '2,375': thousands to some senders, decimals to others.
 AMBIGUOUS_NUMBER = r"\A[+-]?\d{1,3}[.,]\d{3}\z"
@@ -41,17 +41,15 @@ def parse_locale_number(text: ColumnOrName, decimal_mark: str | None = None) ->
     text, comma, dot = as_column(text), F.lit(","), F.lit(".")
     compact = F.replace(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(" "))
 
-    def without(grouping_mark: Column) -> Column:
-        return F.replace(F.replace(compact, grouping_mark), comma, dot)
-
-    def checked(numeral: Column) -> Column:
-        return F.replace(F.regexp_extract(numeral, _NUMERAL, 0), F.lit("_"))
+    def numeral(grouping_mark: Column, fillers: str) -> Column:
+        return F.regexp_replace(F.replace(F.replace(compact, grouping_mark), comma, dot), fillers, "")
 
+    is_readable = text.rlike(_NUMERAL_ALPHABET)
     if decimal_mark:
-        return checked(without(dot if decimal_mark == "," else comma)).try_cast("double")
+        return F.when(is_readable, numeral(dot if decimal_mark == "," else comma, _DIGIT_UNDERSCORE)).try_cast("double")
     comma_is_last = F.substring_index(text, ".", -1).contains(comma)
-    guessed = checked(F.regexp_replace(without(F.when(comma_is_last, dot).otherwise(comma)), _THOUSANDS_DOT, ""))
-    return F.when(text.rlike(_PLAIN_AMOUNT), F.replace(text, comma, dot)).otherwise(guessed).try_cast("double")
+    guessed = numeral(F.when(comma_is_last, dot).otherwise(comma), f"{_THOUSANDS_DOT}|{_DIGIT_UNDERSCORE}")
+    return F.when(text.rlike(_PLAIN_AMOUNT), F.replace(text, comma, dot)).when(is_readable, guessed).try_cast("double")
 
 
 def cell_value(cell: ColumnOrName, decimal_mark: str | None = None) -> Column:

@@ -13,6 +13,12 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 _QUARTER_SLOTS = 20
 _ALL_TIME = -1
 
+MONTHS_OF_SLOT = {
+    0: range(1, 13),
+    **{month: range(month, month + 1) for month in range(1, 13)},
+    **{_QUARTER_SLOTS + quarter: range(3 * quarter - 2, 3 * quarter + 1) for quarter in range(1, 5)},
+}
+
 
 class Grain(Enum):
     MONTH = "month"

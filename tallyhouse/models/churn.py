@@ -48,7 +48,8 @@ def predict_churn(sales: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame
         .groupBy("customer_id")
         .agg(_snapshot(-training_days, 0).alias("training"), _snapshot(0, period_days).alias("test"))
     )
-    training, test = (customers.select("customer_id", f"{use}.*").where("purchases > 0") for use in ("training", "test"))
+    training = customers.select("training.*").where("purchases > 0")
+    test = customers.select("customer_id", "test.*").where("purchases > 0")
     return test.select("customer_id", "days_since_sale", "churned", _learn(training).alias("churn_probability"))
 
 

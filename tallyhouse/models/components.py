@@ -176,6 +176,6 @@ class Components:
 
 def vector_features(rows: DataFrame, column: str, width: int) -> DataFrame:
     """Spread the vectors that have ``width`` entries over as many double columns. Non-finite entries become null."""
-    entries = [f"double({quoted(column)}[{index}])" for index in range(width)]
-    finite = [f"if(abs({entry}) < double('inf'), {entry}, NULL) AS x{index}" for index, entry in enumerate(entries)]
-    return rows.where(F.size(quoted(column)) == width).selectExpr(*finite)
+    finite = F.transform(quoted(column), lambda entry: F.when(F.abs(entry) < np.inf, entry.cast("double")))
+    vectors = rows.where(F.size(quoted(column)) == width).select(finite.alias("vector"))
+    return vectors.selectExpr(*[f"get(vector, {index}) AS x{index}" for index in range(width)])

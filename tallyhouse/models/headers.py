@@ -10,6 +10,7 @@ Three kinds of evidence are combined:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import FEEDS, Feed, Role
 from tallyhouse.operators.cleanse import union_all
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.sources.workbooks import header_audit, headed_cells, read_cell
+from tallyhouse.runtime import settle
+from tallyhouse.sources.workbooks import headed_cells, header_audit, read_cell
 
 MIN_CONFIDENCE = 0.4
 """Below this, no column is suggested. A good name or well-fitting values can each reach it alone."""
@@ -26,8 +28,11 @@ MIN_CONFIDENCE = 0.4
 def _name_similarity(header: Column, names: Column) -> Column:
     """1 less the edit distance per character to the closest of ``names``, ignoring case and punctuation."""
 
+    def letters(text: Column) -> Column:
+        return F.regexp_replace(F.translate(text, ascii_uppercase, ascii_lowercase), r"[^\p{L}\p{N}]", "")
+
     def similarity(name: Column) -> Column:
-        left, right = (F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", "") for text in (header, name))
+        left, right = letters(header), letters(name)
         return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
 
     return F.array_max(F.transform(names, similarity))
@@ -49,7 +54,7 @@ def _value_similarity(sheets: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Per feed, stray header and column: the overlap of their distributions over value classes, from 0 to 1."""
     cells = union_all(headed_cells(sheets, feed) for feed in feeds).where("cell.kind != 'error'")
     heading = ["feed", "header", "column_name"]
-    shares = (
+    shares = settle(
         cells.withColumn("number", read_cell(F.col("cell"), Role.MEASURE))
         .withColumn("header", F.when(F.isnull("column_name"), F.col("header")))
         .groupBy(*heading, _value_class(F.col("cell")).alias("class"))

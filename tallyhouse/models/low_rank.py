@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.models.components import leading_axes, require_finite, required_medians
-from tallyhouse.operators.matrix import WIDEST_SQL_MATRIX, Scaler, grouped_moments, mean_and_covariance, offsets_sql
+from tallyhouse.operators.matrix import WIDEST_SQL_MATRIX, Scaler, grouped_moments, mean_and_covariance, moment_terms
 from tallyhouse.runtime import local_frame
 
 
@@ -45,21 +45,17 @@ def impute_low_rank(
     # At most 2^12 rows, one per pattern.
     formulas = local_frame(
         rows.sparkSession,
-        [(pattern, matrix.T.tolist()) for pattern, matrix in zip(patterns, weights)],
-        "_pattern int, _weights array<array<double>>",
+        [(pattern, *matrix.ravel()) for pattern, matrix in zip(patterns, weights)],
+        "_pattern int, " + ", ".join(f"_w{term}_{target} double" for term, target in np.ndindex(weights[0].shape)),
     )
-    terms = ["1D", *offsets_sql(medians)]
-    estimates = {
-        name: F.coalesce(
-            nan_to_null(quoted(name)),
-            F.expr(" + ".join(f"{term} * _weights[{target}][{source}]" for source, term in enumerate(terms))),
-        )
-        for target, name in enumerate(columns)
-    }
+
+    def estimate(target: int) -> Column:
+        return F.expr(" + ".join(f"_x{term} * _w{term}_{target}" for term in range(len(columns) + 1)))
+
     return (
-        rows.withColumn("_pattern", gap_pattern)
+        rows.select("*", gap_pattern.alias("_pattern"), *moment_terms(medians))
         .join(F.broadcast(formulas), "_pattern", "left")
-        .withColumns(estimates)
+        .withColumns({name: F.coalesce(nan_to_null(quoted(name)), estimate(n)) for n, name in enumerate(columns)})
         .select(*map(quoted, rows.columns), F.bit_count("_pattern").alias(counter))
     )
 

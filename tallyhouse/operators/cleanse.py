@@ -14,6 +14,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.keys import number_to_id, text_to_id
 from tallyhouse.functions.numbers import cell_value, nan_to_null, parse_locale_number
+from tallyhouse.operators.joins import BROADCAST_ROWS
 
 # Columns that say where and when a row arrived. They are no part of its content.
 EXTRACT_POSITION = ("row_no",)
@@ -139,14 +140,20 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return _collapse_repeats(rows)
 
 
-def unseen_rows(delivered: DataFrame, *stored: DataFrame) -> DataFrame:
-    """The delivered rows, without repeats, whose content is in none of the ``stored`` tables.
+def unseen_rows(delivered: DataFrame, stored: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The delivered rows, without repeats, whose content is not among the ``stored`` rows.
 
     One aggregation does the work of a deduplication and an anti-join, and unlike the join it is
     indifferent to a row that was stored or sent a billion times. An absent column equals null.
+    A delivery of up to ``broadcast_rows`` rows first narrows the stored rows to those with its ids, so
+    that a small delivery never shuffles a large table.
     """
-    known = [table.select(*content_columns(table), F.lit(True).alias("_stored")) for table in stored]
-    rows = union_all([delivered.withColumn("_stored", F.lit(False)), *known])
+    known = stored.select(*content_columns(stored))
+    ids = [quoted(name) for name, kind in known.dtypes if kind == Role.ID.value and (name, kind) in delivered.dtypes]
+    if ids and delivered.count() <= broadcast_rows:
+        wanted = F.broadcast(delivered.select(F.xxhash64(*ids).alias("_ids")))
+        known = known.join(wanted, F.xxhash64(*ids) == F.col("_ids"), "left_semi")
+    rows = union_all([delivered.withColumn("_stored", F.lit(False)), known.withColumn("_stored", F.lit(True))])
     return _collapse_repeats(rows, F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
 
 

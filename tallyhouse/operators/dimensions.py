@@ -31,7 +31,8 @@ def date_bounds(rows: DataFrame, column: str) -> DataFrame:
 def date_spine(rows: DataFrame, column: str) -> DataFrame:
     """Every ``date`` from the first to the last day of a timestamp column, gaps included."""
     offsets = F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))).alias("offset")
-    return date_bounds(rows, column).select("first_day", offsets).select(F.date_add("first_day", "offset").alias("date"))
+    days = date_bounds(rows, column).select("first_day", offsets)
+    return days.select(F.date_add("first_day", "offset").alias("date"))
 
 
 def dim_date(sales: DataFrame) -> DataFrame:

@@ -66,9 +66,8 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
     whole_month = rest_of_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stocked_at = F.when(~F.col("is_out"), F.col("snapshot_date"))
     runs = (
-        counts.withColumns(
-            {"next_stocked": F.min(stocked_at).over(rest_of_month), "first_stocked": F.min(stocked_at).over(whole_month)}
-        )
+        counts.withColumn("next_stocked", F.min(stocked_at).over(rest_of_month))
+        .withColumn("first_stocked", F.min(stocked_at).over(whole_month))
         .where("is_out OR snapshot_date = first_stocked")
         .groupBy(*LOCATION, "month", "first_stocked", "next_stocked")
         .agg(
@@ -78,7 +77,8 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
         # A run with stock before and after it in its own month is complete, and gets a window to itself.
         .withColumn("complete_run", F.expr("if(next_stocked > first_stocked, next_stocked, NULL)"))
     )
-    later_runs = Window.partitionBy(*LOCATION, "complete_run").orderBy(F.desc("month"), F.desc_nulls_first("next_stocked"))
+    latest_first = [F.desc("month"), F.desc_nulls_first("next_stocked")]
+    later_runs = Window.partitionBy(*LOCATION, "complete_run").orderBy(*latest_first)
     return (
         runs.withColumn("restocked_at", F.min("next_stocked").over(later_runs))
         .where("snapshots > 0")

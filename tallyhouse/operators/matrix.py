@@ -62,17 +62,17 @@ def offsets_sql(medians: Mapping[str, float]) -> list[str]:
     return [f"coalesce(nanvl({quoted(name)}, NULL) - {double_sql(median)}, 0)" for name, median in medians.items()]
 
 
-def _moment_terms(medians: Mapping[str, float]) -> list[Column]:
-    """The constant 1 as ``x0``, then the offsets as ``x1``, ``x2`` and so on."""
-    return [F.expr(f"{term} AS x{index}") for index, term in enumerate(["1D", *offsets_sql(medians)])]
+def moment_terms(medians: Mapping[str, float]) -> list[Column]:
+    """The constant 1 as ``_x0``, then the offsets as ``_x1``, ``_x2`` and so on."""
+    return [F.expr(f"{term} AS _x{index}") for index, term in enumerate(["1D", *offsets_sql(medians)])]
 
 
 def grouped_moments(rows: DataFrame, medians: Mapping[str, float], group: Column) -> tuple[list, np.ndarray]:
     """The groups in ascending order, and for each the matrix of :func:`moments`. ``group`` must have few values."""
     width = len(medians) + 1
     upper = np.triu_indices(width)
-    products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(*upper))
-    sums = rows.select(group.alias("group"), *_moment_terms(medians)).groupBy("group").agg(F.expr(f"array({products})"))
+    products = ", ".join(f"sum(_x{i} * _x{j})" for i, j in zip(*upper))
+    sums = rows.select(group.alias("group"), *moment_terms(medians)).groupBy("group").agg(F.expr(f"array({products})"))
     found = sorted(sums.collect())
     matrices = np.zeros((len(found), width, width))
     for matrix, (_, values) in zip(matrices, found):
@@ -87,16 +87,18 @@ def moments(rows: DataFrame, medians: Mapping[str, float]) -> np.ndarray:
     """
     if len(medians) <= WIDEST_SQL_MATRIX:
         return grouped_moments(rows, medians, F.lit(0))[1].sum(axis=0)
-    width = len(medians) + 1
+    width, centre = len(medians) + 1, np.fromiter(medians.values(), float)[:, None]
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros((width, width))
         for batch in batches:
-            block = np.stack([column.to_numpy() for column in batch.columns])
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            block = np.vstack([np.ones(batch.num_rows), np.where(np.isnan(values), 0.0, values - centre)])
             partial += block @ block.T
         yield pa.record_batch({"cell": np.arange(width * width), "value": partial.ravel()})
 
-    partials = rows.select(*_moment_terms(medians)).mapInArrow(accumulate, "cell bigint, value double")
+    features = rows.selectExpr(*[f"double({quoted(name)}) AS x{index}" for index, name in enumerate(medians)])
+    partials = features.mapInArrow(accumulate, "cell bigint, value double")
     cells = sorted(partials.groupBy("cell").sum("value").collect())
     return np.array([value for _, value in cells]).reshape(width, width)
 

@@ -110,6 +110,7 @@ def _clip_across_tasks(prices: DataFrame, deviations: float) -> DataFrame:
         measured = settle(kept_prices(broadcast_if_local(state)).groupBy(*state.columns).agg(reach))
         has_outliers = F.expr("greatest(price_mean - price_min, price_max - price_mean) > reach")
         finished.append(measured.where(~has_outliers).withColumn("rounds", F.lit(len(finished))))
-        remaining = kept_prices(broadcast_if_local(measured).where(has_outliers)).where("abs(price - price_mean) <= reach")
+        unfinished = kept_prices(broadcast_if_local(measured).where(has_outliers))
+        remaining = unfinished.where("abs(price - price_mean) <= reach")
         state = settle(remaining.groupBy("product_id", "all_rows").agg(*summary))
     return union_all(finished).withColumn("dropped_rows", F.expr("all_rows - kept_rows")).drop("all_rows", "reach")

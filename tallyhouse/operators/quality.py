@@ -153,17 +153,17 @@ def key_integrity(star: Mapping[str, DataFrame]) -> DataFrame:
 
     Each fact is read once, and facts and dimensions meet as counts per key, so no key is hot.
     """
-    sides = [
-        star[dimension].select(F.lit(link).alias("link"), F.col(key).cast("long").alias("key"), F.lit(1).alias("member"))
-        for link, (_, key, dimension) in enumerate(FOREIGN_KEYS)
-    ]
-    for fact in dict.fromkeys(fact for fact, _, _ in FOREIGN_KEYS):
+
+    def keys_of(table: str, role: str) -> DataFrame:
         keys = [
             F.struct(F.lit(link).alias("link"), F.col(key).cast("long").alias("key"))
-            for link, (table, key, _) in enumerate(FOREIGN_KEYS)
-            if table == fact
+            for link, (fact, key, dimension) in enumerate(FOREIGN_KEYS)
+            if table in (fact, dimension)
         ]
-        sides.append(star[fact].select(F.inline(F.array(*keys)), F.lit(1).alias("use")))
+        return star[table].select(F.inline(F.array(*keys)), F.lit(1).alias(role))
+
+    roles = {fact: "use" for fact, _, _ in FOREIGN_KEYS} | {dimension: "member" for _, _, dimension in FOREIGN_KEYS}
+    sides = [keys_of(table, role) for table, role in roles.items()]
     # Every link gets a line in the report, even if both its tables are empty.
     sides.append(local_frame(sides[0].sparkSession, [(link,) for link in range(len(FOREIGN_KEYS))], "link int"))
 

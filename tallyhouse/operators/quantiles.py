@@ -92,6 +92,7 @@ def exact_quantiles(
     Args:
         values: The ``keys``, a double ``value``, and optionally ``weight``, how often the value occurs.
             Null and NaN are skipped, and a group with nothing else has no rows in the result.
+            Every pass reads them again, so they should come straight from stored or materialized rows.
         percents: Whole numbers from 0 to 100, so that positions are exact.
         max_group_rows: A proven bound on the rows of a group. A small one saves all passes but the first.
     """

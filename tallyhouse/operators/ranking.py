@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import materialize
+from tallyhouse.functions.sums import total
+from tallyhouse.runtime import local_frame, materialize
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
@@ -28,22 +30,21 @@ def rank_all(rows: DataFrame, order: Sequence[Column], rank: str, share_of: str
     """
     # Range boundaries come from a sample, so the ranges are stored before two plans depend on them.
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    weight = F.col(share_of) if share_of else F.lit(1)
+    weight = F.col(share_of).cast("double") if share_of else F.lit(1.0)
 
     # One row per shuffle partition, whatever the size of the data.
-    totals = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select(
-        "_range",
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_weight_before"),
-        F.sum("_weight").over(every).alias("_grand_total"),
+    totals = sorted(ranges.groupBy("_range").agg(F.count("*"), total(weight)).collect())
+    rows_before = accumulate((count for _, count, _ in totals), initial=0)
+    *weight_before, grand_total = accumulate((amount for _, _, amount in totals), initial=0.0)
+    offsets = local_frame(
+        rows.sparkSession,
+        zip((number for number, _, _ in totals), rows_before, weight_before),
+        "_range int, _rows_before bigint, _weight_before double",
     )
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     added = [(F.col("_rows_before") + F.row_number().over(so_far)).alias(rank)]
     if share_of:
         running = F.col("_weight_before") + F.sum(weight).over(so_far)
-        added.append(F.try_divide(running, "_grand_total").alias("cumulative_share"))
+        added.append(F.try_divide(running, F.lit(grand_total)).alias("cumulative_share"))
     return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, *added)

@@ -53,6 +53,11 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def _revenue() -> Column:
+    """Aggregates customer totals into their revenue."""
+    return decimal_sum_value(merge_decimal_sums("amount"))
+
+
 def with_metrics(totals: DataFrame, anchor: Column) -> DataFrame:
     """Add ``recency_days`` and ``monetary`` to customer totals."""
     return totals.withColumns(
@@ -83,7 +88,7 @@ class Segmentation:
     """
 
     def __init__(self, totals: DataFrame, anchor: date | str | None = None):
-        self._row_count, last_sale = totals.agg(F.count("*"), F.max("last_sale")).first()
+        self._row_count, self._revenue, last_sale = totals.agg(F.count("*"), _revenue(), F.max("last_sale")).first()
         moment = timestamp_literal(anchor) if anchor else timestamp_literal(last_sale) + F.lit(_ANCHOR_DELAY)
         self._all = with_metrics(totals, moment)
         self.metrics = self._all.where("customer_id IS NOT NULL")
@@ -135,14 +140,10 @@ class Segmentation:
             .agg(
                 F.count("customer_id").alias("customers"),
                 F.sum("sale_rows").alias("sale_rows"),
-                merge_decimal_sums("amount").alias("amount"),
+                _revenue().alias("revenue"),
             )
         )
-        revenue = decimal_sum_value("amount")
-        all_revenue = decimal_sum_value(merge_decimal_sums("amount", over=Window.partitionBy()))
-        return segments.withColumns({"revenue": revenue, "revenue_share": F.try_divide(revenue, all_revenue)}).drop(
-            "amount"
-        )
+        return segments.withColumn("revenue_share", F.try_divide("revenue", F.lit(self._revenue)))
 
 
 def rfm_segmentation(sales: DataFrame, anchor: date | str | None = None, rank_error: float | None = None) -> DataFrame:

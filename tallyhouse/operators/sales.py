@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_floor, elapsed_months, is_weekend, month_floor, month_key
 from tallyhouse.functions.keys import UNKNOWN_LABEL, foreign_key
-from tallyhouse.functions.periods import Grain, period_code, period_label
+from tallyhouse.functions.periods import MONTHS_OF_SLOT, Grain, period_code, period_label
 from tallyhouse.functions.sums import exact_total, total
 from tallyhouse.operators.cleanse import union_all
 from tallyhouse.operators.dimensions import date_bounds
@@ -63,19 +63,16 @@ def _customer_periods(dated: DataFrame) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1, month % 100))").alias("months"))
     )
 
-    def if_active(grain: Grain, months: range) -> Column:
-        bought = F.col("months").bitwiseAND(sum(1 << month for month in months)) != 0
-        return F.when(bought, period_code(F.col("year") + months[0], grain))
-
+    in_year = [
+        F.expr(f"if(months & {sum(1 << month for month in months)} != 0, year + {slot}, NULL)")
+        for slot, months in MONTHS_OF_SLOT.items()
+    ]
     is_first_year = F.row_number().over(Window.partitionBy("store_key", "customer_id").orderBy("year")) == 1
-    periods = F.array(
-        *[if_active(Grain.MONTH, range(month, month + 1)) for month in range(1, 13)],
-        *[if_active(Grain.QUARTER, range(month, month + 3)) for month in range(1, 13, 3)],
-        "year",
-        F.when(is_first_year, period_code("year", Grain.ALL)),
+    return (
+        years.withColumn("periods", F.array(*in_year, F.when(is_first_year, period_code("year", Grain.ALL))))
+        .select("store_key", "customer_id", F.explode("periods").alias("period"))
+        .where("period IS NOT NULL")
     )
-    listed = years.withColumn("periods", periods).select("store_key", "customer_id", F.explode("periods").alias("period"))
-    return listed.where("period IS NOT NULL")
 
 
 def category_segment_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

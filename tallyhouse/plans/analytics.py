@@ -18,7 +18,7 @@ from tallyhouse.runtime import concurrently
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.reports import markdown_table, write_csv_report
 from tallyhouse.sources.staging import Staging
-from tallyhouse.sources.tables import Table, Version
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 # The files of the report folder.
@@ -75,18 +75,18 @@ def run_pca(
     """
     spark = warehouse.spark
     features_table, model_table = (Table(spark, f"{report_folder}/tables/{name}") for name in ("features", "model"))
-    sources = fingerprint_of(warehouse.table("fact_sales"), warehouse.table("fact_inventory_snapshot"), staging.table(HR))
+    facts = warehouse.table("fact_sales"), warehouse.table("fact_inventory_snapshot")
+    sources = fingerprint_of(*facts, staging.table(HR))
     inputs = sources and f"{sources} {n_components} components"
-
-    def analyse() -> Version:
+    if control.should_build(model_table, inputs):
         months = features_table.replace(warehouse_features(warehouse, staging)).rows_written
         features = features_table.read()
         model = fit_monthly_components(features, months, n_components)
         write_reports(features, model, report_folder)
-        return model_table.replace(model.to_frame(spark), built_from=inputs)
-
-    control.produce(model_table, inputs, analyse)
-    return AnalyticsSummary(Components.from_frame(model_table.read()), [f"{report_folder}/{name}" for name in REPORTS])
+        model_table.replace(model.to_frame(spark), built_from=inputs)
+    else:
+        model = Components.from_frame(model_table.read())
+    return AnalyticsSummary(model, [f"{report_folder}/{name}" for name in REPORTS])
 
 
 def write_reports(features: DataFrame, model: Components, folder: str) -> None:
@@ -99,7 +99,8 @@ def write_reports(features: DataFrame, model: Components, folder: str) -> None:
         TOP_LOADINGS_REPORT: (model.top_loadings(spark), [component_number, "loading_rank"]),
     }
     writers = [partial(write_csv_report, rows, f"{folder}/{name}", order) for name, (rows, order) in tables.items()]
-    concurrently(spark, [*writers, partial(write_loadings, spark, model, folder), partial(_write_summary, spark, model, folder)])
+    writers += [partial(write, spark, model, folder) for write in (write_loadings, _write_summary)]
+    concurrently(spark, writers)
 
 
 def write_loadings(spark: SparkSession, model: Components, folder: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from tallyhouse.sources.tables import Table, Version
+from tallyhouse.sources.tables import Table
 
 
 class JobStopped(RuntimeError):
@@ -25,19 +25,20 @@ class RunControl:
     resume: bool = False
     stop_before: Callable[[str], bool] | None = None
 
-    def produce(self, table: Table, inputs: str | None, build: Callable[[], Version]) -> Version:
-        """The version of ``table`` built from ``inputs``: the stored one if it can be kept, else a new one.
+    def should_build(self, table: Table, inputs: str | None) -> bool:
+        """Whether ``table`` has to be built, or its stored version can be kept.
 
         Args:
-            inputs: A fingerprint of the inputs, which ``build`` must record. None if they have none.
+            inputs: A fingerprint of the inputs, to be stored as ``built_from``. None if they have none.
+
+        Raises:
+            JobStopped: It would have to be built, but the job is to stop here.
         """
-        if self.resume and inputs:
-            current = table.version()
-            if current.built_from == inputs:
-                return current
+        if self.resume and inputs and table.version().built_from == inputs:
+            return False
         if self.stop_before and self.stop_before(table.name):
             raise JobStopped(f"Stopped before {table.name}")
-        return build()
+        return True
 
 
 def fingerprint_of(*tables: Table) -> str | None:

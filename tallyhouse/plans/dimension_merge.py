@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.keys import UNKNOWN_LABEL
 from tallyhouse.operators.cleanse import distinct_keys, union_all, unseen_rows
 from tallyhouse.operators.dimensions import customer_dimension, describe_products, product_catalogue
@@ -93,20 +92,16 @@ class CustomerDimension:
     def apply(self, delivered: DataFrame, delivery: str) -> None:
         """Add a delivery's new sales to the totals, then score everyone against a fresh anchor and fresh cuts."""
         if not self.accepted.has_applied(delivery):
-            self.accepted.append(self._new_sales(delivered), applied={delivery: 0})
+            known = self._history.unionByName(self.accepted.read(), allowMissingColumns=True)
+            self.accepted.append(unseen_rows(delivered, known), applied={delivery: 0})
         seen, latest = self.totals.version().applied[self.accepted.name], self.accepted.version().number
         if seen < latest:
             added = customer_totals(self.accepted.read_appended(seen, latest))
-            self.totals.rewrite(merge_totals(self.totals.read().unionByName(added)), applied={self.accepted.name: latest})
+            merged = merge_totals(self.totals.read().unionByName(added))
+            self.totals.rewrite(merged, applied={self.accepted.name: latest})
         if not self.table.has_applied(self.totals.name, self.totals.version().number):
             self._publish(previous=self.table.read())
 
-    def _new_sales(self, delivered: DataFrame) -> DataFrame:
-        """Equal rows have equal dates, so earlier sales of other months are kept out of the shuffle."""
-        month = F.zeroifnull(month_key("sale_date"))
-        in_delivery = month.isin([row[0] for row in delivered.select(month).distinct().collect()])
-        return unseen_rows(delivered, self._history.where(in_delivery), self.accepted.read().where(in_delivery))
-
     def _publish(self, previous: DataFrame | None) -> None:
         version = self.totals.version().number
         customers = customer_dimension(Segmentation(self.totals.read(version=version)))

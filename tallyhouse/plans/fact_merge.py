@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import SALES
-from tallyhouse.functions.dates import key_to_month_key, month_key
+from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.keys import product_number
 from tallyhouse.operators.cleanse import latest_per_key, union_all
 from tallyhouse.operators.facts import fact_inventory_snapshot, fact_sales, with_business_date
@@ -64,27 +64,28 @@ class SalesFact:
         shaped = fact_sales(delivered, F.col("row_no").alias("delivered_row_no"))
         winners = materialize(latest_per_key(shaped, ["sale_id"], ["delivered_row_no"]))
 
-        # A correction can name any month, so four narrow columns of the whole fact are read to find its row.
-        month = F.zeroifnull(key_to_month_key("date_id"))
-        stored = (
-            join_lookup(self.read(), winners.select("sale_id"), "sale_id", "left_semi")
+        # A correction can name any month, so four narrow columns of the whole fact are read to find its rows.
+        offered = winners.select("sale_id", F.col("delivered_row_no").alias("offered_row_no"))
+        matches = materialize(
+            join_lookup(self.read(), offered, "sale_id")
             .groupBy("sale_id")
             .agg(
-                F.max("delivered_row_no").alias("stored_row_no"),
+                F.expr("count_if(delivered_row_no >= offered_row_no) = 0").alias("is_newer"),
                 F.bool_or(F.col("change") != "inserted").alias("in_history"),
-                F.collect_set(month).alias("stored_months"),
+                F.collect_set(self.table.month).alias("months"),
             )
         )
-        changes = materialize(
-            winners.join(stored, "sale_id", "left")
-            .where("stored_row_no IS NULL OR stored_row_no < delivered_row_no")
+        replaced = matches.where("is_newer")
+        incoming = (
+            join_lookup(winners, matches.drop("months"), "sale_id", "left")
+            .where("is_newer IS NOT false")
             .withColumn("change", F.when(F.col("in_history"), "updated").otherwise("inserted"))
         )
-        left_and_entered = F.concat(F.coalesce("stored_months", F.array()), F.array(month))
-        months = {str(row[0]) for row in changes.select(F.explode(left_and_entered)).distinct().collect()}
+        left, entered = replaced.select(F.explode("months")), incoming.select(self.table.month)
+        months = {str(month) for (month,) in left.union(entered).distinct().collect()}
 
-        remaining = join_lookup(self.read(months), changes.select("sale_id"), "sale_id", "left_anti")
-        merged = remaining.unionByName(changes.select(*remaining.columns))
+        remaining = join_lookup(self.read(months), replaced.select("sale_id"), "sale_id", "left_anti")
+        merged = remaining.unionByName(incoming.select(*remaining.columns))
         self.table.rewrite(merged, months=months, applied={delivery: 0})
 
 
@@ -138,7 +139,10 @@ class InventoryFact:
         snapshots = fact_inventory_snapshot(counts.where(keyed), F.lit(origin).alias("origin"), "row_no")
         concurrently(
             counts.sparkSession,
-            [lambda: _quarantine(self.quarantine, counts.where(~keyed), delivery), lambda: self._upsert(snapshots, delivery)],
+            [
+                lambda: _quarantine(self.quarantine, counts.where(~keyed), delivery),
+                lambda: self._upsert(snapshots, delivery),
+            ],
         )
 
     def _upsert(self, snapshots: DataFrame, delivery: str) -> None:

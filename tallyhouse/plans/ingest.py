@@ -53,7 +53,8 @@ def ingest_workbooks(workbooks: DataFrame, staging: Staging, header_map: HeaderM
     def count_rows() -> dict[str, int]:
         return dict(sheets.where("part = 0").groupBy("feed").agg(F.zeroifnull(F.sum("data_rows"))).collect())
 
-    read, unreadable, *staged = concurrently(staging.spark, [count_rows, quarantine, *(partial(stage, f) for f in feeds)])
+    stages = [partial(stage, feed) for feed in feeds]
+    read, unreadable, *staged = concurrently(staging.spark, [count_rows, quarantine, *stages])
     return IngestSummary({name: read[name] for name in names}, dict(zip(names, staged)), unreadable)
 
 
@@ -63,14 +64,13 @@ def ingest_extract(path: str, feed: Feed, staging: Staging, control: RunControl
     Raises:
         FileNotFoundError: There is no extract at ``path``.
     """
-    spark = staging.spark
-    extract = read_extract(spark, path, feed)
-    inputs = f"{fingerprint(spark, path)} {sorted(feed.headers.items())} {feed.decimal_mark}" if control.resume else None
-
-    def stage():
-        return staging.write(feed, drop_repeats(read_values(extract, feed)), built_from=inputs)
-
-    return control.produce(staging.table(feed), inputs, stage).rows_written
+    spark, table = staging.spark, staging.table(feed)
+    require_extract(spark, path, feed)
+    rules = f"headers {sorted(feed.headers.items())}, decimal mark {feed.decimal_mark}"
+    inputs = f"{fingerprint(spark, path)}, {rules}" if control.resume else None
+    if control.should_build(table, inputs):
+        staging.write(feed, drop_repeats(read_values(read_extract(spark, path, feed), feed)), built_from=inputs)
+    return table.version().rows_written
 
 
 def ingest_extracts(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleanse import union_all, unseen_rows
+from tallyhouse.operators.cleanse import drop_repeats, union_all, unseen_rows
 from tallyhouse.sources.tables import Table
 
 
@@ -17,13 +17,13 @@ def merge_delivery(table: Table, delivered: DataFrame, delivery: str, batch: int
 
     Args:
         table: A staging table opened by month. It is created by its first delivery.
-        delivered: Rows with their values read. They are scanned twice.
+        delivered: Rows with their values read. Their dates and ids are scanned ahead of the merge.
         delivery: The name under which the delivery, or the stream it is a ``batch`` of, is recorded.
     """
     if table.has_applied(delivery, batch):
         return 0
-    stored = [table.read(table.months_of(delivered))] if table.exists() else []
-    return table.append(unseen_rows(delivered, *stored), applied={delivery: batch}).rows_written
+    new = unseen_rows(delivered, table.read(table.months_of(delivered))) if table.exists() else drop_repeats(delivered)
+    return table.append(new, applied={delivery: batch}).rows_written
 
 
 def followed_by(history: DataFrame, additions: DataFrame) -> DataFrame:

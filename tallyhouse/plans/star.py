@@ -74,8 +74,9 @@ def store_star(
 
     def store(definition: StarTable) -> int:
         table, built_from = warehouse.table(definition.name), (inputs or {}).get(definition.name)
-        version = control.produce(table, built_from, lambda: table.replace(definition.rows(staged), built_from=built_from))
-        return version.rows_written
+        if control.should_build(table, built_from):
+            table.replace(definition.rows(staged), built_from=built_from)
+        return table.version().rows_written
 
     counts = concurrently(warehouse.spark, [partial(store, definition) for definition in STAR])
     return {definition.name: count for definition, count in zip(STAR, counts)}

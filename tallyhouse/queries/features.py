@@ -122,7 +122,8 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's salary beside the median of all salaries, which enters the plan as a constant and not by a join."""
+    """Every review's salary beside the median of all salaries, which enters the plan as a constant."""
     hr = Dataset(spark, data_dir).staged(HR)
     median = F.lit(quantiles.column_medians(hr, ["salary"])["salary"]).cast("double")
-    return hr.select("row_no", "salary", median.alias("median_salary"), (F.col("salary") - median).alias("above_median"))
+    salaries = hr.select("row_no", "salary")
+    return salaries.withColumns({"median_salary": median, "above_median": F.col("salary") - median})

@@ -132,8 +132,8 @@ def join_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_product_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of all sold products, and which of them had to be built from the id."""
-    code = keys.fill_product_code("product_code", "product_id")
-    return join_product_lookup(spark, data_dir).withColumns({"product_code": code, "is_built": F.isnull("product_code")})
+    products, code = join_product_lookup(spark, data_dir), keys.fill_product_code("product_code", "product_id")
+    return products.withColumns({"product_code": code, "is_built": F.isnull("product_code")})
 
 
 def store_label(spark: SparkSession, data_dir: str) -> DataFrame:

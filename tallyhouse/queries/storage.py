@@ -45,7 +45,7 @@ def staging_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same drill for the reviews, whose file order must survive as well."""
+    """A drill: store the reviews while Parquet cannot be written, and load them back with their file order."""
     return _restage(spark, data_dir, HR, parquet_options=_BROKEN_PARQUET)
 
 

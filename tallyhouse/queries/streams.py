@@ -18,14 +18,12 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, summaries
 from tallyhouse.streaming.backfill import Backfill
-from tallyhouse.streaming.core import Landing
+from tallyhouse.streaming.landing import Landing
 
 _RUNS = ((0, 1), (2,))
 
 
-def _backfill(
-    spark: SparkSession, backlogs: Mapping[str, DataFrame], start: Callable[[Mapping[str, Landing], str], StreamingQuery]
-) -> None:
+def _backfill(spark: SparkSession, backlogs: Mapping[str, DataFrame], start: Callable[..., StreamingQuery]) -> None:
     """Run ``start(landings, checkpoint)`` over the backlogs, with one stop and restart."""
     folder = scratch_folder(spark, "stream")
     backfill = Backfill(backlogs, folder, deliveries=sum(map(len, _RUNS)))
@@ -37,14 +35,14 @@ def _backfill_feed(
     spark: SparkSession, data_dir: str, feed: Feed, job: Callable[[Landing, Warehouse, str], StreamingQuery]
 ) -> Warehouse:
     warehouse, backlog = new_warehouse(spark), {feed.name: Dataset(spark, data_dir).raw(feed)}
-    _backfill(spark, backlog, lambda landings, checkpoint: job(landings[feed.name], warehouse, checkpoint))
+    _backfill(spark, backlog, lambda landed, progress: job(landed[feed.name], warehouse, progress))
     return warehouse
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all three feeds from workbooks as they land, and return the staged sales."""
     staging, backlog = new_staging(spark), {"files": Dataset(spark, data_dir).workbooks()}
-    _backfill(spark, backlog, lambda landed, checkpoint: loads.start_workbook_ingest(landed["files"], staging, checkpoint))
+    _backfill(spark, backlog, lambda landed, progress: loads.start_workbook_ingest(landed["files"], staging, progress))
     return staging.table(SALES).read().select(*SALES.columns)
 
 
@@ -57,7 +55,7 @@ def stream_features_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 14 monthly features current from three live feeds."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     backlogs = {feed.name: data.raw(feed) for feed in FEEDS}
-    _backfill(spark, backlogs, lambda landed, checkpoint: summaries.start_features_monthly(landed, warehouse, checkpoint))
+    _backfill(spark, backlogs, lambda landed, progress: summaries.start_features_monthly(landed, warehouse, progress))
     return warehouse.read("features_monthly")
 
 

@@ -47,7 +47,7 @@ def monthly_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
-    """Each product's units in the last three months, forecast from the earlier ones. Writes ``forecast_quality.csv``."""
+    """Each product's units in the last three months, forecast from earlier ones. Writes ``forecast_quality.csv``."""
     forecasts = new_warehouse(spark).store("demand_forecast", forecast_demand(Dataset(spark, data_dir).staged(SALES)))
     folder = report_folder or new_report_folder(spark)
     write_csv_report(forecast_quality(forecasts), f"{folder}/forecast_quality.csv", ["month"])

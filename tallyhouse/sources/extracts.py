@@ -37,8 +37,9 @@ def require_extract(spark: SparkSession, path: str | None, feed: Feed) -> None:
 def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """A feed's extract. A path that ends in '.csv' is read as CSV with a header, any other as Parquet.
 
-    No type is ever inferred: CSV cells stay text, and mapped Parquet columns have their declared types.
-    The files only tell which columns are there, so that unmapped ones pass through.
+    No type is guessed from values. CSV cells stay text. Parquet is read with the declared schema, less
+    the columns that it lacks and plus its unmapped ones; a mapped column that the sender typed in
+    another way, such as a plain number, keeps that type and is converted by ingest.
     """
     require_extract(spark, path, feed)
     try:
@@ -49,8 +50,9 @@ def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise FileNotFoundError(f"The extract of feed '{feed.name}' at {path} has no files") from error
         raise
-    declared = {field.name: field for field in extract_schema(feed)}
-    return spark.read.schema(StructType([declared.get(field.name, field) for field in present])).parquet(path)
+    declared = {(field.name, field.dataType.typeName()): field for field in extract_schema(feed)}
+    fields = [declared.get((field.name, field.dataType.typeName()), field) for field in present]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

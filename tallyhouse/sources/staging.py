@@ -122,8 +122,8 @@ class Staging:
         rows = self._read_parquet(path)
         if (feed.date_column, "bigint") not in rows.dtypes:
             return rows
-        micros = F.expr(f"{feed.date_column} div 1000")
-        return rows.withColumn(feed.date_column, F.timestamp_add("MICROSECOND", micros, timestamp_literal("1970-01-01")))
+        micros, epoch = F.expr(f"{feed.date_column} div 1000"), timestamp_literal("1970-01-01")
+        return rows.withColumn(feed.date_column, F.timestamp_add("MICROSECOND", micros, epoch))
 
     def _read_plain_csv(self, feed: Feed, path: str) -> DataFrame:
         """Staged values are already clean, so they are cast and never read by the locale rule again."""

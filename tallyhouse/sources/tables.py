@@ -108,7 +108,7 @@ class Table:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
-        self._month = None if month is None else F.coalesce(month, F.lit(0))
+        self.month = None if month is None else F.coalesce(month, F.lit(0))
         self._files = Files(spark)
         self._journal = Journal(self._files, f"{self.path}/_versions")
 
@@ -126,7 +126,7 @@ class Table:
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. There is at most one per calendar month."""
-        return {str(month) for (month,) in rows.select(self._month).distinct().collect()}
+        return {str(month) for (month,) in rows.select(self.month).distinct().collect()}
 
     def paths(self, version: Version) -> list[str]:
         """Where a version's files are, for tools that read them directly."""
@@ -216,11 +216,11 @@ class Table:
         """Write to a fresh folder. Returns partition -> folder, and the number of rows."""
         folder, observed = f"data-{uuid.uuid4().hex}", Observation()
         path, options = f"{self.path}/{folder}", {**_FORMAT_OPTIONS[file_format], **options}
-        if self._month is None:
+        if self.month is None:
             rows.observe(observed, F.count("*").alias("rows")).write.save(path, file_format, **options)
             return {UNPARTITIONED: folder}, observed.get["rows"]
         # Rebalancing gathers each month into full-sized files, and splits a large month over many tasks.
-        by_month = rows.withColumn(_PARTITION_COLUMN, self._month).hint("rebalance", _PARTITION_COLUMN)
+        by_month = rows.withColumn(_PARTITION_COLUMN, self.month).hint("rebalance", _PARTITION_COLUMN)
         writer = by_month.observe(observed, F.count("*").alias("rows")).write
         writer.save(path, file_format, partitionBy=_PARTITION_COLUMN, **options)
         names = [name for name in self._files.child_names(path) if name.startswith(f"{_PARTITION_COLUMN}=")]

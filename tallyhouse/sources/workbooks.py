@@ -29,13 +29,15 @@ from tallyhouse.sources.files import Files
 cloudpickle.register_pickle_by_value(xlsx)
 
 WORKBOOK_SCHEMA = "workbook_id bigint, feed string, file_name string, received_at timestamp_ntz, xlsx_bytes binary"
+WORKBOOK_FILES = "*.[xX][lL][sS][xXmM]"
 
 UNMAPPED = "unmapped"
 """The staging column that keeps a row's unmapped cells, as JSON text of :data:`UNMAPPED_SCHEMA`.
 
 Senders invent headers freely, so these cells share one column and the table's schema stays fixed.
 """
-UNMAPPED_SCHEMA = "array<struct<header: string, repeat: int, kind: string, num: double, text: string, date: timestamp_ntz>>"
+
+UNMAPPED_SCHEMA = "array<struct<header string, repeat int, kind string, num double, text string, date timestamp_ntz>>"
 
 
 def read_workbook_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
@@ -45,13 +47,18 @@ def read_workbook_files(spark: SparkSession, locations: Mapping[str, str]) -> Da
         if not files.exists(location):
             raise FileNotFoundError(f"No workbook for feed '{feed}' at {location}")
     found = union_all(
-        spark.read.load(location, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xXmM]", recursiveFileLookup="true")
+        spark.read.load(location, "binaryFile", pathGlobFilter=WORKBOOK_FILES, recursiveFileLookup="true")
         .withColumn("feed", F.lit(feed))
         .withColumn("file_key", F.concat_ws(" ", "path", "feed"))
         for feed, location in locations.items()
     )
     ids = materialize(rank_all(found.select("file_key"), [F.col("file_key")], rank="workbook_id"))
-    return join_lookup(found, ids, "file_key").select(
+    return as_workbooks(join_lookup(found, ids, "file_key"))
+
+
+def as_workbooks(files: DataFrame) -> DataFrame:
+    """A workbooks frame from the rows of Spark's binary file source, once they have a ``workbook_id`` and ``feed``."""
+    return files.select(
         "workbook_id",
         "feed",
         F.col("path").alias("file_name"),
@@ -121,8 +128,8 @@ def _with_layout(sheets: DataFrame, feed: Feed) -> DataFrame:
     other header and says how often the same name came before it.
     """
 
-    def leftmost(names: list[str]) -> Column:
-        return F.array_min(F.filter("header", lambda cell: _text(cell).isin(names))["sheet_column"])
+    def leftmost(names: Column) -> Column:
+        return F.array_min(F.filter("header", lambda cell: F.array_contains(names, _text(cell)))["sheet_column"])
 
     def name(cell: Column) -> Column:
         return F.coalesce(cell["text"], cell["num"].cast("string"), cell["date"].cast("string"))
@@ -134,7 +141,7 @@ def _with_layout(sheets: DataFrame, feed: Feed) -> DataFrame:
 
     return (
         sheets.where(F.col("feed") == feed.name)
-        .withColumn("mapped", F.array(*[leftmost(feed.spellings(column)) for column in feed.columns]))
+        .withColumn("mapped", F.transform(F.lit([feed.spellings(column) for column in feed.columns]), leftmost))
         .withColumn("extra", F.filter("header", _is_unmapped))
         .withColumn("labels", F.transform("extra", label))
     )
@@ -144,8 +151,8 @@ def _is_unmapped(cell: Column) -> Column:
     return F.array_position("mapped", cell["sheet_column"]) == 0
 
 
-def _unmapped_cells() -> Column:
-    """A row's unmapped cells in an order that does not depend on the sheet's. Errors count as empty."""
+def _unmapped_json() -> Column:
+    """A row's unmapped cells in an order that does not depend on the sheet's, or null. Errors count as empty."""
 
     def labelled(cell: Column) -> Column:
         label = _cell_at("labels", cell["sheet_column"])
@@ -159,20 +166,16 @@ def _unmapped_cells() -> Column:
             cell["date"].alias("date"),
         )
 
-    kept = F.filter("cells", lambda cell: _is_unmapped(cell) & (cell["kind"] != "error"))
-    return F.sort_array(F.transform(kept, labelled))
+    def is_kept(cell: Column) -> Column:
+        return _is_unmapped(cell) & (cell["kind"] != "error")
 
-
-def mapped_cells(sheets: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's data rows with one unread cell per mapped column, and the other cells as an array in ``unmapped``."""
-    rows = _with_layout(sheets, feed).select("workbook_id", "mapped", "labels", F.inline("rows"))
-    cells = [_cell_at("cells", F.col("mapped")[index]).alias(column) for index, column in enumerate(feed.columns)]
-    return rows.select(*WORKBOOK_POSITION, *cells, _unmapped_cells().alias(UNMAPPED))
+    kept = F.sort_array(F.transform(F.filter("cells", is_kept), labelled))
+    return F.when(F.exists("cells", is_kept), F.to_json(kept, {"ignoreNullFields": "true"}))
 
 
 def headed_cells(sheets: DataFrame, feed: Feed) -> DataFrame:
     """One row per data ``cell`` under a text ``header``, with the ``column_name`` it is mapped to, if any."""
-    rows = _with_layout(sheets, feed).select("feed", "header", "mapped", F.explode(F.flatten("rows.cells")).alias("cell"))
+    rows = _with_layout(sheets, feed).withColumn("cell", F.explode(F.flatten("rows.cells")))
     sheet_column = F.col("cell.sheet_column")
     column_name = F.get(F.lit(feed.columns), (F.array_position("mapped", sheet_column) - 1).cast("int"))
     header = _text(_cell_at("header", sheet_column))
@@ -181,9 +184,10 @@ def headed_cells(sheets: DataFrame, feed: Feed) -> DataFrame:
 
 def sheet_rows(sheets: DataFrame, feed: Feed) -> DataFrame:
     """A feed's data rows in staging form, with their position and their unmapped cells. Repeats are still in."""
+    rows = _with_layout(sheets, feed).select("workbook_id", "mapped", "labels", F.inline("rows"))
+    cells = {column: _cell_at("cells", F.col("mapped")[index]) for index, column in enumerate(feed.columns)}
     values = [read_cell(F.col(column), role, feed.decimal_mark).alias(column) for column, role in feed.roles.items()]
-    unmapped = F.when(F.size(UNMAPPED) > 0, F.to_json(UNMAPPED, {"ignoreNullFields": "true"}))
-    return mapped_cells(sheets, feed).select(*WORKBOOK_POSITION, *values, unmapped.alias(UNMAPPED))
+    return rows.withColumns(cells).select(*WORKBOOK_POSITION, *values, _unmapped_json().alias(UNMAPPED))
 
 
 def unmapped_cell(header: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.deliveries import delivery_number
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.files import Files
-from tallyhouse.streaming.core import Landing
+from tallyhouse.streaming.landing import Landing
 
 
 class Backfill:

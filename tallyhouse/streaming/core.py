@@ -1,18 +1,17 @@
-"""What all streaming jobs share: landing folders, removal of repeats, and exactly-once batches."""
+"""What all streaming jobs share: removal of repeats, and exactly-once batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tallyhouse.feeds import Feed
-from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns, read_values
-from tallyhouse.sources.extracts import extract_schema
+from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns
 from tallyhouse.sources.tables import Table
 
 # State grows with every distinct row, so unless the session says otherwise it is kept on disk and not on the heap.
@@ -23,29 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-@dataclass(frozen=True)
-class Landing:
-    """A folder in which Parquet deliveries appear, as files or as subfolders that are moved in when complete.
-
-    Attributes:
-        max_bytes_per_batch: Splits a backlog into batches of about this size, such as '200g'.
-    """
-
-    spark: SparkSession
-    folder: str
-    max_bytes_per_batch: str | None = None
-
-    def stream(self, schema: StructType | str) -> DataFrame:
-        options = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
-        # By default Spark ignores a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d", **options)
-        return reader.schema(schema).parquet(str(self.folder))
-
-    def delivered(self, feed: Feed) -> DataFrame:
-        """The stream of a feed's extract rows, with their values read."""
-        return read_values(self.stream(extract_schema(feed)), feed)
+_STARTING = threading.Lock()
 
 
 def first_arrivals(delivered: DataFrame) -> DataFrame:
@@ -98,13 +75,20 @@ def start(stream: DataFrame, checkpoint: str, store: Callable[[Batch], None], **
     def on_batch(rows: DataFrame, number: int) -> None:
         store(Batch(rows, f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint)).foreachBatch(on_batch)
-    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     # A query copies the session's settings when it starts, so they can be put back straight away.
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
+    with _STARTING, _with_defaults(spark, _STATE_SETTINGS):
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=str(checkpoint))
+
+
+@contextmanager
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        yield
     finally:
-        for key in defaults:
+        for key in unset:
             spark.conf.unset(key)

@@ -13,8 +13,9 @@ from tallyhouse.plans.staging_merge import merge_delivery
 from tallyhouse.runtime import concurrently, materialize
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.sources.workbooks import WORKBOOK_SCHEMA, open_sheets, sheet_rows, unreadable_workbooks
-from tallyhouse.streaming.core import Batch, Landing, first_arrivals, start
+from tallyhouse.sources.workbooks import open_sheets, sheet_rows, unreadable_workbooks
+from tallyhouse.streaming.core import Batch, first_arrivals, start
+from tallyhouse.streaming.landing import Landing
 
 
 def start_workbook_ingest(
@@ -38,7 +39,7 @@ def start_workbook_ingest(
 
         concurrently(staging.spark, [list_unreadable, *(partial(stage, feed) for feed in feeds)])
 
-    workbooks = landing.stream(WORKBOOK_SCHEMA).where(F.col("feed").isin([feed.name for feed in feeds]))
+    workbooks = landing.workbooks().where(F.col("feed").isin([feed.name for feed in feeds]))
     return start(workbooks, checkpoint, store, **trigger)
 
 

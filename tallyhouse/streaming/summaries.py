@@ -18,7 +18,8 @@ from tallyhouse.operators.inventory import latest_counts, stock_counts, with_sta
 from tallyhouse.operators.rfm import Segmentation, customer_totals, merge_totals
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.core import Batch, Landing, first_arrivals, start
+from tallyhouse.streaming.core import Batch, first_arrivals, start
+from tallyhouse.streaming.landing import Landing
 
 DAYS_UNTIL_CLOSE = 7
 
@@ -67,9 +68,9 @@ def start_inventory_position(landing: Landing, warehouse: Warehouse, checkpoint:
     table = warehouse.table("inventory_position")
 
     def store(batch: Batch) -> None:
-        _merge_into(table, batch, batch.rows, lambda counts: with_status(latest_counts(counts)))
+        _merge_into(table, batch, stock_counts(batch.rows), lambda counts: with_status(latest_counts(counts)))
 
-    return start(stock_counts(landing.delivered(INVENTORY)), checkpoint, store, **trigger)
+    return start(landing.delivered(INVENTORY), checkpoint, store, **trigger)
 
 
 def start_daily_sales(
@@ -90,7 +91,10 @@ def start_daily_sales(
             total("late_revenue").alias("late_revenue"),
         )
 
-    bookings = first_arrivals(landing.delivered(SALES).where("sale_date IS NOT NULL")).select(
+    def store(batch: Batch) -> None:
+        _merge_into(table, batch, batch.rows.where("sale_day IS NOT NULL"), merge)
+
+    bookings = first_arrivals(landing.delivered(SALES)).select(
         day_floor("sale_date").alias("sale_day"),
         foreign_key("store_id").alias("store_key"),
         (~is_late).cast("long").alias("on_time_rows"),
@@ -98,4 +102,4 @@ def start_daily_sales(
         is_late.cast("long").alias("late_rows"),
         F.when(is_late, F.col("sales_amount")).alias("late_revenue"),
     )
-    return start(bookings, checkpoint, lambda batch: _merge_into(table, batch, batch.rows, merge), **trigger)
+    return start(bookings, checkpoint, store, **trigger)

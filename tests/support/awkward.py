@@ -21,9 +21,10 @@ _CODES = ["PRD_0001"] * 8 + ["prd_0001", "PRD-2", "PRD_0002", "3", " PRD_0003",
 _CODES += [None, "LEGACY", "PRD_99999999999999999999", f"P{_BIGGEST}", "PRD_000000000000000000000006", "PRD_٧", "A7B8"]
 _MEASURES = [None, NAN, 0.0, -0.0, 0.1, 0.2, 0.3, -0.3, 0.125, 1.0, 2.0, -4.0, 1250.5, 1250.5, 99999.99, 1e9]
 _NUMBER_TEXTS = ["1.250,5", "1,250.5", "1 250,50", "0.375", "-2,375", ".375", "1.234.567,891", "1_000", "1e3", "5."]
-_NUMBER_TEXTS += ["", "  ", "\t", "nan", "7%", "7d", "0x1p3", "1\xa0250,5", "\xa02,5\u2003", "1,,5", "+ 3", "0..00", "1~5"]
-_NOTES = [None] * 12 + ["", " ", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "C:\\dir\\", '\\"', '""', "null"]
-_NOTES += ["é", "e\u0301", "注記 😀", "#comment", "\ufeffmark", "\x00", "long " * 6000]
+_NUMBER_TEXTS += ["", "  ", "\t", "nan", "7%", "7d", "0x1p3", "1\xa0250,5", "\xa02,5\u2003", "1,,5"]
+_NUMBER_TEXTS += ["+ 3", "0..00", "1~5"]
+_NOTES = [None] * 12 + ["", " ", " padded ", 'say "hi", twice', "a\nb", "a\r\nb", "a\rb", "C:\\dir\\", '\\"']
+_NOTES += ['""', "null", "é", "e\u0301", "注記 😀", "#comment", "\ufeffmark", "\x00", "long " * 6000]
 _BAD_DATES = [None, "", " ", "2023-02-29", "27/03/2023", "1677-12-31", "2262-01-01", "2023-1-5", "2023-01-05 24:00:00"]
 _BAD_DATES += ["2023-01-05 10:00", "2023-01-05T10:00:00Z", "1/5/2023T10:00:00", "2023-01-05\n", "45000", "soon"]
 # The first two do not exist on the clock of the time zone that the test session runs in.
@@ -133,7 +134,8 @@ def write_awkward_data(folder, seed=1, rows=600):
         cuts = [0, 0, len(records) // 10, len(records) // 5, len(records)]
         files += [(feed.name, make.workbook(feed, records[start:end])) for start, end in zip(cuts, cuts[1:])]
 
-    files += [files[1], ("hr", b""), ("sales", b"<html>Sign in</html>"), ("sales", files[2][1][:-40]), ("tax", files[2][1])]
+    unreadable = [("hr", b""), ("sales", b"<html>Sign in</html>"), ("sales", files[2][1][:-40])]
+    files += [files[1], *unreadable, ("tax", files[2][1])]
     make.shuffle(files)
     _write(
         folder,

@@ -117,8 +117,9 @@ def sheet_rows(sheets, feed):
         named = {feed.headers.get(header, header): column for column, header in reversed(headers.items())}
         positions = {column: named.get(column) for column in feed.columns}
         for number in sorted({row for row, _ in cells} - {1}):
-            values = [_column_value(feed.roles[c], *cells.get((number, at), (None, None))) for c, at in positions.items()]
-            extra = [(header, cells.get((number, at))) for at, header in headers.items() if at not in positions.values()]
+            line = {column: cell for (row, column), cell in cells.items() if row == number}
+            values = [_column_value(feed.roles[name], *line.get(at, (None, None))) for name, at in positions.items()]
+            extra = [(header, line.get(at)) for at, header in headers.items() if at not in positions.values()]
             kept = frozenset((header, cell) for header, cell in extra if cell and cell[0] != "error")
             rows.append((workbook_id, number, tuple(values), kept))
     return rows

@@ -83,7 +83,9 @@ def workbook(rows, *, shared=True, from_1904=False, formats=(), addresses=True,
         ),
         "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{decoy}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{data}{tail}',
-        "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/styles.xml": (
+            f'<styleSheet xmlns="{_MAIN}"><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>'
+        ),
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{items}</sst>',
     }
     content = io.BytesIO()

@@ -60,21 +60,26 @@ def test_repeats_are_found_after_reading_and_keep_their_first_position(spark):
     assert_same_rows(cleanse.drop_repeats(staged), staged)
 
 
-def test_unseen_rows_compare_whole_rows_with_null_equal_to_null(spark):
-    stored = frames.sales(spark, "sale_id quantity", [(1, None), (1, None), (2, 5.0)]).drop("row_no", "note")
-    delivered = frames.sales(spark, "sale_id quantity note", [(1, None, None), (2, 6.0, None), (2, 6.0, None), (2, 5.0, "x")])
-    assert_same_rows(cleanse.unseen_rows(delivered, stored).select("row_no", "quantity"), [(2, 6.0), (4, 5.0)])
+@pytest.mark.parametrize("broadcast_rows", [100, 1], ids=["small delivery", "large delivery"])
+def test_unseen_rows_compare_whole_rows_with_null_equal_to_null(spark, broadcast_rows):
+    stored = frames.sales(spark, "sale_id quantity", [(1, None), (1, None), (2, 5.0), (None, 7.0)])
+    rows = [(1, None, None), (2, 6.0, None), (2, 6.0, None), (2, 5.0, "x"), (None, 7.0, None)]
+    delivered = frames.sales(spark, "sale_id quantity note", rows)
+    unseen = cleanse.unseen_rows(delivered, stored.drop("row_no", "note"), broadcast_rows)
+    assert_same_rows(unseen.select("row_no", "quantity"), [(2, 6.0), (4, 5.0)])
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
-    rows = local_frame(spark, [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (None, 1, "x")], "k int, t int, v string")
+    records = [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (None, 1, "x")]
+    rows = local_frame(spark, records, "k int, t int, v string")
     assert_same_rows(cleanse.latest_per_key(rows, ["k"], ["t"]), [(1, 2, None), (None, 1, "x")])
 
 
 def test_deliveries_cover_every_row_once_and_in_order(spark):
     numbers = [-(2**63), -5, 0, 7, 2**63 - 1]
     parts = split_deliveries(local_frame(spark, [(n,) for n in numbers], "row_no bigint"), 3)
-    assert [[row.row_no for row in part.collect()] for part in parts.values()] == [numbers[:1], numbers[1:4], numbers[4:]]
+    found = [[row.row_no for row in part.collect()] for part in parts.values()]
+    assert found == [numbers[:1], numbers[1:4], numbers[4:]]
 
 
 @pytest.mark.parametrize("header_map", [{"tax": {}}, {"sales": {"Total": "grand_total"}}])

@@ -44,7 +44,7 @@ def test_junk_is_null_and_infinity_is_not(spark):
 
 def test_number_rule_agrees_with_a_plain_reading_on_random_text(spark):
     draw = random.Random(1)
-    pieces = [*"0123456789", "123", "000", *"..,,", *" _e+-", "\t", "inf", "x"]
+    pieces = [*"0123456789", "123", "000", *"..,,", *" _e+-", "\t", "\x00", "inf", "inity", *"xdfn"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 7))) for _ in range(30_000)]
     check(spark, numbers.parse_locale_number, {text: brute_force.read_number(text) for text in texts})
 

@@ -104,6 +104,13 @@ def test_a_csv_extract_is_read_under_its_sheet_headers(staging, tmp_path):
     assert_same_rows(staged, [(1, 1250.5, None, "A"), (1, 1250.5, None, "B"), (None, None, None, None)])
 
 
+def test_a_parquet_extract_may_lack_add_and_retype_columns(staging, tmp_path):
+    columns = {"sale_id": pa.array([1], pa.int32()), "quantity": [0.125], "unit_price": [{"text": "2,5"}], "till": [4]}
+    pq.write_table(pa.table(columns), tmp_path / "sales.parquet")
+    ingest_extract(str(tmp_path / "sales.parquet"), SALES, staging)
+    assert rows_of(staging.read(SALES).select(*columns, "sale_date")) == [(1, 0.125, 2.5, 4, None)]
+
+
 def test_analytics_on_sales_alone_and_its_failures(spark, staging, warehouse, tmp_path):
     def analyse(months, **options):
         rows = [(f"{2020 + n // 12}-{n % 12 + 1:02d}-01", float(n), float(n * n), 1.0, 2.0) for n in range(months)]

@@ -55,7 +55,8 @@ def test_medians_interpolate_and_tolerate_infinity_and_emptiness(spark):
 
 
 def test_weights_count_as_repeated_values(spark):
-    values = local_frame(spark, [("k", 1.0, 10**12), ("k", 2.0, 1), ("k", 4.0, 10**12 + 1)], "g string, value double, weight long")
+    counts = [("k", 1.0, 10**12), ("k", 2.0, 1), ("k", 4.0, 10**12 + 1)]
+    values = local_frame(spark, counts, "g string, value double, weight long")
     assert rows_of(exact_quantiles(values, ["g"], [50])) == [("k", 50, 3.0, 2.0)]
     with pytest.raises(ValueError, match="whole numbers"):
         exact_quantiles(values, ["g"], [0.5])

@@ -1,6 +1,7 @@
 """Every ready-made query that has a statement in SQL returns what DuckDB does."""
 
 import importlib
+import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,8 +21,8 @@ def stated_queries():
         if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
             statements = importlib.import_module(module.name)
             owner = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(owner).items():
-                if getattr(query, "__module__", None) == owner.__name__ and hasattr(statements, name.upper()):
+            for name, query in inspect.getmembers(owner, inspect.isfunction):
+                if query.__module__ == owner.__name__ and name[0] != "_" and hasattr(statements, name.upper()):
                     yield name, (query, getattr(statements, name.upper()))
 
 

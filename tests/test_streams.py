@@ -1,13 +1,15 @@
 """Streaming jobs that die around a batch's publication and are started again."""
 
+import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import INVENTORY, SALES
+from tallyhouse.feeds import HR, INVENTORY, SALES
 from tallyhouse.plans.ingest import ingest_workbooks
 from tallyhouse.streaming import loads, summaries
-from tallyhouse.streaming.core import Landing
+from tallyhouse.streaming.landing import Landing, XlsxLanding
 from tests.support import frames
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import crash_when_publishing
@@ -87,3 +89,23 @@ def test_the_workbook_stream_continues_a_batch_load(spark, staging, deliver):
     land(20, ("sales", sheet(2, 3)))
     assert_same_rows(staging.read(SALES).select("sale_id", "workbook_id"), [(1, 1), (2, 10), (3, 20)])
     assert [row.workbook_id for row in staging.quarantine("workbooks").read().collect()] == [12]
+
+
+def test_workbook_files_are_staged_as_they_land_however_old_they_are(spark, staging, tmp_path):
+    landing = XlsxLanding(spark, str(tmp_path / "drop"))
+    (tmp_path / "drop" / "hr").mkdir(parents=True)
+    for salary, saved_at in ((1.0, 1_700_000_000), (2.0, 1_000_000_000)):
+        path = tmp_path / "drop" / "hr" / f"review {salary}.xlsx"
+        path.write_bytes(workbook([["Salary"], [salary]]))
+        os.utime(path, (saved_at, saved_at))
+        loads.start_workbook_ingest(landing, staging, tmp_path / "checkpoint", availableNow=True).awaitTermination()
+    assert_same_rows(staging.read(HR).select("salary"), [(1.0,), (2.0,)])
+
+
+def test_a_backlog_is_split_by_size_and_unmapped_columns_tell_rows_apart(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), max_bytes_per_batch=1, unmapped_columns=("till string",))
+    sale = frames.extract(spark, SALES, SALE, [(1, "2024-01-01", 1.5)])
+    for till in "ABA":
+        sale.withColumn("till", F.lit(till)).write.mode("append").parquet(landing.folder)
+    loads.start_fact_sales(landing, warehouse, tmp_path / "checkpoint", availableNow=True).awaitTermination()
+    assert (warehouse.table("fact_sales").version().number, warehouse.read("fact_sales").count()) == (3, 2)

@@ -83,7 +83,8 @@ def test_a_long_sheet_is_read_whole(spark):
 
 def test_damage_anywhere_makes_a_workbook_unreadable_and_the_scan_goes_on(spark):
     rows = [["Sale_ID"], [1]]
-    sheets = sheets_of(spark, b"", b"<html>Sign in</html>", workbook(rows)[:-30], workbook(rows, tail="<row"), workbook(rows))
+    damaged = [b"", b"<html>Sign in</html>", workbook(rows)[:-30], workbook(rows, tail="<row")]
+    sheets = sheets_of(spark, *damaged, workbook(rows))
     assert sorted(row.workbook_id for row in workbooks.unreadable_workbooks(sheets).collect()) == [1, 2, 3, 4]
     assert {row.workbook_id for row in workbooks.sheet_cells(sheets).collect()} == {5}
 
