@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
@@ -106,6 +107,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary as JSON."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = start_session()
     try:
         print(json.dumps(args.command(spark, args), indent=2))

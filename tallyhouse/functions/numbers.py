@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-# U+3000 is the last white-space character in Unicode.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Any Unicode white space, which may surround a number.
+_WHITE_SPACE = r"[\s\p{Z}\x1c-\x1f\x85]"
 
 # Most texts are plain amounts such as '12' or '-3,50', which can skip the rules below.
 _PLAIN_AMOUNT = r"\A-?\d++(?:[.,]\d\d?)?\z"
@@ -18,7 +18,7 @@ _THOUSANDS_DOT = r"(?<=\d)\.(?=\d{3}\b)"
 _DIGIT_UNDERSCORE = r"(?<=\d)_(?=\d)"
 
 # Spark's cast checks a numeral's grammar, but also takes '7d', '0x1p3' and 'nan'. These alphabets shut those out.
-_NUMERAL_ALPHABET = rf"(?i)\A[{_WHITE_SPACE}]*+(?:[-+\d.,_e ]++|[-+infty ]++)[{_WHITE_SPACE}]*+\z"
+_NUMERAL_ALPHABET = rf"(?i)\A{_WHITE_SPACE}*+(?:[-+\d.,_e ]++|[-+infty ]++){_WHITE_SPACE}*+\z"
 
 # One separator followed by three digits, as in '2,375': thousands to some senders, decimals to others.
 AMBIGUOUS_NUMBER = r"\A[+-]?\d{1,3}[.,]\d{3}\z"
@@ -39,10 +39,10 @@ def parse_locale_number(text: ColumnOrName, decimal_mark: str | None = None) ->
     if decimal_mark not in (None, ".", ","):
         raise ValueError(f"The decimal mark must be '.' or ',', not {decimal_mark!r}")
     text, comma, dot = as_column(text), F.lit(","), F.lit(".")
-    compact = F.replace(F.btrim(text, F.lit(_WHITE_SPACE)), F.lit(" "))
 
     def numeral(grouping_mark: Column, fillers: str) -> Column:
-        return F.regexp_replace(F.replace(F.replace(compact, grouping_mark), comma, dot), fillers, "")
+        ungrouped = F.replace(F.replace(text, F.lit(" ")), grouping_mark)
+        return F.regexp_replace(F.replace(ungrouped, comma, dot), f"{fillers}|{_WHITE_SPACE}", "")
 
     is_readable = text.rlike(_NUMERAL_ALPHABET)
     if decimal_mark:

@@ -1,4 +1,4 @@
-"""How far principal components can be trusted, judged by resampling.
+"""How far principal components can be trusted, measured by resampling.
 
 Rows are dealt into blocks by a hash of their key, which makes the blocks independent random samples.
 One pass gathers each block's moments. A resample then draws blocks with replacement and adds their

@@ -15,11 +15,17 @@ from tallyhouse.operators.rfm import METRICS, SCORES, Segmentation
 STORE_TYPE = "retail"
 
 
-def with_unknown_member(dimension: DataFrame, key: str, unknown_key: int = UNKNOWN_KEY, **values) -> DataFrame:
-    """Add a row for ``unknown_key`` unless the key is taken. Its other columns are null unless given."""
+def with_unknown_member(
+    dimension: DataFrame, key: str, unknown_key: int = UNKNOWN_KEY, keys: DataFrame | None = None, **values
+) -> DataFrame:
+    """Add a row for ``unknown_key`` unless the key is taken. Its other columns are null unless given.
+
+    Args:
+        keys: The dimension's key column on its own, if that is cheaper to compute than the dimension.
+    """
     values = {**values, key: unknown_key}
     member = [F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in dimension.schema]
-    taken = dimension.where(F.col(key) == unknown_key).agg(F.count("*").alias("rows"))
+    taken = (dimension if keys is None else keys).where(F.col(key) == unknown_key).agg(F.count("*").alias("rows"))
     return taken.where("rows = 0").select(*member).unionByName(dimension)
 
 
@@ -54,6 +60,7 @@ def describe_products(product_ids: DataFrame, catalogue: DataFrame, **unknown_va
     return with_unknown_member(
         described.select(F.col("product_id").alias("product_key"), "*"),
         "product_key",
+        keys=product_ids.toDF("product_key"),
         product_id=UNKNOWN_KEY,
         product_code=UNKNOWN_LABEL,
         **unknown_values,

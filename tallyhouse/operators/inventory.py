@@ -53,31 +53,31 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
     """The maximal runs of out-of-stock counts per product and warehouse, with start, end and length.
 
     An episode is the set of empty counts that share the next count with stock. That count is first
-    sought within the month, which splits a busy location over many tasks. Only the open ends of each
-    month, at most two rows, then meet in a window over the whole location.
+    sought within the day, which splits a busy location over many tasks. Only the open ends of each
+    day, at most two rows, then meet in a window over the whole location.
     """
     counts = (
         stock_counts(inventory)
         .groupBy(*LOCATION, "snapshot_date")
         .agg((F.max_by("stock_qty", "file_order") <= 0).alias("is_out"))
-        .withColumn("month", month_floor("snapshot_date"))
+        .withColumn("day", day_floor("snapshot_date"))
     )
-    rest_of_month = Window.partitionBy(*LOCATION, "month").orderBy(F.desc("snapshot_date"))
-    whole_month = rest_of_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rest_of_day = Window.partitionBy(*LOCATION, "day").orderBy(F.desc("snapshot_date"))
+    whole_day = rest_of_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stocked_at = F.when(~F.col("is_out"), F.col("snapshot_date"))
     runs = (
-        counts.withColumn("next_stocked", F.min(stocked_at).over(rest_of_month))
-        .withColumn("first_stocked", F.min(stocked_at).over(whole_month))
+        counts.withColumn("next_stocked", F.min(stocked_at).over(rest_of_day))
+        .withColumn("first_stocked", F.min(stocked_at).over(whole_day))
         .where("is_out OR snapshot_date = first_stocked")
-        .groupBy(*LOCATION, "month", "first_stocked", "next_stocked")
+        .groupBy(*LOCATION, "day", "first_stocked", "next_stocked")
         .agg(
             F.min(F.when(F.col("is_out"), F.col("snapshot_date"))).alias("started_at"),
             F.count_if("is_out").alias("snapshots"),
         )
-        # A run with stock before and after it in its own month is complete, and gets a window to itself.
+        # A run with stock before and after it in its own day is complete, and gets a window to itself.
         .withColumn("complete_run", F.expr("if(next_stocked > first_stocked, next_stocked, NULL)"))
     )
-    latest_first = [F.desc("month"), F.desc_nulls_first("next_stocked")]
+    latest_first = [F.desc("day"), F.desc_nulls_first("next_stocked")]
     later_runs = Window.partitionBy(*LOCATION, "complete_run").orderBy(*latest_first)
     return (
         runs.withColumn("restocked_at", F.min("next_stocked").over(later_runs))
@@ -109,9 +109,27 @@ def gross_profit_at_cost(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product and month: revenue less the unit cost that was last counted at or before each sale.
 
     This as-of join never pairs sales with counts. Both are merged into one timeline with a row per
-    product and moment, and costs are carried forward within each month, so a best seller is spread over
-    its months. Sales that precede the month's first count wait for the closing cost of an earlier month.
+    product and moment, and costs are carried forward within each day, so a best seller is spread over
+    its days. Sales that precede the day's first count take the closing cost of an earlier day.
     """
+    days = _costed_days(_sales_and_costs(sales, inventory))
+    earlier_days = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.withColumn("opening_cost", F.last("closing_cost", ignorenulls=True).over(earlier_days))
+        .where("sale_rows > 0")
+        .groupBy("product_id", month_floor("day").alias("month"))
+        .agg(
+            F.sum("sale_rows").alias("sale_rows"),
+            F.sum(F.expr("nvl2(opening_cost, costable_rows, counted_rows)")).alias("costed_rows"),
+            total(F.expr("nvl2(opening_cost, revenue, counted_revenue)")).alias("costed_revenue"),
+            (total("counted_cost") + total(F.expr("early_units * opening_cost"))).alias("cost_of_goods"),
+        )
+        .withColumn("gross_profit", F.expr("costed_revenue - cost_of_goods"))
+    )
+
+
+def _sales_and_costs(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per product and ``moment``: the sales, the totals of those that can be costed, and any cost counted then."""
     costable = F.expr("quantity IS NOT NULL AND sales_amount IS NOT NULL")
     sold = sales.select(
         "product_id",
@@ -126,44 +144,33 @@ def gross_profit_at_cost(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         "unit_cost",
         file_order(inventory, INVENTORY).alias("file_order"),
     )
-    timeline = (
+    return (
         union_all([sold, counted])
         .dropna(subset=["product_id", "moment"])
         .groupBy("product_id", "moment")
         .agg(
             F.count("sale").alias("sale_rows"),
-            F.count("units").alias("rows"),
+            F.count("units").alias("costable_rows"),
             F.sum("units").alias("units"),
             F.sum("revenue").alias("revenue"),
             F.max_by("unit_cost", "file_order").alias("unit_cost"),
         )
-        .withColumn("month", month_floor("moment"))
     )
 
-    so_far = Window.partitionBy("product_id", "month").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
-    priced = F.isnotnull("cost")
-    months = (
-        timeline.withColumn("cost", F.last("unit_cost", ignorenulls=True).over(so_far))
-        .groupBy("product_id", "month")
+
+def _costed_days(timeline: DataFrame) -> DataFrame:
+    """Per product and ``day``: its totals, the part ``counted`` at a cost of that day, and the units sold earlier."""
+    so_far = Window.partitionBy("product_id", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timeline.withColumn("day", day_floor("moment"))
+        .withColumn("cost", F.last("unit_cost", ignorenulls=True).over(so_far))
+        .groupBy("product_id", "day")
         .agg(
-            F.sum("sale_rows").alias("sale_rows"),
+            *[F.sum(name).alias(name) for name in ("sale_rows", "costable_rows", "revenue")],
+            F.expr("sum(nvl2(cost, costable_rows, 0))").alias("counted_rows"),
+            F.expr("sum(nvl2(cost, revenue, NULL))").alias("counted_revenue"),
+            F.expr("sum(units * cost)").alias("counted_cost"),
+            F.expr("sum(nvl2(cost, NULL, units))").alias("early_units"),
             F.max_by("cost", "moment").alias("closing_cost"),
-            F.sum(F.expr("units * cost")).alias("priced_cost"),
-            *[F.sum(F.when(priced, F.col(name))).alias(f"priced_{name}") for name in ("rows", "revenue")],
-            *[F.sum(F.when(~priced, F.col(name))).alias(f"waiting_{name}") for name in ("rows", "revenue", "units")],
         )
     )
-    earlier_months = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        months.withColumn("opening_cost", F.last("closing_cost", ignorenulls=True).over(earlier_months))
-        .where("sale_rows > 0")
-        .selectExpr(
-            "product_id",
-            "month",
-            "sale_rows",
-            "zeroifnull(priced_rows) + zeroifnull(nvl2(opening_cost, waiting_rows, 0)) AS costed_rows",
-            "zeroifnull(priced_revenue) + zeroifnull(nvl2(opening_cost, waiting_revenue, 0)) AS costed_revenue",
-            "zeroifnull(priced_cost) + zeroifnull(waiting_units * opening_cost) AS cost_of_goods",
-        )
-        .withColumn("gross_profit", F.expr("costed_revenue - cost_of_goods"))
-    )

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import SALES
-from tallyhouse.functions.dates import month_key
+from tallyhouse.functions.dates import key_to_month_key, month_key
 from tallyhouse.functions.keys import product_number
 from tallyhouse.operators.cleanse import latest_per_key, union_all
 from tallyhouse.operators.facts import fact_inventory_snapshot, fact_sales, with_business_date
 from tallyhouse.operators.features import monthly
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.runtime import concurrently, materialize
+from tallyhouse.runtime import concurrently, materialized
 from tallyhouse.sources.tables import UNPARTITIONED, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ class SalesFact:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("fact_sales", by_month=True)
+        self.table = warehouse.table("fact_sales", month=key_to_month_key("date_id"))
         self.quarantine = warehouse.table("quarantine_sales")
 
     def load_history(self, staged_sales: DataFrame) -> None:
@@ -62,11 +62,19 @@ class SalesFact:
         if self.table.has_applied(delivery):
             return
         shaped = fact_sales(delivered, F.col("row_no").alias("delivered_row_no"))
-        winners = materialize(latest_per_key(shaped, ["sale_id"], ["delivered_row_no"]))
+        with (
+            materialized(latest_per_key(shaped, ["sale_id"], ["delivered_row_no"])) as winners,
+            materialized(self._stored_matches(winners)) as matches,
+        ):
+            self._rewrite_months(winners, matches, delivery)
 
-        # A correction can name any month, so four narrow columns of the whole fact are read to find its rows.
+    def _stored_matches(self, winners: DataFrame) -> DataFrame:
+        """Per delivered ``sale_id`` that is already stored: its ``months``, and whether the delivery ``is_newer``.
+
+        A correction can name any month, so four narrow columns of the whole fact are read.
+        """
         offered = winners.select("sale_id", F.col("delivered_row_no").alias("offered_row_no"))
-        matches = materialize(
+        return (
             join_lookup(self.read(), offered, "sale_id")
             .groupBy("sale_id")
             .agg(
@@ -75,6 +83,9 @@ class SalesFact:
                 F.collect_set(self.table.month).alias("months"),
             )
         )
+
+    def _rewrite_months(self, winners: DataFrame, matches: DataFrame, delivery: str) -> None:
+        """Publish anew the months that a replaced sale leaves or a delivered one enters."""
         replaced = matches.where("is_newer")
         incoming = (
             join_lookup(winners, matches.drop("months"), "sale_id", "left")
@@ -95,7 +106,7 @@ class MonthlySales:
     _SOURCE = "fact_sales"
 
     def __init__(self, warehouse: Warehouse):
-        self.fact = warehouse.table(self._SOURCE, by_month=True)
+        self.fact = warehouse.table(self._SOURCE)
         self.table = warehouse.table("monthly_sales")
 
     def refresh(self) -> None:
@@ -124,7 +135,7 @@ class InventoryFact:
     KEY = ("date_id", "product_key", "warehouse_key")
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("fact_inventory_daily", by_month=True)
+        self.table = warehouse.table("fact_inventory_daily", month=key_to_month_key("date_id"))
         self.quarantine = warehouse.table("quarantine_inventory")
 
     def load_history(self, staged_inventory: DataFrame) -> None:

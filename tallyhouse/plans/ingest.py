@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import Feed, HeaderMap, feeds_for
 from tallyhouse.operators.cleanse import drop_repeats, read_values
 from tallyhouse.plans.control import RunControl
-from tallyhouse.runtime import concurrently, materialize
+from tallyhouse.runtime import concurrently, materialize, materialized
 from tallyhouse.sources.extracts import fingerprint, read_extract, require_extract
 from tallyhouse.sources.staging import Staging
-from tallyhouse.sources.workbooks import open_sheets, sheet_rows, unreadable_workbooks
+from tallyhouse.sources.workbooks import open_sheets, read_workbook_files, sheet_cells, sheet_rows, unreadable_workbooks
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,19 @@ class IngestSummary:
     unreadable_workbooks: int
 
 
+def scan_workbooks(workbooks: DataFrame | str, staging: Staging) -> DataFrame:
+    """The typed cells of many workbooks, without staging them. Unreadable files are listed in the quarantine.
+
+    Args:
+        workbooks: A workbooks frame, or a folder or pattern of files.
+    """
+    if isinstance(workbooks, str):
+        workbooks = read_workbook_files(staging.spark, {"unassigned": workbooks})
+    sheets = materialize(open_sheets(workbooks))
+    _quarantine_unreadable(sheets, staging)
+    return sheet_cells(sheets)
+
+
 def ingest_workbooks(workbooks: DataFrame, staging: Staging, header_map: HeaderMap | None = None) -> IngestSummary:
     """Replace the three staging tables by the rows of all workbooks, and list unreadable files in the quarantine.
 
@@ -42,20 +55,22 @@ def ingest_workbooks(workbooks: DataFrame, staging: Staging, header_map: HeaderM
     if absent := [name for name in names if name not in delivered]:
         raise FileNotFoundError(f"No workbook for feed {', '.join(map(repr, absent))}")
 
-    sheets = materialize(open_sheets(workbooks))
-
-    def stage(feed: Feed) -> int:
+    def stage(sheets: DataFrame, feed: Feed) -> int:
         return staging.write(feed, drop_repeats(sheet_rows(sheets, feed))).rows_written
 
-    def quarantine() -> int:
-        return staging.quarantine("workbooks").replace(unreadable_workbooks(sheets)).rows_written
+    with materialized(open_sheets(workbooks)) as sheets:
+        steps = [partial(_count_data_rows, sheets), partial(_quarantine_unreadable, sheets, staging)]
+        steps += [partial(stage, sheets, feed) for feed in feeds]
+        read, unreadable, *staged = concurrently(staging.spark, steps)
+    return IngestSummary({name: read[name] for name in names}, dict(zip(names, staged)), unreadable)
 
-    def count_rows() -> dict[str, int]:
-        return dict(sheets.where("part = 0").groupBy("feed").agg(F.zeroifnull(F.sum("data_rows"))).collect())
 
-    stages = [partial(stage, feed) for feed in feeds]
-    read, unreadable, *staged = concurrently(staging.spark, [count_rows, quarantine, *stages])
-    return IngestSummary({name: read[name] for name in names}, dict(zip(names, staged)), unreadable)
+def _quarantine_unreadable(sheets: DataFrame, staging: Staging) -> int:
+    return staging.quarantine("workbooks").replace(unreadable_workbooks(sheets)).rows_written
+
+
+def _count_data_rows(sheets: DataFrame) -> dict[str, int]:
+    return dict(sheets.where("part = 0").groupBy("feed").agg(F.zeroifnull(F.sum("data_rows"))).collect())
 
 
 def ingest_extract(path: str, feed: Feed, staging: Staging, control: RunControl = RunControl()) -> int:

@@ -51,8 +51,12 @@ def zero_fill_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_missing_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly features under each ``scenario`` of unavailable feeds."""
-    staged = Dataset(spark, data_dir).all_staged()
+    """The monthly features under each ``scenario`` of unavailable feeds.
+
+    A feed whose table is really absent is unavailable in every scenario; one that is damaged fails the query.
+    """
+    history = Dataset(spark, data_dir).history()
+    staged = {SALES.name: history.read(SALES)} | {feed.name: history.read_if_present(feed) for feed in (HR, INVENTORY)}
     unavailable = {"no_hr": ["hr"], "no_inventory": ["inventory"], "sales_only": ["hr", "inventory"]}
     return union_all(
         features.features_monthly(**staged | dict.fromkeys(feeds)).select(F.lit(scenario).alias("scenario"), "*")

@@ -13,7 +13,7 @@ from tallyhouse.plans import ingest as jobs
 from tallyhouse.queries.locations import new_staging
 from tallyhouse.runtime import local_frame, materialize
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.workbooks import header_audit, open_sheets, sheet_cells, sheet_rows
+from tallyhouse.sources.workbooks import header_audit, open_sheets, sheet_rows
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def ingest_hr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-empty cell on the first sheet of every readable workbook, with its kind."""
-    return sheet_cells(open_sheets(Dataset(spark, data_dir).workbooks()))
+    """Every non-empty cell on the first sheet of every readable workbook, with its kind. The others are quarantined."""
+    return jobs.scan_workbooks(Dataset(spark, data_dir).workbooks(), new_staging(spark))
 
 
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,9 @@ def header_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all sales workbooks under one set of column names, with absent columns null and extras kept."""
-    workbooks = Dataset(spark, data_dir).workbooks().where(F.col("feed") == SALES.name)
-    return sheet_rows(open_sheets(workbooks), SALES)
+    """The rows of all workbooks under their feed's column names, with absent columns null and extras kept."""
+    sheets = materialize(open_sheets(Dataset(spark, data_dir).workbooks()))
+    return cleanse.union_all(sheet_rows(sheets, feed).select(F.lit(feed.name).alias("feed"), "*") for feed in FEEDS)
 
 
 def parse_locale_number(spark: SparkSession, data_dir: str) -> DataFrame:

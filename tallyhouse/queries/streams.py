@@ -60,8 +60,8 @@ def stream_features_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every customer's metrics and segment current from live sales."""
-    return _backfill_feed(spark, data_dir, SALES, summaries.start_customer_segments).read("customer_segments")
+    """Keep every customer's metrics current from live sales, and publish the segments."""
+    return summaries.publish_segments(_backfill_feed(spark, data_dir, SALES, summaries.start_customer_totals))
 
 
 def stream_inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,7 +22,8 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+# This process's own folder inside the shared one. Nothing outside it is ever removed.
+_OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
 SUMMARY_ROWS = 50_000
 """The most rows that :func:`settle` keeps in memory."""
@@ -44,17 +45,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the session's own part of the shared folder."""
-    root = _scratch_roots.setdefault(spark, f"{shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
-    return f"{root}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid.uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch space that this session made. DataFrames that still read from it stop working."""
-    root = _scratch_roots.pop(spark, None)
-    if root:
-        system, location = Files(spark).locate(root)
-        system.delete(location, True)
+    """Remove the scratch space that this process made. DataFrames that still read from it stop working."""
+    _remove_scratch(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    system, location = Files(spark).locate(path)
+    system.delete(location, True)
+
+
+def _copy_to(path: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -62,9 +69,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The copy survives the loss of any executor, and gives later plans true sizes and column pruning.
     """
+    return _copy_to(scratch_folder(df.sparkSession, "step"), df)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed after the block, so a long-running job leaves nothing."""
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    try:
+        yield _copy_to(path, df)
+    finally:
+        _remove_scratch(df.sparkSession, path)
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Files
 
+_log = logging.getLogger(__name__)
+
 UNPARTITIONED = "all"
 _PARTITION_COLUMN = "yyyymm"
 
@@ -91,6 +94,9 @@ class Version:
         """Differs between any two writes, because no folder name is used twice."""
         return hashlib.sha256(" ".join(self.folders_of()).encode()).hexdigest()[:16]
 
+    def contains(self, source: str, position: int) -> bool:
+        return self.applied.get(source, -1) >= position
+
     def folders_of(self, months: Collection[str] | None = None) -> list[str]:
         """The folders that can hold rows of the given months; all folders by default."""
         wanted = self.folders.keys() if months is None else {UNPARTITIONED, *months} & self.folders.keys()
@@ -122,7 +128,7 @@ class Table:
 
     def has_applied(self, source: str, position: int = 0) -> bool:
         """Whether the table already contains a delivery, or a stream up to a batch."""
-        return self.version().applied.get(source, -1) >= position
+        return self.version().contains(source, position)
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into. There is at most one per calendar month."""
@@ -199,6 +205,9 @@ class Table:
         built_from: str | None = None,
         options: Mapping[str, str] | None = None,
     ) -> Version:
+        for source, position in (applied or {}).items():
+            if base.contains(source, position):
+                raise FileExistsError(f"Another writer has already applied {source} to {self.name}")
         written, count = self._write(rows, base.file_format, options or {})
         version = Version(
             number=base.number + 1,
@@ -210,6 +219,7 @@ class Table:
             built_from=built_from,
         )
         self._journal.add(version.number, asdict(version))
+        _log.info("Published version %d of %s with %d new rows", version.number, self.name, count)
         return version
 
     def _write(self, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> tuple[dict[str, str], int]:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyhouse.functions.dates import key_to_month_key
 from tallyhouse.runtime import local_frame
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.tables import Table
@@ -17,9 +16,9 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def table(self, name: str, by_month: bool = False) -> Table:
-        """A table by name. With ``by_month``, what is written to it is split by the month of ``date_id``."""
-        return Table(self.spark, f"{self.folder}/{name}", key_to_month_key("date_id") if by_month else None)
+    def table(self, name: str, month: Column | None = None) -> Table:
+        """A table by name. Given a row's ``month`` as yyyymm, what is written to the table is split by it."""
+        return Table(self.spark, f"{self.folder}/{name}", month)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -53,6 +53,8 @@ class Backfill:
             query.processAllAvailable()
             for delivery in deliveries[1:]:
                 self.release(delivery)
+                # A listing that began before the release can end the first wait early, but not the second.
+                query.processAllAvailable()
                 query.processAllAvailable()
         finally:
             query.stop()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import SALES, Feed, HeaderMap, feeds_for
 from tallyhouse.operators.facts import fact_sales
 from tallyhouse.plans.staging_merge import merge_delivery
-from tallyhouse.runtime import concurrently, materialize
+from tallyhouse.runtime import concurrently, materialized
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sources.workbooks import open_sheets, sheet_rows, unreadable_workbooks
@@ -27,17 +28,17 @@ def start_workbook_ingest(
     """
     feeds, quarantine = feeds_for(header_map), staging.quarantine("workbooks")
 
-    def store(batch: Batch) -> None:
-        sheets = materialize(open_sheets(batch.rows))
-
-        def stage(feed: Feed) -> None:
-            merge_delivery(staging.table(feed, by_month=True), sheet_rows(sheets, feed), batch.stream, batch.number)
+    def stage(batch: Batch, sheets: DataFrame, feed: Feed) -> None:
+        merge_delivery(staging.table(feed, by_month=True), sheet_rows(sheets, feed), batch.stream, batch.number)
 
-        def list_unreadable() -> None:
-            if not batch.is_in(quarantine):
-                quarantine.append(unreadable_workbooks(sheets), applied=batch.mark)
+    def list_unreadable(batch: Batch, sheets: DataFrame) -> None:
+        if not batch.is_in(quarantine):
+            quarantine.append(unreadable_workbooks(sheets), applied=batch.mark)
 
-        concurrently(staging.spark, [list_unreadable, *(partial(stage, feed) for feed in feeds)])
+    def store(batch: Batch) -> None:
+        with materialized(open_sheets(batch.rows)) as sheets:
+            stages = [partial(stage, batch, sheets, feed) for feed in feeds]
+            concurrently(staging.spark, [*stages, partial(list_unreadable, batch, sheets)])
 
     workbooks = landing.workbooks().where(F.col("feed").isin([feed.name for feed in feeds]))
     return start(workbooks, checkpoint, store, **trigger)

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import FEEDS, INVENTORY, SALES
-from tallyhouse.functions.dates import day_floor
+from tallyhouse.functions.dates import day_floor, month_key
 from tallyhouse.functions.keys import foreign_key
 from tallyhouse.functions.sums import total
 from tallyhouse.operators.cleanse import RECEIVED_AT, union_all
 from tallyhouse.operators.features import feature_totals, features_from_totals, merge_feature_totals
 from tallyhouse.operators.inventory import latest_counts, stock_counts, with_status
 from tallyhouse.operators.rfm import Segmentation, customer_totals, merge_totals
+from tallyhouse.runtime import materialized
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.core import Batch, first_arrivals, start
 from tallyhouse.streaming.landing import Landing
 
 DAYS_UNTIL_CLOSE = 7
+_LIVE_TOTALS = "live_customer_totals"
 
 
 def _merge_into(table: Table, batch: Batch, summary: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
@@ -49,17 +51,25 @@ def start_features_monthly(
     return start(first_arrivals(rows), checkpoint, store, **trigger)
 
 
-def start_customer_segments(landing: Landing, warehouse: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep totals per customer current, and after each batch publish ``customer_segments`` with exact cuts."""
-    totals, segments = warehouse.table("live_customer_totals"), warehouse.table("customer_segments")
+def start_customer_totals(landing: Landing, warehouse: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep each customer's last sale, frequency and spending current in ``live_customer_totals``."""
+    totals = warehouse.table(_LIVE_TOTALS)
 
     def store(batch: Batch) -> None:
         _merge_into(totals, batch, customer_totals(batch.rows), merge_totals)
-        segments.replace(Segmentation(totals.read()).segments())
 
     return start(first_arrivals(landing.delivered(SALES)), checkpoint, store, **trigger)
 
 
+def publish_segments(warehouse: Warehouse) -> DataFrame:
+    """Score the live totals with exact cuts, and store and return ``customer_segments``.
+
+    Any sale can move the cuts and so rescore everyone. That is why this runs on its own schedule and not
+    in every batch. It reads one version of the totals, so the stream can keep running meanwhile.
+    """
+    return warehouse.store("customer_segments", Segmentation(warehouse.read(_LIVE_TOTALS)).segments())
+
+
 def start_inventory_position(landing: Landing, warehouse: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep ``inventory_position`` at the latest count per product and warehouse, with its ``status``.
 
@@ -79,12 +89,13 @@ def start_daily_sales(
     """Keep ``daily_sales`` per store, booking apart what arrives over ``days_until_close`` days after its day.
 
     Lateness is a property of the row, not of the batch, so nothing is dropped and batching does not matter.
+    A batch rewrites only the months that it has rows for.
     """
-    table, keys = warehouse.table("daily_sales"), ["sale_day", "store_key"]
+    table = warehouse.table("daily_sales", month=month_key("sale_day"))
     is_late = F.datediff(RECEIVED_AT, "sale_date") > days_until_close
 
     def merge(days: DataFrame) -> DataFrame:
-        return days.groupBy(*keys).agg(
+        return days.groupBy("sale_day", "store_key").agg(
             F.sum("on_time_rows").alias("on_time_rows"),
             total("on_time_revenue").alias("on_time_revenue"),
             F.sum("late_rows").alias("late_rows"),
@@ -92,7 +103,12 @@ def start_daily_sales(
         )
 
     def store(batch: Batch) -> None:
-        _merge_into(table, batch, batch.rows.where("sale_day IS NOT NULL"), merge)
+        with materialized(merge(batch.rows.where("sale_day IS NOT NULL"))) as added:
+            if batch.is_in(table):
+                return
+            months = table.months_of(added)
+            days = union_all([table.read(months), added]) if table.exists() else added
+            table.rewrite(merge(days), months=months, applied=batch.mark)
 
     bookings = first_arrivals(landing.delivered(SALES)).select(
         day_floor("sale_date").alias("sale_day"),

@@ -38,9 +38,3 @@ def assert_same_rows(actual, expected, tolerance=1e-7):
         same = len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
         assert same, f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
-
-
-def assert_matches_sql(df, connection, statement, tolerance=1e-7):
-    expected = connection.sql(statement)
-    assert df.columns == expected.columns, f"got columns {df.columns}, expected {expected.columns}"
-    assert_same_rows(df, expected.fetchall(), tolerance)

@@ -119,6 +119,14 @@ def test_stockouts_run_across_months_and_years(spark):
     assert found == [("11-30", 2, 34), ("01-04", 1, 2), ("01-31", 2, 30), ("03-02", 1, None)]
 
 
+def test_several_stockouts_within_one_day(spark):
+    hourly_stock = [0, 1, 0, 0, 1, 1, 0, 1, 0]
+    rows = [("P1", 1, datetime(2024, 1, 1, hour), float(stock)) for hour, stock in enumerate(hourly_stock)]
+    counts = frames.inventory(spark, "product_code warehouse_id snapshot_date stock_qty", rows)
+    episodes = inventory.stockout_episodes(counts).selectExpr("hour(started_at)", "hour(restocked_at)", "snapshots")
+    assert_same_rows(episodes, [(0, 1, 1), (2, 4, 2), (6, 7, 1), (8, None, 1)])
+
+
 def test_a_sale_takes_the_cost_counted_at_or_before_it(spark):
     costs = [("P1", "2024-01-10", 1.0), ("P1", "2024-01-10", 2.0), ("P1", "2024-02-01", None), ("1", "2024-04-20", 5.0)]
     sold = [(1, day, 1.0, 10.0) for day in ("2024-01-09", "2024-01-10", "2024-04-19", "2024-04-21")]

@@ -73,6 +73,14 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     assert journal.read(journal.latest()) == {"writer": "first"}
 
 
+def test_a_straggling_writer_cannot_apply_a_batch_again(spark, tmp_path):
+    table = Table(spark, tmp_path / "t")
+    table.append(sales_with_ids(spark, 1), applied={"stream": 4})
+    with pytest.raises(FileExistsError, match="already applied"):
+        table.append(sales_with_ids(spark, 1), applied={"stream": 4})
+    assert sale_ids(table.read()) == [1]
+
+
 def test_a_rewrite_leaves_other_months_in_their_files(spark, tmp_path):
     table = Table(spark, tmp_path / "with space" / "t", month=F.col("m"))
     first = table.replace(local_frame(spark, [(202401, "a"), (202402, "b"), (None, "c")], "m int, v string"))
@@ -146,11 +154,13 @@ def test_a_reopened_warehouse_answers_sql_by_table_name(spark, warehouse):
 
 
 def test_scratch_lives_in_the_shared_folder_and_only_scratch_is_discarded(spark, tmp_path, monkeypatch):
-    session = spark.newSession()
     monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "not ours").mkdir()
-    assert all(str(tmp_path) in path for path in runtime.materialize(session.range(3)).inputFiles())
-    runtime.discard_scratch(session)
+    kept = runtime.materialize(spark.range(3))
+    with runtime.materialized(spark.range(5)) as passing:
+        assert passing.count() == 5
+    assert {path.as_uri() for path in tmp_path.rglob("*.parquet")} == set(kept.inputFiles())
+    runtime.discard_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
 
 

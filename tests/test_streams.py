@@ -56,11 +56,12 @@ def test_the_first_arrival_decides_whether_a_sale_is_late(spark, warehouse, deli
     assert rows_of(warehouse.read("daily_sales")) == [(date(2024, 1, 1), 0, 1, 10.0, 1, 5.0)]
 
 
-def test_segments_are_published_after_a_crash_between_two_tables(spark, warehouse, deliver):
+def test_customer_totals_count_a_replayed_batch_once(spark, warehouse, deliver):
     rows = frames.extract(spark, SALES, f"customer_id {SALE}", [(7, 1, "2024-05-01", 1.0), (7, 2, "2020-01-01", 2.0)])
-    with crash_when_publishing("customer_segments"):
-        deliver(summaries.start_customer_segments, warehouse, rows)
-    deliver(summaries.start_customer_segments, warehouse)
+    with crash_when_publishing("live_customer_totals", after=True):
+        deliver(summaries.start_customer_totals, warehouse, rows)
+    deliver(summaries.start_customer_totals, warehouse)
+    summaries.publish_segments(warehouse)
     assert rows_of(warehouse.read("customer_segments")) == [(7, datetime(2024, 5, 1), 1, 2, 3.0, 5, 1, 1, 7, "Regular")]
 
 

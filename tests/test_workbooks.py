@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.feeds import FEEDS, INVENTORY, SALES
 from tallyhouse.models.headers import suggest_header_mappings
 from tallyhouse.operators.cleanse import drop_repeats
+from tallyhouse.plans.ingest import scan_workbooks
 from tallyhouse.queries import ingest, streams
 from tallyhouse.runtime import materialize
 from tallyhouse.sources import workbooks, xlsx
@@ -141,6 +142,13 @@ def test_files_are_found_by_folder_or_pattern_and_numbered_by_path(spark, tmp_pa
         workbooks.read_workbook_files(spark, {"inventory": f"{tmp_path}/inventory_*.xlsx"})
 
 
+def test_scanning_a_folder_lists_its_unreadable_files(staging, tmp_path):
+    (tmp_path / "good.xlsx").write_bytes(workbook([[4.5]]))
+    (tmp_path / "bad.xlsx").write_bytes(b"not a workbook")
+    assert [cell.number_value for cell in scan_workbooks(str(tmp_path), staging).collect()] == [4.5]
+    assert [row.file_name for row in staging.quarantine("workbooks").read().collect()] == [f"file:{tmp_path}/bad.xlsx"]
+
+
 def test_headers_are_matched_by_name_or_by_values(spark):
     draw = random.Random(6)
 
@@ -210,8 +218,11 @@ def test_ingest_matches_a_plain_reader(spark, data_dir, plain_sheets):
 
 
 def test_mapped_rows_match_a_plain_reader(spark, data_dir, plain_sheets):
-    expected = [(number, row, *values) for number, row, values, _ in brute_force.sheet_rows(plain_sheets, SALES)]
-    assert_same_rows(ingest.normalize_columns(spark, data_dir).drop("unmapped"), expected, 0)
+    rows = ingest.normalize_columns(spark, data_dir)
+    for feed in FEEDS:
+        expected = [(number, row, *values) for number, row, values, _ in brute_force.sheet_rows(plain_sheets, feed)]
+        found = rows.where(rows.feed == feed.name).select("workbook_id", "sheet_row", *feed.columns)
+        assert_same_rows(found, expected, 0)
 
 
 def test_streamed_workbooks_match_a_plain_reader(spark, data_dir, plain_sheets):
