@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import Config
 from tallyhouse.feeds import FEEDS
@@ -73,13 +74,31 @@ def _run_all(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run a SELECT over the warehouse and write its result as Parquet to a new folder."""
-    result = Warehouse(spark, args.warehouse).sql(args.select)
-    result.write.parquet(args.output)
-    return {"columns": result.columns, "output": args.output}
+    return _export(Warehouse(spark, args.warehouse).sql(args.select), args.output)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Run a ready-made query over a data folder and write its result as Parquet to a new folder."""
+    return _export(args.query(spark, args.data), args.output)
+
+
+def _export(result: DataFrame, folder: str) -> dict:
+    result.write.parquet(folder)
+    return {"columns": result.columns, "output": folder}
+
+
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tallyhouse.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
-    deliveries, staging, warehouse, reports, query = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    deliveries, staging, warehouse, reports, output, select, query = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
     deliveries.add_argument("--config", help="YAML file with the sources and the header map")
     for feed in FEEDS:
         deliveries.add_argument(f"--{feed.name}", metavar="PATH", help="workbooks, or a .parquet or .csv extract")
@@ -87,8 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, metavar="FOLDER")
     reports.add_argument("--reports", required=True, metavar="FOLDER")
     reports.add_argument("--components", type=int, default=DEFAULT_COMPONENTS, help="default: %(default)s")
-    query.add_argument("--output", required=True, metavar="FOLDER")
-    query.add_argument("select")
+    output.add_argument("--output", required=True, metavar="FOLDER")
+    select.add_argument("select")
+    query.add_argument("--data", required=True, metavar="FOLDER")
+    query.add_argument("query", type=_ready_made_query, help="module and name, such as customers.segment_revenue")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail feeds to a star schema and its analyses.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -97,7 +118,8 @@ def _parser() -> argparse.ArgumentParser:
         ("model", _model, [staging, warehouse]),
         ("analytics", _analytics, [staging, warehouse, reports]),
         ("run-all", _run_all, [deliveries, staging, warehouse, reports]),
-        ("sql", _sql, [warehouse, query]),
+        ("sql", _sql, [warehouse, output, select]),
+        ("query", _query, [query, output]),
     ):
         commands.add_parser(name, parents=options, help=command.__doc__).set_defaults(command=command)
     return parser

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.matrix import double_sql
 from tallyhouse.runtime import materialize
 
-# Frequency and spending have long tails, so they are compared on a log scale.
-_COORDINATES = ("double(recency_days)", "log1p(frequency)", "log1p(greatest(monetary, 0))")
+# Frequency and spending have long tails, so they are compared on a log scale. Infinite spending is made finite.
+_COORDINATES = ("double(recency_days)", "log1p(frequency)", "log1p(least(greatest(monetary, 0), 1e300))")
 
 # The search ends once no centre moves by more than this many standard deviations.
 _SETTLED_MOVE = 0.005

@@ -26,11 +26,11 @@ TOP_LOADINGS = 8
 _TIE_TOLERANCE = 1e-12
 
 
-def required_medians(rows: DataFrame, features: Sequence[str], row_count: int | None = None) -> dict[str, float]:
+def required_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The features' medians. Fails, naming them, if some have no value at all."""
     if not features:
         raise ValueError("There are no numeric features to analyse")
-    medians = column_medians(rows, features, row_count)
+    medians = column_medians(rows, features)
     empty = [name for name, median in medians.items() if median is None]
     if empty:
         raise ValueError(f"These features have no value in any row: {', '.join(empty)}")
@@ -65,16 +65,14 @@ class Components:
     n_rows: int
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], count: int = DEFAULT_COMPONENTS, row_count: int | None = None
-    ) -> Components:
+    def fit(cls, rows: DataFrame, features: Sequence[str], count: int = DEFAULT_COMPONENTS) -> Components:
         """Fit ``count`` components, or one per feature if that is fewer. Signs are arbitrary until :meth:`signed`.
 
         ``rows`` is read several times, so it should be stored or materialized.
         """
         if count < 1:
             raise ValueError(f"The number of components must be at least 1, not {count}")
-        medians = required_medians(rows, features, row_count)
+        medians = required_medians(rows, features)
         return cls.from_moments(medians, moments(rows, medians), count)
 
     @classmethod

@@ -84,6 +84,8 @@ def coerce_ids(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Read number or digit-text columns as bigints."""
 
     def read(column: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.LongType):
+            return column
         if isinstance(kind, T.StringType):
             return text_to_id(column)
         if isinstance(kind, T.DoubleType | T.FloatType):

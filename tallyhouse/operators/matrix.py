@@ -50,11 +50,9 @@ def fill_missing(rows: DataFrame, values: Mapping[str, float | None], counter: s
     return rows.withColumns(filled)
 
 
-def impute_median(
-    rows: DataFrame, columns: Sequence[str], counter: str | None = None, row_count: int | None = None
-) -> DataFrame:
+def impute_median(rows: DataFrame, columns: Sequence[str], counter: str | None = None) -> DataFrame:
     """Fill each column's gaps with its exact median. A column without any value stays null."""
-    return fill_missing(rows, column_medians(rows, columns, row_count), counter)
+    return fill_missing(rows, column_medians(rows, columns), counter)
 
 
 def offsets_sql(medians: Mapping[str, float]) -> list[str]:
@@ -154,9 +152,9 @@ class Scaler:
         return rows.withColumns(scores)
 
 
-def standardize(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> DataFrame:
+def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Impute medians, then give each column mean 0 and population variance 1. An all-null column stays null."""
-    medians = {name: value for name, value in column_medians(rows, columns, row_count).items() if value is not None}
+    medians = {name: value for name, value in column_medians(rows, columns).items() if value is not None}
     if not medians:
         return rows
     offsets = offsets_sql(medians)
@@ -165,11 +163,9 @@ def standardize(rows: DataFrame, columns: Sequence[str], row_count: int | None =
     return Scaler.from_offsets(medians, count, np.array(means), np.array(variances)).transform(rows)
 
 
-def pairwise_correlation(
-    rows: DataFrame, columns: Sequence[str], counter: str = "rows", row_count: int | None = None
-) -> DataFrame:
+def pairwise_correlation(rows: DataFrame, columns: Sequence[str], counter: str = "rows") -> DataFrame:
     """The Pearson correlation of every two columns over the rows that have both; null if either is constant there."""
-    medians = {name: value or 0.0 for name, value in column_medians(rows, columns, row_count).items()}
+    medians = {name: value or 0.0 for name, value in column_medians(rows, columns).items()}
     offsets = ", ".join(f"nanvl({quoted(name)}, NULL) - {double_sql(median)}" for name, median in medians.items())
     pairs = ", ".join(f"named_struct('a', {a}, 'b', {b})" for a, b in combinations(range(len(columns)), 2))
     observed = (

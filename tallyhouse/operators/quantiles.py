@@ -1,6 +1,6 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here a group is only ever
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here a large group is only ever
 summarised as a histogram of bounded size. The first pass buckets values by magnitude and finds the
 bucket that holds the wanted rank. Each further pass splits that one bucket evenly, until the values
 on both sides of the rank are known. Two or three passes are typical and six always suffice, since a
@@ -84,6 +84,39 @@ def _bracket(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _with_ranks(groups: DataFrame, size: Column, percents: Sequence[int]) -> DataFrame:
+    """Repeat each row per ``percent``, whose position in a group is ``rank`` (from 0) plus ``fraction``."""
+    return (
+        groups.withColumn("last_rank", size.cast("long") - 1)
+        .withColumn("percent", F.explode(F.lit(sorted(set(map(int, percents))))))
+        .selectExpr("*", "last_rank * percent div 100 AS rank", "last_rank * percent % 100 / 100 AS fraction")
+    )
+
+
+def _neighbours_by_narrowing(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The ``lower`` and ``upper`` value around each quantile, for groups of any size."""
+    if "weight" not in values.columns:
+        values = values.withColumn("weight", F.lit(1))
+    group_size = F.sum("size").over(Window.partitionBy(*keys))
+    brackets = settle(_bracket(_with_ranks(_histogram(values, keys, _magnitude_bucket()), group_size, percents), keys))
+    keep = settle if brackets.isLocal() else materialize
+
+    while not brackets.where("NOT found").isEmpty():
+        pending = broadcast_if_local(brackets).where("NOT found")
+        inside = join_groups(values, pending, keys).where("value BETWEEN low AND high")
+        even_split = F.expr(f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPLIT})")
+        finer = _histogram(inside, [*keys, "percent", "fraction", "rank"], even_split)
+        brackets = keep(brackets.where("found").unionByName(_bracket(finer, keys)))
+    return brackets
+
+
+def _neighbours_by_sorting(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """The same in one pass, for groups that are proven to have at most :data:`IN_TASK_VALUES` values."""
+    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
+    neighbours = {"lower": F.expr("get(sorted, int(rank))"), "upper": F.expr("get(sorted, int(rank) + 1)")}
+    return _with_ranks(groups, F.size("sorted"), percents).withColumns(neighbours)
+
+
 def exact_quantiles(
     values: DataFrame, keys: Sequence[str], percents: Sequence[int], max_group_rows: int | None = None
 ) -> DataFrame:
@@ -94,39 +127,20 @@ def exact_quantiles(
             Null and NaN are skipped, and a group with nothing else has no rows in the result.
             Every pass reads them again, so they should come straight from stored or materialized rows.
         percents: Whole numbers from 0 to 100, so that positions are exact.
-        max_group_rows: A proven bound on the rows of a group. A small one saves all passes but the first.
+        max_group_rows: A proven bound on the rows of a group. If it is small, each group is simply sorted.
     """
     if not all(percent in range(101) for percent in percents):
         raise ValueError(f"Percents must be whole numbers from 0 to 100, not {list(percents)}")
-    weight = F.col("weight") if "weight" in values.columns else F.lit(1)
-    values = values.select(*keys, "value", weight.alias("weight")).where("value IS NOT NULL AND NOT isnan(value)")
-
-    is_small = max_group_rows is not None and max_group_rows <= IN_TASK_VALUES
-    first = (
-        _histogram(values, keys, F.col("value") if is_small else _magnitude_bucket())
-        .withColumn("last_rank", F.sum("size").over(Window.partitionBy(*keys)) - 1)
-        .withColumn("percent", F.explode(F.lit(sorted(set(map(int, percents))))))
-        .selectExpr("*", "last_rank * percent div 100 AS rank", "last_rank * percent % 100 / 100 AS fraction")
-    )
-    brackets = settle(_bracket(first, keys))
-    keep = settle if brackets.isLocal() else materialize
-
-    while not brackets.where("NOT found").isEmpty():
-        pending = broadcast_if_local(brackets).where("NOT found")
-        inside = join_groups(values, pending, keys).where("value BETWEEN low AND high")
-        even_split = F.expr(f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPLIT})")
-        finer = _histogram(inside, [*keys, "percent", "fraction", "rank"], even_split)
-        brackets = keep(brackets.where("found").unionByName(_bracket(finer, keys)))
-
+    is_small = max_group_rows is not None and max_group_rows <= IN_TASK_VALUES and "weight" not in values.columns
+    find = _neighbours_by_sorting if is_small else _neighbours_by_narrowing
+    neighbours = find(values.where("value IS NOT NULL AND NOT isnan(value)"), keys, percents)
     interpolated = "if(fraction = 0 OR lower = upper, lower, lower * (1 - fraction) + upper * fraction)"
-    return brackets.select(*keys, "percent", F.expr(interpolated).alias("value"), "lower")
+    return neighbours.select(*keys, "percent", F.expr(interpolated).alias("value"), "lower")
 
 
-def column_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], row_count: int | None = None
-) -> dict[str, list[Quantile]]:
-    """Exact quantiles of whole columns, all in the same passes. Give ``row_count`` if it is already known."""
-    result = exact_quantiles(stack_columns(rows, columns), ["position"], percents, row_count)
+def column_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> dict[str, list[Quantile]]:
+    """Exact quantiles of whole columns, all in the same passes."""
+    result = exact_quantiles(stack_columns(rows, columns), ["position"], percents, rows.count())
     found = {(row.position, row.percent): Quantile(row.value, row.lower) for row in result.collect()}
     return {
         column: [found.get((position, percent), Quantile()) for percent in percents]
@@ -134,9 +148,9 @@ def column_quantiles(
     }
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> dict[str, float | None]:
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each column; None for a column without values."""
-    return {column: median.value for column, (median,) in column_quantiles(rows, columns, [50], row_count).items()}
+    return {column: median.value for column, (median,) in column_quantiles(rows, columns, [50]).items()}
 
 
 def aggregate_with_medians(

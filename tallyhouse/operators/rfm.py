@@ -88,7 +88,7 @@ class Segmentation:
     """
 
     def __init__(self, totals: DataFrame, anchor: date | str | None = None):
-        self._row_count, self._revenue, last_sale = totals.agg(F.count("*"), _revenue(), F.max("last_sale")).first()
+        self._revenue, last_sale = totals.agg(_revenue(), F.max("last_sale")).first()
         moment = timestamp_literal(anchor) if anchor else timestamp_literal(last_sale) + F.lit(_ANCHOR_DELAY)
         self._all = with_metrics(totals, moment)
         self.metrics = self._all.where("customer_id IS NOT NULL")
@@ -98,7 +98,7 @@ class Segmentation:
         return cls(materialize(customer_totals(sales)), anchor)
 
     def exact_cuts(self) -> Cuts:
-        quintiles = column_quantiles(self.metrics, METRICS, QUINTILES, self._row_count)
+        quintiles = column_quantiles(self.metrics, METRICS, QUINTILES)
         return {metric: [quintile.lower for quintile in quintiles[metric]] for metric in METRICS}
 
     def approximate_cuts(self, rank_error: float) -> Cuts:
@@ -114,7 +114,7 @@ class Segmentation:
 
     def cut_report(self) -> DataFrame:
         """Per metric and quintile: the exact cut, and how many customers are at or below it."""
-        quintiles = column_quantiles(self.metrics, METRICS, QUINTILES, self._row_count)
+        quintiles = column_quantiles(self.metrics, METRICS, QUINTILES)
         lines = [
             F.struct(
                 F.lit(metric).alias("metric"),

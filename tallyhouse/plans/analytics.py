@@ -47,15 +47,16 @@ def warehouse_features(warehouse: Warehouse, staging: Staging) -> DataFrame:
     return features_monthly(sales, staging.read_if_present(HR), inventory)
 
 
-def fit_monthly_components(features: DataFrame, months: int, n_components: int = DEFAULT_COMPONENTS) -> Components:
-    """Signed components over every numeric column of an evaluated monthly table with ``months`` rows."""
+def fit_monthly_components(features: DataFrame, n_components: int = DEFAULT_COMPONENTS) -> Components:
+    """Signed components over every numeric column of an evaluated monthly table."""
+    months = features.count()
     if not months:
         raise ValueError("There are no monthly features: the warehouse holds no sales")
     names = numeric_columns(features)
     needed = max(min(n_components, len(names)), 2)
     if months < needed:
         raise ValueError(f"The component analysis needs at least {needed} months, but there are {months}")
-    return Components.fit(features, names, n_components, months).signed(features, ["month"])
+    return Components.fit(features, names, n_components).signed(features, ["month"])
 
 
 def run_pca(
@@ -78,15 +79,16 @@ def run_pca(
     facts = warehouse.table("fact_sales"), warehouse.table("fact_inventory_snapshot")
     sources = fingerprint_of(*facts, staging.table(HR))
     inputs = sources and f"{sources} {n_components} components"
-    if control.should_build(model_table, inputs):
-        months = features_table.replace(warehouse_features(warehouse, staging)).rows_written
+    paths = [f"{report_folder}/{name}" for name in REPORTS]
+    if control.should_build(model_table, inputs) or not all(map(Files(spark).exists, paths)):
+        features_table.replace(warehouse_features(warehouse, staging))
         features = features_table.read()
-        model = fit_monthly_components(features, months, n_components)
+        model = fit_monthly_components(features, n_components)
         write_reports(features, model, report_folder)
         model_table.replace(model.to_frame(spark), built_from=inputs)
     else:
         model = Components.from_frame(model_table.read())
-    return AnalyticsSummary(model, [f"{report_folder}/{name}" for name in REPORTS])
+    return AnalyticsSummary(model, paths)
 
 
 def write_reports(features: DataFrame, model: Components, folder: str) -> None:

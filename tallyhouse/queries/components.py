@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import HR, INVENTORY, SALES
 from tallyhouse.models.bootstrap import bootstrap_stability
-from tallyhouse.models.components import DEFAULT_COMPONENTS, Components, vector_features
+from tallyhouse.models.components import Components, vector_features
 from tallyhouse.models.low_rank import impute_low_rank
 from tallyhouse.operators.features import feature_names
 from tallyhouse.plans import analytics
@@ -21,9 +21,9 @@ _PRODUCT_FEATURES = feature_names(SALES, INVENTORY)
 _PRODUCT_MONTH_ORDER = ("month", "product_key")
 
 
-def _monthly_model(spark: SparkSession, data_dir: str, count: int = DEFAULT_COMPONENTS) -> tuple[DataFrame, Components]:
+def _monthly_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Components]:
     months = monthly_matrix(spark, data_dir)
-    return months, analytics.fit_monthly_components(months, months.count(), count)
+    return months, analytics.fit_monthly_components(months)
 
 
 def _analyse(spark: SparkSession, data_dir: str, report_folder: str) -> Components:
@@ -52,7 +52,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running share of variance over all 14 components, for choosing how many to keep."""
     months = monthly_matrix(spark, data_dir)
-    return Components.fit(months, feature_names(), len(feature_names()), months.count()).variance_table(spark)
+    return Components.fit(months, feature_names(), len(feature_names())).variance_table(spark)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:

@@ -77,8 +77,7 @@ def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_imputed(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
     """The monthly features with gaps filled by column medians. Also writes them as ``features_monthly.csv``."""
-    months = monthly_matrix(spark, data_dir)
-    imputed = matrix.impute_median(months, features.feature_names(), "imputed_features", months.count())
+    imputed = matrix.impute_median(monthly_matrix(spark, data_dir), features.feature_names(), "imputed_features")
     path = f"{report_folder or new_report_folder(spark)}/{FEATURES_REPORT}"
     write_csv_report(imputed.drop("imputed_features"), path, ["month"])
     return imputed
@@ -86,14 +85,12 @@ def features_imputed(spark: SparkSession, data_dir: str, report_folder: str | No
 
 def features_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed monthly features as z-scores."""
-    months = monthly_matrix(spark, data_dir)
-    return matrix.standardize(months, features.feature_names(), months.count())
+    return matrix.standardize(monthly_matrix(spark, data_dir), features.feature_names())
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two monthly features over the months in which both were observed."""
-    months = monthly_matrix(spark, data_dir)
-    return matrix.pairwise_correlation(months, features.feature_names(), "months", months.count())
+    return matrix.pairwise_correlation(monthly_matrix(spark, data_dir), features.feature_names(), "months")
 
 
 def product_month_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ checkpoint for the third, and its stored table is returned.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,34 +16,36 @@ from tallyhouse.feeds import FEEDS, INVENTORY, SALES, Feed
 from tallyhouse.queries.locations import new_staging, new_warehouse
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, summaries
 from tallyhouse.streaming.backfill import Backfill
-from tallyhouse.streaming.landing import Landing
 
 _RUNS = ((0, 1), (2,))
 
+Job = Callable[..., StreamingQuery]
 
-def _backfill(spark: SparkSession, backlogs: Mapping[str, DataFrame], start: Callable[..., StreamingQuery]) -> None:
-    """Run ``start(landings, checkpoint)`` over the backlogs, with one stop and restart."""
-    folder = scratch_folder(spark, "stream")
+
+def _backfill(job: Job, backlogs: Mapping[str, DataFrame], target: Staging | Warehouse) -> None:
+    """Run a job over the backlogs, with one stop and restart. A job with several inputs gets them by name."""
+    folder = scratch_folder(target.spark, "stream")
     backfill = Backfill(backlogs, folder, deliveries=sum(map(len, _RUNS)))
+    landed = backfill.landings if len(backlogs) > 1 else next(iter(backfill.landings.values()))
+    start = partial(job, landed, target, f"{folder}/checkpoint", state_partitions=backfill.state_partitions)
     for deliveries in _RUNS:
-        backfill.run(lambda: start(backfill.landings, f"{folder}/checkpoint"), deliveries)
+        backfill.run(start, deliveries)
 
 
-def _backfill_feed(
-    spark: SparkSession, data_dir: str, feed: Feed, job: Callable[[Landing, Warehouse, str], StreamingQuery]
-) -> Warehouse:
-    warehouse, backlog = new_warehouse(spark), {feed.name: Dataset(spark, data_dir).raw(feed)}
-    _backfill(spark, backlog, lambda landed, progress: job(landed[feed.name], warehouse, progress))
+def _backfill_feed(spark: SparkSession, data_dir: str, feed: Feed, job: Job) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    _backfill(job, {feed.name: Dataset(spark, data_dir).raw(feed)}, warehouse)
     return warehouse
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all three feeds from workbooks as they land, and return the staged sales."""
-    staging, backlog = new_staging(spark), {"files": Dataset(spark, data_dir).workbooks()}
-    _backfill(spark, backlog, lambda landed, progress: loads.start_workbook_ingest(landed["files"], staging, progress))
+    staging = new_staging(spark)
+    _backfill(loads.start_workbook_ingest, {"workbooks": Dataset(spark, data_dir).workbooks()}, staging)
     return staging.table(SALES).read().select(*SALES.columns)
 
 
@@ -54,8 +57,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_features_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 14 monthly features current from three live feeds."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    backlogs = {feed.name: data.raw(feed) for feed in FEEDS}
-    _backfill(spark, backlogs, lambda landed, progress: summaries.start_features_monthly(landed, warehouse, progress))
+    _backfill(summaries.start_features_monthly, {feed.name: data.raw(feed) for feed in FEEDS}, warehouse)
     return warehouse.read("features_monthly")
 
 

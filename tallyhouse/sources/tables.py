@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.runtime import empty_frame
 from tallyhouse.sources.files import Files
 
 _log = logging.getLogger(__name__)
@@ -144,9 +145,12 @@ class Table:
         return self._scan(state, state.folders_of(months))
 
     def read_appended(self, after: int, up_to: int) -> DataFrame:
-        """The rows that were appended between two versions."""
+        """The rows that were appended between two versions. Fails if anything else happened in between."""
         state = self.version(up_to)
-        return self._scan(state, sorted(set(state.folders_of()) - set(self.version(after).folders_of())))
+        old, new = set(self.version(after).folders_of()), set(state.folders_of())
+        if not old <= new:
+            raise ValueError(f"Table {self.name} was rewritten after version {after}")
+        return self._scan(state, sorted(new - old))
 
     def changed_months(self, after: int, up_to: int) -> set[str]:
         """The partitions that were written or removed between two versions."""
@@ -174,8 +178,10 @@ class Table:
         return self._publish(base, rows, kept={}, applied=None, built_from=built_from, options=options)
 
     def append(self, rows: DataFrame, *, applied: Mapping[str, int] | None = None) -> Version:
-        """Add rows, and record in the same step which sources they came from."""
+        """Add rows, and record in the same step which sources they came from. Columns are matched by name."""
         base = self.version()
+        if base.number:
+            rows = self._scan(base, []).unionByName(rows, allowMissingColumns=True)
         return self._publish(base, rows, base.folders, applied)
 
     def rewrite(
@@ -192,7 +198,7 @@ class Table:
             raise FileNotFoundError(f"Table {self.name} does not exist at {self.path}")
         schema = StructType.fromJson(version.schema)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_frame(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.load(paths, version.file_format, schema, **_FORMAT_OPTIONS[version.file_format])
 

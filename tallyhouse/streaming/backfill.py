@@ -13,6 +13,8 @@ from tallyhouse.runtime import concurrently
 from tallyhouse.sources.files import Files
 from tallyhouse.streaming.landing import Landing
 
+_ROWS_PER_STATE_PARTITION = 5_000_000
+
 
 class Backfill:
     """Cuts backlogs into consecutive deliveries and releases them into landing folders, one per batch.
@@ -20,6 +22,9 @@ class Backfill:
     Args:
         backlogs: Name -> rows whose first column is their order of arrival. The rows are copied unchanged.
         folder: An unused folder. It gets one landing folder per name.
+
+    Attributes:
+        state_partitions: A split of the job's state that suits the backlog and the cluster.
     """
 
     def __init__(self, backlogs: Mapping[str, DataFrame], folder: str, deliveries: int):
@@ -28,15 +33,17 @@ class Backfill:
         self._files = Files(spark)
         self._waiting = f"{folder}/waiting"
 
-        def cut(name: str, rows: DataFrame) -> None:
+        def cut(name: str, rows: DataFrame) -> int:
             numbered = rows.withColumn("delivery", delivery_number(rows, rows.columns[0], deliveries))
             numbered.write.partitionBy("delivery").parquet(f"{self._waiting}/{name}")
             self._files.make_folder(self.landings[name].folder)
             # An empty backlog still lands once, so that the job creates its tables.
             if not self._files.exists(f"{self._waiting}/{name}/delivery=0"):
                 rows.write.parquet(f"{self._waiting}/{name}/delivery=0")
+            return rows.count()
 
-        concurrently(spark, [partial(cut, name, rows) for name, rows in backlogs.items()])
+        counts = concurrently(spark, [partial(cut, name, rows) for name, rows in backlogs.items()])
+        self.state_partitions = max(spark.sparkContext.defaultParallelism, sum(counts) // _ROWS_PER_STATE_PARTITION)
 
     def release(self, delivery: int) -> None:
         """Let one delivery of every backlog land. Its files appear together."""

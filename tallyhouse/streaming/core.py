@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns
+from tallyhouse.runtime import empty_frame
 from tallyhouse.sources.tables import Table
 
 # State grows with every distinct row, so unless the session says otherwise it is kept on disk and not on the heap.
@@ -64,31 +65,44 @@ class Batch:
         self.rows.write.format("noop").mode("append").save()
 
 
-def start(stream: DataFrame, checkpoint: str, store: Callable[[Batch], None], **trigger) -> StreamingQuery:
+def start(
+    stream: DataFrame, checkpoint: str, store: Callable[[Batch], None], state_partitions: int | None = None, **trigger
+) -> StreamingQuery:
     """Run ``store`` on every batch of ``stream``, resuming from ``checkpoint``.
 
+    Every streaming job passes its ``**options`` on to here.
+
     Args:
+        state_partitions: Into how many parts the state is split, which only the first start can choose.
+            By default ``spark.sql.shuffle.partitions``.
         trigger: Arguments of ``DataStreamWriter.trigger``, such as ``availableNow=True``.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        # A stateful query's own session has adaptive execution off, so the batch is continued in the caller's.
+        rows = empty_frame(spark, rows.schema).union(rows)
         store(Batch(rows, f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number))
 
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     # A query copies the session's settings when it starts, so they can be put back straight away.
-    with _STARTING, _with_defaults(spark, _STATE_SETTINGS):
+    with _STARTING, _overridden(spark, settings):
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=str(checkpoint))
 
 
 @contextmanager
-def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open, for the length of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -20,7 +20,7 @@ from tallyhouse.streaming.landing import Landing
 
 
 def start_workbook_ingest(
-    landing: Landing, staging: Staging, checkpoint: str, header_map: HeaderMap | None = None, **trigger
+    landing: Landing, staging: Staging, checkpoint: str, header_map: HeaderMap | None = None, **options
 ) -> StreamingQuery:
     """Stage the rows of each workbook as it lands, unless staging already holds them; quarantine unreadable files.
 
@@ -41,10 +41,10 @@ def start_workbook_ingest(
             concurrently(staging.spark, [*stages, partial(list_unreadable, batch, sheets)])
 
     workbooks = landing.workbooks().where(F.col("feed").isin([feed.name for feed in feeds]))
-    return start(workbooks, checkpoint, store, **trigger)
+    return start(workbooks, checkpoint, store, **options)
 
 
-def start_fact_sales(landing: Landing, warehouse: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
+def start_fact_sales(landing: Landing, warehouse: Warehouse, checkpoint: str, **options) -> StreamingQuery:
     """Append every distinct delivered sale to ``fact_sales`` exactly once."""
     table = warehouse.table("fact_sales")
 
@@ -54,4 +54,4 @@ def start_fact_sales(landing: Landing, warehouse: Warehouse, checkpoint: str, **
         else:
             table.append(batch.rows, applied=batch.mark)
 
-    return start(fact_sales(first_arrivals(landing.delivered(SALES))), checkpoint, store, **trigger)
+    return start(fact_sales(first_arrivals(landing.delivered(SALES))), checkpoint, store, **options)

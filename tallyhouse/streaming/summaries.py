@@ -35,7 +35,7 @@ def _merge_into(table: Table, batch: Batch, summary: DataFrame, merge: Callable[
 
 
 def start_features_monthly(
-    landings: Mapping[str, Landing], warehouse: Warehouse, checkpoint: str, **trigger
+    landings: Mapping[str, Landing], warehouse: Warehouse, checkpoint: str, **options
 ) -> StreamingQuery:
     """Keep ``features_monthly`` current from three feeds, given as feed name -> landing folder.
 
@@ -48,17 +48,17 @@ def start_features_monthly(
         features.replace(features_from_totals(totals.read()))
 
     rows = union_all(landings[feed.name].delivered(feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-    return start(first_arrivals(rows), checkpoint, store, **trigger)
+    return start(first_arrivals(rows), checkpoint, store, **options)
 
 
-def start_customer_totals(landing: Landing, warehouse: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
+def start_customer_totals(landing: Landing, warehouse: Warehouse, checkpoint: str, **options) -> StreamingQuery:
     """Keep each customer's last sale, frequency and spending current in ``live_customer_totals``."""
     totals = warehouse.table(_LIVE_TOTALS)
 
     def store(batch: Batch) -> None:
         _merge_into(totals, batch, customer_totals(batch.rows), merge_totals)
 
-    return start(first_arrivals(landing.delivered(SALES)), checkpoint, store, **trigger)
+    return start(first_arrivals(landing.delivered(SALES)), checkpoint, store, **options)
 
 
 def publish_segments(warehouse: Warehouse) -> DataFrame:
@@ -70,7 +70,7 @@ def publish_segments(warehouse: Warehouse) -> DataFrame:
     return warehouse.store("customer_segments", Segmentation(warehouse.read(_LIVE_TOTALS)).segments())
 
 
-def start_inventory_position(landing: Landing, warehouse: Warehouse, checkpoint: str, **trigger) -> StreamingQuery:
+def start_inventory_position(landing: Landing, warehouse: Warehouse, checkpoint: str, **options) -> StreamingQuery:
     """Keep ``inventory_position`` at the latest count per product and warehouse, with its ``status``.
 
     The latest of some counts is the same however often they come, so this stream needs no state.
@@ -80,11 +80,11 @@ def start_inventory_position(landing: Landing, warehouse: Warehouse, checkpoint:
     def store(batch: Batch) -> None:
         _merge_into(table, batch, stock_counts(batch.rows), lambda counts: with_status(latest_counts(counts)))
 
-    return start(landing.delivered(INVENTORY), checkpoint, store, **trigger)
+    return start(landing.delivered(INVENTORY), checkpoint, store, **options)
 
 
 def start_daily_sales(
-    landing: Landing, warehouse: Warehouse, checkpoint: str, days_until_close: int = DAYS_UNTIL_CLOSE, **trigger
+    landing: Landing, warehouse: Warehouse, checkpoint: str, days_until_close: int = DAYS_UNTIL_CLOSE, **options
 ) -> StreamingQuery:
     """Keep ``daily_sales`` per store, booking apart what arrives over ``days_until_close`` days after its day.
 
@@ -118,4 +118,4 @@ def start_daily_sales(
         is_late.cast("long").alias("late_rows"),
         F.when(is_late, F.col("sales_amount")).alias("late_revenue"),
     )
-    return start(bookings, checkpoint, store, **trigger)
+    return start(bookings, checkpoint, store, **options)

@@ -16,6 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, so that any accidental shift of a timestamp shows.

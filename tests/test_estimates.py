@@ -47,9 +47,15 @@ def report_lines(path):
     return list(csv.DictReader(path.read_text().splitlines()))
 
 
-def test_approximate_scores_come_from_cuts_within_one_percent(spark, medium_data):
-    result = customers.rfm_segmentation_approx(spark, medium_data)
-    assert_same_rows(result.select(result.columns[:4]), fetch(medium_data, customers_sql.RFM_METRICS))
+@pytest.fixture(params=["awkward_data", "medium_data"])
+def sketched_data(request):
+    """Odd rows, and enough rows for the sketches to start dropping some."""
+    return request.getfixturevalue(request.param)
+
+
+def test_approximate_scores_come_from_cuts_within_their_rank_error(spark, sketched_data):
+    result = customers.rfm_segmentation_approx(spark, sketched_data)
+    assert_same_rows(result.select(result.columns[:4]), fetch(sketched_data, customers_sql.RFM_METRICS))
     scored = result.toPandas()
     positions = {"recency_days": 6 - scored.r_score, "frequency": scored.f_score, "monetary": scored.m_score}
     for metric, position in positions.items():
@@ -57,19 +63,20 @@ def test_approximate_scores_come_from_cuts_within_one_percent(spark, medium_data
         for quintile in range(1, 5):
             cut = values[position <= quintile].max()
             assert ((values <= cut) == (position <= quintile)).all()
-            assert (values < cut).mean() <= quintile / 5 + 0.01 and (values <= cut).mean() >= quintile / 5 - 0.01
+            assert (values < cut).sum() <= (quintile / 5 + 0.001) * len(values) + 1
+            assert (values <= cut).sum() >= (quintile / 5 - 0.001) * len(values) - 1
 
 
-def test_customer_estimates_are_within_five_percent(spark, medium_data):
+def test_customer_estimates_are_within_five_percent(spark, sketched_data):
     exact = fetch(
-        medium_data,
+        sketched_data,
         f"""SELECT period, store_key, count(*), count(DISTINCT customer_id)
             FROM (SELECT coalesce(store_id, 0) AS store_key, customer_id,
                          unnest([strftime(sale_date, '%Y-%m'), strftime(sale_date, '%Y'), 'ALL']) AS period
                   FROM {DATED} WHERE customer_id IS NOT NULL)
             GROUP BY GROUPING SETS ((period, store_key), (period))""",
     )
-    estimates = {row[:3]: row[3] for row in rows_of(trade.active_customers_approx(spark, medium_data))}
+    estimates = {row[:3]: row[3] for row in rows_of(trade.active_customers_approx(spark, sketched_data))}
     assert estimates.keys() == {row[:3] for row in exact}
     assert all(abs(estimates[row[:3]] - row[3]) <= 0.05 * row[3] for row in exact)
 
@@ -84,16 +91,15 @@ def test_customer_estimates_ignore_repeats_and_row_order(spark):
     assert_same_rows(estimates(sales), estimates(sales.union(sales).repartition(5)))
 
 
-def test_monthly_percentiles_are_within_their_rank_error(spark, awkward_data, medium_data):
-    for folder in (awkward_data, medium_data):
-        select = f"SELECT date_trunc('month', sale_date)::DATE, list(sales_amount) FROM {DATED}"
-        amounts = dict(fetch(folder, f"{select} WHERE sales_amount IS NOT NULL GROUP BY 1"))
-        rows = rows_of(trade.monthly_amount_quantiles_approx(spark, folder))
-        assert {row[:2] for row in rows} == {(month, len(values)) for month, values in amounts.items()}
-        for month, count, *estimates in rows:
-            for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-                assert (np.array(amounts[month]) < estimate).sum() <= (share + 0.002) * count + 1
-                assert (np.array(amounts[month]) <= estimate).sum() >= (share - 0.002) * count - 1
+def test_monthly_percentiles_are_within_their_rank_error(spark, sketched_data):
+    select = f"SELECT date_trunc('month', sale_date)::DATE, list(sales_amount) FROM {DATED}"
+    amounts = dict(fetch(sketched_data, f"{select} WHERE sales_amount IS NOT NULL GROUP BY 1"))
+    rows = rows_of(trade.monthly_amount_quantiles_approx(spark, sketched_data))
+    assert {row[:2] for row in rows} == {(month, len(values)) for month, values in amounts.items()}
+    for month, count, *estimates in rows:
+        for share, estimate in zip((0.5, 0.9, 0.99), estimates):
+            assert (np.array(amounts[month]) < estimate).sum() <= (share + 0.002) * count + 1
+            assert (np.array(amounts[month]) <= estimate).sum() >= (share - 0.002) * count - 1
 
 
 def test_price_ranges_match_plain_clipping(spark, data_dir):

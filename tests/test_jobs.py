@@ -157,3 +157,12 @@ def test_the_command_line_stage_by_stage_and_all_at_once(spark, tiny_data, tmp_p
     with pytest.raises(SystemExit):
         run("ingest", config, staging, f"--hr={tmp_path}/nothing")
     assert "No workbook for feed 'hr'" in capsys.readouterr().err
+
+
+def test_the_command_line_runs_a_ready_made_query(spark, tiny_data, tmp_path, capsys):
+    cli.main(["query", "star.dim_store", f"--data={tiny_data}", f"--output={tmp_path}/stores"])
+    expected = duckdb_over(tiny_data).execute(star_sql.DIM_STORE).fetchall()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/stores"), expected)
+    with pytest.raises(SystemExit):
+        cli.main(["query", "star.dim_moon", f"--data={tiny_data}", f"--output={tmp_path}/moons"])
+    assert "there is no query star.dim_moon" in capsys.readouterr().err

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse import runtime
+from tallyhouse.operators import quantiles
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.prices import normal_price_ranges, outlying_sales
 from tallyhouse.operators.quantiles import aggregate_with_medians, column_medians, column_quantiles, exact_quantiles
@@ -28,8 +29,9 @@ def plain_quantile(values, percent):
     return float(lower + (Fraction(ordered[index + 1]) - lower) * rest / 100 if rest else lower), ordered[index]
 
 
-@pytest.mark.parametrize("row_count", [None, 6000], ids=["narrowing", "known to be small"])
-def test_quantiles_are_exact_for_any_shape_of_data(spark, row_count):
+@pytest.mark.parametrize("in_task_values", [100, 6000], ids=["narrowing", "sorting"])
+def test_quantiles_are_exact_for_any_shape_of_data(spark, monkeypatch, in_task_values):
+    monkeypatch.setattr(quantiles, "IN_TASK_VALUES", in_task_values)
     draw, size = random.Random(2), 6000
     columns = {
         "normal": [draw.gauss() for _ in range(size)],
@@ -40,14 +42,16 @@ def test_quantiles_are_exact_for_any_shape_of_data(spark, row_count):
         "constant": [7.25] * size,
     }
     rows = local_frame(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
-    found = column_quantiles(rows, list(columns), PERCENTS, row_count)
+    found = column_quantiles(rows, list(columns), PERCENTS)
     for name, values in columns.items():
         expected = [plain_quantile(values, percent) for percent in PERCENTS]
         assert [quantile.lower for quantile in found[name]] == [lower for _, lower in expected], name
         np.testing.assert_allclose([q.value for q in found[name]], [value for value, _ in expected], rtol=1e-14)
 
 
-def test_medians_interpolate_and_tolerate_infinity_and_emptiness(spark):
+@pytest.mark.parametrize("in_task_values", [-1, 100], ids=["narrowing", "sorting"])
+def test_medians_interpolate_and_tolerate_infinity_and_emptiness(spark, monkeypatch, in_task_values):
+    monkeypatch.setattr(quantiles, "IN_TASK_VALUES", in_task_values)
     values = [(1.0, -np.inf, None), (2.0, 1.0, None), (3.0, np.inf, None), (4.0, np.inf, None), (None, np.inf, None)]
     rows = local_frame(spark, values, "a double, b double, c double")
     assert column_medians(rows, ["a", "b", "c"]) == {"a": 2.5, "b": np.inf, "c": None}

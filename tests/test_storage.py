@@ -81,6 +81,18 @@ def test_a_straggling_writer_cannot_apply_a_batch_again(spark, tmp_path):
     assert sale_ids(table.read()) == [1]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_appended_rows_may_reorder_add_and_lack_columns(spark, tmp_path, file_format):
+    table = Table(spark, tmp_path / "t")
+    table.replace(local_frame(spark, [(1, "x")], "a int, b string"), file_format=file_format)
+    table.append(local_frame(spark, [(2.5, 2)], "c double, a int"))
+    assert_same_rows(table.read(), [(1, "x", None), (2, None, 2.5)])
+    assert rows_of(table.read_appended(1, 2)) == [(2, None, 2.5)]
+    table.rewrite(table.read())
+    with pytest.raises(ValueError, match="rewritten"):
+        table.read_appended(2, 3)
+
+
 def test_a_rewrite_leaves_other_months_in_their_files(spark, tmp_path):
     table = Table(spark, tmp_path / "with space" / "t", month=F.col("m"))
     first = table.replace(local_frame(spark, [(202401, "a"), (202402, "b"), (None, "c")], "m int, v string"))

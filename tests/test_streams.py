@@ -108,5 +108,10 @@ def test_a_backlog_is_split_by_size_and_unmapped_columns_tell_rows_apart(spark,
     sale = frames.extract(spark, SALES, SALE, [(1, "2024-01-01", 1.5)])
     for till in "ABA":
         sale.withColumn("till", F.lit(till)).write.mode("append").parquet(landing.folder)
-    loads.start_fact_sales(landing, warehouse, tmp_path / "checkpoint", availableNow=True).awaitTermination()
+    settings = spark.conf.getAll
+    query = loads.start_fact_sales(landing, warehouse, tmp_path / "checkpoint", state_partitions=3, availableNow=True)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.getAll == settings
     assert (warehouse.table("fact_sales").version().number, warehouse.read("fact_sales").count()) == (3, 2)
