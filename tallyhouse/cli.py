@@ -51,7 +51,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Build the star schema from staging."""
-    return {"row_counts": build_star(Staging(spark, args.staging), Warehouse(spark, args.warehouse))}
+    warehouse = Warehouse(spark, args.warehouse, args.facts_by_month)
+    return {"row_counts": build_star(Staging(spark, args.staging), warehouse)}
 
 
 def _analytics(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -63,7 +64,7 @@ def _analytics(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run ingest, model and analytics. With extracts, outputs that are up to date are kept."""
     config = _config(args)
-    locations = Staging(spark, args.staging), Warehouse(spark, args.warehouse), args.reports
+    locations = Staging(spark, args.staging), Warehouse(spark, args.warehouse, args.facts_by_month), args.reports
     if config.delivers_extracts():
         summary = run_from_extracts(config.sources, *locations, config.header_map, args.components)
     else:
@@ -95,33 +96,34 @@ def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"there is no query {name}") from error
 
 
-def _parser() -> argparse.ArgumentParser:
-    deliveries, staging, warehouse, reports, output, select, query = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
-    )
-    deliveries.add_argument("--config", help="YAML file with the sources and the header map")
-    for feed in FEEDS:
-        deliveries.add_argument(f"--{feed.name}", metavar="PATH", help="workbooks, or a .parquet or .csv extract")
-    staging.add_argument("--staging", required=True, metavar="FOLDER")
-    warehouse.add_argument("--warehouse", required=True, metavar="FOLDER")
-    reports.add_argument("--reports", required=True, metavar="FOLDER")
-    reports.add_argument("--components", type=int, default=DEFAULT_COMPONENTS, help="default: %(default)s")
-    output.add_argument("--output", required=True, metavar="FOLDER")
-    select.add_argument("select")
-    query.add_argument("--data", required=True, metavar="FOLDER")
-    query.add_argument("query", type=_ready_made_query, help="module and name, such as customers.segment_revenue")
+_FOLDER = {"required": True, "metavar": "FOLDER"}
+_SOURCES = {
+    "--config": {"help": "YAML file with the sources and the header map"},
+    **{f"--{feed.name}": {"metavar": "PATH", "help": "workbooks, or a .parquet or .csv extract"} for feed in FEEDS},
+}
+_STORAGE = {"--staging": _FOLDER, "--warehouse": _FOLDER}
+_LAYOUT = {"--facts-by-month": {"action": "store_true", "help": "store the facts month by month"}}
+_REPORTS = {"--reports": _FOLDER, "--components": {"type": int, "default": DEFAULT_COMPONENTS, "metavar": "COUNT"}}
+_QUERY = {"query": {"type": _ready_made_query, "help": "module and name, such as customers.segment_revenue"}}
+
+_COMMANDS = {
+    "ingest": (_ingest, _SOURCES | {"--staging": _FOLDER}),
+    "model": (_model, _STORAGE | _LAYOUT),
+    "analytics": (_analytics, _STORAGE | _REPORTS),
+    "run-all": (_run_all, _SOURCES | _STORAGE | _LAYOUT | _REPORTS),
+    "sql": (_sql, {"select": {}, "--warehouse": _FOLDER, "--output": _FOLDER}),
+    "query": (_query, _QUERY | {"--data": _FOLDER, "--output": _FOLDER}),
+}
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Retail feeds to a star schema and its analyses.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command, options in (
-        ("ingest", _ingest, [deliveries, staging]),
-        ("model", _model, [staging, warehouse]),
-        ("analytics", _analytics, [staging, warehouse, reports]),
-        ("run-all", _run_all, [deliveries, staging, warehouse, reports]),
-        ("sql", _sql, [warehouse, output, select]),
-        ("query", _query, [query, output]),
-    ):
-        commands.add_parser(name, parents=options, help=command.__doc__).set_defaults(command=command)
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument, options in arguments.items():
+            subparser.add_argument(argument, **options)
     return parser
 
 

@@ -35,7 +35,8 @@ def foreign_key(natural_id: ColumnOrName) -> Column:
 
 def product_number(code: ColumnOrName) -> Column:
     """The product id in a code's trailing digits ('PRD_0084' is 84); null if there is none or it overflows."""
-    return F.regexp_substr(code, F.lit(r"(?<!\d)\d++\z")).try_cast("long")
+    ends_in_digit = F.substring(code, -1, 1).between("0", "9")
+    return F.when(ends_in_digit, F.regexp_extract(code, r"(?<!\d)\d++\z", 0)).try_cast("long")
 
 
 def fill_product_code(code: ColumnOrName, product_id: ColumnOrName) -> Column:

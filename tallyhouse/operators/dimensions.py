@@ -47,10 +47,17 @@ def dim_date(sales: DataFrame) -> DataFrame:
     return days.select(date_to_key("date").alias("date_id"), "date", *calendar_attributes("date"))
 
 
+def _numbered(codes: DataFrame) -> DataFrame:
+    """Put the ``product_id`` before each code, and drop the codes that have none.
+
+    A filter would be pushed below the aggregation that made the codes distinct, and parse every stock count.
+    """
+    return codes.select(F.explode(F.array_compact(F.array(product_number("product_code")))).alias("product_id"), "*")
+
+
 def product_catalogue(inventory: DataFrame) -> DataFrame:
     """The distinct, complete (``product_id``, ``product_code``, ``category_id``) triples among stock counts."""
-    pairs = distinct_keys(inventory, "product_code", "category_id")
-    return pairs.select(product_number("product_code").alias("product_id"), "*").where("product_id IS NOT NULL")
+    return _numbered(distinct_keys(inventory, "product_code", "category_id"))
 
 
 def describe_products(product_ids: DataFrame, catalogue: DataFrame, **unknown_values) -> DataFrame:
@@ -81,10 +88,9 @@ def current_catalogue(inventory: DataFrame) -> DataFrame:
     seen = F.struct("snapshot_date", file_order(inventory, INVENTORY))
     pairs = inventory.dropna(subset=["product_code", "category_id"]).groupBy("product_code", "category_id")
     return (
-        pairs.agg(F.max(seen).alias("seen"))
-        .groupBy(product_number("product_code").alias("product_id"))
+        _numbered(pairs.agg(F.max(seen).alias("seen")))
+        .groupBy("product_id")
         .agg(F.max(F.struct("seen", "product_code", "category_id")).alias("latest"), F.count("*").alias("variants"))
-        .where("product_id IS NOT NULL")
         .select("product_id", "latest.product_code", "latest.category_id", "variants")
     )
 

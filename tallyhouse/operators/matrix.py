@@ -168,8 +168,10 @@ def pairwise_correlation(rows: DataFrame, columns: Sequence[str], counter: str =
     medians = {name: value or 0.0 for name, value in column_medians(rows, columns).items()}
     offsets = ", ".join(f"nanvl({quoted(name)}, NULL) - {double_sql(median)}" for name, median in medians.items())
     pairs = ", ".join(f"named_struct('a', {a}, 'b', {b})" for a, b in combinations(range(len(columns)), 2))
+    # A row of nulls counts for nothing, but gives every pair a line even if the table is empty.
+    padded = rows.unionByName(rows.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)
     observed = (
-        rows.selectExpr(f"array({offsets}) AS x", f"inline(array({pairs}))")
+        padded.selectExpr(f"array({offsets}) AS x", f"inline(array({pairs}))")
         .selectExpr("a", "b", "nvl2(x[b], x[a], NULL) AS x_a", "nvl2(x[a], x[b], NULL) AS x_b")
         .groupBy("a", "b")
         .agg(

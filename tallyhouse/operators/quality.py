@@ -238,6 +238,7 @@ def measure_profile(staged: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
         "mean_value": weighted_mean(value),
         "std_value": F.sqrt(weighted_mean(offset * offset) - weighted_mean(offset) ** 2),
     }
+    # Both broadcast sides have one row per measure.
     profile = (
         counts.join(F.broadcast(medians), "position", "left")
         .groupBy("position")

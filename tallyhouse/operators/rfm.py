@@ -161,7 +161,8 @@ def rfm_segmentation(sales: DataFrame, anchor: date | str | None = None, rank_er
 def yearly_segments(sales: DataFrame) -> DataFrame:
     """Each customer's ``segment_label`` in each ``year`` with sales, from the sales dated up to that year.
 
-    The sales are read once. A customer has at most one row per year, so no window grows with the data.
+    The sales are read once. A customer has at most one row per year, so no window grows with the data,
+    and the two broadcast tables, of anchors and of cuts, have one row per year.
     """
     yearly = materialize(customer_totals(sales.where("sale_date IS NOT NULL"), F.year("sale_date").alias("year")))
     closes = yearly.groupBy("year").agg(F.max("last_sale"), F.count("*")).collect()

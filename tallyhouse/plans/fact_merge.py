@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import SALES
-from tallyhouse.functions.dates import key_to_month_key, month_key
+from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.keys import product_number
 from tallyhouse.operators.cleanse import latest_per_key, union_all
 from tallyhouse.operators.facts import fact_inventory_snapshot, fact_sales, with_business_date
@@ -35,7 +35,7 @@ class SalesFact:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("fact_sales", month=key_to_month_key("date_id"))
+        self.table = warehouse.monthly_fact("fact_sales")
         self.quarantine = warehouse.table("quarantine_sales")
 
     def load_history(self, staged_sales: DataFrame) -> None:
@@ -135,7 +135,7 @@ class InventoryFact:
     KEY = ("date_id", "product_key", "warehouse_key")
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("fact_inventory_daily", month=key_to_month_key("date_id"))
+        self.table = warehouse.monthly_fact("fact_inventory_daily")
         self.quarantine = warehouse.table("quarantine_inventory")
 
     def load_history(self, staged_inventory: DataFrame) -> None:

@@ -73,7 +73,8 @@ def store_star(
     """
 
     def store(definition: StarTable) -> int:
-        table, built_from = warehouse.table(definition.name), (inputs or {}).get(definition.name)
+        open_table = warehouse.monthly_fact if definition.is_fact and warehouse.facts_by_month else warehouse.table
+        table, built_from = open_table(definition.name), (inputs or {}).get(definition.name)
         if control.should_build(table, built_from):
             table.replace(definition.rows(staged), built_from=built_from)
         return table.version().rows_written

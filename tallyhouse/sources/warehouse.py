@@ -4,22 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.functions.dates import key_to_month_key
 from tallyhouse.runtime import local_frame
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.tables import Table
 
 
 class Warehouse:
-    """Opens the warehouse in ``folder``, whether or not it has tables yet."""
+    """Opens the warehouse in ``folder``, whether or not it has tables yet.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Args:
+        facts_by_month: Let the star build store the facts month by month. That costs one shuffle, and
+            spares date filters and later merges the months that they do not concern.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, facts_by_month: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.facts_by_month = facts_by_month
 
     def table(self, name: str, month: Column | None = None) -> Table:
         """A table by name. Given a row's ``month`` as yyyymm, what is written to the table is split by it."""
         return Table(self.spark, f"{self.folder}/{name}", month)
 
+    def monthly_fact(self, name: str) -> Table:
+        """A table that is split by the month of its ``date_id``."""
+        return self.table(name, key_to_month_key("date_id"))
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

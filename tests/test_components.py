@@ -49,6 +49,7 @@ def test_constant_tiny_and_empty_features_are_told_apart(spark):
     rows = local_frame(spark, values, "constant double, tiny double, empty double")
     assert_same_rows(matrix.standardize(rows, rows.columns), [(0.0, 1.0, None), (0.0, -1.0, None)] * 2, 1e-5)
     assert {row.correlation for row in matrix.pairwise_correlation(rows, rows.columns).collect()} == {None}
+    assert [row.rows for row in matrix.pairwise_correlation(rows.limit(0), rows.columns).collect()] == [0, 0, 0]
     assert sorted(row.filled for row in matrix.impute_median(rows, rows.columns, "filled").collect()) == [0, 0, 0, 1]
 
 

@@ -18,6 +18,7 @@ from tallyhouse.plans.ingest import ingest_extract, ingest_workbooks
 from tallyhouse.plans.star import build_star
 from tallyhouse.queries import common_sql, end_to_end, features_sql, star_sql
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import brute_force, frames
 from tests.support.compare import assert_same_rows, duckdb_over, rows_of
 from tests.support.faults import crash_when_publishing
@@ -72,6 +73,17 @@ def test_a_resumed_run_builds_only_what_is_missing_or_stale(tiny_data, staging,
     assert run()[0] == {"stg_hr", "dim_employee", "model"}
 
 
+def test_a_rebuild_by_month_leaves_no_row_of_the_earlier_build(spark, awkward_data, tiny_data, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, facts_by_month=True)
+    for folder in (tiny_data, awkward_data):
+        build_star(Dataset(spark, folder).history(), warehouse)
+    database = duckdb_over(awkward_data)
+    for name, select in star_sql.STAR.items():
+        assert_same_rows(warehouse.read(name), database.execute(select).fetchall())
+    september = f"FROM ({star_sql.FACT_SALES}) WHERE date_id // 100 = 202309"
+    assert_same_rows(warehouse.table("fact_sales").read({"202309"}), database.execute(september).fetchall())
+
+
 def test_a_feed_without_input_fails_before_anything_is_written(spark, tiny_data, staging, warehouse, tmp_path):
     files = frames.workbooks(spark, [("sales", workbook([["Sale_ID"], [1]])), ("hr", b"")])
     with pytest.raises(FileNotFoundError, match="'inventory'"):
