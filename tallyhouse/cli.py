@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.config import Config
 from tallyhouse.feeds import FEEDS
 from tallyhouse.models.components import DEFAULT_COMPONENTS
+from tallyhouse.operators.features import FEATURES, WITH_OVERTIME_SHARE
 from tallyhouse.plans.analytics import AnalyticsSummary, run_pca
 from tallyhouse.plans.end_to_end import run_from_extracts, run_from_workbooks
 from tallyhouse.plans.ingest import ingest_extracts, ingest_workbooks
-from tallyhouse.plans.star import build_star
+from tallyhouse.plans.star import build_star, star_summary
 from tallyhouse.runtime import discard_scratch
 from tallyhouse.session import start_session
 from tallyhouse.sources.staging import Staging
@@ -52,13 +53,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _model(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Build the star schema from staging."""
     warehouse = Warehouse(spark, args.warehouse, args.facts_by_month)
-    return {"row_counts": build_star(Staging(spark, args.staging), warehouse)}
+    row_counts = build_star(Staging(spark, args.staging), warehouse)
+    undated = star_summary(warehouse).where("undated_rows > 0").select("table_name", "undated_rows")
+    return {"row_counts": row_counts, "undated_rows": dict(undated.collect())}
 
 
 def _analytics(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Find the principal components of the monthly features and write the reports."""
     warehouse, staging = Warehouse(spark, args.warehouse), Staging(spark, args.staging)
-    return _describe(run_pca(warehouse, staging, args.reports, args.components))
+    feature_set = WITH_OVERTIME_SHARE if args.overtime_share else FEATURES
+    return _describe(run_pca(warehouse, staging, args.reports, args.components, feature_set=feature_set))
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -104,12 +108,13 @@ _SOURCES = {
 _STORAGE = {"--staging": _FOLDER, "--warehouse": _FOLDER}
 _LAYOUT = {"--facts-by-month": {"action": "store_true", "help": "store the facts month by month"}}
 _REPORTS = {"--reports": _FOLDER, "--components": {"type": int, "default": DEFAULT_COMPONENTS, "metavar": "COUNT"}}
+_OVERTIME = {"--overtime-share": {"action": "store_true", "help": "measure overtime as a share of hours worked"}}
 _QUERY = {"query": {"type": _ready_made_query, "help": "module and name, such as customers.segment_revenue"}}
 
 _COMMANDS = {
     "ingest": (_ingest, _SOURCES | {"--staging": _FOLDER}),
     "model": (_model, _STORAGE | _LAYOUT),
-    "analytics": (_analytics, _STORAGE | _REPORTS),
+    "analytics": (_analytics, _STORAGE | _REPORTS | _OVERTIME),
     "run-all": (_run_all, _SOURCES | _STORAGE | _LAYOUT | _REPORTS),
     "sql": (_sql, {"select": {}, "--warehouse": _FOLDER, "--output": _FOLDER}),
     "query": (_query, _QUERY | {"--data": _FOLDER, "--output": _FOLDER}),

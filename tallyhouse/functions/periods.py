@@ -21,6 +21,8 @@ MONTHS_OF_SLOT = {
 
 
 class Grain(Enum):
+    """How long a period is."""
+
     MONTH = "month"
     QUARTER = "quarter"
     YEAR = "year"

@@ -38,6 +38,7 @@ def required_medians(rows: DataFrame, features: Sequence[str]) -> dict[str, floa
 
 
 def require_finite(features: Sequence[str], moment_matrix: np.ndarray) -> None:
+    """Fail, naming them, if some features are infinite somewhere and so have no variance."""
     overflowing = [name for name, squares in zip(features, np.diag(moment_matrix)[1:]) if not np.isfinite(squares)]
     if overflowing:
         raise ValueError(f"These features hold infinite values: {', '.join(overflowing)}")
@@ -77,6 +78,7 @@ class Components:
 
     @classmethod
     def from_moments(cls, medians: dict[str, float], moment_matrix: np.ndarray, count: int) -> Components:
+        """Fit to a matrix of :func:`~tallyhouse.operators.matrix.moments` that were taken around ``medians``."""
         require_finite(list(medians), moment_matrix)
         scaler = Scaler.from_moments(medians, moment_matrix)
         covariance = mean_and_covariance(moment_matrix)[1] * np.outer(scaler.factors, scaler.factors)
@@ -161,6 +163,7 @@ class Components:
 
     @classmethod
     def from_frame(cls, model: DataFrame) -> Components:
+        """Load a model that :meth:`to_frame` saved."""
         rows = sorted(model.collect(), key=lambda row: row.position)
         means, deviations = np.array([(row.mean, row.deviation) for row in rows]).T
         scaler = Scaler({row.feature: row.median for row in rows}, means, deviations)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,38 +20,54 @@ OVERTIME_EPSILON = 1e-9
 
 
 @dataclass(frozen=True)
-class Feature:
-    """A figure per period that follows from the sum and the count of ``value``, an SQL expression over a row.
+class Feature(ABC):
+    """A figure per period that follows from two sums, each of an SQL expression over a row.
 
-    Sums and counts can be added up, so the same definition serves full builds and running streams.
+    Sums can be added up, so the same definition serves full builds and running streams.
+
+    Attributes:
+        base: What a row with a ``value`` adds to the divisor.
     """
 
     name: str
     value: str
+    base: str = "1"
+
+    def totals(self) -> tuple[Column, Column]:
+        """The aggregates of the values and of their base."""
+        return total(F.expr(self.value)), F.sum(F.expr(f"nvl2({self.value}, {self.base}, 0)"))
 
-    def from_totals(self, summed: Column, counted: Column) -> Column:
-        raise NotImplementedError
+    @abstractmethod
+    def from_totals(self, values: Column, base: Column) -> Column:
+        """The figure that the two :meth:`totals` give."""
 
 
 class Total(Feature):
-    def from_totals(self, summed: Column, counted: Column) -> Column:
-        return summed
+    """The sum of the values; 0 if there are none."""
+
+    def from_totals(self, values: Column, base: Column) -> Column:
+        return values
 
 
 class Mean(Feature):
-    def from_totals(self, summed: Column, counted: Column) -> Column:
-        return F.try_divide(summed, counted)
+    """The values per unit of their base, by default per row; null if there are none."""
 
+    def from_totals(self, values: Column, base: Column) -> Column:
+        return F.try_divide(values, base)
 
-class Indicator(Feature):
+
+class Indicator(Mean):
     """Almost 1 if the mean is not 0, and 0 if it is. It is not a share of anything."""
 
-    def from_totals(self, summed: Column, counted: Column) -> Column:
-        mean = F.try_divide(summed, counted)
+    def from_totals(self, values: Column, base: Column) -> Column:
+        mean = super().from_totals(values, base)
         return F.try_divide(mean, mean + OVERTIME_EPSILON)
 
 
-FEATURES: Mapping[str, Sequence[Feature]] = {
+FeatureSet = Mapping[str, Sequence[Feature]]
+"""Feed name -> its features."""
+
+FEATURES: FeatureSet = {
     SALES.name: (
         Total("sales_amount_total", "sales_amount"),
         Total("sales_qty_total", "quantity"),
@@ -74,20 +91,25 @@ FEATURES: Mapping[str, Sequence[Feature]] = {
 }
 FEATURE_FEEDS = (SALES, HR, INVENTORY)
 
+_OVERTIME_SHARE = Mean("overtime_share", "nvl2(hours_worked, overtime_hours, NULL)", base="hours_worked")
 
-def feature_names(*feeds: Feed) -> list[str]:
+WITH_OVERTIME_SHARE: FeatureSet = {
+    **FEATURES,
+    HR.name: tuple(_OVERTIME_SHARE if isinstance(feature, Indicator) else feature for feature in FEATURES[HR.name]),
+}
+"""The standard features, but with overtime as a true share of hours worked in the place of the indicator."""
+
+
+def feature_names(*feeds: Feed, features: FeatureSet = FEATURES) -> list[str]:
     """The feature columns of the given feeds; all 14 by default."""
-    return [feature.name for feed in feeds or FEATURE_FEEDS for feature in FEATURES[feed.name]]
+    return [feature.name for feed in feeds or FEATURE_FEEDS for feature in features[feed.name]]
 
 
-def monthly(rows: DataFrame, feed: Feed, *keys: Column) -> DataFrame:
+def monthly(rows: DataFrame, feed: Feed, *keys: Column, features: FeatureSet = FEATURES) -> DataFrame:
     """A feed's features per ``month``, and per ``keys`` if given. Undated rows are left out."""
-    features = [
-        feature.from_totals(total(F.expr(feature.value)), F.count(F.expr(feature.value))).alias(feature.name)
-        for feature in FEATURES[feed.name]
-    ]
+    figures = [feature.from_totals(*feature.totals()).alias(feature.name) for feature in features[feed.name]]
     dated = rows.where(F.isnotnull(feed.date_column))
-    return dated.groupBy(*keys, month_floor(feed.date_column).alias("month")).agg(*features)
+    return dated.groupBy(*keys, month_floor(feed.date_column).alias("month")).agg(*figures)
 
 
 def align(tables: Sequence[DataFrame], keys: Sequence[str] = ("month",)) -> DataFrame:
@@ -95,23 +117,25 @@ def align(tables: Sequence[DataFrame], keys: Sequence[str] = ("month",)) -> Data
     return reduce(lambda left, right: left.join(right, list(keys), "full"), tables)
 
 
-def with_zero_features(monthly_sales: DataFrame, feed: Feed) -> DataFrame:
+def with_zero_features(monthly_sales: DataFrame, names: Sequence[str]) -> DataFrame:
     """Stand in for a feed that is unavailable as a whole: its features are 0 in every month with sales."""
-    return monthly_sales.withColumns(dict.fromkeys(feature_names(feed), F.lit(0.0)))
+    return monthly_sales.withColumns(dict.fromkeys(names, F.lit(0.0)))
 
 
-def features_monthly(sales: DataFrame, hr: DataFrame | None, inventory: DataFrame | None) -> DataFrame:
-    """The 14 features of every month that has a row in any feed, in no order. Empty if there are no sales.
+def features_monthly(
+    sales: DataFrame, hr: DataFrame | None, inventory: DataFrame | None, features: FeatureSet = FEATURES
+) -> DataFrame:
+    """The features of every month that has a row in any feed, in no order. Empty if there are no sales.
 
     Pass None for a feed that is unavailable. An empty table is available, and its features are null.
     """
-    sales_months, other_months = monthly(sales, SALES), []
+    sales_months, other_months = monthly(sales, SALES, features=features), []
     for feed, rows in ((HR, hr), (INVENTORY, inventory)):
         if rows is None:
-            sales_months = with_zero_features(sales_months, feed)
+            sales_months = with_zero_features(sales_months, feature_names(feed, features=features))
         else:
-            other_months.append(monthly(rows, feed))
-    return align([sales_months, *other_months]).where(sales.exists()).select("month", *feature_names())
+            other_months.append(monthly(rows, feed, features=features))
+    return align([sales_months, *other_months]).where(sales.exists()).select("month", *feature_names(features=features))
 
 
 def product_month_features(sales: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -125,7 +149,7 @@ def product_month_features(sales: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def feature_totals(rows: DataFrame) -> DataFrame:
-    """Per ``month``, the sums and counts behind all features. Undated rows are counted under a null month.
+    """Per ``month``, the sums behind the 14 features. Undated rows are counted under a null month.
 
     Args:
         rows: The three feeds stacked by column name, each row with the name of its ``feed``.
@@ -133,8 +157,8 @@ def feature_totals(rows: DataFrame) -> DataFrame:
     totals = [F.count_if(F.col("feed") == feed.name).alias(f"{feed.name}_rows") for feed in FEATURE_FEEDS]
     for feed in FEATURE_FEEDS:
         for feature in FEATURES[feed.name]:
-            value = F.expr(feature.value)
-            totals += [total(value).alias(f"{feature.name}_sum"), F.count(value).alias(f"{feature.name}_count")]
+            values, base = feature.totals()
+            totals += [values.alias(f"{feature.name}_sum"), base.alias(f"{feature.name}_base")]
     day = F.coalesce(*[feed.date_column for feed in FEATURE_FEEDS])
     return rows.groupBy(month_floor(day).alias("month")).agg(*totals)
 
@@ -149,7 +173,7 @@ def features_from_totals(totals: DataFrame) -> DataFrame:
     features = [
         F.when(
             F.col(f"{feed.name}_rows") > 0,
-            feature.from_totals(F.col(f"{feature.name}_sum"), F.col(f"{feature.name}_count")),
+            feature.from_totals(F.col(f"{feature.name}_sum"), F.col(f"{feature.name}_base")),
         ).alias(feature.name)
         for feed in FEATURE_FEEDS
         for feature in FEATURES[feed.name]

@@ -33,6 +33,7 @@ def double_sql(number: float) -> str:
 
 
 def weighted_sum_sql(terms: Sequence[str], weights: Sequence[float]) -> str:
+    """The dot product of SQL terms with constant weights, as SQL."""
     return " + ".join(f"{term} * {double_sql(weight)}" for term, weight in zip(terms, weights, strict=True))
 
 
@@ -120,12 +121,14 @@ class Scaler:
     def from_offsets(
         cls, medians: Mapping[str, float], rows: float, mean_offsets: np.ndarray, variances: np.ndarray
     ) -> Scaler:
+        """From the mean and population variance of each feature's offsets from its median."""
         means = np.fromiter(medians.values(), float) + mean_offsets
         deviations = np.sqrt(np.maximum(variances, 0.0))
         return cls(medians, means, np.where(deviations <= rows * _EPSILON * np.abs(means), 0.0, deviations))
 
     @classmethod
     def from_moments(cls, medians: Mapping[str, float], moment_matrix: np.ndarray) -> Scaler:
+        """From the result of :func:`moments`."""
         mean_offsets, covariance = mean_and_covariance(moment_matrix)
         return cls.from_offsets(medians, moment_matrix[0, 0], mean_offsets, np.diag(covariance))
 

@@ -95,9 +95,11 @@ class Segmentation:
 
     @classmethod
     def of_sales(cls, sales: DataFrame, anchor: date | str | None = None) -> Segmentation:
+        """Reduce staged sales to their totals, in the only pass over them."""
         return cls(materialize(customer_totals(sales)), anchor)
 
     def exact_cuts(self) -> Cuts:
+        """Per metric, four thresholds that split the customers exactly as its interpolated quintiles do."""
         quintiles = column_quantiles(self.metrics, METRICS, QUINTILES)
         return {metric: [quintile.lower for quintile in quintiles[metric]] for metric in METRICS}
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import HR, INVENTORY, SALES
 from tallyhouse.models.components import DEFAULT_COMPONENTS, Components
 from tallyhouse.operators.facts import with_business_date
-from tallyhouse.operators.features import features_monthly
+from tallyhouse.operators.features import FEATURES, FeatureSet, features_monthly
 from tallyhouse.operators.matrix import fill_missing, numeric_columns
 from tallyhouse.plans.control import RunControl, fingerprint_of
 from tallyhouse.runtime import concurrently
@@ -32,11 +32,13 @@ REPORTS = (FEATURES_REPORT, VARIANCE_REPORT, LOADINGS_REPORT, TOP_LOADINGS_REPOR
 
 @dataclass(frozen=True)
 class AnalyticsSummary:
+    """The fitted model, and where its reports are."""
+
     model: Components
     report_paths: list[str]
 
 
-def warehouse_features(warehouse: Warehouse, staging: Staging) -> DataFrame:
+def warehouse_features(warehouse: Warehouse, staging: Staging, feature_set: FeatureSet = FEATURES) -> DataFrame:
     """The monthly features from both stored facts, and from staging for HR, which has no fact.
 
     An inventory fact or HR table that does not exist counts as unavailable. Any other failure is raised.
@@ -44,7 +46,7 @@ def warehouse_features(warehouse: Warehouse, staging: Staging) -> DataFrame:
     sales = with_business_date(warehouse.read("fact_sales"), SALES)
     snapshots = warehouse.read_if_present("fact_inventory_snapshot")
     inventory = None if snapshots is None else with_business_date(snapshots, INVENTORY)
-    return features_monthly(sales, staging.read_if_present(HR), inventory)
+    return features_monthly(sales, staging.read_if_present(HR), inventory, feature_set)
 
 
 def fit_monthly_components(features: DataFrame, n_components: int = DEFAULT_COMPONENTS) -> Components:
@@ -65,6 +67,7 @@ def run_pca(
     report_folder: str,
     n_components: int = DEFAULT_COMPONENTS,
     control: RunControl = RunControl(),
+    feature_set: FeatureSet = FEATURES,
 ) -> AnalyticsSummary:
     """Build the monthly features, find their principal components, and replace the reports.
 
@@ -73,15 +76,16 @@ def run_pca(
 
     Args:
         n_components: How many components to keep; at most one per feature.
+        feature_set: The features to build. They can use the measures of each feed.
     """
     spark = warehouse.spark
     features_table, model_table = (Table(spark, f"{report_folder}/tables/{name}") for name in ("features", "model"))
     facts = warehouse.table("fact_sales"), warehouse.table("fact_inventory_snapshot")
     sources = fingerprint_of(*facts, staging.table(HR))
-    inputs = sources and f"{sources} {n_components} components"
+    inputs = sources and f"{sources} {n_components} components of {dict(feature_set)}"
     paths = [f"{report_folder}/{name}" for name in REPORTS]
     if control.should_build(model_table, inputs) or not all(map(Files(spark).exists, paths)):
-        features_table.replace(warehouse_features(warehouse, staging))
+        features_table.replace(warehouse_features(warehouse, staging, feature_set))
         features = features_table.read()
         model = fit_monthly_components(features, n_components)
         write_reports(features, model, report_folder)

@@ -25,6 +25,7 @@ class ProductDimension:
         self.catalogue = warehouse.table("product_catalogue")
 
     def load_history(self, sales: DataFrame, inventory: DataFrame) -> None:
+        """Start over from the staged history."""
         self.catalogue.replace(product_catalogue(inventory))
         self.table.replace(describe_products(distinct_keys(sales, "product_id"), self.catalogue.read()))
 
@@ -54,6 +55,7 @@ class EmployeeHistory:
         self.log = warehouse.table("employee_placements")
 
     def load_history(self, staged_hr: DataFrame) -> None:
+        """Start over from the staged reviews."""
         logged = self.log.replace(last_placement_per_day(placements(staged_hr)))
         self.table.rewrite(department_history(self.log.read()), applied={self.log.name: logged.number})
 
@@ -85,6 +87,7 @@ class CustomerDimension:
         self._history = history
 
     def load_history(self) -> None:
+        """Start over: total and score the customers of the history alone."""
         accepted = self.accepted.replace(self._history.limit(0))
         self.totals.rewrite(customer_totals(self._history), applied={self.accepted.name: accepted.number})
         self._publish(previous=None)

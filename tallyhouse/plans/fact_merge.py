@@ -39,6 +39,7 @@ class SalesFact:
         self.quarantine = warehouse.table("quarantine_sales")
 
     def load_history(self, staged_sales: DataFrame) -> None:
+        """Replace the fact by the staged history."""
         self.table.replace(fact_sales(staged_sales))
 
     def read(self, months: set[str] | None = None) -> DataFrame:
@@ -139,6 +140,7 @@ class InventoryFact:
         self.quarantine = warehouse.table("quarantine_inventory")
 
     def load_history(self, staged_inventory: DataFrame) -> None:
+        """Merge the staged history in, as the rows that any delivered count replaces."""
         self._merge(staged_inventory, "history", origin="staged")
 
     def apply(self, delivered: DataFrame, delivery: str) -> None:

@@ -72,12 +72,14 @@ def staged(feed: Feed) -> str:
 
 
 def delivered(feed: Feed) -> str:
+    """A feed's extract with its values read."""
     values = [f"coalesce({without_nan(f'r.{m}.num')}, {number(f'r.{m}.text')}) AS {m}" for m in feed.measures]
     values.append(f"{timestamp(f'r.{feed.date_column}')} AS {feed.date_column}")
     return f"(SELECT * REPLACE ({', '.join(values)}) FROM raw_{feed.name} r)"
 
 
 def ingested(feed: Feed) -> str:
+    """A feed's extract with its values read and its repeats dropped."""
     return f"(SELECT min(row_no) AS row_no, {content(feed)} FROM {delivered(feed)} GROUP BY ALL)"
 
 
@@ -91,6 +93,7 @@ STAGED_SALES, STAGED_INVENTORY, STAGED_HR = staged(SALES), staged(INVENTORY), st
 
 
 def usable_counts(inventory: str) -> str:
+    """The stock counts that have a product number, a warehouse, a date and a quantity."""
     return f"""(
         SELECT * FROM (SELECT {PRODUCT_NUMBER} AS product_key, warehouse_id AS warehouse_key, * FROM {inventory})
         WHERE product_key IS NOT NULL AND warehouse_key IS NOT NULL

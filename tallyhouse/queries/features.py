@@ -40,6 +40,12 @@ def features_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_months_outer(spark, data_dir).orderBy("month")
 
 
+def features_overtime_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly features with overtime as a true share of hours worked, in the place of the almost constant ratio."""
+    staged = Dataset(spark, data_dir).all_staged()
+    return features.features_monthly(**staged, features=features.WITH_OVERTIME_SHARE).orderBy("month")
+
+
 def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales features as a time series, oldest month first."""
     return monthly_sales(spark, data_dir).orderBy("month")

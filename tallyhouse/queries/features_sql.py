@@ -26,6 +26,7 @@ def monthly(rows: str, feed: Feed, key: str = "") -> str:
 
 
 def aligned(sales: str = STAGED_SALES, hr: str | None = STAGED_HR, inventory: str | None = STAGED_INVENTORY) -> str:
+    """The 14 monthly features of three relations. None stands for an unavailable feed."""
     def side(rows: str | None, feed: Feed) -> str:
         zeros = ", ".join(f"0::DOUBLE AS {name}" for name in feature_names(feed))
         return monthly(rows, feed) if rows else f"SELECT month, {zeros} FROM ({monthly(sales, SALES)})"
@@ -57,6 +58,14 @@ MONTHLY_INVENTORY = monthly(STAGED_INVENTORY, INVENTORY)
 SORT_BY_MONTH = f"{MONTHLY_SALES} ORDER BY month"
 JOIN_MONTHS_OUTER = aligned()
 FEATURES_MONTHLY = f"{aligned()} ORDER BY month"
+FEATURES_OVERTIME_SHARE = f"""
+    SELECT month, {", ".join(feature_names()).replace("overtime_ratio", "overtime_share")}
+    FROM ({aligned()})
+    LEFT JOIN (SELECT {sql.month("review_date")} AS month,
+                      sum(overtime_hours) / nullif(sum(hours_worked), 0) AS overtime_share
+               FROM {STAGED_HR} WHERE overtime_hours IS NOT NULL AND hours_worked IS NOT NULL GROUP BY 1) USING (month)
+    ORDER BY month
+"""
 SELECT_NUMERIC = f"SELECT * EXCLUDE (month) FROM ({aligned()})"
 ZERO_FILL_DOMAIN = aligned(hr=None, inventory=None)
 FEATURES_MISSING_DOMAIN = f"""

@@ -67,14 +67,14 @@ class _Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        book_path = self._links("")["officeDocument"]
+        book_path = self._links("").get("officeDocument", "xl/workbook.xml")
         book, links = self._parse(book_path), self._links(book_path)
         self._ns = book.tag.removesuffix("workbook")
         sheet = book.findall(f"{self._ns}sheets/{self._ns}sheet")[0]
         self._sheet_path = links[[value for name, value in sheet.items() if name.endswith("}id")][0]]
         self._from_1904 = any(node.get("date1904") in ("1", "true") for node in book.iter(f"{self._ns}workbookPr"))
-        self._strings = [self._text(item) for item in self._parse(links.get("sharedStrings"))]
-        self._date_styles = self._find_date_styles(self._parse(links.get("styles")))
+        self._strings = [self._text(item) for item in self._parse(links.get("sharedStrings", "xl/sharedStrings.xml"))]
+        self._date_styles = self._find_date_styles(self._parse(links.get("styles", "xl/styles.xml")))
 
     def rows(self) -> Iterator[tuple[int, list[tuple]]]:
         """(row number, cells) for each row of the first sheet that has a non-empty cell."""
@@ -93,8 +93,9 @@ class _Workbook:
                 yield number, cells
             row.clear()
 
-    def _parse(self, path: str | None) -> ElementTree.Element:
-        return ElementTree.fromstring(self._archive.read(path)) if path else ElementTree.Element("absent")
+    def _parse(self, path: str) -> ElementTree.Element:
+        """A part's XML. One that the writer left out is empty."""
+        return ElementTree.fromstring(self._archive.read(path) if path in self._archive.namelist() else "<absent/>")
 
     def _elements(self, path: str, tag: str) -> Iterator[ElementTree.Element]:
         """A part's elements with a tag. A large part is streamed, which is slower but never holds its whole tree."""

@@ -55,6 +55,7 @@ class Batch:
 
     @property
     def mark(self) -> dict[str, int]:
+        """What a table records, as ``applied``, when it takes this batch."""
         return {self.stream: self.number}
 
     def is_in(self, table: Table) -> bool:

@@ -11,6 +11,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.feeds import FEEDS, HR, SALES
 from tallyhouse.operators.facts import fact_sales
+from tallyhouse.operators.features import WITH_OVERTIME_SHARE
 from tallyhouse.plans.analytics import REPORTS, run_pca
 from tallyhouse.plans.control import RunControl
 from tallyhouse.plans.end_to_end import run_from_extracts, run_from_workbooks
@@ -134,6 +135,7 @@ def test_analytics_on_sales_alone_and_its_failures(spark, staging, warehouse, tm
     assert len(model.names) == 14 and model.ratios[:2].sum() == pytest.approx(1)
     variance_report = (tmp_path / "reports" / "pca_explained_variance.csv").read_text().splitlines()
     assert [line.split(",")[0] for line in variance_report[1:]] == model.names
+    assert "overtime_share" in analyse(20, feature_set=WITH_OVERTIME_SHARE).scaler.features
     with pytest.raises(ValueError, match="at least 5 months"):
         analyse(4)
     with pytest.raises(ValueError, match="no sales"):

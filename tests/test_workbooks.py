@@ -1,6 +1,8 @@
 """Reading .xlsx files. The damaged files here are made up for the tests."""
 
+import io
 import random
+import zipfile
 from datetime import datetime
 
 import pyarrow as pa
@@ -90,6 +92,20 @@ def test_damage_anywhere_makes_a_workbook_unreadable_and_the_scan_goes_on(spark)
     assert {row.workbook_id for row in workbooks.sheet_cells(sheets).collect()} == {5}
 
 
+def test_optional_parts_may_be_left_out_but_the_sheet_may_not(spark):
+    def without(*names):
+        whole, content = zipfile.ZipFile(io.BytesIO(workbook([["text", 1]], shared=False))), io.BytesIO()
+        with zipfile.ZipFile(content, "w") as reduced:
+            for name in set(whole.namelist()) - set(names):
+                reduced.writestr(name, whole.read(name))
+        return content.getvalue()
+
+    minimal = without("_rels/.rels", "xl/styles.xml", "xl/sharedStrings.xml")
+    assert cells_of(spark, minimal) == {(1, 1): ("text", "text"), (1, 2): ("number", 1.0)}
+    broken = sheets_of(spark, without("xl/worksheets/sheet2.xml"), without("xl/workbook.xml"))
+    assert workbooks.unreadable_workbooks(broken).count() == 2
+
+
 def test_no_flipped_byte_can_fail_a_task():
     draw, intact = random.Random(5), workbook([["Sale_ID", "Sale_Date"], [1, NOON]])
     damaged = [intact[:at] + bytes([draw.randrange(256)]) + intact[at + 1 :] for at in range(len(intact)) for _ in "ab"]
