@@ -19,7 +19,7 @@ from tallyhouse.plans.analytics import AnalyticsSummary, run_pca
 from tallyhouse.plans.end_to_end import run_from_extracts, run_from_workbooks
 from tallyhouse.plans.ingest import ingest_extracts, ingest_workbooks
 from tallyhouse.plans.star import build_star, star_summary
-from tallyhouse.runtime import discard_scratch
+from tallyhouse.runtime import discard_scratch, shared_folder
 from tallyhouse.session import start_session
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
@@ -137,8 +137,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    log = logging.getLogger("tallyhouse")
+    log.setLevel(logging.INFO)
     spark = start_session()
+    log.info("Intermediate results go to %s", shared_folder(spark))
     try:
         print(json.dumps(args.command(spark, args), indent=2))
     except (FileNotFoundError, ValueError) as error:

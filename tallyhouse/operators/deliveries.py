@@ -1,19 +1,31 @@
-"""Cutting a backlog into consecutive deliveries, so that it can be loaded in several smaller runs."""
+"""Cutting a backlog into consecutive deliveries of similar size, so that it can be loaded in several runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The deliveries' sizes are right to within one part in this many of the backlog.
+_SIZE_ACCURACY = 100
 
-def delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """A row's delivery, from 0, when the range of the integer column ``arrival`` is cut into equal parts."""
-    first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    ends = [first + (last - first) * part // deliveries for part in range(1, deliveries)]
+
+def delivery_ends(rows: DataFrame, arrival: str, deliveries: int) -> list[int]:
+    """The values of the integer column ``arrival`` at which each delivery but the last ends."""
+    shares = F.lit([part / deliveries for part in range(1, deliveries + 1)])
+    (ends,) = rows.agg(F.percentile_approx(arrival, shares, _SIZE_ACCURACY)).first()
+    return (ends or [0] * deliveries)[:-1]
+
+
+def delivery_number(arrival: str, ends: list[int]) -> Column:
+    """A row's delivery, from 0."""
     return sum(((F.col(arrival) > end).cast("int") for end in ends), F.lit(0))
 
 
-def split_deliveries(rows: DataFrame, deliveries: int = 2, arrival: str = "row_no") -> dict[str, DataFrame]:
-    """Name -> rows of each delivery, in order of arrival. Every row is in exactly one."""
-    number = delivery_number(rows, arrival, deliveries)
-    return {f"delivery {part + 1} of {deliveries}": rows.where(number == part) for part in range(deliveries)}
+def split_deliveries(rows: DataFrame, name: str, deliveries: int = 2, arrival: str = "row_no") -> dict[str, DataFrame]:
+    """Name -> rows of each delivery of the backlog ``name``, in order of arrival. Every row is in exactly one.
+
+    A name includes the cuts, so a rerun that cuts elsewhere never mistakes its rows for loaded ones.
+    """
+    ends = delivery_ends(rows, arrival, deliveries)
+    number = delivery_number(arrival, ends)
+    return {f"{name} cut at {ends}, part {part + 1}": rows.where(number == part) for part in range(deliveries)}

@@ -23,7 +23,7 @@ def staging_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales staging table after two delivery runs, with each row's ``origin``: 'staged' or 'new'."""
     data, table = Dataset(spark, data_dir), new_staging(spark).table(SALES, by_month=True)
     history = table.replace(data.staged(SALES)).number
-    for delivery, rows in split_deliveries(data.delivered(SALES)).items():
+    for delivery, rows in split_deliveries(data.delivered(SALES), data.extract_path(SALES)).items():
         merge_delivery(table, rows.drop("row_no"), delivery)
     staged, new = table.read(version=history), table.read_appended(history, table.version().number)
     return staged.withColumn("origin", F.lit("staged")).unionByName(new.withColumn("origin", F.lit("new")))
@@ -52,7 +52,7 @@ def fact_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory fact at one snapshot per day, product and warehouse, after two delivery runs."""
     data, fact = Dataset(spark, data_dir), InventoryFact(new_warehouse(spark))
     fact.load_history(data.staged(INVENTORY))
-    for delivery, rows in split_deliveries(data.delivered(INVENTORY)).items():
+    for delivery, rows in split_deliveries(data.delivered(INVENTORY), data.extract_path(INVENTORY)).items():
         fact.apply(rows, delivery)
     return fact.table.read().drop("row_no")
 

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.deliveries import delivery_number
+from tallyhouse.operators.deliveries import delivery_ends, delivery_number
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.files import Files
 from tallyhouse.streaming.landing import Landing
 
 _ROWS_PER_STATE_PARTITION = 5_000_000
+_SMALLEST_FILE_ROWS = 10_000
 
 
 class Backfill:
@@ -32,18 +33,23 @@ class Backfill:
         self.landings = {name: Landing(spark, f"{folder}/landing/{name}") for name in backlogs}
         self._files = Files(spark)
         self._waiting = f"{folder}/waiting"
+        self._cores = spark.sparkContext.defaultParallelism
+        counts = concurrently(spark, [partial(self._cut, name, rows, deliveries) for name, rows in backlogs.items()])
+        self.state_partitions = max(self._cores, sum(counts) // _ROWS_PER_STATE_PARTITION)
 
-        def cut(name: str, rows: DataFrame) -> int:
-            numbered = rows.withColumn("delivery", delivery_number(rows, rows.columns[0], deliveries))
-            numbered.write.partitionBy("delivery").parquet(f"{self._waiting}/{name}")
-            self._files.make_folder(self.landings[name].folder)
+    def _cut(self, name: str, rows: DataFrame, deliveries: int) -> int:
+        """Write a backlog's deliveries, each in enough files to occupy every core, and return its row count."""
+        count, waiting = rows.count(), f"{self._waiting}/{name}"
+        if count:
+            arrival = rows.columns[0]
+            numbered = rows.withColumn("delivery", delivery_number(arrival, delivery_ends(rows, arrival, deliveries)))
+            rows_per_file = max(count // (deliveries * self._cores), _SMALLEST_FILE_ROWS)
+            numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").parquet(waiting)
+        else:
             # An empty backlog still lands once, so that the job creates its tables.
-            if not self._files.exists(f"{self._waiting}/{name}/delivery=0"):
-                rows.write.parquet(f"{self._waiting}/{name}/delivery=0")
-            return rows.count()
-
-        counts = concurrently(spark, [partial(cut, name, rows) for name, rows in backlogs.items()])
-        self.state_partitions = max(spark.sparkContext.defaultParallelism, sum(counts) // _ROWS_PER_STATE_PARTITION)
+            rows.write.parquet(f"{waiting}/delivery=0")
+        self._files.make_folder(self.landings[name].folder)
+        return count
 
     def release(self, delivery: int) -> None:
         """Let one delivery of every backlog land. Its files appear together."""

@@ -11,7 +11,8 @@ def duckdb_over(data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         source = f"{path}/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
+        # Parquet statistics leave NaN out, and DuckDB would otherwise conclude from them that there is none.
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}', can_have_nan = true)")
     return connection
 
 

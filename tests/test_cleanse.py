@@ -75,11 +75,11 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert_same_rows(cleanse.latest_per_key(rows, ["k"], ["t"]), [(1, 2, None), (None, 1, "x")])
 
 
-def test_deliveries_cover_every_row_once_and_in_order(spark):
-    numbers = [-(2**63), -5, 0, 7, 2**63 - 1]
-    parts = split_deliveries(local_frame(spark, [(n,) for n in numbers], "row_no bigint"), 3)
+def test_deliveries_cover_every_row_once_in_order_and_evenly_despite_gaps(spark):
+    numbers = [-(2**63), -5, 0, 7, 8, 2**63 - 1]
+    parts = split_deliveries(local_frame(spark, [(n,) for n in numbers], "row_no bigint"), "backlog", 3)
     found = [[row.row_no for row in part.collect()] for part in parts.values()]
-    assert found == [numbers[:1], numbers[1:4], numbers[4:]]
+    assert found == [numbers[:2], numbers[2:4], numbers[4:]]
 
 
 @pytest.mark.parametrize("header_map", [{"tax": {}}, {"sales": {"Total": "grand_total"}}])
