@@ -59,25 +59,25 @@ def _remove_scratch(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def _copy_to(path: str, df: DataFrame) -> DataFrame:
-    df.write.parquet(path)
+def _copy_to(path: str, df: DataFrame, compression: str | None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Evaluate ``df`` once into the shared folder, for results that are read several times.
 
     The copy survives the loss of any executor, and gives later plans true sizes and column pruning.
     """
-    return _copy_to(scratch_folder(df.sparkSession, "step"), df)
+    return _copy_to(scratch_folder(df.sparkSession, "step"), df, compression)
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
+def materialized(df: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed after the block, so a long-running job leaves nothing."""
     path = scratch_folder(df.sparkSession, "step")
     try:
-        yield _copy_to(path, df)
+        yield _copy_to(path, df, compression)
     finally:
         _remove_scratch(df.sparkSession, path)
 
