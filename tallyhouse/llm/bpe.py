@@ -6,24 +6,21 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers, t
 from __future__ import annotations
 
 import base64
-import struct
 from collections.abc import Iterator, Mapping
+from itertools import batched, islice
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import pack_binary, unpack_binary
+from tallyhouse.llm.duplex import duplex_udf
 from tallyhouse.llm.frames import text_of, use_small_batches
+from tallyhouse.llm.merging import NO_RANK, Merger
+from tallyhouse.llm.words import SPLIT_PATTERN, WordEncoder
 
-# The pattern that cuts a text into separately merged pieces for the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_NO_PAIR = 1 << 62
-_CACHED_PIECES = 500_000
-_CACHED_PIECE_LENGTH = 40
+_WORDS_PER_STEP = 4096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,66 +29,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: the adjacent parts whose union ranks lowest are merged, leftmost first, until none can be.
-
-    Leaf ``i`` of a segment tree holds ``rank * width + i`` for the pair that starts at byte ``i``, so the root names
-    the next merge. A merge changes three leaves, which makes a piece of n bytes cost O(n log n).
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    width = 1 << size.bit_length()
-    tree = [_NO_PAIR] * (2 * width)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-
-    def update(start: int, end: int) -> None:
-        """Let the leaf of ``start`` stand for the pair that ends at ``end``; beyond the piece, for none."""
-        rank = ranks.get(piece[start:end]) if end <= size else None
-        lowest = _NO_PAIR if rank is None else rank * width + start
-        node = width + start
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            if tree[node ^ 1] < lowest:
-                lowest = tree[node ^ 1]
-            node >>= 1
-
-    for start in range(size - 1):
-        update(start, start + 2)
-    while tree[1] != _NO_PAIR:
-        left = tree[1] % width
-        right = following[left]
-        end = following[left] = following[right]
-        preceding[end] = left
-        update(right, size + 1)
-        update(left, following[end])
-        if left:
-            update(preceding[left], end)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _EncodedPieces(dict):
-    """Piece -> packed ids, merged on first use. Only a bounded number of short pieces is remembered."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self._ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece(piece.encode(), self._ranks)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _CACHED_PIECE_LENGTH:
-            self[piece] = packed
-        return packed
-
-
-def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the ``ids`` of each whole text and their number ``n_tokens``. No string is a special token.
 
     A null or empty text has no ids. Nothing is shuffled: every row, repeated or without an id, is answered on its own,
@@ -99,14 +37,22 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str =
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
+    if max(ranks.values()) >= NO_RANK:
+        raise ValueError(f"Ranks must be below {NO_RANK}")
     use_small_batches(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, Merger.pair_table(ranks)))
 
-    @F.arrow_udf("binary")
+    @duplex_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(pattern).findall, _EncodedPieces(vocabulary.value).__getitem__
-        for texts in batches:
-            yield pa.array([b"".join(map(ids_of, split(text))) for text in texts.to_pylist()], pa.binary())
+        split, merger = regex.compile(SPLIT_PATTERN).findall, Merger(*vocabulary.value)
+
+        def encode_words(words: list[str]) -> Iterator[bytes]:
+            for split_words in batched(map(split, words), _WORDS_PER_STEP):
+                ids = iter(merger.encode([piece.encode() for pieces in split_words for piece in pieces]))
+                yield from [b"".join(islice(ids, len(pieces))) for pieces in split_words]
+
+        encoder = WordEncoder(encode_words)
+        return (pack_binary(*encoder.encode(texts)) for texts in batches)
 
     encoded = docs.withColumn("ids", encode(text_of()))
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
@@ -118,13 +64,13 @@ def decode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = docs.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary()))
 
-    @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
-        data, offsets = unpack_binary(packed)
-        parts = tokens.value.take(data.view("<u4"))
-        if parts.null_count:
-            raise ValueError("An id is not in the vocabulary")
-        decoded, part_offsets = unpack_binary(parts)
-        return pack_binary(decoded, part_offsets[offsets // 4])
+    @duplex_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for data, offsets in map(unpack_binary, batches):
+            parts = tokens.value.take(data.view("<u4"))
+            if parts.null_count:
+                raise ValueError("An id is not in the vocabulary")
+            decoded, part_offsets = unpack_binary(parts)
+            yield pack_binary(decoded, part_offsets[offsets // 4])
 
     return docs.withColumn("decoded", decode(F.coalesce("ids", F.lit(b""))))

@@ -25,7 +25,7 @@ MAX_LANGUAGES = 2000
 
 _GRAM_LETTERS = 3
 _CODE_POINT_BITS = 21
-_GRAMS_PER_STEP = 64
+_GRAMS_PER_STEP = 255
 
 
 def count_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +67,19 @@ class LetterSpace:
         return self._row_of[letters]
 
     def bundle(self, grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of the vectors of packed trigrams."""
+        """The sum of the vectors of packed trigrams, with whole-number weights.
+
+        Negative signs are counted in the bytes of 64-bit words, eight dimensions to an addition, for each binary digit
+        of the weights in turn.
+        """
         turns = np.arange(_GRAM_LETTERS)[:, None]
         rows = self._rows(grams >> (_CODE_POINT_BITS * turns) & ((1 << _CODE_POINT_BITS) - 1))
-        factors, negative = weights.astype(np.float32), np.zeros(self._dimensions)
-        for at in range(0, len(grams), _GRAMS_PER_STEP):
-            step = slice(at, at + _GRAMS_PER_STEP)
-            bound = np.bitwise_xor.reduce(self._rotations[rows[:, step], turns])
-            negative += factors[step] @ np.unpackbits(bound, axis=1).astype(np.float32)
+        negative = np.zeros(self._dimensions)
+        for digit in range(int(weights.max(initial=0)).bit_length()):
+            chosen = rows.compress(weights >> digit & 1, axis=1)
+            for at in range(0, chosen.shape[1], _GRAMS_PER_STEP):
+                bound = np.bitwise_xor.reduce(self._rotations[chosen[:, at : at + _GRAMS_PER_STEP], turns])
+                negative += 2.0**digit * np.unpackbits(bound, axis=1).view(np.uint64).sum(axis=0).view(np.uint8)
         return weights.sum() - 2 * negative
 
 
@@ -113,7 +118,7 @@ class LanguageProfiles:
                 for language, texts in counted.items():
                     grams, weights = map(np.concatenate, zip(*texts))
                     distinct, which = np.unique(grams, return_inverse=True)
-                    sums[language] += space.bundle(distinct, np.bincount(which, weights))
+                    sums[language] += space.bundle(distinct, np.bincount(which, weights).astype(np.int64))
             for language, vector in sums.items():
                 if vector.any():
                     yield pa.record_batch({"lang": [language] * dimensions, "axis": range(dimensions), "sum": vector})

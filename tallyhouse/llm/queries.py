@@ -16,7 +16,11 @@ from tallyhouse.llm.frames import store
 from tallyhouse.llm.language import LanguageProfiles
 from tallyhouse.llm.lines import drop_repeated_lines
 from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.passages import drop_repeated_passages
 from tallyhouse.llm.quality import QualityModel, measure_documents
+from tallyhouse.llm.search import SearchIndex
+from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.templates import extract_main_text
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -44,6 +48,13 @@ def fit_quality(spark: SparkSession, sf_dir: str, measured: DataFrame) -> Qualit
     return QualityModel.fit(measured.select("doc_id", "statistics").join(labels, "doc_id"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """With each document whose id is divisible by 100 as a query: the ten best of all documents by BM25."""
+    docs = read_table(spark, sf_dir)
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return SearchIndex.build(docs).search(queries)
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, how many of them an earlier document owns, and the digest of the rest."""
     kept = drop_repeated_lines(read_table(spark, sf_dir))
@@ -68,6 +79,12 @@ def packing(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None)
     return describe_pieces(pack_documents(read_table(spark, sf_dir), vocabulary_path("json", tokenizer_dir)))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per web page: its main text, and how many blocks went as the template of its host."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_template_blocks")
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its predicted language. A quarter of the documents are held out of the fit."""
     docs = read_table(spark, sf_dir).withColumn("held_out", _in_fold(2, 4))
@@ -75,6 +92,19 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint in hex, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much of it lies in strings of 400 bytes that occur twice, and the digest of the rest."""
+    kept = drop_repeated_passages(read_table(spark, sf_dir))
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: the number and digest of its token ids, and the digest of what they decode to."""
     ranks = read_ranks(vocabulary_path("tiktoken", tokenizer_dir))
