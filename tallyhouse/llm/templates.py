@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -68,28 +69,28 @@ def _under(page: Page, chosen: Callable[[Subtree], bool]) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def _article_among(page: Page, left: np.ndarray) -> np.ndarray:
-    """Of the blocks that templates have left, those that the markup does not set apart from the article."""
-    article, main, frame, header = (
-        _under(page, lambda part: part.role == role) for role in ("article", "main", "frame", "header")
-    )
-    title, heading = _under(page, lambda part: part.tag == "h1"), _under(page, lambda part: part.tag in HEADINGS)
-    sizes = left * np.array([len(block) for block in page.blocks], np.int64)
-
-    # A form or layout box around the title and most of the text is not beside the article, whatever its name.
-    if (frame & (title | main)).any():
-        size_before, titles_before = (np.append(0, values.cumsum()) for values in (sizes, title | main))
-        frame = _under(
-            page,
-            lambda part: part.role == "frame"
-            and (
-                titles_before[part.stop] == titles_before[part.first]
-                or 2 * (size_before[part.stop] - size_before[part.first]) <= size_before[-1]
-            ),
-        )
+def _frame(page: Page, holds_most: Callable[[Subtree], bool]) -> np.ndarray:
+    """Which blocks the markup sets beside the article. A box around the title and most of the text is mere layout."""
+    layout, latest_title = set(), -1
+    for part in page.subtrees:
+        if part.tag == "h1" or part.role == "main":
+            latest_title = max(latest_title, part.first)
+        elif part.first <= latest_title and holds_most(part):
+            layout.add(part)
+    return _under(page, lambda part: part.role == "frame" and part not in layout)
+
 
+def _holding_most(sizes: np.ndarray) -> Callable[[Subtree], bool]:
+    before = [0, *sizes.cumsum().tolist()]
+    return lambda part: 2 * (before[part.stop] - before[part.first]) > before[-1]
+
+
+def _article_among(page: Page, sizes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Of the blocks that are ``left``, those of the marked article, or all but headers and lists of links."""
+    article, main, header = (_under(page, lambda part: part.role == role) for role in ("article", "main", "header"))
+    title, heading = _under(page, lambda part: part.tag == "h1"), _under(page, lambda part: part.tag in HEADINGS)
     menus = np.array(page.is_links, bool) & ~article & ~title
-    left = left & ~frame & ~menus & ~(header & ~(heading & (article | main)))
+    left = left & ~menus & ~(header & ~(heading & (article | main)))
     for marked in (left & article, left & main):
         if (marked & title).any() or 4 * sizes[marked].sum() >= sizes[left].sum():
             return marked
@@ -106,9 +107,14 @@ def main_text(html: str, recurring: set[int], site_wide: set[int]) -> tuple[str,
     article = _under(page, lambda part: part.role == "article")
     body = ~_under(page, lambda part: part.tag in HEADINGS)
     fixed = _under(page, lambda part: part.hash in site_wide)
-    boxes = _under(page, lambda part: part.hash in recurring and part.tag not in PROSE) & ~article
-    for template in (fixed | boxes, fixed, fixed & ~article):
-        kept = _article_among(page, ~template)
+    sizes = np.array([len(block) for block in page.blocks], np.int64)
+    frame = _frame(page, _holding_most(sizes * ~fixed))
+
+    boxes = {part for part in page.subtrees if part.hash in recurring and part.tag not in PROSE}
+    lesser_boxes = set(filterfalse(_holding_most(sizes * ~fixed * ~frame), boxes))
+    in_box, in_lesser_box = (_under(page, chosen.__contains__) & ~article for chosen in (boxes, lesser_boxes))
+    for template in (fixed | in_box, fixed | in_lesser_box, fixed, fixed & ~article):
+        kept = _article_among(page, sizes, ~template & ~frame)
         if (kept & body).any():
             break
     return "\n".join(block for block, keep in zip(page.blocks, kept) if keep), int(template.sum())
