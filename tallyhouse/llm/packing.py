@@ -6,91 +6,79 @@ Token ids are held as binary values of little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import json
+import struct
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import offsets_of, pack_binary, ranges, unpack_binary
+from tallyhouse.llm.duplex import duplex
 from tallyhouse.llm.frames import store, text_of, use_small_batches
+from tallyhouse.llm.words import SPLIT_PATTERN, WordEncoder
 
 SEQUENCE_LENGTH = 1024
 SEPARATOR_ID = 0
 
 _TOKENS = "doc_id bigint, part int, tokens_before bigint, doc_tokens bigint, ids binary"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
+_ORDINARY_WORD_LENGTH = 1000
 
-# The last two UTF-8 bytes of each white-space character beyond ASCII, as one number.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a tokenizer is known to start afresh wherever white space follows a word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Token bytes -> id, if a tokenizer is plain byte-level BPE that numbers its tokens in the order of its merges."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and all(token["special"] for token in definition.get("added_tokens", ()))
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions in UTF-8 text at which a space or line feed follows a character that is not white space."""
-    ends = np.flatnonzero(((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))) + 2
-    return ends[~np.isin(data[ends - 2].astype(np.int32) << 8 | data[ends - 1], _WIDE_SPACE_ENDS)]
-
-
-class _TextEncoder:
-    """Gives the ids of a tokenizer, but asks it only once for each distinct word if ``by_words``."""
-
-    def __init__(self, definition: str, by_words: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = by_words
-        self._words = self._ids = pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The concatenated ids of the texts, and the offset of each text in them."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words = self._ids = pa.array([], pa.binary())
-        data, offsets = unpack_binary(texts)
-        cuts = np.sort(np.concatenate((offsets, _word_ends(data)))) if self._by_words else offsets
-
-        # A dictionary lists values by first appearance, so the remembered words keep their numbers.
-        known = len(self._words)
-        words = pa.concat_arrays([self._words, pack_binary(data, cuts)]).dictionary_encode()
-        self._words = words.dictionary
-        new = (self._words.slice(at, _WORDS_PER_CALL) for at in range(known, len(self._words), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, new)])
-
-        ids, word_offsets = unpack_binary(self._ids.take(words.indices[known:]))
-        return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
-
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.string()).to_pylist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        return pack_binary(np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+    if not is_plain:
+        return None
+    # A visible byte is spelt as its Latin-1 character. The others are spelt U+0100, U+0101 and so on, in order.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    byte_of = {256 + number: byte for number, byte in enumerate(sorted(set(range(256)) - set(visible)))}
+    merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    tokens = [*map(chr, [*visible, *byte_of]), *merged]
+    if list(map(model["vocab"].get, tokens)) != list(range(len(tokens))):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+
+
+def _word_encoder(definition: str, ranks: dict[bytes, int] | None) -> WordEncoder:
+    """The ids of a tokenizer. Given its merge ranks, tiktoken finds those of ordinary words several times faster."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    by_rank = ranks and tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(word: str) -> bytes:
+        is_ordinary = by_rank and len(word) <= _ORDINARY_WORD_LENGTH
+        ids = by_rank.encode_ordinary(word) if is_ordinary else tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return WordEncoder(partial(map, encode), by_words=bool(ranks))
 
 
 def _tokenized(docs: DataFrame, tokenizer_path: str, separator_id: int) -> DataFrame:
     """Each document's ids with the separator, its partition, and the tokens before it in that partition."""
     source = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_words = _keeps_words_apart(json.loads(source))
-    definition = docs.sparkSession.sparkContext.broadcast(source)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((source, _merge_ranks(json.loads(source))))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = _TextEncoder(definition.value, by_words), 0
+        encoder, total = _word_encoder(*vocabulary.value), 0
         for batch in batches:
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], separator_id), offsets + np.arange(len(offsets))
@@ -105,7 +93,7 @@ def _tokenized(docs: DataFrame, tokenizer_path: str, separator_id: int) -> DataF
             )
             total += len(ids)
 
-    return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).mapInArrow(tokenize, _TOKENS)
+    return docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).mapInArrow(duplex(tokenize), _TOKENS)
 
 
 def _cut(docs: pa.RecordBatch, part_offsets: np.ndarray, length: int) -> pa.RecordBatch:
@@ -160,7 +148,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, part_offsets.value, length) for batch in batches)
 
-    return tokens.mapInArrow(cut, _PIECES)
+    return tokens.mapInArrow(duplex(cut), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, padding_id: int = SEPARATOR_ID) -> DataFrame:
