@@ -2,12 +2,15 @@
 
 Floating-point addition depends on order, so two customers who spent the same could differ in the
 last bit and land on opposite sides of a cut. Wherever a sum is ranked or compared, it is carried as a
-*decimal sum*: ``struct<exact, rest>``, where ``exact`` adds the values in whole billionths and
-``rest`` adds the few that no decimal can hold, such as infinities. Decimal sums can be stored and merged.
+*decimal sum*: ``struct<exact, fine, rest>``. ``exact`` adds the values in whole billionths, ``fine`` adds their
+further digits down to the 22nd decimal, and ``rest`` adds what no decimal can hold, such as infinities.
+Decimal sums can be stored and merged.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ _LARGEST_SCALED = 1e6
 # 38 digits leave room for 10^14 values of this size.
 _LARGEST_DECIMAL = 1e15
 
+_FINE = "decimal(30, 22)"
+
 
 def total(value: ColumnOrName) -> Column:
     """The sum of the non-null values, or 0 if there are none."""
@@ -30,23 +35,37 @@ def total(value: ColumnOrName) -> Column:
 def decimal_sum(value: ColumnOrName) -> Column:
     """Aggregate doubles into a decimal sum."""
     value = as_column(value)
-    size = F.abs(value)
-    scaled = F.rint(value * _BILLION).cast("long").cast("decimal(38, 0)")
-    converted = (value.try_cast("decimal(24, 9)") * _BILLION).cast("decimal(38, 0)")
-    billionths = F.when(size < _LARGEST_SCALED, scaled).when(size < _LARGEST_DECIMAL, converted)
-    return F.struct(F.sum(billionths).alias("exact"), F.sum(F.when(size >= _LARGEST_DECIMAL, value)).alias("rest"))
+    size, scaled = F.abs(value), F.rint(value * _BILLION)
+    is_short = (size < _LARGEST_SCALED) & (scaled / _BILLION == value)
+    is_long = ~is_short & (size < _LARGEST_DECIMAL)
+    rounded, digits = value.try_cast("decimal(24, 9)"), value.try_cast("decimal(37, 22)")
+    billionths = F.when(is_short, scaled.cast("long").cast("decimal(38, 0)"))
+    return F.struct(
+        F.sum(billionths.when(is_long, (rounded * _BILLION).cast("decimal(38, 0)"))).alias("exact"),
+        F.sum(F.when(is_long, digits - rounded)).cast(_FINE).alias("fine"),
+        F.sum(F.when(is_long, value - digits.cast("double")).when(~is_short, value)).alias("rest"),
+    )
 
 
 def merge_decimal_sums(sums: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate decimal sums into one, per group or over a window."""
-    parts = {part: F.sum(as_column(sums)[part]) for part in ("exact", "rest")}
-    return F.struct(*[(merged.over(over) if over else merged).alias(part) for part, merged in parts.items()])
+
+    def merged(part: str) -> Column:
+        added = F.sum(as_column(sums)[part])
+        return added.over(over) if over else added
+
+    parts = {"exact": merged("exact"), "fine": merged("fine").cast(_FINE), "rest": merged("rest")}
+    return F.struct(*[value.alias(part) for part, value in parts.items()])
 
 
 def decimal_sum_value(sums: ColumnOrName) -> Column:
     """A decimal sum as a double, 0 if it has no values."""
-    sums, zero = as_column(sums), F.lit(0.0)
-    return F.coalesce(sums["exact"].cast("double") / _BILLION, zero) + F.coalesce(sums["rest"], zero)
+    sums, half_billionth = as_column(sums), F.lit(Decimal("5e-10"))
+    # Whole billionths are carried out of the fine digits first, so that equal sums have equal parts.
+    fine = F.pmod(sums["fine"] + half_billionth, F.lit(Decimal("1e-9"))) - half_billionth
+    carry = ((sums["fine"] - fine).cast("decimal(18, 9)") * _BILLION).cast("long")
+    parts = (sums["exact"] + F.coalesce(carry, F.lit(0))).cast("double") / _BILLION, fine.cast("double"), sums["rest"]
+    return sum(F.coalesce(part, F.lit(0.0)) for part in parts)
 
 
 def exact_total(value: ColumnOrName) -> Column:

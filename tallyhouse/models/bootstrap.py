@@ -1,23 +1,25 @@
 """How far principal components can be trusted, measured by resampling.
 
-Rows are dealt into blocks by a hash of their key, which makes the blocks independent random samples.
-One pass gathers each block's moments. A resample then draws blocks with replacement and adds their
-moments, so hundreds of resamples cost no further pass over the data.
+One aggregation gathers the moments of each resampled unit. In every resample a unit then counts a Poisson number of
+times, which follows from a hash of its key. Tasks add up the weighted moments, so hundreds of resamples cost no
+further pass over the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.components import DEFAULT_COMPONENTS, Components, required_medians
-from tallyhouse.operators.matrix import grouped_moments
+from tallyhouse.operators.matrix import moment_matrices, moment_sums
 from tallyhouse.runtime import local_frame
 
-_BLOCKS = 2048
+_UNITS_PER_STEP = 2048
 
 STABLE_SIMILARITY = 0.9
 """A component is stable if its resampled direction keeps at least this cosine at the chosen confidence."""
@@ -49,11 +51,11 @@ def bootstrap_stability(
         order: Settles ties when the components are signed.
     """
     medians = required_medians(rows, features)
-    _, blocks = grouped_moments(rows, medians, F.pmod(F.xxhash64(*unit), F.lit(_BLOCKS)))
-    fitted = Components.from_moments(medians, blocks.sum(axis=0), count).signed(rows, order)
+    full, *drawn = _resampled_moments(moment_sums(rows, medians, F.xxhash64(*unit)), resamples, seed, len(features))
+    fitted = Components.from_moments(medians, full, count).signed(rows, order)
 
-    draws = np.random.default_rng(seed).multinomial(len(blocks), np.full(len(blocks), 1 / len(blocks)), resamples)
-    refits = [Components.from_moments(medians, drawn, len(features)) for drawn in np.tensordot(draws, blocks, 1)]
+    # With very few units a resample can be empty.
+    refits = [Components.from_moments(medians, moments, len(features)) for moments in drawn if moments[0, 0]]
     ratios = np.array([refit.ratios for refit in refits])
     loadings = np.array([_matching_axes(fitted.loadings, refit.loadings) for refit in refits])
 
@@ -77,6 +79,27 @@ def bootstrap_stability(
     return local_frame(rows.sparkSession, report, _SCHEMA)
 
 
+def _resampled_moments(units: DataFrame, resamples: int, seed: int, features: int) -> np.ndarray:
+    """The moments of all units, followed by those of each resample."""
+    salts = np.random.default_rng(seed).integers(0, 2**64, (resamples, 1), np.uint64)
+    poisson_steps = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(15)]) * 2.0**64
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((resamples + 1, math.comb(features + 2, 2)))
+        for batch in batches:
+            for at in range(0, len(batch), _UNITS_PER_STEP):
+                step = batch.slice(at, _UNITS_PER_STEP)
+                uniform = salts ^ step["group"].to_numpy().view(np.uint64)
+                for _ in range(3):
+                    uniform = (uniform ^ uniform >> 32) * 0x9E3779B97F4A7C15
+                times = np.vstack([np.ones(len(step)), poisson_steps.searchsorted(uniform)])
+                totals += times @ step["sums"].flatten().to_numpy().reshape(len(step), -1)
+        yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
+
+    cells = units.mapInArrow(resample, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    return moment_matrices(cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(resamples + 1, -1), features)
+
+
 def _matching_axes(fitted: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """For each fitted axis the closest unused candidate, turned the same way. Resamples can swap and flip axes."""
     matched = np.empty_like(fitted)

@@ -1,116 +1,97 @@
 """Which customers will stop buying, learned from purchase history and tested on the latest period.
 
-The model is trained one period earlier than it is used: features as they stood two periods before the
-last sale, labelled by the period that followed. So no sale of the test period reaches it.
+On each day an active customer leaves for good with some chance, or else buys with some chance. How those two
+chances are spread over the customers is learned from their histories alone. No labelled period is needed, so
+the prediction is for the whole period however short the history is, and no sale of the test period reaches it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.models import hazard
 from tallyhouse.operators.dimensions import date_bounds
-from tallyhouse.operators.matrix import double_sql, weighted_sum_sql
+from tallyhouse.operators.ranking import rank_all
 from tallyhouse.runtime import materialize
 
 PERIOD_DAYS = 180
-_RECENT_SPANS = (90, 365)
+TRAINING_CUSTOMERS = 100_000
 
-# How many purchases the silence since the last one has skipped, at the customer's own earlier pace.
-_OVERDUE = "days_since_sale * purchases / (tenure_days - days_since_sale + 90)"
-_FEATURES = (
-    "log1p(days_since_sale)",
-    "sqrt(days_since_sale)",
-    "log1p(purchases)",
-    "log1p(tenure_days)",
-    f"log1p({_OVERDUE})",
-    f"least({_OVERDUE}, 10)",
-    *(f"log1p(purchases_{span}d)" for span in _RECENT_SPANS),
-)
+_HISTORY = ("repeat_days", "active_days", "silent_days")
+_PREDICTORS = ("model", "days_since_sale", "constant")
 
-# Scores are compared at this many decimals when the ROC area is measured, which bounds its window.
-_SCORE_DECIMALS = 5
 
+def predict_churn(
+    sales: DataFrame, period_days: int = PERIOD_DAYS, training_customers: int = TRAINING_CUSTOMERS
+) -> DataFrame:
+    """Per customer who bought before the last ``period_days`` days: whether they ``churned``, and the prediction.
 
-def predict_churn(sales: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
-    """Per customer who bought before the last ``period_days`` days: whether they ``churned``, and the prediction."""
+    Args:
+        training_customers: The model's 24 weights are fitted on at most this many customers, chosen by a hash of
+            their id. All customers are scored.
+    """
     purchases = sales.dropna(subset=["customer_id", "sale_date"])
-    first_day, last_day = date_bounds(purchases, "sale_date").first()
-    history_days = (last_day - first_day).days + 1 - period_days if last_day else 0
-    training_days = max(min(period_days, history_days // 2), 1)
+    _, last_day = date_bounds(purchases, "sale_date").first()
 
     # Day 0 is the first day of the test period.
     day = F.datediff("sale_date", F.lit(last_day)) + (period_days - 1)
+    earlier = F.when(F.col("day") < 0, F.col("day"))
     customers = materialize(
-        purchases.select("customer_id", day.alias("day"))
+        purchases.select("customer_id", F.least(day, F.lit(0)).alias("day"))
+        .distinct()
         .groupBy("customer_id")
-        .agg(_snapshot(-training_days, 0).alias("training"), _snapshot(0, period_days).alias("test"))
-    )
-    training = customers.select("training.*").where("purchases > 0")
-    test = customers.select("customer_id", "test.*").where("purchases > 0")
-    return test.select("customer_id", "days_since_sale", "churned", _learn(training).alias("churn_probability"))
-
-
-def _snapshot(start: int, end: int) -> Column:
-    """What was known about a customer before day ``start``, and whether they then bought nothing before ``end``."""
-    day = F.col("day")
-    earlier = F.when(day < start, day)
-    return F.struct(
-        (start - F.max(earlier)).alias("days_since_sale"),
-        (start - F.min(earlier)).alias("tenure_days"),
-        F.count(earlier).alias("purchases"),
-        *[F.count_if(earlier >= start - span).alias(f"purchases_{span}d") for span in _RECENT_SPANS],
-        (F.count_if((day >= start) & (day < end)) == 0).alias("churned"),
+        .agg(
+            (F.count(earlier) - 1).alias("repeat_days"),
+            (F.max(earlier) - F.min(earlier)).alias("active_days"),
+            (-1 - F.max(earlier)).alias("silent_days"),
+            (F.max("day") < 0).alias("churned"),
+        )
+        .where("repeat_days >= 0")
     )
+    sample = customers.orderBy(F.xxhash64("customer_id")).limit(training_customers).toArrow()
+    weights = hazard.fit(*(sample[name].to_numpy() for name in _HISTORY))
 
+    @F.arrow_udf("double")
+    def stays_away(repeats: pa.Array, active: pa.Array, silent: pa.Array) -> pa.Array:
+        return pa.array(hazard.chance_of_silence(weights, period_days, *map(np.asarray, (repeats, active, silent))))
 
-def _learn(training: DataFrame) -> Column:
-    """The probability of churn as an expression over a snapshot. Without both outcomes it is a smoothed base rate."""
-    customers, churned = training.agg(F.count("*"), F.count_if("churned")).first()
-    if churned in (0, customers):
-        return F.lit((churned + 1) / (customers + 2))
-    examples = training.select(
-        array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
-        F.col("churned").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.003, tol=1e-5).fit(examples)
-    log_odds = f"{double_sql(model.intercept)} + {weighted_sum_sql(_FEATURES, model.coefficients.toArray())}"
-    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+    probability = F.lit(0.5) if weights is None else stays_away(*_HISTORY)
+    days_since_sale = (F.col("silent_days") + 1).alias("days_since_sale")
+    return customers.select("customer_id", days_since_sale, "churned", probability.alias("churn_probability"))
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
     """The model beside two baselines: ranking by days since the last sale, and the best constant probability.
 
-    ``roc_area`` counts ties half. The ranking baseline is no probability, so it has no squared error.
+    ``roc_area`` is exact and counts ties half. The ranking baseline is no probability, so it has no squared error.
     """
     outcome = F.col("churned").cast("double")
-    scores = F.create_map(
-        *(F.lit("model"), F.round("churn_probability", _SCORE_DECIMALS)),
-        *(F.lit("days_since_sale"), F.col("days_since_sale").cast("double")),
-        *(F.lit("constant"), F.lit(0.0)),
-    )
+    scores = F.posexplode(F.array("churn_probability", "days_since_sale", F.lit(0.0))).alias("number", "score")
     levels = (
-        predictions.select("churned", "churn_probability", F.explode(scores).alias("predictor", "score"))
-        .groupBy("predictor", "score")
+        predictions.select("churned", "churn_probability", scores)
+        .groupBy("number", "score")
         .agg(
             F.sum(outcome).alias("left"),
             F.sum(1 - outcome).alias("stayed"),
             F.sum((F.col("churn_probability") - outcome) ** 2).alias("squared_error"),
         )
     )
-    stayed_below = F.sum("stayed").over(Window.partitionBy("predictor").orderBy("score")) - F.col("stayed") / 2
+    # The predictors are ranked end to end, and each has all the customers who stayed.
+    ranked = rank_all(levels, [F.col("number"), F.col("score")], "level", share_of="stayed")
+    stayed_up_to_here = F.col("cumulative_share") * len(_PREDICTORS) - F.col("number")
     left, stayed = F.sum("left"), F.sum("stayed")
-    error = F.when(F.col("predictor") == "model", F.sum("squared_error") / (left + stayed)).when(
-        F.col("predictor") == "constant", left * stayed / (left + stayed) ** 2
-    )
+    tied = F.try_divide(F.sum(F.col("left") * F.col("stayed")), 2 * stayed)
+    errors = F.array(F.sum("squared_error") / (left + stayed), F.lit(None), left * stayed / (left + stayed) ** 2)
     return (
-        levels.withColumn("stayed_below", stayed_below)
-        .groupBy("predictor")
+        ranked.groupBy("number")
         .agg(
+            F.get(F.lit(list(_PREDICTORS)), "number").alias("predictor"),
             (left + stayed).cast("long").alias("customers"),
-            F.try_divide(F.sum(F.col("left") * F.col("stayed_below")), left * stayed).alias("roc_area"),
-            error.alias("mean_squared_error"),
+            F.try_divide(F.sum(F.col("left") * stayed_up_to_here) - tied, left).alias("roc_area"),
+            F.get(errors, "number").alias("mean_squared_error"),
         )
+        .drop("number")
     )

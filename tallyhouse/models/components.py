@@ -66,21 +66,26 @@ class Components:
     n_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], count: int = DEFAULT_COMPONENTS) -> Components:
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], count: int = DEFAULT_COMPONENTS, ignore_rounding: bool = False
+    ) -> Components:
         """Fit ``count`` components, or one per feature if that is fewer. Signs are arbitrary until :meth:`signed`.
 
-        ``rows`` is read several times, so it should be stored or materialized.
+        ``rows`` is read several times, so it should be stored or materialized. Only a feature with a single value is
+        constant, unless ``ignore_rounding`` is set as in :func:`~tallyhouse.operators.matrix.standardize`.
         """
         if count < 1:
             raise ValueError(f"The number of components must be at least 1, not {count}")
         medians = required_medians(rows, features)
-        return cls.from_moments(medians, moments(rows, medians), count)
+        return cls.from_moments(medians, moments(rows, medians), count, ignore_rounding)
 
     @classmethod
-    def from_moments(cls, medians: dict[str, float], moment_matrix: np.ndarray, count: int) -> Components:
+    def from_moments(
+        cls, medians: dict[str, float], moment_matrix: np.ndarray, count: int, ignore_rounding: bool = False
+    ) -> Components:
         """Fit to a matrix of :func:`~tallyhouse.operators.matrix.moments` that were taken around ``medians``."""
         require_finite(list(medians), moment_matrix)
-        scaler = Scaler.from_moments(medians, moment_matrix)
+        scaler = Scaler.from_moments(medians, moment_matrix, ignore_rounding)
         covariance = mean_and_covariance(moment_matrix)[1] * np.outer(scaler.factors, scaler.factors)
         ratios, loadings = leading_axes(covariance, count)
         return cls(scaler, loadings, ratios, round(moment_matrix[0, 0]))

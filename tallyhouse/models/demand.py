@@ -4,6 +4,9 @@ A single product sells too little to show its season, so the season and trend ar
 whole chain. A product's forecast is the chain's, times its exponentially smoothed share of the chain's
 units, less a small trim, because the typical month lies below the mean of a lumpy demand. The
 smoothing and the trim are chosen by a backtest on the last months before the test months.
+
+The last test month ends with the latest sale, so it is seldom whole. How much of it has passed cannot be
+told from earlier rows, so its forecast is scaled by a fixed prior.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from tallyhouse.runtime import materialize
 
 HORIZON_MONTHS = 3
 
+LAST_MONTH_SHARE = 0.75
+"""The median share of the last month that has passed, if one run in three is at a month's end and the rest any day."""
+
 # Candidates for the backtest: the weight a month keeps per month of age, and the trim in average sales.
 # The first of each applies where the history is too short to tell them apart.
 _DECAYS = (0.9, 0.95, 0.8, 0.65, 0.4)
@@ -33,10 +39,15 @@ _CHAIN_PENALTY = 0.05
 _USABLE_UNITS = "if(abs(units) < double('inf'), units, 0)"
 
 
-def forecast_demand(sales: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame, horizon: int = HORIZON_MONTHS, last_month_share: float = LAST_MONTH_SHARE
+) -> DataFrame:
     """For the last ``horizon`` months and every product sold before them: actual, naive and forecast units.
 
     The naive forecast repeats the last month before the test. Sales of the test months affect only ``actual_units``.
+
+    Args:
+        last_month_share: How much of the last month the sales cover. Pass 1 if they end with a closed month.
     """
     month_number = (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("month_no")
     demand = materialize(
@@ -51,7 +62,8 @@ def forecast_demand(sales: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFram
     units_per_sale = sum(chain_units.values()) / max(sum(count for _, _, count in known), 1)
 
     decay, trim = _backtest(demand, chain_units, origin - horizon, horizon, units_per_sale)
-    outlook = F.lit(_chain_outlook(chain_units, origin, horizon))
+    *whole_months, last_month = _chain_outlook(chain_units, origin, horizon)
+    outlook = F.lit([*whole_months, last_month * last_month_share])
     month = F.col("step") + (origin + 1)
     return (
         _product_shares(demand, chain_units, origin, horizon, [decay])

@@ -1,22 +1,25 @@
-"""Imputation by repeated low-rank reconstruction, in a fixed number of passes over the data.
+"""Imputation by repeated low-rank reconstruction.
 
 Each iteration replaces a row's missing values by a linear function of its current values. So after any
 number of iterations they are still a linear function of the row's observed values, and that function
 is the same for all rows with the same pattern of gaps. One pass gathers the moments of each pattern,
-the iterations run on those small matrices, and one more pass applies the resulting functions.
+the iterations run on those small matrices, and one more pass applies the resulting functions. A table too
+wide for its patterns to be few takes one pass per iteration instead, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.models.components import leading_axes, require_finite, required_medians
+from tallyhouse.operators import matrix
 from tallyhouse.operators.matrix import WIDEST_SQL_MATRIX, Scaler, grouped_moments, mean_and_covariance, moment_terms
 from tallyhouse.runtime import local_frame
 
@@ -30,9 +33,9 @@ def impute_low_rank(
     components of the current matrix and overwrites the originally missing cells with the result.
     Observed values never change, and ``counter`` says how many cells of a row were estimated.
     """
-    if len(columns) > WIDEST_SQL_MATRIX:
-        raise ValueError(f"Low-rank imputation takes up to {WIDEST_SQL_MATRIX} columns, not {len(columns)}")
     medians = required_medians(rows, columns)
+    if len(columns) > WIDEST_SQL_MATRIX:
+        return _impute_wide(rows, medians, rank, iterations, counter)
     gap_pattern = sum(nan_to_null(quoted(name)).isNull().cast("int") * 2**bit for bit, name in enumerate(columns))
     patterns, pattern_moments = grouped_moments(rows, medians, gap_pattern)
     require_finite(columns, pattern_moments.sum(axis=0))
@@ -45,7 +48,7 @@ def impute_low_rank(
     # At most 2^12 rows, one per pattern.
     formulas = local_frame(
         rows.sparkSession,
-        [(pattern, *matrix.ravel()) for pattern, matrix in zip(patterns, weights)],
+        [(pattern, *formula.ravel()) for pattern, formula in zip(patterns, weights)],
         "_pattern int, " + ", ".join(f"_w{term}_{target} double" for term, target in np.ndindex(weights[0].shape)),
     )
 
@@ -60,6 +63,54 @@ def impute_low_rank(
     )
 
 
+def _replay(scaler: Scaler, projections: Sequence[tuple[np.ndarray, np.ndarray]]) -> Callable[[pa.Array], np.ndarray]:
+    """A function for tasks that takes rows of values to their z-scores after these (centre, axes) projections."""
+    medians, means, factors = np.fromiter(scaler.medians.values(), float), scaler.means, scaler.factors
+
+    def z_scores(rows: pa.Array) -> np.ndarray:
+        values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(means))
+        missing = np.isnan(values)
+        z = (np.where(missing, medians, values) - means) * factors
+        for centre, axes in projections:
+            z = np.where(missing, centre + (z - centre) @ axes @ axes.T, z)
+        return z
+
+    return z_scores
+
+
+def _moments_of(values: DataFrame, z_scores: Callable[[pa.Array], np.ndarray], width: int) -> np.ndarray:
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = np.zeros((width, width))
+        for batch in batches:
+            terms = np.column_stack([np.ones(len(batch)), z_scores(batch[0])])
+            partial += terms.T @ terms
+        yield pa.record_batch({"cell": np.arange(partial.size), "value": partial.ravel()})
+
+    cells = values.mapInArrow(accumulate, "cell bigint, value double").groupBy("cell").sum("value")
+    return np.array([value for _, value in sorted(cells.collect())]).reshape(width, width)
+
+
+def _impute_wide(rows: DataFrame, medians: Mapping[str, float], rank: int, iterations: int, counter: str) -> DataFrame:
+    start = matrix.moments(rows, medians)
+    require_finite(list(medians), start)
+    scaler, projections = Scaler.from_moments(medians, start), []
+    observed = {name: nan_to_null(F.col(quoted(name)).cast("double")) for name in medians}
+    values = F.array(*observed.values())
+    for _ in range(iterations):
+        current = _moments_of(rows.select(values.alias("values")), _replay(scaler, projections), len(start))
+        centre, covariance = mean_and_covariance(current)
+        projections.append((centre, leading_axes(covariance, rank)[1]))
+    z_scores, means, deviations = _replay(scaler, projections), scaler.means, scaler.deviations
+
+    @F.arrow_udf("array<double>")
+    def estimate(batch: pa.Array) -> pa.Array:
+        return pa.array(list(z_scores(batch) * deviations + means))
+
+    filled = {name: F.coalesce(value, F.col("_estimates")[n]) for n, (name, value) in enumerate(observed.items())}
+    gaps = {counter: F.size(F.filter(values, F.isnull))}
+    return rows.withColumn("_estimates", estimate(values)).withColumns(filled | gaps).drop("_estimates")
+
+
 def _reconstruct(moments: np.ndarray, missing: np.ndarray, scaler: Scaler, rank: int, iterations: int) -> np.ndarray:
     """Per pattern, the matrix that takes (1, a row's offsets from the medians) to its final z-scores."""
     count = moments[:, 0, 0].sum()

@@ -91,10 +91,12 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
 
 def stock_cover_days(sales: DataFrame, inventory: DataFrame, days: int = 90) -> DataFrame:
     """How long each product's stock would last at its rate of sale over the last ``days`` days with sales data."""
-    today = date_bounds(sales, "sale_date").select("last_day").scalar()
+    # As constants, both date bounds reach the scans.
+    tomorrow = F.date_add(F.lit(date_bounds(sales, "sale_date").first().last_day).cast("date"), 1)
+    start, end = (day.cast("timestamp_ntz") for day in (F.date_sub(tomorrow, days), tomorrow))
     counts = stock_counts(inventory).select(*LOCATION, "snapshot_date", "file_order", "stock_qty")
-    stock = latest_counts(counts.where(day_floor("snapshot_date") <= today)).select("product_key", "stock_qty")
-    recent = sales.where(F.isnotnull("product_id") & (F.datediff(today, "sale_date") < days))
+    stock = latest_counts(counts.where(F.col("snapshot_date") < end)).select("product_key", "stock_qty")
+    recent = sales.where(F.isnotnull("product_id") & (F.col("sale_date") >= start))
     sold = recent.select(F.col("product_id").alias("product_key"), "quantity")
     cover = F.greatest(F.col("stock_on_hand") * days / F.col("units_sold"), F.lit(0.0))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,27 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 """The most rows of a narrow lookup table that are sent to every executor."""
 
-HOT_KEYS = 1_000
-"""How many of the most frequent keys bypass the shuffle. No other key can hold more than 0.1% of the rows."""
+BROADCAST_TEXT_BYTES = 64 << 20
+"""The most bytes that the strings of such a table may hold."""
+
+HOT_SHARE = 0.002
+"""A key with this share of all rows is hot, so there are at most 500."""
+
+_TRACKED_KEYS = 10_000
+
+
+def sketch_hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot keys, null among them if it is one. One narrow scan fills a sketch of fixed size; no key is shuffled."""
+    top = F.expr(f"approx_top_k({key}, {round(1 / HOT_SHARE)}, {_TRACKED_KEYS})")
+    count, keyed, frequent = rows.agg(F.count("*"), F.count(key), top).first()
+    counts = dict(frequent) | {None: count - keyed}
+    return [value for value, times in counts.items() if times > HOT_SHARE * count]
+
+
+def counted_hot_keys(counts: DataFrame, key: str, count: str) -> list:
+    """The hot keys, from a stored table that already has each key's number of rows."""
+    all_rows = counts.agg(F.sum(count)).scalar()
+    return [value for (value,) in counts.where(F.col(count) > HOT_SHARE * all_rows).select(key).collect()]
 
 
 def join_lookup(
@@ -19,23 +38,27 @@ def join_lookup(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
-    hot_keys: int = HOT_KEYS,
+    hot_keys: Callable[[], Sequence] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a narrow, stored ``lookup`` that has one row per key.
 
-    The lookup is counted, and broadcast if it is small. Otherwise only its rows for the most frequent
-    keys are broadcast, so that those keys and null never shuffle, and the rest is an ordinary join.
+    The lookup is measured, and broadcast if it is small. Otherwise only its rows for the hot keys are
+    broadcast, so that those keys never shuffle, and the rest is an ordinary join.
 
     Args:
         how: A join type that decides row by row: 'inner', 'left', 'left_semi' or 'left_anti'.
+        hot_keys: Gives the hot keys of ``rows``, and is called only for a large lookup. By default they are sketched.
     """
-    if lookup.count() <= broadcast_rows:
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    count, text_bytes = lookup.agg(F.count("*"), F.sum(sum(texts, F.lit(0)))).first()
+    if count <= BROADCAST_ROWS and (text_bytes or 0) <= BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    frequent = rows.dropna(subset=[key]).groupBy(key).count().orderBy(F.desc("count"), key).take(hot_keys)
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in frequent])
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup.hint("merge"), key, how))
+    hot = hot_keys() if hot_keys else sketch_hot_keys(rows, key)
+    if not hot:
+        return rows.join(lookup.hint("merge"), key, how)
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    unshuffled = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return unshuffled.unionByName(rows.where(~is_hot).join(lookup.hint("merge"), key, how))
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.numbers import nan_to_null
 from tallyhouse.operators.quantiles import column_medians
 
-# A column is constant if its deviation is within the rounding error of summing it: rows x epsilon x |mean|.
+# The rounding error of summing a column is up to rows x epsilon x |mean|.
 _EPSILON = 2.2e-16
 
 # Up to this width, the sums of all products fit one generated aggregate. Wider matrices use NumPy in each task.
@@ -66,17 +66,25 @@ def moment_terms(medians: Mapping[str, float]) -> list[Column]:
     return [F.expr(f"{term} AS _x{index}") for index, term in enumerate(["1D", *offsets_sql(medians)])]
 
 
+def moment_sums(rows: DataFrame, medians: Mapping[str, float], group: Column) -> DataFrame:
+    """Per ``group``: the upper triangle of its :func:`moments`, as the array ``sums``."""
+    products = ", ".join(f"sum(_x{i} * _x{j})" for i, j in zip(*np.triu_indices(len(medians) + 1)))
+    terms = rows.select(group.alias("group"), *moment_terms(medians))
+    return terms.groupBy("group").agg(F.expr(f"array({products})").alias("sums"))
+
+
+def moment_matrices(triangles: Sequence[Sequence[float]], features: int) -> np.ndarray:
+    """The symmetric matrices behind arrays of :func:`moment_sums`."""
+    upper, matrices = np.triu_indices(features + 1), np.zeros((len(triangles), features + 1, features + 1))
+    for matrix, values in zip(matrices, triangles):
+        matrix[upper] = matrix.T[upper] = values
+    return matrices
+
+
 def grouped_moments(rows: DataFrame, medians: Mapping[str, float], group: Column) -> tuple[list, np.ndarray]:
     """The groups in ascending order, and for each the matrix of :func:`moments`. ``group`` must have few values."""
-    width = len(medians) + 1
-    upper = np.triu_indices(width)
-    products = ", ".join(f"sum(_x{i} * _x{j})" for i, j in zip(*upper))
-    sums = rows.select(group.alias("group"), *moment_terms(medians)).groupBy("group").agg(F.expr(f"array({products})"))
-    found = sorted(sums.collect())
-    matrices = np.zeros((len(found), width, width))
-    for matrix, (_, values) in zip(matrices, found):
-        matrix[upper] = matrix.T[upper] = values
-    return [key for key, _ in found], matrices
+    found = sorted(moment_sums(rows, medians, group).collect())
+    return [key for key, _ in found], moment_matrices([sums for _, sums in found], len(medians))
 
 
 def moments(rows: DataFrame, medians: Mapping[str, float]) -> np.ndarray:
@@ -119,18 +127,21 @@ class Scaler:
 
     @classmethod
     def from_offsets(
-        cls, medians: Mapping[str, float], rows: float, mean_offsets: np.ndarray, variances: np.ndarray
+        cls, medians: Mapping[str, float], mean_offsets: np.ndarray, variances: np.ndarray, rounded_rows: float = 0
     ) -> Scaler:
-        """From the mean and population variance of each feature's offsets from its median."""
+        """From the mean and population variance of each feature's offsets from its median.
+
+        A feature is constant if it has one value, or varies by no more than a sum over ``rounded_rows`` can be off.
+        """
         means = np.fromiter(medians.values(), float) + mean_offsets
         deviations = np.sqrt(np.maximum(variances, 0.0))
-        return cls(medians, means, np.where(deviations <= rows * _EPSILON * np.abs(means), 0.0, deviations))
+        return cls(medians, means, np.where(deviations <= rounded_rows * _EPSILON * np.abs(means), 0.0, deviations))
 
     @classmethod
-    def from_moments(cls, medians: Mapping[str, float], moment_matrix: np.ndarray) -> Scaler:
-        """From the result of :func:`moments`."""
-        mean_offsets, covariance = mean_and_covariance(moment_matrix)
-        return cls.from_offsets(medians, moment_matrix[0, 0], mean_offsets, np.diag(covariance))
+    def from_moments(cls, medians: Mapping[str, float], matrix: np.ndarray, ignore_rounding: bool = False) -> Scaler:
+        """From the result of :func:`moments`. See :func:`standardize` for ``ignore_rounding``."""
+        mean_offsets, covariance = mean_and_covariance(matrix)
+        return cls.from_offsets(medians, mean_offsets, np.diag(covariance), matrix[0, 0] * ignore_rounding)
 
     @property
     def features(self) -> list[str]:
@@ -155,15 +166,20 @@ class Scaler:
         return rows.withColumns(scores)
 
 
-def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Impute medians, then give each column mean 0 and population variance 1. An all-null column stays null."""
+def standardize(rows: DataFrame, columns: Sequence[str], ignore_rounding: bool = True) -> DataFrame:
+    """Impute medians, then give each column mean 0 and population variance 1. An all-null column stays null.
+
+    Args:
+        ignore_rounding: Take a column for constant if it varies within the rounding error of its sum. That suits a
+            short table of computed averages. Turn it off for a tall table, since that error grows with the rows.
+    """
     medians = {name: value for name, value in column_medians(rows, columns).items() if value is not None}
     if not medians:
         return rows
     offsets = offsets_sql(medians)
     per_column = [", ".join(f"{statistic}({offset})" for offset in offsets) for statistic in ("avg", "var_pop")]
     count, means, variances = rows.selectExpr("count(*)", *[f"array({listed})" for listed in per_column]).first()
-    return Scaler.from_offsets(medians, count, np.array(means), np.array(variances)).transform(rows)
+    return Scaler.from_offsets(medians, np.array(means), np.array(variances), count * ignore_rounding).transform(rows)
 
 
 def pairwise_correlation(rows: DataFrame, columns: Sequence[str], counter: str = "rows") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tallyhouse.functions.keys import UNKNOWN_KEY, product_number
 from tallyhouse.functions.numbers import AMBIGUOUS_NUMBER, cell_text, parse_locale_number
 from tallyhouse.functions.sums import decimal_sum, decimal_sum_value, merge_decimal_sums, total
 from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns, position_columns, sort_key, union_all
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import counted_hot_keys, join_lookup
 from tallyhouse.operators.quantiles import exact_quantiles, stack_columns
 from tallyhouse.runtime import local_frame, materialize
 
@@ -131,8 +132,9 @@ def id_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
     Repeated ids are rare, so they are found from the id column alone, and only their rows are compared.
     """
     content, identified = content_columns(staged), staged.where(F.isnotnull(feed.record_id))
-    repeated = materialize(identified.groupBy(feed.record_id).count().where("count > 1").drop("count"))
-    suspects = join_lookup(identified, repeated, feed.record_id, "left_semi")
+    repeated = materialize(identified.groupBy(feed.record_id).count().where("count > 1"))
+    hot_ids = partial(counted_hot_keys, repeated, feed.record_id, "count")
+    suspects = join_lookup(identified, repeated.drop("count"), feed.record_id, "left_semi", hot_ids)
     versions = suspects.groupBy(*content).agg(F.count("*").alias("_copies"))
 
     def name_if_differing(name: str) -> Column:
@@ -151,24 +153,29 @@ def id_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
 def key_integrity(star: Mapping[str, DataFrame]) -> DataFrame:
     """Per foreign key: the fact rows whose key is null, unknown, absent from its dimension, or on several of its rows.
 
-    Each fact is read once, and facts and dimensions meet as counts per key, so no key is hot.
+    Each fact is read once, and facts and dimensions meet as counts per key, so no key is hot. A fact may come
+    counted already: each of its rows then stands for ``uses`` rows, and speaks only for its ``counted_key``.
     """
+    key, members, link = F.col("key"), F.col("n"), F.lit(list(map(list, FOREIGN_KEYS)))[F.col("link")]
 
     def keys_of(table: str, role: str) -> DataFrame:
         keys = [
-            F.struct(F.lit(link).alias("link"), F.col(key).cast("long").alias("key"))
-            for link, (fact, key, dimension) in enumerate(FOREIGN_KEYS)
+            F.struct(F.lit(number).alias("link"), F.col(column).cast("long").alias("key"))
+            for number, (fact, column, dimension) in enumerate(FOREIGN_KEYS)
             if table in (fact, dimension)
         ]
-        return star[table].select(F.inline(F.array(*keys)), F.lit(1).alias(role))
+        if "counted_key" not in star[table].columns:
+            return star[table].select(F.inline(F.array(*keys)), F.lit(1).alias(role))
+        listed = star[table].select(F.inline(F.array(*keys)), F.col("uses").alias(role), "counted_key")
+        return listed.where(F.col("counted_key") == link[1]).drop("counted_key")
 
     roles = {fact: "use" for fact, _, _ in FOREIGN_KEYS} | {dimension: "member" for _, _, dimension in FOREIGN_KEYS}
     sides = [keys_of(table, role) for table, role in roles.items()]
     # Every link gets a line in the report, even if both its tables are empty.
-    sides.append(local_frame(sides[0].sparkSession, [(link,) for link in range(len(FOREIGN_KEYS))], "link int"))
+    sides.append(local_frame(sides[0].sparkSession, [(n,) for n in range(len(FOREIGN_KEYS))], "link int"))
 
-    per_key = union_all(sides).groupBy("link", "key").agg(F.count("use").alias("uses"), F.count("member").alias("n"))
-    key, members, link = F.col("key"), F.col("n"), F.lit(list(map(list, FOREIGN_KEYS)))[F.col("link")]
+    uses = F.zeroifnull(F.sum("use")).alias("uses")
+    per_key = union_all(sides).groupBy("link", "key").agg(uses, F.count("member").alias("n"))
     return (
         per_key.groupBy("link")
         .agg(

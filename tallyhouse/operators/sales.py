@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_floor, elapsed_months, is_weekend, month_floor, month_key
-from tallyhouse.functions.keys import UNKNOWN_LABEL, foreign_key
+from tallyhouse.functions.keys import UNKNOWN_KEY, UNKNOWN_LABEL, foreign_key
 from tallyhouse.functions.periods import MONTHS_OF_SLOT, Grain, period_code, period_label
 from tallyhouse.functions.sums import exact_total, total
 from tallyhouse.operators.cleanse import union_all
 from tallyhouse.operators.dimensions import date_bounds
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import counted_hot_keys, join_lookup
 from tallyhouse.operators.ranking import rank_all, top_per_group
 
 _DATED = "sale_date IS NOT NULL"
@@ -91,8 +91,12 @@ def category_segment_sales(sales: DataFrame, products: DataFrame, customers: Dat
         F.expr("sales_amount * profit_margin / 100").alias("profit"),
     )
     labels = customers.select("customer_key", "segment_label").fillna(UNKNOWN_LABEL)
+
+    def hot_customers() -> list[int]:
+        return [UNKNOWN_KEY, *counted_hot_keys(customers, "customer_key", "frequency")]
+
     per_product = (
-        join_lookup(rows, labels, "customer_key", "left")
+        join_lookup(rows, labels, "customer_key", "left", hot_customers)
         .groupBy("year", "quarter", "product_key", "segment_label")
         .agg(F.count("*").alias("sale_rows"), F.sum("sales_amount").alias("revenue"), F.sum("profit").alias("profit"))
     )

@@ -58,7 +58,7 @@ def fit_monthly_components(features: DataFrame, n_components: int = DEFAULT_COMP
     needed = max(min(n_components, len(names)), 2)
     if months < needed:
         raise ValueError(f"The component analysis needs at least {needed} months, but there are {months}")
-    return Components.fit(features, names, n_components).signed(features, ["month"])
+    return Components.fit(features, names, n_components, ignore_rounding=True).signed(features, ["month"])
 
 
 def run_pca(

@@ -7,6 +7,9 @@ do not matter, and applying one again changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tallyhouse.functions.keys import product_number
 from tallyhouse.operators.cleanse import latest_per_key, union_all
 from tallyhouse.operators.facts import fact_inventory_snapshot, fact_sales, with_business_date
 from tallyhouse.operators.features import monthly
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import join_lookup, sketch_hot_keys
 from tallyhouse.runtime import concurrently, materialized
 from tallyhouse.sources.tables import UNPARTITIONED, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -63,20 +66,21 @@ class SalesFact:
         if self.table.has_applied(delivery):
             return
         shaped = fact_sales(delivered, F.col("row_no").alias("delivered_row_no"))
+        hot_ids = cache(lambda: sketch_hot_keys(self.table.read(), "sale_id"))
         with (
             materialized(latest_per_key(shaped, ["sale_id"], ["delivered_row_no"])) as winners,
-            materialized(self._stored_matches(winners)) as matches,
+            materialized(self._stored_matches(winners, hot_ids)) as matches,
         ):
-            self._rewrite_months(winners, matches, delivery)
+            self._rewrite_months(winners, matches, hot_ids, delivery)
 
-    def _stored_matches(self, winners: DataFrame) -> DataFrame:
+    def _stored_matches(self, winners: DataFrame, hot_ids: Callable[[], list]) -> DataFrame:
         """Per delivered ``sale_id`` that is already stored: its ``months``, and whether the delivery ``is_newer``.
 
         A correction can name any month, so four narrow columns of the whole fact are read.
         """
         offered = winners.select("sale_id", F.col("delivered_row_no").alias("offered_row_no"))
         return (
-            join_lookup(self.read(), offered, "sale_id")
+            join_lookup(self.read(), offered, "sale_id", hot_keys=hot_ids)
             .groupBy("sale_id")
             .agg(
                 F.expr("count_if(delivered_row_no >= offered_row_no) = 0").alias("is_newer"),
@@ -85,18 +89,20 @@ class SalesFact:
             )
         )
 
-    def _rewrite_months(self, winners: DataFrame, matches: DataFrame, delivery: str) -> None:
+    def _rewrite_months(
+        self, winners: DataFrame, matches: DataFrame, hot_ids: Callable[[], list], delivery: str
+    ) -> None:
         """Publish anew the months that a replaced sale leaves or a delivered one enters."""
         replaced = matches.where("is_newer")
         incoming = (
-            join_lookup(winners, matches.drop("months"), "sale_id", "left")
+            join_lookup(winners, matches.drop("months"), "sale_id", "left", hot_keys=lambda: [])
             .where("is_newer IS NOT false")
             .withColumn("change", F.when(F.col("in_history"), "updated").otherwise("inserted"))
         )
         left, entered = replaced.select(F.explode("months")), incoming.select(self.table.month)
         months = {str(month) for (month,) in left.union(entered).distinct().collect()}
 
-        remaining = join_lookup(self.read(months), replaced.select("sale_id"), "sale_id", "left_anti")
+        remaining = join_lookup(self.read(months), replaced.select("sale_id"), "sale_id", "left_anti", hot_ids)
         merged = remaining.unionByName(incoming.select(*remaining.columns))
         self.table.rewrite(merged, months=months, applied={delivery: 0})
 

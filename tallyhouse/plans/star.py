@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import FEEDS, HR, INVENTORY, SALES, Feed
 from tallyhouse.functions.sums import total
 from tallyhouse.operators import dimensions, facts
-from tallyhouse.operators.cleanse import union_all
+from tallyhouse.operators.cleanse import distinct_keys, read_values, union_all
 from tallyhouse.plans.control import RunControl, fingerprint_of
-from tallyhouse.runtime import concurrently
+from tallyhouse.runtime import concurrently, materialize, scratch_scope
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -76,13 +76,46 @@ def store_star(
         open_table = warehouse.monthly_fact if definition.is_fact and warehouse.facts_by_month else warehouse.table
         table, built_from = open_table(definition.name), (inputs or {}).get(definition.name)
         if control.should_build(table, built_from):
-            table.replace(definition.rows(staged), built_from=built_from)
+            with scratch_scope():
+                table.replace(definition.rows(staged), built_from=built_from)
         return table.version().rows_written
 
     counts = concurrently(warehouse.spark, [partial(store, definition) for definition in STAR])
     return {definition.name: count for definition, count in zip(STAR, counts)}
 
 
+def star_keys(staged: Staged) -> dict[str, DataFrame]:
+    """The seven tables with only their keys worked out, and with the facts counted per key, for checking those keys.
+
+    Each staging table is scanned once, and no customer is scored.
+    """
+
+    def counted(feed: Feed, sources: Mapping[str, tuple[str, ...]]) -> DataFrame:
+        rows = staged[feed.name].withColumn(feed.date_column, F.col(feed.date_column).cast("date"))
+        rows = rows.withColumn("counted_key", F.explode(F.lit(list(sources))))
+        values = [F.when(rows.counted_key == key, F.col(name)).alias(name) for key in sources for name in sources[key]]
+        return read_values(materialize(rows.groupBy("counted_key", *values).agg(F.count("*").alias("uses"))), feed)
+
+    ids = {f"{subject}_key": (f"{subject}_id",) for subject in ("product", "customer", "store")}
+    sales = counted(SALES, {"date_id": ("sale_date",), "employee_key": (), **ids})
+    inventory = counted(INVENTORY, {"date_id": ("snapshot_date",), "product_key": ("product_code", "category_id")})
+    members = {
+        "customer": distinct_keys(sales, "customer_id"),
+        "employee": materialize(distinct_keys(staged[HR.name], "employee_id")),
+    }
+    star = {
+        f"dim_{subject}": dimensions.with_unknown_member(keys.toDF(f"{subject}_key"), f"{subject}_key")
+        for subject, keys in members.items()
+    }
+    narrow = {SALES.name: sales, INVENTORY.name: inventory}
+    for table in STAR:
+        if table.is_fact:
+            star[table.name] = table.operator(narrow[table.feeds[0].name], "counted_key", "uses")
+        elif table.name not in star:
+            star[table.name] = table.rows(narrow)
+    return star
+
+
 def star_summary(warehouse: Warehouse) -> DataFrame:
     """Per stored table: its rows, its fact rows without a date, and the total of its control column."""
 

@@ -52,7 +52,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running share of variance over all 14 components, for choosing how many to keep."""
     months = monthly_matrix(spark, data_dir)
-    return Components.fit(months, feature_names(), len(feature_names())).variance_table(spark)
+    return Components.fit(months, feature_names(), len(feature_names()), ignore_rounding=True).variance_table(spark)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:

@@ -125,7 +125,8 @@ def impute_median_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five measures of every review, imputed and put on one scale."""
-    return matrix.standardize(Dataset(spark, data_dir).staged(HR).select("row_no", *HR.measures), HR.measures)
+    reviews = Dataset(spark, data_dir).staged(HR).select("row_no", *HR.measures)
+    return matrix.standardize(reviews, HR.measures, ignore_rounding=False)
 
 
 def join_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import FEEDS, INVENTORY, SALES
 from tallyhouse.operators import prices, quality
 from tallyhouse.operators.cleanse import union_all
-from tallyhouse.plans.star import STAR
+from tallyhouse.plans.star import star_keys
 from tallyhouse.queries.locations import new_staging, new_warehouse
 from tallyhouse.runtime import concurrently
 from tallyhouse.sources.dataset import Dataset
@@ -42,9 +42,7 @@ def record_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key of the star: null, unknown, orphaned and row-multiplying fact rows."""
-    staged = Dataset(spark, data_dir).all_staged()
-    tables = concurrently(spark, [partial(table.rows, staged) for table in STAR])
-    return quality.key_integrity({table.name: rows for table, rows in zip(STAR, tables)})
+    return quality.key_integrity(star_keys(Dataset(spark, data_dir).all_staged()))
 
 
 def product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # This process's own folder inside the shared one. Nothing outside it is ever removed.
 _OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 SUMMARY_ROWS = 50_000
 """The most rows that :func:`settle` keeps in memory."""
 
@@ -69,9 +72,19 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
 
     The copy survives the loss of any executor, and gives later plans true sizes and column pruning.
     """
+    if scope := _SCOPE.get():
+        return scope.enter_context(materialized(df, compression))
     return _copy_to(scratch_folder(df.sparkSession, "step"), df, compression)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """After the block, remove what this thread materialized in it. For jobs that store their result elsewhere."""
+    with ExitStack() as copies:
+        copies.callback(_SCOPE.reset, _SCOPE.set(copies))
+        yield
+
+
 @contextmanager
 def materialized(df: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy is removed after the block, so a long-running job leaves nothing."""

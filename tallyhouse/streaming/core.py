@@ -2,43 +2,24 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import month_key
 from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns
-from tallyhouse.runtime import empty_frame
+from tallyhouse.operators.joins import BROADCAST_ROWS
+from tallyhouse.runtime import empty_frame, materialize, scratch_scope
 from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Warehouse
 
-# State grows with every distinct row, so unless the session says otherwise it is kept on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
+MAX_DELTAS = 32
+"""How many batches may pile up in a partition before it is compacted."""
 
-
-def first_arrivals(delivered: DataFrame) -> DataFrame:
-    """Pass each distinct row once, in the batch that first brings it, with its first ``received_at``.
-
-    There is no watermark: a repeat is recognised, and a late row accepted, after any time. Unlike
-    ``dropDuplicates``, an aggregation collapses copies in every task before the shuffle, so a row that
-    is sent a billion times does not flood one partition. Needs the output mode 'update'.
-    """
-    seen = (
-        delivered.withColumn("_batch", F.current_timestamp())
-        .groupBy(*content_columns(delivered))
-        .agg(F.min_by(RECEIVED_AT, "row_no").alias(RECEIVED_AT), (F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
+_EXACT_JSON = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -61,49 +42,65 @@ class Batch:
     def is_in(self, table: Table) -> bool:
         return table.has_applied(self.stream, self.number)
 
-    def skip(self) -> None:
-        """Evaluate a batch whose output is already stored, because only that brings the stream's state forward."""
-        self.rows.write.format("noop").mode("append").save()
+    def add_to(self, table: Table, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Append ``rows`` unless the table contains the batch. Crowded partitions first go through ``compact``."""
+        if self.is_in(table):
+            return
+        crowded = {name for name, folders in table.version().folders.items() if len(folders) >= MAX_DELTAS}
+        if crowded and compact:
+            table.rewrite(compact(table.read(crowded)), partitions=crowded)
+        table.append(rows, applied=self.mark)
 
 
-def start(
-    stream: DataFrame, checkpoint: str, store: Callable[[Batch], None], state_partitions: int | None = None, **trigger
-) -> StreamingQuery:
+def start(stream: DataFrame, checkpoint: str, store: Callable[[Batch], None], **trigger) -> StreamingQuery:
     """Run ``store`` on every batch of ``stream``, resuming from ``checkpoint``.
 
-    Every streaming job passes its ``**options`` on to here.
-
     Args:
-        state_partitions: Into how many parts the state is split, which only the first start can choose.
-            By default ``spark.sql.shuffle.partitions``.
-        trigger: Arguments of ``DataStreamWriter.trigger``, such as ``availableNow=True``.
+        trigger: Arguments of ``DataStreamWriter.trigger``, such as ``availableNow=True``. Every streaming job passes
+            its ``**options`` on to here.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # A stateful query's own session has adaptive execution off, so the batch is continued in the caller's.
+        # The batch is continued in the caller's session, whose settings the query's own copy need not share.
         rows = empty_frame(spark, rows.schema).union(rows)
-        store(Batch(rows, f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number))
-
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    # A query copies the session's settings when it starts, so they can be put back straight away.
-    with _STARTING, _overridden(spark, settings):
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=str(checkpoint))
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with scratch_scope():
+            store(Batch(rows, f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number))
+
+    writer = stream.writeStream.foreachBatch(on_batch)
+    return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=str(checkpoint))
+
+
+def first_arrivals(
+    store: Callable[[Batch], None], warehouse: Warehouse, name: str, business_date: Column
+) -> Callable[[Batch], None]:
+    """Let ``store`` see each distinct row once, in the batch that first brings it, with its first ``received_at``.
+
+    There is no watermark: a repeat is recognised, and a late row accepted, after any time. All that is remembered of a
+    row is its SHA-256, in the table ``seen_<name>``. Equal rows have equal dates, so that table is split by month and a
+    batch reads only its own months. It is written last, so a batch that runs again finds the same rows new.
+    """
+    seen = warehouse.table(f"seen_{name}", month=F.col("_month"))
+
+    def store_new_rows(batch: Batch) -> None:
+        if batch.is_in(seen):
+            return
+        content = content_columns(batch.rows)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*content), _EXACT_JSON), 256))
+        distinct = batch.rows.groupBy(*content).agg(F.min_by(RECEIVED_AT, "row_no").alias(RECEIVED_AT))
+        new = _unseen(materialize(distinct.withColumns({"_digest": digest, "_month": month_key(business_date)})), seen)
+        store(replace(batch, rows=new.drop("_digest", "_month")))
+        batch.add_to(seen, new.select("_month", "_digest"), compact=lambda digests: digests)
+
+    return store_new_rows
+
+
+def _unseen(distinct: DataFrame, seen: Table) -> DataFrame:
+    if not seen.exists():
+        return distinct
+    rows_per_month = dict(distinct.groupBy(seen.partition).count().collect())
+    known = seen.read(set(map(str, rows_per_month))).select("_digest")
+    # A small batch first narrows the stored digests to its own, so that it never shuffles them all.
+    if sum(rows_per_month.values()) <= BROADCAST_ROWS:
+        known = known.join(F.broadcast(distinct.select("_digest")), "_digest", "left_semi")
+    return materialize(distinct.join(known, "_digest", "left_anti"))

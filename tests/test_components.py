@@ -60,6 +60,21 @@ def test_unusable_features_are_named(spark, fit, bad, message):
         fit(local_frame(spark, [(1.0, bad), (2.0, None), (3.0, bad)], "x double, y double"), ["x", "y"])
 
 
+def test_a_tall_fit_zeroes_only_a_column_with_one_value():
+    # The moments of a trillion rows: x is 1000 give or take 0.001, and y is always 5.
+    moments = np.diag([1e12, 1e6, 0.0])
+    assert Components.from_moments({"x": 1000.0, "y": 5.0}, moments, 1).scaler.deviations.tolist() == [0.001, 0.0]
+
+
+def test_low_rank_imputation_of_a_wide_table(spark):
+    draw = np.random.default_rng(5)
+    values = draw.normal(size=(200, 2)) @ draw.normal(size=(2, 14)) + draw.normal(size=(200, 14)) / 10
+    values[draw.random(values.shape) < 0.15] = np.nan
+    rows = local_frame(spark, values.tolist(), ", ".join(f"`x.{n}` double" for n in range(14))).repartition(3)
+    expected = zip(brute_force.low_rank_imputation(values).tolist(), np.isnan(values).sum(axis=1).tolist())
+    assert_same_rows(impute_low_rank(rows, rows.columns), [(*row, gaps) for row, gaps in expected])
+
+
 def test_wide_tables_ignore_units_and_partitioning(spark):
     values = np.random.default_rng(8).normal(size=(300, 20)) @ np.random.default_rng(9).normal(size=(20, 20))
     rescaled = values * np.logspace(-6, 6, 20) + np.logspace(-3, 9, 20)

@@ -146,10 +146,25 @@ def test_churn_model_beats_its_baselines_on_the_test_period(spark, request, fold
     assert errors["model"] <= 0.85 * errors["constant"]
 
     report = {line["predictor"]: line for line in report_lines(tmp_path / "churn_quality.csv")}
-    assert {name: float(report[name]["roc_area"]) for name in areas} == pytest.approx(areas, abs=1e-4)
+    assert {name: float(report[name]["roc_area"]) for name in areas} == pytest.approx(areas, abs=1e-12)
     assert {name: float(report[name]["mean_squared_error"]) for name in errors} == pytest.approx(errors)
 
 
+@pytest.fixture(scope="module")
+def churn_from_one_year(spark, medium_data):
+    return predict_churn(Dataset(spark, medium_data).staged(SALES).where("year(sale_date) = 2023")).toPandas()
+
+
+def test_one_year_of_sales_still_gives_probabilities_for_180_days(churn_from_one_year):
+    assert churn_from_one_year.churn_probability.mean() == pytest.approx(churn_from_one_year.churned.mean(), abs=0.03)
+
+
+@pytest.mark.xfail(strict=True, reason="Half a year of history gives 0.851 times the best constant's squared error")
+def test_one_year_of_sales_beats_the_best_constant_by_15_percent(churn_from_one_year):
+    found = churn_from_one_year
+    assert ((found.churn_probability - found.churned) ** 2).mean() <= 0.85 * np.var(found.churned)
+
+
 def test_churn_probabilities_do_not_depend_on_the_test_period(spark, awkward_data):
     sales = Dataset(spark, awkward_data).staged(SALES)
     full = predict_churn(sales)
@@ -176,6 +191,13 @@ def test_forecast_beats_repeating_the_last_month(spark, request, folder, worst_r
     assert float(report_lines(tmp_path / "forecast_quality.csv")[0]["error_ratio"]) == pytest.approx(ratio)
 
 
+@pytest.mark.parametrize("last_day", ["2023-11-03", "2023-11-15", "2023-10-31", "2023-12-03", "2023-12-15"])
+def test_forecast_keeps_its_lead_wherever_in_a_month_the_sales_end(spark, medium_data, last_day):
+    sales = Dataset(spark, medium_data).staged(SALES).where(f"date(sale_date) <= '{last_day}'")
+    actual, naive, forecast = np.array([row[2:] for row in rows_of(forecast_demand(sales))]).T
+    assert abs(forecast - actual).sum() <= 0.92 * abs(naive - actual).sum()
+
+
 def test_forecasts_do_not_depend_on_the_test_months(spark, awkward_data):
     sales = Dataset(spark, awkward_data).staged(SALES)
     inflated = sales.withColumn("quantity", F.expr("if(sale_date >= '2023-10-01', 1000, quantity)"))

@@ -146,6 +146,15 @@ def test_sums_that_are_equal_as_decimals_are_equal(spark):
     assert [totals[name] for name in groups] == [0.3, 0.3, 0.0, 0.3, 0.0, 1e300, INFINITY]
 
 
+def test_sums_keep_digits_beyond_the_ninth_decimal(spark):
+    groups = [[4e-10], [1.0000000001], [6e-10, 6e-10], [1.2e-9], [0.1234567890123, -0.1], [0.0234567890123], [-1e-30]]
+    rows = local_frame(spark, [(n, x) for n, values in enumerate(groups) for x in values], "n int, x double")
+    partial = rows.groupBy("n", "x").agg(sums.decimal_sum("x").alias("sums"))
+    totals = dict(partial.groupBy("n").agg(sums.decimal_sum_value(sums.merge_decimal_sums("sums"))).collect())
+    assert [totals[n] for n in range(len(groups))] == pytest.approx(list(map(sum, groups)), rel=1e-14, abs=0)
+    assert (totals[2], totals[4]) == (totals[3], totals[5])
+
+
 def test_ties_share_a_score_and_null_scores_lowest(spark):
     cuts = [1, 1, 1.4, 2.6]
     check(spark, lambda x: scores.quantile_score(x, cuts), {1: 1, 2: 4, 5: 5, None: 1}, "int")

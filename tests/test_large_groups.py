@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse import runtime
-from tallyhouse.operators import quantiles
+from tallyhouse.operators import joins, quantiles
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.prices import normal_price_ranges, outlying_sales
 from tallyhouse.operators.quantiles import aggregate_with_medians, column_medians, column_quantiles, exact_quantiles
@@ -83,11 +83,14 @@ def test_medians_of_crowded_and_small_groups(spark, monkeypatch, summary_rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how):
+def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, how, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     keys = [1] * 300 + [999] * 100 + [None] * 200 + list(range(2, 60))
     rows = local_frame(spark, enumerate(keys), "n int, k long")
     lookup = local_frame(spark, [(key, key * 2) for key in range(1, 100, 2)], "k long, v long")
-    assert_same_rows(join_lookup(rows, lookup, "k", how, broadcast_rows=10, hot_keys=3), rows.join(lookup, "k", how))
+    assert set(joins.sketch_hot_keys(rows, "k")) == {1, 999, None}
+    for hot_keys in (None, lambda: [], lambda: [None]):
+        assert_same_rows(join_lookup(rows, lookup, "k", how, hot_keys), rows.join(lookup, "k", how))
 
 
 def test_ranks_continue_across_ranges(spark):
