@@ -32,6 +32,14 @@ def _config(args: argparse.Namespace) -> Config:
     return replace(config, sources=config.sources | given)
 
 
+def _staging(spark: SparkSession, args: argparse.Namespace) -> Staging:
+    return Staging(spark, args.staging, plain_parquet=args.plain_parquet, single_line_csv=args.single_line_csv)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.facts_by_month, args.plain_parquet)
+
+
 def _describe(analytics: AnalyticsSummary) -> dict:
     model = analytics.model
     return {
@@ -44,7 +52,7 @@ def _describe(analytics: AnalyticsSummary) -> dict:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Cleanse the deliveries into the three staging tables."""
-    config, staging = _config(args), Staging(spark, args.staging)
+    config, staging = _config(args), _staging(spark, args)
     if config.delivers_extracts():
         return {"rows_staged": ingest_extracts(config.sources, staging, config.header_map)}
     return asdict(ingest_workbooks(read_workbook_files(spark, config.sources), staging, config.header_map))
@@ -52,8 +60,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Build the star schema from staging."""
-    warehouse = Warehouse(spark, args.warehouse, args.facts_by_month)
-    row_counts = build_star(Staging(spark, args.staging), warehouse)
+    warehouse = _warehouse(spark, args)
+    row_counts = build_star(_staging(spark, args), warehouse)
     undated = star_summary(warehouse).where("undated_rows > 0").select("table_name", "undated_rows")
     return {"row_counts": row_counts, "undated_rows": dict(undated.collect())}
 
@@ -68,7 +76,7 @@ def _analytics(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Run ingest, model and analytics. With extracts, outputs that are up to date are kept."""
     config = _config(args)
-    locations = Staging(spark, args.staging), Warehouse(spark, args.warehouse, args.facts_by_month), args.reports
+    locations = _staging(spark, args), _warehouse(spark, args), args.reports
     if config.delivers_extracts():
         summary = run_from_extracts(config.sources, *locations, config.header_map, args.components)
     else:
@@ -106,16 +114,20 @@ _SOURCES = {
     **{f"--{feed.name}": {"metavar": "PATH", "help": "workbooks, or a .parquet or .csv extract"} for feed in FEEDS},
 }
 _STORAGE = {"--staging": _FOLDER, "--warehouse": _FOLDER}
+_FILES = {
+    "--plain-parquet": {"action": "store_true", "help": "also keep each table as ordinary Parquet in <table>/current"},
+    "--single-line-csv": {"action": "store_true", "help": "no CSV value has a line break, so large files can be split"},
+}
 _LAYOUT = {"--facts-by-month": {"action": "store_true", "help": "store the facts month by month"}}
 _REPORTS = {"--reports": _FOLDER, "--components": {"type": int, "default": DEFAULT_COMPONENTS, "metavar": "COUNT"}}
 _OVERTIME = {"--overtime-share": {"action": "store_true", "help": "measure overtime as a share of hours worked"}}
 _QUERY = {"query": {"type": _ready_made_query, "help": "module and name, such as customers.segment_revenue"}}
 
 _COMMANDS = {
-    "ingest": (_ingest, _SOURCES | {"--staging": _FOLDER}),
-    "model": (_model, _STORAGE | _LAYOUT),
+    "ingest": (_ingest, _SOURCES | {"--staging": _FOLDER} | _FILES),
+    "model": (_model, _STORAGE | _FILES | _LAYOUT),
     "analytics": (_analytics, _STORAGE | _REPORTS | _OVERTIME),
-    "run-all": (_run_all, _SOURCES | _STORAGE | _LAYOUT | _REPORTS),
+    "run-all": (_run_all, _SOURCES | _STORAGE | _FILES | _LAYOUT | _REPORTS),
     "sql": (_sql, {"select": {}, "--warehouse": _FOLDER, "--output": _FOLDER}),
     "query": (_query, _QUERY | {"--data": _FOLDER, "--output": _FOLDER}),
 }

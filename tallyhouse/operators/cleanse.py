@@ -19,6 +19,7 @@ from tallyhouse.operators.joins import BROADCAST_ROWS
 # Columns that say where and when a row arrived. They are no part of its content.
 EXTRACT_POSITION = ("row_no",)
 WORKBOOK_POSITION = ("workbook_id", "sheet_row")
+CSV_POSITION = ("source_file", "source_block", "source_row")
 RECEIVED_AT = "received_at"
 
 
@@ -106,7 +107,7 @@ def read_values(delivered: DataFrame, feed: Feed) -> DataFrame:
 
 def position_columns(df: DataFrame) -> list[str]:
     """The columns that give the rows their file order; none if they have no order."""
-    for position in (EXTRACT_POSITION, WORKBOOK_POSITION):
+    for position in (EXTRACT_POSITION, WORKBOOK_POSITION, CSV_POSITION):
         if set(position) <= set(df.columns):
             return list(position)
     return []

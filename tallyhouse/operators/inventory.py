@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import INVENTORY
-from tallyhouse.functions.dates import day_floor, month_floor
+from tallyhouse.functions.dates import day_floor, elapsed_months, month_floor
 from tallyhouse.functions.keys import product_number
 from tallyhouse.functions.sums import exact_total, total
 from tallyhouse.operators.cleanse import file_order, latest_per_key, union_all
 from tallyhouse.operators.dimensions import date_bounds
+from tallyhouse.runtime import materialize
 
 LOCATION = ("product_key", "warehouse_key")
 
@@ -49,6 +50,30 @@ def reorder_list(inventory: DataFrame) -> DataFrame:
     )
 
 
+def month_end_stock(inventory: DataFrame) -> DataFrame:
+    """Per product, warehouse and month, from its first count to the last month of all: the closing count.
+
+    Counts are first reduced to the last of each month, so a window holds one row per month. Each of those then
+    generates the months that it is carried into.
+    """
+    counts = stock_counts(inventory).drop("reorder_level", "unit_cost").withColumn("month", month_floor("snapshot_date"))
+    closing = materialize(latest_per_key(counts, [*LOCATION, "month"], ["snapshot_date", "file_order"]))
+    in_order = Window.partitionBy(*LOCATION).orderBy("month")
+    next_count = F.coalesce(F.lead("month").over(in_order), closing.agg(F.add_months(F.max("month"), 1)).scalar())
+    spans = closing.withColumns({"next_count": next_count, "previous": F.lag("stock_qty").over(in_order)})
+    months = spans.withColumn("age", F.explode(F.sequence(F.lit(0), elapsed_months("month", "next_count") - 1)))
+    month, opening = F.add_months("month", "age"), F.expr("if(age = 0, previous, stock_qty)")
+    return months.select(
+        *LOCATION,
+        month.alias("month"),
+        F.col("snapshot_date").alias("counted_at"),
+        F.col("stock_qty").alias("closing_stock"),
+        F.col("total_value").alias("closing_value"),
+        F.datediff(F.last_day(month), "snapshot_date").alias("age_days"),
+        (F.col("stock_qty") - opening).alias("stock_change"),
+    )
+
+
 def stockout_episodes(inventory: DataFrame) -> DataFrame:
     """The maximal runs of out-of-stock counts per product and warehouse, with start, end and length.
 

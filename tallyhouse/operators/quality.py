@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,14 @@ from tallyhouse.functions.dates import month_floor, parse_date
 from tallyhouse.functions.keys import UNKNOWN_KEY, product_number
 from tallyhouse.functions.numbers import AMBIGUOUS_NUMBER, cell_text, parse_locale_number
 from tallyhouse.functions.sums import decimal_sum, decimal_sum_value, merge_decimal_sums, total
-from tallyhouse.operators.cleanse import RECEIVED_AT, content_columns, position_columns, sort_key, union_all
+from tallyhouse.operators.cleanse import (
+    RECEIVED_AT,
+    content_columns,
+    position_columns,
+    read_values,
+    sort_key,
+    union_all,
+)
 from tallyhouse.operators.joins import counted_hot_keys, join_lookup
 from tallyhouse.operators.quantiles import exact_quantiles, stack_columns
 from tallyhouse.runtime import local_frame, materialize
@@ -30,6 +38,13 @@ FOREIGN_KEYS = (
     ("fact_inventory_snapshot", "product_key", "dim_product"),
 )
 
+# Feed -> the measures that its control measure follows from, and how.
+_AMOUNT_RULES = {
+    "sales": (("quantity", "unit_price", "discount_percent"), "quantity * unit_price * (1 - discount_percent / 100)"),
+    "inventory": (("stock_qty", "unit_cost"), "stock_qty * unit_cost"),
+}
+_AMOUNT_TOLERANCE = 0.010001
+
 
 def _count_where(condition: Column | bool, rows: str) -> Column:
     """On pre-aggregated rows: the sum of the count column ``rows`` where the condition holds."""
@@ -61,6 +76,27 @@ def lost_cells(raw: DataFrame, feed: Feed) -> DataFrame:
     return listed.where((F.trim("cell_text") != "") & is_lost)
 
 
+def delivery_faults(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Per moment of arrival in a raw extract: its rows, those with each kind of fault, and those with any.
+
+    A row can lack its id, lack a date, have a measure that cannot be read, or have an amount that is over a cent away
+    from what its other measures give.
+    """
+    has_text = F.array(*[F.trim(cell_text(measure)) != "" for measure in feed.measures])
+    rows = read_values(raw.withColumn("_has_text", has_text), feed)
+    inputs, expected = _AMOUNT_RULES.get(feed.name, ((), feed.control_measure))
+    is_finite = reduce(and_, [F.abs(name) < float("inf") for name in (*inputs, feed.control_measure)])
+    faults = {
+        "unkeyed": F.isnull(feed.record_id),
+        "undated": F.isnull(feed.date_column),
+        "unreadable": reduce(or_, [F.col("_has_text")[n] & F.isnull(name) for n, name in enumerate(feed.measures)]),
+        "inconsistent": is_finite & (F.abs(F.col(feed.control_measure) - F.expr(expected)) > _AMOUNT_TOLERANCE),
+    }
+    faults["faulty"] = reduce(or_, faults.values())
+    counts = [F.count_if(fault).alias(f"{name}_rows") for name, fault in faults.items()]
+    return rows.groupBy(F.lit(feed.name).alias("feed"), RECEIVED_AT).agg(F.count("*").alias("row_count"), *counts)
+
+
 def ambiguous_numbers(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per measure of a raw extract: the texts like '2,375' and their total under either reading."""
 

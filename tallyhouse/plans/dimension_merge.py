@@ -75,11 +75,15 @@ class EmployeeHistory:
 class CustomerDimension:
     """``dim_customer`` with each customer's ``previous_label``, plus running totals per customer.
 
+    That label is the one from before the refresh, however many deliveries the refresh has taken since.
+
     Args:
         history: The staged sales that the dimension starts from. Deliveries are checked against them
             and against the sales accepted since, so that no sale counts twice.
     """
 
+    _BASELINE = "baseline version"
+
     def __init__(self, warehouse: Warehouse, history: DataFrame):
         self.table = warehouse.table("dim_customer")
         self.totals = warehouse.table("customer_totals")
@@ -103,14 +107,22 @@ class CustomerDimension:
             merged = merge_totals(self.totals.read().unionByName(added))
             self.totals.rewrite(merged, applied={self.accepted.name: latest})
         if not self.table.has_applied(self.totals.name, self.totals.version().number):
-            self._publish(previous=self.table.read())
+            is_baseline = self.table.has_applied(self._BASELINE, self.table.version().number)
+            self._publish(self.table.read().select("customer_key", "segment_label" if is_baseline else "previous_label"))
+
+    def close_refresh(self) -> None:
+        """Make the present segments the ones that later deliveries are compared with."""
+        self.table.append(self.table.read().limit(0), applied=self._new_baseline())
+
+    def _new_baseline(self) -> dict[str, int]:
+        return {self._BASELINE: self.table.version().number + 1}
 
     def _publish(self, previous: DataFrame | None) -> None:
-        version = self.totals.version().number
-        customers = customer_dimension(Segmentation(self.totals.read(version=version)))
+        applied = {self.totals.name: self.totals.version().number}
+        customers = customer_dimension(Segmentation(self.totals.read(version=applied[self.totals.name])))
         if previous is None:
             customers = customers.withColumn("previous_label", F.lit(None).cast("string"))
+            applied |= self._new_baseline()
         else:
-            labels = previous.select("customer_key", F.col("segment_label").alias("previous_label"))
-            customers = customers.join(labels, "customer_key", "left")
-        self.table.rewrite(customers, applied={self.totals.name: version})
+            customers = customers.join(previous.toDF("customer_key", "previous_label"), "customer_key", "left")
+        self.table.rewrite(customers, applied=applied)

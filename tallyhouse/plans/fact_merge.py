@@ -85,7 +85,7 @@ class SalesFact:
             .agg(
                 F.expr("count_if(delivered_row_no >= offered_row_no) = 0").alias("is_newer"),
                 F.bool_or(F.col("change") != "inserted").alias("in_history"),
-                F.collect_set(self.table.month).alias("months"),
+                F.collect_set(self.table.partition).alias("months"),
             )
         )
 
@@ -99,12 +99,12 @@ class SalesFact:
             .where("is_newer IS NOT false")
             .withColumn("change", F.when(F.col("in_history"), "updated").otherwise("inserted"))
         )
-        left, entered = replaced.select(F.explode("months")), incoming.select(self.table.month)
+        left, entered = replaced.select(F.explode("months")), incoming.select(self.table.partition)
         months = {str(month) for (month,) in left.union(entered).distinct().collect()}
 
         remaining = join_lookup(self.read(months), replaced.select("sale_id"), "sale_id", "left_anti", hot_ids)
         merged = remaining.unionByName(incoming.select(*remaining.columns))
-        self.table.rewrite(merged, months=months, applied={delivery: 0})
+        self.table.rewrite(merged, partitions=months, applied={delivery: 0})
 
 
 class MonthlySales:
@@ -167,7 +167,7 @@ class InventoryFact:
     def _upsert(self, snapshots: DataFrame, delivery: str) -> None:
         if self.table.has_applied(delivery):
             return
-        months = self.table.months_of(snapshots) if self.table.exists() else set()
+        months = self.table.partitions_of(snapshots) if self.table.exists() else set()
         candidates = union_all([snapshots, self.table.read(months)]) if months else snapshots
         winners = latest_per_key(candidates, self.KEY, [F.col("origin") == "raw", "row_no"])
-        self.table.rewrite(winners, months=months, applied={delivery: 0})
+        self.table.rewrite(winners, partitions=months, applied={delivery: 0})

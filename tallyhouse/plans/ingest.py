@@ -84,7 +84,8 @@ def ingest_extract(path: str, feed: Feed, staging: Staging, control: RunControl
     rules = f"headers {sorted(feed.headers.items())}, decimal mark {feed.decimal_mark}"
     inputs = f"{fingerprint(spark, path)}, {rules}" if control.resume else None
     if control.should_build(table, inputs):
-        staging.write(feed, drop_repeats(read_values(read_extract(spark, path, feed), feed)), built_from=inputs)
+        delivered = read_extract(spark, path, feed, staging.single_line_csv)
+        staging.write(feed, drop_repeats(read_values(delivered, feed)), built_from=inputs)
     return table.version().rows_written
 
 

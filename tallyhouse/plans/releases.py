@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleanse import union_all
 from tallyhouse.plans.control import RunControl
 from tallyhouse.plans.star import STAR, Staged, star_summary, store_star
-from tallyhouse.runtime import concurrently
-from tallyhouse.sources.files import Files
+from tallyhouse.runtime import concurrently, local_frame
+from tallyhouse.sources.files import Files, new_folder
 from tallyhouse.sources.tables import Journal
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -43,12 +41,12 @@ class VersionedWarehouse:
 
     def rebuild(self, staged: Staged, control: RunControl = RunControl()) -> int:
         """Build, check and publish a new version, and return its number. Any failure leaves the current one."""
-        build = f"build-{uuid.uuid4().hex}"
-        candidate = Warehouse(self.spark, f"{self.folder}/{build}")
-        store_star(staged, candidate, control)
-        check_fact_counts(candidate, staged)
-        entry, builds, _ = self._state()
-        self._journal.add(entry + 1, {"builds": [*builds, build], "current": len(builds) + 1})
+        with new_folder(self.folder, "build") as build:
+            candidate = Warehouse(self.spark, f"{self.folder}/{build}")
+            store_star(staged, candidate, control)
+            check_fact_counts(candidate, staged)
+            entry, builds, _ = self._state()
+            self._journal.add(entry + 1, {"builds": [*builds, build], "current": len(builds) + 1})
         return len(builds) + 1
 
     def restore(self, version: int) -> None:
@@ -57,25 +55,38 @@ class VersionedWarehouse:
         self._warehouse(builds, version)
         self._journal.add(entry + 1, {"builds": builds, "current": version})
 
+    def give_up_versions(self, keep_versions: int) -> list[str]:
+        """Mark all but the current and the highest versions as freed, and return the folders that none of these needs."""
+        entry, builds, current = self._state()
+        kept = [build if n == current or n > len(builds) - keep_versions else None for n, build in enumerate(builds, 1)]
+        if kept != builds:
+            self._journal.add(entry + 1, {"builds": kept, "current": current})
+        files = Files(self.spark)
+        names = files.child_names(self.folder) if files.exists(self.folder) else []
+        return [f"{self.folder}/{name}" for name in names if name.startswith("build-") and name not in kept]
+
     def summary(self) -> DataFrame:
-        """The size and control total of every table in every version, measured on what is stored."""
+        """The size and control total of every table in every version, measured on what is stored; null if freed."""
         _, builds, current = self._state()
+        freed = local_frame(self.spark, [(table.name,) for table in STAR], "table_name string")
         return union_all(
-            star_summary(self._warehouse(builds, version)).select(
+            (freed if build is None else star_summary(self._warehouse(builds, version))).select(
                 F.lit(version).alias("version"), "*", F.lit(version == current).alias("is_current")
             )
-            for version in range(1, max(len(builds), 1) + 1)
+            for version, build in enumerate(builds or [""], 1)
         )
 
-    def _state(self) -> tuple[int, list[str], int]:
-        """The latest journal entry's number, the folder of each version, and the current version."""
+    def _state(self) -> tuple[int, list[str | None], int]:
+        """The latest journal entry's number, the folder of each version unless it was freed, and the current one."""
         entry = self._journal.latest()
         state = self._journal.read(entry) if entry else {"builds": [], "current": 0}
         return entry, state["builds"], state["current"]
 
-    def _warehouse(self, builds: list[str], version: int) -> Warehouse:
+    def _warehouse(self, builds: list[str | None], version: int) -> Warehouse:
         if not 1 <= version <= len(builds):
             raise FileNotFoundError(f"Version {version} of the warehouse in {self.folder} was never published")
+        if builds[version - 1] is None:
+            raise FileNotFoundError(f"Version {version} of the warehouse in {self.folder} was freed by retention")
         return Warehouse(self.spark, f"{self.folder}/{builds[version - 1]}")
 
 

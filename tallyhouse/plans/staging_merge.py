@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleanse import drop_repeats, union_all, unseen_rows
+from tallyhouse.operators.cleanse import drop_repeats, position_columns, sort_key, union_all, unseen_rows
 from tallyhouse.sources.tables import Table
 
 
@@ -22,10 +22,23 @@ def merge_delivery(table: Table, delivered: DataFrame, delivery: str, batch: int
     """
     if table.has_applied(delivery, batch):
         return 0
-    new = unseen_rows(delivered, table.read(table.months_of(delivered))) if table.exists() else drop_repeats(delivered)
+    new = unseen_rows(delivered, table.read(table.partitions_of(delivered))) if table.exists() else drop_repeats(delivered)
     return table.append(new, applied={delivery: batch}).rows_written
 
 
+def merge_in_file_order(table: Table, delivered: DataFrame, delivery: str, batch: int = 0) -> None:
+    """Like :func:`merge_delivery`, but a repeated row ends up at its earliest place in file order, whenever it came.
+
+    Rows that follow all stored ones are appended. Otherwise the months of the delivery are rewritten.
+    """
+    if table.exists() and not table.has_applied(delivery, batch):
+        months, position = table.partitions_of(delivered), position_columns(delivered)
+        stored, earliest = table.read(months), delivered.agg(F.min(sort_key(position))).scalar()
+        if position_columns(stored) == position and not stored.where(sort_key(position) > earliest).isEmpty():
+            table.rewrite(drop_repeats(union_all([stored, delivered])), partitions=months, applied={delivery: batch})
+    merge_delivery(table, delivered, delivery, batch)
+
+
 def followed_by(history: DataFrame, additions: DataFrame) -> DataFrame:
     """Staged rows and later additions as one table in which every addition comes after the history in file order."""
     parts = [history, additions]

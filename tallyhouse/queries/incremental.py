@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, HR, INVENTORY, SALES, Feed
-from tallyhouse.operators.cleanse import unseen_rows
+from tallyhouse.functions.dates import key_to_date, month_floor
+from tallyhouse.functions.sums import total
+from tallyhouse.operators.cleanse import union_all, unseen_rows
 from tallyhouse.operators.deliveries import split_deliveries
+from tallyhouse.plans.control import JobStopped, RunControl
 from tallyhouse.plans.dimension_merge import CustomerDimension, EmployeeHistory, ProductDimension
 from tallyhouse.plans.fact_merge import InventoryFact, MonthlySales, SalesFact
 from tallyhouse.plans.releases import VersionedWarehouse
+from tallyhouse.plans.retention import free_storage
 from tallyhouse.plans.staging_merge import followed_by, merge_delivery
+from tallyhouse.plans.star import STAR, build_star
 from tallyhouse.queries.locations import new_staging, new_warehouse
 from tallyhouse.runtime import concurrently, materialize, scratch_folder
 from tallyhouse.sources.dataset import Dataset
@@ -23,7 +29,7 @@ def staging_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales staging table after two delivery runs, with each row's ``origin``: 'staged' or 'new'."""
     data, table = Dataset(spark, data_dir), new_staging(spark).table(SALES, by_month=True)
     history = table.replace(data.staged(SALES)).number
-    for delivery, rows in split_deliveries(data.delivered(SALES), data.extract_path(SALES)).items():
+    for delivery, rows in split_deliveries(data.delivered(SALES), data.delivery_name(SALES)).items():
         merge_delivery(table, rows.drop("row_no"), delivery)
     staged, new = table.read(version=history), table.read_appended(history, table.version().number)
     return staged.withColumn("origin", F.lit("staged")).unionByName(new.withColumn("origin", F.lit("new")))
@@ -33,7 +39,7 @@ def fact_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact after corrections and new sales, with each row's ``change``."""
     data, fact = Dataset(spark, data_dir), SalesFact(new_warehouse(spark))
     fact.load_history(data.staged(SALES))
-    fact.apply(data.delivered(SALES), data.extract_path(SALES))
+    fact.apply(data.delivered(SALES), data.delivery_name(SALES))
     return fact.read().drop("delivered_row_no")
 
 
@@ -43,7 +49,7 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, months = SalesFact(warehouse), MonthlySales(warehouse)
     fact.load_history(data.staged(SALES))
     months.refresh()
-    fact.apply(data.delivered(SALES), data.extract_path(SALES))
+    fact.apply(data.delivered(SALES), data.delivery_name(SALES))
     months.refresh()
     return months.table.read()
 
@@ -52,7 +58,7 @@ def fact_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory fact at one snapshot per day, product and warehouse, after two delivery runs."""
     data, fact = Dataset(spark, data_dir), InventoryFact(new_warehouse(spark))
     fact.load_history(data.staged(INVENTORY))
-    for delivery, rows in split_deliveries(data.delivered(INVENTORY), data.extract_path(INVENTORY)).items():
+    for delivery, rows in split_deliveries(data.delivered(INVENTORY), data.delivery_name(INVENTORY)).items():
         fact.apply(rows, delivery)
     return fact.table.read().drop("row_no")
 
@@ -62,7 +68,7 @@ def dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data, products = Dataset(spark, data_dir), ProductDimension(new_warehouse(spark))
     products.load_history(data.staged(SALES), data.staged(INVENTORY))
     before = products.table.version().number
-    products.apply(data.raw(SALES), data.raw(INVENTORY), data.folder)
+    products.apply(data.raw(SALES), data.raw(INVENTORY), data.delivery_name(SALES, INVENTORY))
     return products.changes_since(before)
 
 
@@ -70,7 +76,7 @@ def dim_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's periods per department, after late reviews were merged into the stored versions."""
     data, history = Dataset(spark, data_dir), EmployeeHistory(new_warehouse(spark))
     history.load_history(data.staged(HR))
-    history.apply(data.delivered(HR), data.extract_path(HR))
+    history.apply(data.delivered(HR), data.delivery_name(HR))
     return history.table.read()
 
 
@@ -79,18 +85,57 @@ def dim_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     customers = CustomerDimension(new_warehouse(spark), data.staged(SALES))
     customers.load_history()
-    customers.apply(data.delivered(SALES), data.extract_path(SALES))
+    customers.apply(data.delivered(SALES), data.delivery_name(SALES))
     return customers.table.read()
 
 
-def warehouse_versioned_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star over the history, then over history and deliveries, and measure both versions."""
-    data, warehouse = Dataset(spark, data_dir), VersionedWarehouse(spark, scratch_folder(spark, "releases"))
-    history = data.all_staged()
+def _first_release(spark: SparkSession, data: Dataset) -> tuple[VersionedWarehouse, dict[str, DataFrame]]:
+    """A warehouse whose version 1 is built on the history, and per feed the history followed by its new rows."""
+    warehouse, history = VersionedWarehouse(spark, scratch_folder(spark, "releases")), data.all_staged()
 
     def extended(feed: Feed) -> DataFrame:
         return followed_by(history[feed.name], materialize(unseen_rows(data.delivered(feed), history[feed.name])))
 
     _, *tables = concurrently(spark, [partial(warehouse.rebuild, history), *(partial(extended, f) for f in FEEDS)])
-    warehouse.rebuild({feed.name: rows for feed, rows in zip(FEEDS, tables)})
+    return warehouse, {feed.name: rows for feed, rows in zip(FEEDS, tables)}
+
+
+def warehouse_versioned_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star over the history, then over history and deliveries, and measure both versions."""
+    warehouse, extended = _first_release(spark, Dataset(spark, data_dir))
+    warehouse.rebuild(extended)
     return warehouse.summary()
+
+
+def warehouse_retention(spark: SparkSession, data_dir: str, keep_versions: int = 1) -> DataFrame:
+    """A drill: publish three versions, abandon a fourth, restore the first, free the rest, and measure what is kept."""
+    data = Dataset(spark, data_dir)
+    warehouse, extended = _first_release(spark, data)
+    warehouse.rebuild(data.all_staged() | {SALES.name: extended[SALES.name]})
+    warehouse.rebuild(extended)
+    with suppress(JobStopped):
+        warehouse.rebuild(extended, RunControl(stop_before=lambda table: table.startswith("dim_")))
+    warehouse.restore(1)
+    free_storage(warehouse, keep_versions)
+    retained = F.isnotnull("row_count").alias("retained")
+    return warehouse.summary().select("version", "table_name", retained, "is_current", "row_count", "control_total")
+
+
+def warehouse_plain_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and build twice, correct the sales fact, and total each table by month from its plain Parquet copy."""
+    data = Dataset(spark, data_dir)
+    staging, warehouse = new_staging(spark, plain_parquet=True), new_warehouse(spark, plain_parquet=True)
+    for _ in range(2):
+        concurrently(spark, [partial(staging.write, feed, data.staged(feed)) for feed in FEEDS])
+        build_star(staging, warehouse)
+    SalesFact(warehouse).apply(data.delivered(SALES), data.delivery_name(SALES))
+
+    def totals(folder: str, name: str, day: Column, control_column: str | None) -> DataFrame:
+        rows = spark.read.parquet(f"{folder}/{name}/current")
+        control_total = total(control_column) if control_column else F.lit(None).cast("double")
+        months = rows.groupBy(F.lit(name).alias("table_name"), month_floor(day).alias("month"))
+        return months.agg(F.count("*").alias("row_count"), control_total.alias("control_total"))
+
+    days = {True: key_to_date("date_id"), False: F.lit(None).cast("date")}
+    staged = [totals(staging.folder, f"stg_{f.name}", F.col(f.date_column), f.control_measure) for f in FEEDS]
+    return union_all([*staged, *(totals(warehouse.folder, t.name, days[t.is_fact], t.control_column) for t in STAR)])

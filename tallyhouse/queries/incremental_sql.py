@@ -1,6 +1,7 @@
 """The results of :mod:`tallyhouse.queries.incremental` in DuckDB SQL, each stated as a full recomputation."""
 
-from tallyhouse.feeds import HR, INVENTORY, SALES, Feed
+from tallyhouse.feeds import FEEDS, HR, INVENTORY, SALES, Feed
+from tallyhouse.plans.star import STAR
 from tallyhouse.queries import common_sql as sql
 from tallyhouse.queries import customers_sql, features_sql, star_sql
 from tallyhouse.queries.common_sql import STAGED_SALES
@@ -82,3 +83,24 @@ WAREHOUSE_VERSIONED_REBUILD = f"""
     SELECT 1 AS version, *, false AS is_current FROM ({star_sql.BUILD_STAR})
     UNION ALL SELECT 2, *, true FROM ({star_sql.summary(star_sql.tables("all_sales", "all_inventory", "all_hr"))})
 """
+
+WAREHOUSE_RETENTION = f"""
+    WITH kept AS MATERIALIZED ({WAREHOUSE_VERSIONED_REBUILD})
+    SELECT 2 * version - 1 AS version, table_name, true AS retained, version = 1 AS is_current, row_count, control_total
+    FROM kept UNION ALL SELECT 2, table_name, false, false, NULL, NULL FROM kept WHERE version = 1
+"""
+
+
+def _monthly_totals(name: str, rows: str, day: str, control_column: str | None) -> str:
+    control_total = f"coalesce(sum({control_column}), 0)" if control_column else "NULL::DOUBLE"
+    return f"""SELECT '{name}' AS table_name, {sql.month(day)} AS month, count(*) AS row_count,
+                      {control_total} AS control_total
+               FROM ({rows}) GROUP BY 2"""
+
+
+_CURRENT = star_sql.STAR | {"fact_sales": FACT_SALES_UPSERT}
+_DAYS = {True: "make_date(date_id // 10000, date_id // 100 % 100, 1)", False: "NULL::DATE"}
+WAREHOUSE_PLAIN_PARQUET = sql.union(
+    [_monthly_totals(f"stg_{feed.name}", sql.staged(feed), feed.date_column, feed.control_measure) for feed in FEEDS]
+    + [_monthly_totals(table.name, _CURRENT[table.name], _DAYS[table.is_fact], table.control_column) for table in STAR]
+)

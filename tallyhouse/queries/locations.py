@@ -13,8 +13,8 @@ def new_staging(spark: SparkSession, **options) -> Staging:
     return Staging(spark, scratch_folder(spark, "staging"), **options)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, **options) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), **options)
 
 
 def new_report_folder(spark: SparkSession) -> str:

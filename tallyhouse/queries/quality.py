@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import FEEDS, INVENTORY, SALES
-from tallyhouse.operators import prices, quality
+from tallyhouse.operators import drift, prices, quality
 from tallyhouse.operators.cleanse import union_all
+from tallyhouse.plans.gate import MAX_FAULTY_PERCENT, ingest_through_gate
 from tallyhouse.plans.star import star_keys
 from tallyhouse.queries.locations import new_staging, new_warehouse
 from tallyhouse.runtime import concurrently
@@ -57,6 +58,20 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure_profile((feed, data.staged(feed)) for feed in FEEDS)
 
 
+def delivery_quality_gate(
+    spark: SparkSession, data_dir: str, max_faulty_percent: float = MAX_FAULTY_PERCENT
+) -> DataFrame:
+    """Stage the sound deliveries, hold back those with too many faulty rows, and return the verdict on each."""
+    data = Dataset(spark, data_dir)
+    return ingest_through_gate([(feed, data.raw(feed)) for feed in FEEDS], new_staging(spark), max_faulty_percent)
+
+
+def measure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure and month of arrival: how far the delivered values lie from the staged history."""
+    data = Dataset(spark, data_dir)
+    return drift.measure_drift((feed, data.staged(feed), data.delivered(feed)) for feed in FEEDS)
+
+
 def price_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's normal price range. The sales outside it are stored in ``quarantine_prices``."""
     sales, warehouse = Dataset(spark, data_dir).staged(SALES), new_warehouse(spark)

@@ -87,3 +87,48 @@ STAGING_PROFILE = sql.per_measure(
                max(x) AS max_value, avg(x) AS mean_value, stddev_pop(x) AS std_value
         FROM (SELECT {measure} AS x FROM {sql.staged(feed)})"""
 )
+
+_AMOUNT_ERRORS = {
+    "sales": "sales_amount - quantity * unit_price * (1 - discount_percent / 100)",
+    "inventory": "total_value - stock_qty * unit_cost",
+    "hr": "0::DOUBLE",
+}
+DELIVERY_QUALITY_GATE = f"WITH lost AS MATERIALIZED ({INGEST_QUARANTINE}) " + sql.per_feed(
+    lambda feed: f"""
+        SELECT '{feed.name}' AS feed, received_at, count(*) AS row_count, count(*) FILTER (unkeyed) AS unkeyed_rows,
+               count(*) FILTER (undated) AS undated_rows, count(*) FILTER (unreadable) AS unreadable_rows,
+               count(*) FILTER (inconsistent) AS inconsistent_rows,
+               count(*) FILTER (unkeyed OR undated OR unreadable OR inconsistent) AS faulty_rows,
+               20 * faulty_rows > row_count AS held
+        FROM (SELECT received_at, {feed.record_id} IS NULL AS unkeyed, {feed.date_column} IS NULL AS undated,
+                     row_no IN (SELECT row_no FROM lost WHERE feed = '{feed.name}' AND reason = 'bad_number')
+                         AS unreadable,
+                     {_AMOUNT_ERRORS[feed.name]} AS error, isfinite(error) AND abs(error) > 0.010001 AS inconsistent
+              FROM {sql.delivered(feed)})
+        GROUP BY received_at"""
+)
+
+
+def _finite_cells(feed: Feed, rows: str, month: str) -> str:
+    values = ", ".join(f"if(isfinite({measure}), {measure}, NULL)" for measure in feed.measures)
+    return f"""SELECT '{feed.name}' AS feed, unnest({feed.measures}) AS column_name, {month} AS received_month,
+                      unnest([{values}]) AS x FROM {rows}"""
+
+
+MEASURE_DRIFT = f"""
+    WITH history AS ({sql.per_feed(lambda feed: _finite_cells(feed, sql.staged(feed), "NULL"))}),
+    new AS MATERIALIZED (
+        {sql.per_feed(lambda feed: _finite_cells(feed, sql.delivered(feed), sql.month("received_at")))}),
+    months AS (SELECT DISTINCT feed, received_month FROM new),
+    sides AS (SELECT *, true AS is_new FROM new
+              UNION ALL SELECT feed, column_name, months.received_month, x, false FROM history JOIN months USING (feed)),
+    gaps AS (
+        SELECT *, count(x) FILTER (is_new) OVER so_far / nullif(count(x) FILTER (is_new) OVER whole, 0)
+                  - count(x) FILTER (NOT is_new) OVER so_far / nullif(count(x) FILTER (NOT is_new) OVER whole, 0) AS gap
+        FROM sides WINDOW whole AS (PARTITION BY feed, column_name, received_month), so_far AS (whole ORDER BY x))
+    SELECT feed, column_name, received_month, count(x) FILTER (is_new) AS new_values,
+           count(x) FILTER (NOT is_new) AS history_values,
+           avg((x IS NULL)::INT) FILTER (is_new) - avg((x IS NULL)::INT) FILTER (NOT is_new) AS missing_shift,
+           max(abs(gap)) AS distance
+    FROM gaps GROUP BY ALL
+"""

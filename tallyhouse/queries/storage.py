@@ -61,14 +61,15 @@ def scan_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read(INVENTORY)
 
 
-def publish_facts(spark: SparkSession, data_dir: str) -> Warehouse:
+def publish_facts(spark: SparkSession, data_dir: str, by_month: bool = False) -> Warehouse:
     """A new warehouse with both facts of the staged history."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     tables = {
         "fact_sales": facts.fact_sales(data.staged(SALES)),
         "fact_inventory_snapshot": facts.fact_inventory_snapshot(data.staged(INVENTORY)),
     }
-    concurrently(spark, [partial(warehouse.table(name).replace, rows) for name, rows in tables.items()])
+    open_table = warehouse.monthly_fact if by_month else warehouse.table
+    concurrently(spark, [partial(open_table(name).replace, rows) for name, rows in tables.items()])
     return warehouse
 
 
@@ -84,5 +85,5 @@ def scan_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_sql_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both facts, open the warehouse anew, and total each fact per day by SQL text."""
-    return Warehouse(spark, publish_facts(spark, data_dir).folder).sql(_DAILY_TOTALS)
+    """Publish both facts by month, open the warehouse anew, and total each fact per day by SQL text."""
+    return Warehouse(spark, publish_facts(spark, data_dir, by_month=True).folder).sql(_DAILY_TOTALS)

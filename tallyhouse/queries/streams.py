@@ -31,7 +31,7 @@ def _backfill(job: Job, backlogs: Mapping[str, DataFrame], target: Staging | War
     folder = scratch_folder(target.spark, "stream")
     backfill = Backfill(backlogs, folder, deliveries=sum(map(len, _RUNS)))
     landed = backfill.landings if len(backlogs) > 1 else next(iter(backfill.landings.values()))
-    start = partial(job, landed, target, f"{folder}/checkpoint", state_partitions=backfill.state_partitions)
+    start = partial(job, landed, target, f"{folder}/checkpoint")
     for deliveries in _RUNS:
         backfill.run(start, deliveries)
 

@@ -76,6 +76,12 @@ def stock_cover_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_cover_days(data.staged(SALES), data.staged(INVENTORY))
 
 
+def fact_inventory_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the closing stock per product, warehouse and month, each count carried on until the next."""
+    closing = inventory.month_end_stock(Dataset(spark, data_dir).staged(INVENTORY))
+    return new_warehouse(spark).store("fact_inventory_month_end", closing)
+
+
 def department_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workforce figures per department and month, with overtime as a true share of hours worked."""
     return workforce.department_monthly(Dataset(spark, data_dir).staged(HR))

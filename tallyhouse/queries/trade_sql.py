@@ -102,3 +102,17 @@ DEPARTMENT_MONTHLY = f"""
                / nullif(sum(hours_worked) FILTER (overtime_hours IS NOT NULL), 0) AS overtime_share
     FROM {STAGED_HR} WHERE review_date IS NOT NULL GROUP BY 1, 2
 """
+
+FACT_INVENTORY_MONTH_END = f"""
+    WITH counts AS MATERIALIZED {sql.usable_counts(STAGED_INVENTORY)},
+    months AS (SELECT unnest(generate_series({sql.month("min(snapshot_date)")}, {sql.month("max(snapshot_date)")},
+                                             INTERVAL 1 MONTH))::DATE AS month FROM counts),
+    closing AS (
+        FROM counts JOIN months ON {sql.month("snapshot_date")} <= month
+        QUALIFY row_number() OVER (
+            PARTITION BY product_key, warehouse_key, month ORDER BY snapshot_date DESC, row_no DESC) = 1)
+    SELECT product_key, warehouse_key, month, snapshot_date AS counted_at, stock_qty AS closing_stock,
+           total_value AS closing_value, (last_day(month) - snapshot_date::DATE)::INT AS age_days,
+           stock_qty - lag(stock_qty) OVER (PARTITION BY product_key, warehouse_key ORDER BY month) AS stock_change
+    FROM closing
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import FEEDS, HR, INVENTORY, SALES, Feed
 from tallyhouse.operators.cleanse import coerce_numeric, read_values
-from tallyhouse.sources.extracts import read_extract
+from tallyhouse.sources.extracts import fingerprint, read_extract
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.workbooks import WORKBOOK_SCHEMA
 
@@ -50,6 +50,10 @@ class Dataset:
     def extract_path(self, feed: Feed) -> str:
         return self.path(f"raw_{feed.name}")
 
+    def delivery_name(self, *feeds: Feed) -> str:
+        """Names the present content of the feeds' extracts, so that new files at an old path are a new delivery."""
+        return ", ".join(f"{path} ({fingerprint(self.spark, path)})" for path in map(self.extract_path, feeds))
+
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's new rows as delivered."""
         return read_extract(self.spark, self.extract_path(feed), feed)

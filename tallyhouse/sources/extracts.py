@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.feeds import Feed, Role
+from tallyhouse.operators.cleanse import CSV_POSITION, position_columns
 from tallyhouse.sources.files import Files
 
 # How each kind of column is delivered. A measure's cell holds either a number or a text.
@@ -19,7 +20,7 @@ _DELIVERED_TYPES = {
 }
 
 # CSV as spreadsheets and dataframe libraries export it (RFC 4180), with either kind of line ending.
-EXPORTED_CSV = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+_EXPORTED_CSV = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def extract_schema(feed: Feed) -> StructType:
@@ -34,7 +35,21 @@ def require_extract(spark: SparkSession, path: str | None, feed: Feed) -> None:
         raise FileNotFoundError(f"No extract for feed '{feed.name}' at {path}")
 
 
-def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
+    """CSV files as text columns. Rows that carry no position get one: their file's path, then their place in it.
+
+    Args:
+        single_line: Promises that no value holds a line break, so that a file can be split over many tasks.
+    """
+    rows = spark.read.options(**_EXPORTED_CSV).csv(path, multiLine=not single_line)
+    if position_columns(rows):
+        return rows
+    unescaped_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    position = unescaped_path, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return rows.select(*[value.alias(name) for name, value in zip(CSV_POSITION, position)], "*")
+
+
+def read_extract(spark: SparkSession, path: str, feed: Feed, single_line_csv: bool = False) -> DataFrame:
     """A feed's extract. A path that ends in '.csv' is read as CSV with a header, any other as Parquet.
 
     No type is guessed from values. CSV cells stay text. Parquet is read with the declared schema, less
@@ -44,7 +59,7 @@ def read_extract(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     require_extract(spark, path, feed)
     try:
         if path.endswith(".csv"):
-            return spark.read.options(**EXPORTED_CSV).csv(path)
+            return read_csv(spark, path, single_line_csv)
         present = spark.read.option("mergeSchema", "true").parquet(path).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":

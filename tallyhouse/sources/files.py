@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+OWN_FOLDERS: set[str] = set()
+"""The data folders that this process made and no longer writes to. No other table data is ever deleted."""
+
+
+@contextmanager
+def new_folder(parent: str, kind: str) -> Iterator[str]:
+    """An unused name in ``parent``. After the block, whether it succeeds or not, the folder is among one's own."""
+    name = f"{kind}-{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        OWN_FOLDERS.add(f"{parent}/{name}")
+
 
 class Files:
     """The session's Hadoop file systems, for markers and single report files. Data goes through Spark."""
@@ -70,6 +85,17 @@ class Files:
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(*self.locate(source), *self.locate(target), False, self._conf)
 
+    def delete_own(self, folder: str) -> tuple[int, int]:
+        """Delete one of :data:`OWN_FOLDERS`, and return how many files and bytes it held."""
+        if folder not in OWN_FOLDERS:
+            raise PermissionError(f"{folder} was not made by this process")
+        system, location = self.locate(folder)
+        content = system.getContentSummary(location)
+        if not system.delete(location, True):
+            raise OSError(f"Could not delete {folder}")
+        OWN_FOLDERS.discard(folder)
+        return content.getFileCount(), content.getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that does not exist yet."""
         system, location = self.locate(target)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from heapq import merge
+from operator import itemgetter
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,13 +16,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed, Role
 from tallyhouse.functions.dates import month_key, timestamp_literal
-from tallyhouse.operators.cleanse import EXTRACT_POSITION, WORKBOOK_POSITION, read_values
-from tallyhouse.sources.extracts import EXPORTED_CSV
+from tallyhouse.operators.cleanse import CSV_POSITION, EXTRACT_POSITION, WORKBOOK_POSITION, read_values
+from tallyhouse.sources.extracts import read_csv
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.tables import Table, Version
 
 _SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
+# Spark's words for failures that another file format cannot cure: the job was stopped, or its input is at fault.
+_NOT_THE_FORMAT = re.compile(
+    r"SPARK_JOB_CANCELLED|Job \d+ cancelled|InterruptedException|FAILED_READ_FILE|PythonException|USER_RAISED_EXCEPTION"
+)
+_PARQUET_ATTEMPTS = 2
+
 
 class StagingFallbackWarning(UserWarning):
     """A staging table was written as CSV, or read from another copy than the preferred one."""
@@ -37,32 +46,50 @@ class Staging:
 
     Args:
         parquet_options: Options for Parquet writes, such as the compression codec.
+        plain_parquet: Also keep each table as ordinary Parquet in ``<folder>/<table>/current``, for other tools.
+        single_line_csv: Promises that no CSV file that is read or ingested here has a line break inside quotes.
+            Only then can a large file be split over many tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, prefix: str = "stg", parquet_options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        prefix: str = "stg",
+        parquet_options: Mapping[str, str] | None = None,
+        plain_parquet: bool = False,
+        single_line_csv: bool = False,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._prefix = prefix
         self._parquet_options = parquet_options
+        self._plain_parquet = plain_parquet
+        self.single_line_csv = single_line_csv
 
     def table(self, feed: Feed, by_month: bool = False) -> Table:
         """A feed's table. With ``by_month``, what is written to it is split by the month of the business date."""
         month = month_key(feed.date_column) if by_month else None
-        return Table(self.spark, f"{self.folder}/{self._prefix}_{feed.name}", month)
+        return Table(self.spark, f"{self.folder}/{self._prefix}_{feed.name}", month, plain=self._plain_parquet)
 
     def quarantine(self, subject: str) -> Table:
         """The table that lists what could not be staged, such as 'workbooks' or 'cells'."""
         return Table(self.spark, f"{self.folder}/quarantine_{subject}")
 
     def write(self, feed: Feed, rows: DataFrame, built_from: str | None = None) -> Version:
-        """Replace a feed's table. If Parquet cannot be written, warn and store CSV under the same name."""
+        """Replace a feed's table. If Parquet fails twice, warn and store CSV under the same name.
+
+        A cancelled job and an input that cannot be read raise at once.
+        """
         table = self.table(feed)
-        try:
-            return table.replace(rows, built_from=built_from, options=self._parquet_options)
-        except _SPARK_FAILURE as error:
-            _warn(f"Could not write {table.name} as Parquet; writing CSV instead", error)
+        for _ in range(_PARQUET_ATTEMPTS):
+            try:
+                return table.replace(rows, built_from=built_from, options=self._parquet_options)
+            except _SPARK_FAILURE as error:
+                if _NOT_THE_FORMAT.search(f"{type(error).__name__}: {error}"):
+                    raise
+                failure = error
+        _warn(f"Could not write {table.name} as Parquet; writing CSV instead", failure)
         return table.replace(rows, built_from=built_from, file_format="csv")
 
     def read(self, feed: Feed) -> DataFrame:
@@ -94,20 +121,16 @@ class Staging:
             return None
 
     def _copies(self, table: Table, feed: Feed) -> Iterator[Callable[[], DataFrame]]:
-        """Loaders, best first: the current version, the latest CSV version, then plain files by age."""
-        current = table.version()
-        if current.number:
-            yield partial(self._read_version, table, current)
-            earlier = map(table.version, range(current.number - 1, 0, -1))
-            spare = next((version for version in earlier if version.file_format == "csv"), None)
-            if spare and current.file_format == "parquet":
-                yield partial(self._read_version, table, spare)
+        """Loaders of all kept versions and plain files, the one written last first."""
         files = Files(self.spark)
         loaders = {f"{table.path}.parquet": self._read_plain_parquet, f"{table.path}.csv": self._read_plain_csv}
-        for path in sorted(filter(files.exists, loaders), key=files.modified_at, reverse=True):
-            yield partial(loaders[path], feed, path)
+        plain = [(files.modified_at(path), partial(loaders[path], feed, path)) for path in filter(files.exists, loaders)]
+        plain.sort(key=itemgetter(0), reverse=True)
+        versions = ((table.published_at(n), partial(self._read_version, table, n)) for n in table.kept_versions()[::-1])
+        return (load for _, load in merge(versions, plain, key=itemgetter(0), reverse=True))
 
-    def _read_version(self, table: Table, version: Version) -> DataFrame:
+    def _read_version(self, table: Table, number: int) -> DataFrame:
+        version = table.version(number)
         paths = table.paths(version)
         if version.file_format == "parquet" and paths:
             return self._read_parquet(*paths)
@@ -127,8 +150,8 @@ class Staging:
 
     def _read_plain_csv(self, feed: Feed, path: str) -> DataFrame:
         """Staged values are already clean, so they are cast and never read by the locale rule again."""
-        text = self.spark.read.options(**EXPORTED_CSV).csv(path)
-        roles = {**dict.fromkeys([*EXTRACT_POSITION, *WORKBOOK_POSITION], Role.ID), **feed.roles}
+        text = read_csv(self.spark, path, self.single_line_csv)
+        roles = {**dict.fromkeys([*EXTRACT_POSITION, *WORKBOOK_POSITION, *CSV_POSITION[1:]], Role.ID), **feed.roles}
         typed = {}
         for name in roles.keys() & set(text.columns):
             # Tools that have no nullable integers export the id 7 as '7.0'.

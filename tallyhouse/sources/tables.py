@@ -7,8 +7,8 @@ JSON file then says which folders make up the table::
     fact_sales/_versions/00000002.json
     fact_sales/data-5f0c.../yyyymm=202401/*.parquet
 
-A job that stops before that last step has changed nothing. Nothing is ever deleted, so earlier versions
-stay readable. Each table expects one writer at a time.
+A job that stops before that last step has changed nothing. Earlier versions stay readable until
+retention gives them up. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,21 +16,22 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import empty_frame
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.files import Files, new_folder
+from tallyhouse.sources.plain import PLAIN_FOLDER, refresh_plain_copy
 
 _log = logging.getLogger(__name__)
 
 UNPARTITIONED = "all"
-_PARTITION_COLUMN = "yyyymm"
+MONTH_COLUMN = "yyyymm"
 
 # CSV that gives back every value: outer spaces, quotes, backslashes, line breaks and microseconds.
 LOSSLESS_CSV = {
@@ -63,6 +64,9 @@ class Journal:
     def read(self, number: int) -> dict:
         return json.loads(self._files.read_text(self._path(number)))
 
+    def written_at(self, number: int) -> int:
+        return self._files.modified_at(self._path(number))
+
     def add(self, number: int, entry: dict) -> None:
         """Publish an entry. Fails if another writer took the number first."""
         self._files.publish_text(self._path(number), json.dumps(entry, indent=1))
@@ -98,9 +102,9 @@ class Version:
     def contains(self, source: str, position: int) -> bool:
         return self.applied.get(source, -1) >= position
 
-    def folders_of(self, months: Collection[str] | None = None) -> list[str]:
-        """The folders that can hold rows of the given months; all folders by default."""
-        wanted = self.folders.keys() if months is None else {UNPARTITIONED, *months} & self.folders.keys()
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that can hold rows of the given partitions; all folders by default."""
+        wanted = self.folders.keys() if partitions is None else {UNPARTITIONED, *partitions} & self.folders.keys()
         return [folder for partition in sorted(wanted) for folder in self.folders[partition]]
 
 
@@ -109,15 +113,29 @@ class Table:
 
     Args:
         month: For a table that is split by month, the yyyymm of a row. Undated rows go to month 0.
+        bucket: For a table that is split by key instead, a row's number from a small, fixed range.
+        plain: Also keep the current rows as ordinary Parquet in ``plain_location``. Once that copy exists, every
+            writer keeps it current.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        month: Column | None = None,
+        bucket: Column | None = None,
+        plain: bool = False,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
-        self.month = None if month is None else F.coalesce(month, F.lit(0))
+        self.plain_location = f"{self.path}/{PLAIN_FOLDER}"
+        self.partition = bucket if month is None else F.coalesce(month, F.lit(0))
+        self._partition_column = "bucket" if month is None else MONTH_COLUMN
+        self._plain = plain
         self._files = Files(spark)
         self._journal = Journal(self._files, f"{self.path}/_versions")
+        self._retention = Journal(self._files, f"{self.path}/_freed")
 
     def exists(self) -> bool:
         return self._journal.latest() > 0
@@ -131,18 +149,37 @@ class Table:
         """Whether the table already contains a delivery, or a stream up to a batch."""
         return self.version().contains(source, position)
 
-    def months_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall into. There is at most one per calendar month."""
-        return {str(month) for (month,) in rows.select(self.month).distinct().collect()}
+    def published_at(self, version: int) -> int:
+        return self._journal.written_at(version)
+
+    def kept_versions(self) -> range:
+        """The numbers of the versions that retention has not given up."""
+        return range(self._retention.latest() + 1, self._journal.latest() + 1)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall into. There is at most one per calendar month or bucket."""
+        return {str(partition) for (partition,) in rows.select(self.partition).distinct().collect()}
 
     def paths(self, version: Version) -> list[str]:
         """Where a version's files are, for tools that read them directly."""
         return [f"{self.path}/{folder}" for folder in version.folders_of()]
 
-    def read(self, months: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The table's rows. With ``months``, folders that cannot hold those months are not even listed."""
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The table's rows. With ``partitions``, folders that cannot hold those are not even listed."""
+        if version and version <= self._retention.latest():
+            raise FileNotFoundError(f"Version {version} of table {self.name} was freed by retention")
         state = self.version(version)
-        return self._scan(state, state.folders_of(months))
+        return self._scan(state, state.folders_of(partitions))
+
+    def read_with_month(self) -> DataFrame:
+        """The rows, and if all are stored by month, their ``yyyymm``. A filter on it skips the other months' folders."""
+        state, by_write = self.version(), {}
+        for folder in state.folders_of():
+            by_write.setdefault(folder.split("/")[0], []).append(folder)
+        if not by_write or not all(f"/{MONTH_COLUMN}=" in folder for folder in state.folders_of()):
+            return self._scan(state, state.folders_of())
+        scans = [self._scan(state, folders, basePath=f"{self.path}/{write}") for write, folders in by_write.items()]
+        return reduce(DataFrame.unionByName, scans)
 
     def read_appended(self, after: int, up_to: int) -> DataFrame:
         """The rows that were appended between two versions. Fails if anything else happened in between."""
@@ -165,6 +202,13 @@ class Table:
         names = self._files.child_names(self.path)
         return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("data-") and name not in used]
 
+    def give_up_versions(self, keep_versions: int) -> list[str]:
+        """Mark all but the latest versions as freed, and return the :meth:`unused_folders`. The current one stays."""
+        keep_versions = max(keep_versions, 1)
+        if given_up := self.kept_versions()[:-keep_versions]:
+            self._retention.add(given_up[-1], {"first": given_up[0]})
+        return self.unused_folders(len(self.kept_versions()))
+
     def replace(
         self,
         rows: DataFrame,
@@ -185,22 +229,23 @@ class Table:
         return self._publish(base, rows, base.folders, applied)
 
     def rewrite(
-        self, rows: DataFrame, *, months: Collection[str] | None = None, applied: Mapping[str, int] | None = None
+        self, rows: DataFrame, *, partitions: Collection[str] | None = None, applied: Mapping[str, int] | None = None
     ) -> Version:
-        """Put ``rows`` in the place of those that ``read(months)`` returns. Other folders stay as they are."""
+        """Put ``rows`` in the place of those that ``read(partitions)`` returns. Other folders stay as they are."""
         base = self.version()
-        replaced = base.folders.keys() if months is None else {UNPARTITIONED, *months}
-        kept = {month: folders for month, folders in base.folders.items() if month not in replaced}
+        replaced = base.folders.keys() if partitions is None else {UNPARTITIONED, *partitions}
+        kept = {name: folders for name, folders in base.folders.items() if name not in replaced}
         return self._publish(base, rows, kept, applied)
 
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+    def _scan(self, version: Version, folders: list[str], **options: str) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"Table {self.name} does not exist at {self.path}")
         schema = StructType.fromJson(version.schema)
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, version.file_format, schema, **_FORMAT_OPTIONS[version.file_format])
+        options |= _FORMAT_OPTIONS[version.file_format]
+        return self.spark.read.load(paths, version.file_format, schema, **options)
 
     def _publish(
         self,
@@ -214,30 +259,35 @@ class Table:
         for source, position in (applied or {}).items():
             if base.contains(source, position):
                 raise FileExistsError(f"Another writer has already applied {source} to {self.name}")
-        written, count = self._write(rows, base.file_format, options or {})
-        version = Version(
-            number=base.number + 1,
-            file_format=base.file_format,
-            schema=rows.schema.jsonValue(),
-            folders=kept | {month: [*kept.get(month, []), folder] for month, folder in written.items()},
-            rows_written=count,
-            applied={**base.applied, **(applied or {})},
-            built_from=built_from,
-        )
-        self._journal.add(version.number, asdict(version))
+        with new_folder(self.path, "data") as folder:
+            written, count = self._write(rows, folder, base.file_format, options or {})
+            version = Version(
+                number=base.number + 1,
+                file_format=base.file_format,
+                schema=rows.schema.jsonValue(),
+                folders=kept | {name: [*kept.get(name, []), part] for name, part in written.items()},
+                rows_written=count,
+                applied={**base.applied, **(applied or {})},
+                built_from=built_from,
+            )
+            # The plain copy comes first, so a write that stops during it is unpublished and will be repeated.
+            if self._plain or self._files.exists(self.plain_location):
+                refresh_plain_copy(self._files, self.path, version.folders_of(), partial(self._scan, version))
+            self._journal.add(version.number, asdict(version))
         _log.info("Published version %d of %s with %d new rows", version.number, self.name, count)
         return version
 
-    def _write(self, rows: DataFrame, file_format: str, options: Mapping[str, str]) -> tuple[dict[str, str], int]:
+    def _write(
+        self, rows: DataFrame, folder: str, file_format: str, options: Mapping[str, str]
+    ) -> tuple[dict[str, str], int]:
         """Write to a fresh folder. Returns partition -> folder, and the number of rows."""
-        folder, observed = f"data-{uuid.uuid4().hex}", Observation()
-        path, options = f"{self.path}/{folder}", {**_FORMAT_OPTIONS[file_format], **options}
-        if self.month is None:
+        path, options, observed = f"{self.path}/{folder}", {**_FORMAT_OPTIONS[file_format], **options}, Observation()
+        if self.partition is None:
             rows.observe(observed, F.count("*").alias("rows")).write.save(path, file_format, **options)
             return {UNPARTITIONED: folder}, observed.get["rows"]
-        # Rebalancing gathers each month into full-sized files, and splits a large month over many tasks.
-        by_month = rows.withColumn(_PARTITION_COLUMN, self.month).hint("rebalance", _PARTITION_COLUMN)
-        writer = by_month.observe(observed, F.count("*").alias("rows")).write
-        writer.save(path, file_format, partitionBy=_PARTITION_COLUMN, **options)
-        names = [name for name in self._files.child_names(path) if name.startswith(f"{_PARTITION_COLUMN}=")]
+        # Rebalancing gathers each partition into full-sized files, and splits a large one over many tasks.
+        split = rows.withColumn(self._partition_column, self.partition).hint("rebalance", self._partition_column)
+        writer = split.observe(observed, F.count("*").alias("rows")).write
+        writer.save(path, file_format, partitionBy=self._partition_column, **options)
+        names = [name for name in self._files.child_names(path) if name.startswith(f"{self._partition_column}=")]
         return {name.split("=")[1]: f"{folder}/{name}" for name in names}, observed.get["rows"]

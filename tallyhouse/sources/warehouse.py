@@ -16,16 +16,18 @@ class Warehouse:
     Args:
         facts_by_month: Let the star build store the facts month by month. That costs one shuffle, and
             spares date filters and later merges the months that they do not concern.
+        plain_parquet: Also keep each table as ordinary Parquet in ``<folder>/<table>/current``, for other tools.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, facts_by_month: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, facts_by_month: bool = False, plain_parquet: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.facts_by_month = facts_by_month
+        self._plain_parquet = plain_parquet
 
-    def table(self, name: str, month: Column | None = None) -> Table:
-        """A table by name. Given a row's ``month`` as yyyymm, what is written to the table is split by it."""
-        return Table(self.spark, f"{self.folder}/{name}", month)
+    def table(self, name: str, month: Column | None = None, bucket: Column | None = None) -> Table:
+        """A table by name. Given a row's ``month`` as yyyymm or its ``bucket``, what is written is split by it."""
+        return Table(self.spark, f"{self.folder}/{name}", month, bucket, self._plain_parquet)
 
     def monthly_fact(self, name: str) -> Table:
         """A table that is split by the month of its ``date_id``."""
@@ -43,11 +45,14 @@ class Warehouse:
         table = self.table(name)
         return table.read(version=table.replace(rows).number)
 
+    def all_tables(self) -> list[Table]:
+        """A table for every entry of the folder, published or not."""
+        files = Files(self.spark)
+        return list(map(self.table, sorted(files.child_names(self.folder)))) if files.exists(self.folder) else []
+
     def table_names(self) -> list[str]:
         """The published tables. One that is still being written for the first time is not among them."""
-        files = Files(self.spark)
-        names = files.child_names(self.folder) if files.exists(self.folder) else []
-        return sorted(name for name in names if self.table(name).exists())
+        return [table.name for table in self.all_tables() if table.exists()]
 
     def catalogue(self) -> DataFrame:
         """Every published table with its current ``version`` and its stored ``row_count``."""
@@ -56,10 +61,13 @@ class Warehouse:
         return local_frame(self.spark, rows, "table_name string, version int, row_count bigint")
 
     def register_views(self) -> list[str]:
-        """Make the current version of every table a temporary view of the session, under the table's name."""
+        """Make the current version of every table a temporary view of the session, under the table's name.
+
+        A table that is stored by month also shows ``yyyymm``. Filter on it to read only those months.
+        """
         names = self.table_names()
         for name in names:
-            self.read(name).createOrReplaceTempView(name)
+            self.table(name).read_with_month().createOrReplaceTempView(name)
         return names
 
     def sql(self, select: str, **parameters) -> DataFrame:

@@ -20,9 +20,6 @@ from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.keys import number_to_id, text_to_id
 from tallyhouse.functions.numbers import cell_value
 from tallyhouse.operators.cleanse import WORKBOOK_POSITION, union_all
-from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.ranking import rank_all
-from tallyhouse.runtime import materialize
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.files import Files
 
@@ -41,7 +38,7 @@ UNMAPPED_SCHEMA = "array<struct<header string, repeat int, kind string, num doub
 
 
 def read_workbook_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """A workbooks frame from feed -> file, folder or glob pattern. Files are numbered in path order."""
+    """A workbooks frame from feed -> file, folder or glob pattern."""
     files = Files(spark)
     for feed, location in locations.items():
         if not files.exists(location):
@@ -49,17 +46,18 @@ def read_workbook_files(spark: SparkSession, locations: Mapping[str, str]) -> Da
     found = union_all(
         spark.read.load(location, "binaryFile", pathGlobFilter=WORKBOOK_FILES, recursiveFileLookup="true")
         .withColumn("feed", F.lit(feed))
-        .withColumn("file_key", F.concat_ws(" ", "path", "feed"))
         for feed, location in locations.items()
     )
-    ids = materialize(rank_all(found.select("file_key"), [F.col("file_key")], rank="workbook_id"))
-    return as_workbooks(join_lookup(found, ids, "file_key"))
+    return as_workbooks(found)
 
 
 def as_workbooks(files: DataFrame) -> DataFrame:
-    """A workbooks frame from the rows of Spark's binary file source, once they have a ``workbook_id`` and ``feed``."""
+    """A workbooks frame from the rows of Spark's binary file source, once they have a ``feed``.
+
+    A file's ``workbook_id`` is its path. So batch and stream agree on file order, and no file is moved to be numbered.
+    """
     return files.select(
-        "workbook_id",
+        F.col("path").alias("workbook_id"),
         "feed",
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
@@ -77,7 +75,7 @@ def open_sheets(workbooks: DataFrame) -> DataFrame:
     workbooks = workbooks.select("workbook_id", "feed", "file_name", "xlsx_bytes")
     # Unpacking costs far more than reading, so an input of few splits is dealt out evenly first.
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if workbooks.rdd.getNumPartitions() <= 2 * cores:
+    if workbooks.rdd.getNumPartitions() < cores:
         workbooks = workbooks.repartition(cores, "workbook_id")
     labels = workbooks.drop("xlsx_bytes").schema
     sheet = StructField("sheet", from_arrow_type(xlsx.SHEET_PART, prefer_timestamp_ntz=True))

@@ -173,15 +173,23 @@ def _column_number(letters: str) -> int:
 
 
 def _sheet_parts(content: bytes | None) -> list[tuple]:
-    """A workbook as one or more SHEET_PART values. Damage anywhere gives a problem and no cells at all."""
+    """A workbook as one or more SHEET_PART values. Damage anywhere gives a problem and no cells at all.
+
+    A full part is packed into Arrow at once, so a long sheet is never held as Python objects.
+    """
+    header, parts, count = [], [[]], 0
     try:
-        rows = list(_Workbook(content or b"").rows())
+        for number, cells in _Workbook(content or b"").rows():
+            if number == 1:
+                header += cells
+                continue
+            if len(parts[-1]) == ROWS_PER_PART:
+                parts[-1:] = pa.scalar(parts[-1], SHEET_PART.field("rows").type), []
+            parts[-1].append((number, cells))
+            count += 1
     except _DAMAGE as error:
         return [(0, f"{type(error).__name__}: {error}", None, None, [])]
-    header = [cell for number, cells in rows if number == 1 for cell in cells]
-    data = [row for row in rows if row[0] > 1]
-    starts = range(0, max(len(data), 1), ROWS_PER_PART)
-    return [(part, None, len(data), header, data[start : start + ROWS_PER_PART]) for part, start in enumerate(starts)]
+    return [(part, None, count, header, rows) for part, rows in enumerate(parts)]
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,6 @@ from tallyhouse.runtime import concurrently
 from tallyhouse.sources.files import Files
 from tallyhouse.streaming.landing import Landing
 
-_ROWS_PER_STATE_PARTITION = 5_000_000
 _SMALLEST_FILE_ROWS = 10_000
 
 
@@ -23,9 +22,6 @@ class Backfill:
     Args:
         backlogs: Name -> rows whose first column is their order of arrival. The rows are copied unchanged.
         folder: An unused folder. It gets one landing folder per name.
-
-    Attributes:
-        state_partitions: A split of the job's state that suits the backlog and the cluster.
     """
 
     def __init__(self, backlogs: Mapping[str, DataFrame], folder: str, deliveries: int):
@@ -34,11 +30,10 @@ class Backfill:
         self._files = Files(spark)
         self._waiting = f"{folder}/waiting"
         self._cores = spark.sparkContext.defaultParallelism
-        counts = concurrently(spark, [partial(self._cut, name, rows, deliveries) for name, rows in backlogs.items()])
-        self.state_partitions = max(self._cores, sum(counts) // _ROWS_PER_STATE_PARTITION)
+        concurrently(spark, [partial(self._cut, name, rows, deliveries) for name, rows in backlogs.items()])
 
-    def _cut(self, name: str, rows: DataFrame, deliveries: int) -> int:
-        """Write a backlog's deliveries, each in enough files to occupy every core, and return its row count."""
+    def _cut(self, name: str, rows: DataFrame, deliveries: int) -> None:
+        """Write a backlog's deliveries, each in enough files to occupy every core."""
         count, waiting = rows.count(), f"{self._waiting}/{name}"
         if count:
             arrival = rows.columns[0]
@@ -49,7 +44,6 @@ class Backfill:
             # An empty backlog still lands once, so that the job creates its tables.
             rows.write.parquet(f"{waiting}/delivery=0")
         self._files.make_folder(self.landings[name].folder)
-        return count
 
     def release(self, delivery: int) -> None:
         """Let one delivery of every backlog land. Its files appear together."""

@@ -50,5 +50,4 @@ class XlsxLanding(Landing):
 
     def workbooks(self) -> DataFrame:
         files = self._reader(_BINARY_FILE_SCHEMA).load(str(self.folder), "binaryFile", pathGlobFilter=WORKBOOK_FILES)
-        labels = {"workbook_id": F.xxhash64("path"), "feed": F.element_at(F.split("path", "/"), -2)}
-        return as_workbooks(files.withColumns(labels))
+        return as_workbooks(files.withColumn("feed", F.element_at(F.split("path", "/"), -2)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.feeds import SALES, Feed, HeaderMap, feeds_for
 from tallyhouse.operators.facts import fact_sales
-from tallyhouse.plans.staging_merge import merge_delivery
+from tallyhouse.plans.staging_merge import merge_in_file_order
 from tallyhouse.runtime import concurrently, materialized
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,25 +21,34 @@ from tallyhouse.streaming.landing import Landing
 
 
 def start_workbook_ingest(
-    landing: Landing, staging: Staging, checkpoint: str, header_map: HeaderMap | None = None, **options
+    landing: Landing,
+    staging: Staging,
+    checkpoint: str,
+    header_map: HeaderMap | None = None,
+    only: Collection[str] | None = None,
+    then: Callable[[], object] | None = None,
+    **options,
 ) -> StreamingQuery:
     """Stage the rows of each workbook as it lands, unless staging already holds them; quarantine unreadable files.
 
     Staging itself is the memory of what was seen, so the stream can continue tables that batch jobs loaded.
+
+    Args:
+        only: The names of the feeds to stage; all three by default.
+        then: Is called after each batch has been staged.
     """
-    feeds, quarantine = feeds_for(header_map), staging.quarantine("workbooks")
+    feeds = [feed for feed in feeds_for(header_map) if only is None or feed.name in only]
+    quarantine = staging.quarantine("workbooks")
 
     def stage(batch: Batch, sheets: DataFrame, feed: Feed) -> None:
-        merge_delivery(staging.table(feed, by_month=True), sheet_rows(sheets, feed), batch.stream, batch.number)
-
-    def list_unreadable(batch: Batch, sheets: DataFrame) -> None:
-        if not batch.is_in(quarantine):
-            quarantine.append(unreadable_workbooks(sheets), applied=batch.mark)
+        merge_in_file_order(staging.table(feed, by_month=True), sheet_rows(sheets, feed), batch.stream, batch.number)
 
     def store(batch: Batch) -> None:
         with materialized(open_sheets(batch.rows)) as sheets:
             stages = [partial(stage, batch, sheets, feed) for feed in feeds]
-            concurrently(staging.spark, [*stages, partial(list_unreadable, batch, sheets)])
+            concurrently(staging.spark, [*stages, partial(batch.add_to, quarantine, unreadable_workbooks(sheets))])
+        if then:
+            then()
 
     workbooks = landing.workbooks().where(F.col("feed").isin([feed.name for feed in feeds]))
     return start(workbooks, checkpoint, store, **options)
@@ -49,9 +59,7 @@ def start_fact_sales(landing: Landing, warehouse: Warehouse, checkpoint: str, **
     table = warehouse.table("fact_sales")
 
     def store(batch: Batch) -> None:
-        if batch.is_in(table):
-            batch.skip()
-        else:
-            table.append(batch.rows, applied=batch.mark)
+        batch.add_to(table, fact_sales(batch.rows))
 
-    return start(fact_sales(first_arrivals(landing.delivered(SALES))), checkpoint, store, **options)
+    store_new = first_arrivals(store, warehouse, table.name, F.col("sale_date"))
+    return start(landing.delivered(SALES), checkpoint, store_new, **options)

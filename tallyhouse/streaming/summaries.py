@@ -16,7 +16,7 @@ from tallyhouse.operators.cleanse import RECEIVED_AT, union_all
 from tallyhouse.operators.features import feature_totals, features_from_totals, merge_feature_totals
 from tallyhouse.operators.inventory import latest_counts, stock_counts, with_status
 from tallyhouse.operators.rfm import Segmentation, customer_totals, merge_totals
-from tallyhouse.runtime import materialized
+from tallyhouse.runtime import materialize, materialized
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.core import Batch, first_arrivals, start
@@ -25,13 +25,20 @@ from tallyhouse.streaming.landing import Landing
 DAYS_UNTIL_CLOSE = 7
 _LIVE_TOTALS = "live_customer_totals"
 
+# Stock is counted warehouse by warehouse, so positions are bucketed by warehouse and by wide ranges of products.
+_POSITION_BUCKET = "pmod(xxhash64(warehouse_key, shiftright(product_key, 20)), 256)"
 
-def _merge_into(table: Table, batch: Batch, summary: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace ``table`` by ``merge`` over its rows and a batch's ``summary``, unless it contains the batch."""
+
+def _merge_into(table: Table, batch: Batch, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold a batch's ``rows`` into the partitions of ``table`` that they touch, unless it contains the batch."""
     if batch.is_in(table):
-        batch.skip()
-    else:
-        table.rewrite(merge(union_all([table.read(), summary]) if table.exists() else summary), applied=batch.mark)
+        return
+    touched = None
+    if table.partition is not None:
+        rows = materialize(merge(rows))
+        touched = table.partitions_of(rows)
+    merged = merge(union_all([table.read(touched), rows]) if table.exists() else rows)
+    table.rewrite(merged, partitions=touched, applied=batch.mark)
 
 
 def start_features_monthly(
@@ -48,17 +55,27 @@ def start_features_monthly(
         features.replace(features_from_totals(totals.read()))
 
     rows = union_all(landings[feed.name].delivered(feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
-    return start(first_arrivals(rows), checkpoint, store, **options)
+    store_new = first_arrivals(store, warehouse, features.name, F.coalesce(*[feed.date_column for feed in FEEDS]))
+    return start(rows, checkpoint, store_new, **options)
 
 
 def start_customer_totals(landing: Landing, warehouse: Warehouse, checkpoint: str, **options) -> StreamingQuery:
-    """Keep each customer's last sale, frequency and spending current in ``live_customer_totals``."""
+    """Keep each customer's last sale, frequency and spending current. Read them with :func:`live_totals`.
+
+    A batch appends only the totals of its own customers, and those deltas are merged now and then.
+    """
     totals = warehouse.table(_LIVE_TOTALS)
 
     def store(batch: Batch) -> None:
-        _merge_into(totals, batch, customer_totals(batch.rows), merge_totals)
+        batch.add_to(totals, customer_totals(batch.rows), compact=merge_totals)
+
+    store_new = first_arrivals(store, warehouse, totals.name, F.col("sale_date"))
+    return start(landing.delivered(SALES), checkpoint, store_new, **options)
 
-    return start(first_arrivals(landing.delivered(SALES)), checkpoint, store, **options)
+
+def live_totals(warehouse: Warehouse) -> DataFrame:
+    """One row per customer with the totals as of the stream's latest batch."""
+    return merge_totals(warehouse.read(_LIVE_TOTALS))
 
 
 def publish_segments(warehouse: Warehouse) -> DataFrame:
@@ -67,15 +84,17 @@ def publish_segments(warehouse: Warehouse) -> DataFrame:
     Any sale can move the cuts and so rescore everyone. That is why this runs on its own schedule and not
     in every batch. It reads one version of the totals, so the stream can keep running meanwhile.
     """
-    return warehouse.store("customer_segments", Segmentation(warehouse.read(_LIVE_TOTALS)).segments())
+    with materialized(live_totals(warehouse)) as totals:
+        return warehouse.store("customer_segments", Segmentation(totals).segments())
 
 
 def start_inventory_position(landing: Landing, warehouse: Warehouse, checkpoint: str, **options) -> StreamingQuery:
     """Keep ``inventory_position`` at the latest count per product and warehouse, with its ``status``.
 
-    The latest of some counts is the same however often they come, so this stream needs no state.
+    The latest of some counts is the same however often they come, so this stream remembers no rows.
+    A batch rewrites only the buckets that it has counts for.
     """
-    table = warehouse.table("inventory_position")
+    table = warehouse.table("inventory_position", bucket=F.expr(_POSITION_BUCKET))
 
     def store(batch: Batch) -> None:
         _merge_into(table, batch, stock_counts(batch.rows), lambda counts: with_status(latest_counts(counts)))
@@ -103,19 +122,15 @@ def start_daily_sales(
         )
 
     def store(batch: Batch) -> None:
-        with materialized(merge(batch.rows.where("sale_day IS NOT NULL"))) as added:
-            if batch.is_in(table):
-                return
-            months = table.months_of(added)
-            days = union_all([table.read(months), added]) if table.exists() else added
-            table.rewrite(merge(days), months=months, applied=batch.mark)
-
-    bookings = first_arrivals(landing.delivered(SALES)).select(
-        day_floor("sale_date").alias("sale_day"),
-        foreign_key("store_id").alias("store_key"),
-        (~is_late).cast("long").alias("on_time_rows"),
-        F.when(~is_late, F.col("sales_amount")).alias("on_time_revenue"),
-        is_late.cast("long").alias("late_rows"),
-        F.when(is_late, F.col("sales_amount")).alias("late_revenue"),
-    )
-    return start(bookings, checkpoint, store, **options)
+        bookings = batch.rows.where("sale_date IS NOT NULL").select(
+            day_floor("sale_date").alias("sale_day"),
+            foreign_key("store_id").alias("store_key"),
+            (~is_late).cast("long").alias("on_time_rows"),
+            F.when(~is_late, F.col("sales_amount")).alias("on_time_revenue"),
+            is_late.cast("long").alias("late_rows"),
+            F.when(is_late, F.col("sales_amount")).alias("late_revenue"),
+        )
+        _merge_into(table, batch, bookings, merge)
+
+    store_new = first_arrivals(store, warehouse, table.name, F.col("sale_date"))
+    return start(landing.delivered(SALES), checkpoint, store_new, **options)

@@ -10,7 +10,9 @@ from tallyhouse.plans.control import JobStopped, RunControl
 from tallyhouse.plans.dimension_merge import CustomerDimension, EmployeeHistory, ProductDimension
 from tallyhouse.plans.fact_merge import InventoryFact, MonthlySales, SalesFact
 from tallyhouse.plans.releases import ReleaseCheckError, VersionedWarehouse, check_fact_counts
+from tallyhouse.plans.retention import free_storage
 from tallyhouse.plans.staging_merge import followed_by, merge_delivery
+from tallyhouse.sources.dataset import Dataset
 from tests.support import frames
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import crash_when_publishing
@@ -116,17 +118,29 @@ def test_refreshed_customers_equal_a_full_rebuild(spark, warehouse):
 
     customers = CustomerDimension(warehouse, sales(rows[:20]).drop("row_no"))
     customers.load_history()
+    before = dict(customers.table.read().select("customer_key", "segment_label").collect())
     for table in ("customer_totals", "dim_customer"):
         with crash_when_publishing(table):
             customers.apply(sales(rows[15:35]), "monday")
     customers.apply(sales(rows[15:35]), "monday")
-    before = dict(customers.table.read().select("customer_key", "segment_label").collect())
     customers.apply(sales(rows[30:]), "tuesday")
     customers.apply(sales(rows[30:]), "tuesday")
     stored = customers.table.read()
     assert_same_rows(stored.drop("previous_label"), dimensions.dim_customer(sales(rows)))
     assert all(row.previous_label == before.get(row.customer_key) for row in stored.collect())
 
+    customers.close_refresh()
+    customers.apply(sales([(99, 1, "2025-01-01", 500.0)]), "next quarter")
+    labels = customers.table.read().select("customer_key", "previous_label")
+    assert_same_rows(labels, stored.select("customer_key", "segment_label"))
+
+
+def test_new_content_at_an_old_path_is_a_new_delivery(spark, staging, tmp_path):
+    data, table = Dataset(spark, tmp_path), staging.table(SALES, by_month=True)
+    for sale_id in (1, 2):
+        frames.extract(spark, SALES, "sale_id", [(sale_id,)]).write.parquet(data.extract_path(SALES), "overwrite")
+        assert [merge_delivery(table, data.delivered(SALES), data.delivery_name(SALES)) for _ in range(2)] == [1, 0]
+
 
 def test_a_version_is_published_whole_and_can_be_restored(spark, tmp_path):
     first = {
@@ -153,3 +167,11 @@ def test_a_version_is_published_whole_and_can_be_restored(spark, tmp_path):
     assert (releases.open().read("fact_sales").count(), releases.open(2).read("fact_sales").count()) == (1, 2)
     with pytest.raises(FileNotFoundError, match="Version 3"):
         releases.restore(3)
+
+    assert free_storage(releases).files > 0 and len(list(tmp_path.glob("build-*"))) == 2
+    releases.restore(2)
+    assert [free_storage(releases).bytes > 0 for _ in range(2)] == [True, False]
+    assert releases.open().read("fact_sales").count() == 2
+    for use in (releases.open, releases.restore):
+        with pytest.raises(FileNotFoundError, match="freed"):
+            use(1)

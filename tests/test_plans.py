@@ -1,13 +1,17 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from tallyhouse.feeds import INVENTORY, SALES
-from tallyhouse.operators import cleanse, facts
-from tallyhouse.queries import customers, features, ingest, quality, star, trade
+from tallyhouse.operators import cleanse, facts, joins
+from tallyhouse.plans import fact_merge
+from tallyhouse.queries import customers, features, incremental, ingest, quality, star, storage, trade
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.workbooks import read_workbook_files
+from tests.support.compare import assert_same_rows, rows_of
 
 # The JVM never compiles a longer method, and interpreting it is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -56,6 +60,39 @@ def test_filters_and_column_choices_reach_the_scan(large, tiny_data, explain):
     assert read == ["sale_date", "quantity", "discount_percent", "sales_amount", "profit_margin"]
 
 
+def test_stock_cover_reads_only_recent_sales(large, tiny_data, explain):
+    assert "GreaterThanOrEqual(sale_date," in explain(trade.stock_cover_days(large, tiny_data), "formatted")
+
+
+def test_a_select_of_one_month_reads_one_folder(spark, tiny_data):
+    month = storage.publish_facts(spark, tiny_data, by_month=True).sql("SELECT * FROM fact_sales WHERE yyyymm = 202203")
+    assert {row.date_id // 100 for row in month.collect()} == {202203}
+    scan = month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1
+
+
+def test_key_integrity_works_on_counts_taken_in_one_scan_per_feed(spark, tiny_data):
+    folders = {path.rsplit("/", 1)[0] for path in quality.star_key_integrity(spark, tiny_data).inputFiles()}
+    assert len(folders) == 3 and not any(tiny_data in folder for folder in folders)
+
+
+def test_workbook_files_get_their_order_without_a_shuffle(large, tmp_path, explain):
+    assert not re.search("Exchange|Join", explain(read_workbook_files(large, {"sales": str(tmp_path)})))
+
+
+@pytest.mark.parametrize(
+    ("query", "sketches"),
+    [(incremental.fact_sales_upsert, 1), (quality.record_id_conflicts, 0), (trade.category_segment_sales, 0)],
+)
+def test_large_lookups_find_their_hot_keys_with_at_most_one_sketch(spark, tiny_data, monkeypatch, query, sketches):
+    expected, sketch = rows_of(query(spark, tiny_data)), Mock(wraps=joins.sketch_hot_keys)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    for module in (joins, fact_merge):
+        monkeypatch.setattr(module, "sketch_hot_keys", sketch)
+    assert_same_rows(query(spark, tiny_data), expected)
+    assert sketch.call_count == sketches
+
+
 def test_top_products_are_cut_before_the_window_shuffle(large, tiny_data, explain):
     assert re.search("WindowGroupLimit.*Partial", explain(trade.top_products_per_store(large, tiny_data)))
 

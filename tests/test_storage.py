@@ -5,6 +5,7 @@ import random
 import struct
 from datetime import datetime
 from pathlib import Path
+from threading import Timer
 from types import SimpleNamespace
 
 import pandas as pd
@@ -13,8 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse import runtime
 from tallyhouse.feeds import HR, SALES
+from tallyhouse.operators.dimensions import employee_profile
+from tallyhouse.plans.gate import ingest_through_gate
+from tallyhouse.plans.ingest import ingest_extract
+from tallyhouse.plans.retention import free_storage
 from tallyhouse.runtime import local_frame
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.extracts import read_csv
+from tallyhouse.sources.files import Files, new_folder
 from tallyhouse.sources.staging import Staging, StagingFallbackWarning, UnreadableStagingError
 from tallyhouse.sources.tables import Journal, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -97,7 +103,7 @@ def test_a_rewrite_leaves_other_months_in_their_files(spark, tmp_path):
     table = Table(spark, tmp_path / "with space" / "t", month=F.col("m"))
     first = table.replace(local_frame(spark, [(202401, "a"), (202402, "b"), (None, "c")], "m int, v string"))
     assert_same_rows(table.read({"0", "202402", "209912"}), [(202402, "b"), (None, "c")])
-    second = table.rewrite(local_frame(spark, [(202403, "b")], "m int, v string"), months={"202402", "202403"})
+    second = table.rewrite(local_frame(spark, [(202403, "b")], "m int, v string"), partitions={"202402", "202403"})
     assert_same_rows(table.read(), [(202401, "a"), (202403, "b"), (None, "c")])
     assert second.folders["202401"] == first.folders["202401"]
     assert table.changed_months(1, 2) == {"202402", "202403"}
@@ -133,6 +139,90 @@ def test_the_newer_copy_wins_in_either_format(spark, staging, without_parquet):
         assert sale_ids(staging.read(SALES)) == [2]
 
 
+def test_the_newest_copy_that_loads_wins_whoever_wrote_it(spark, staging):
+    table = staging.table(SALES)
+    table.replace(sales_with_ids(spark, 1), file_format="csv")
+    staging.write(SALES, sales_with_ids(spark, 2))
+    truncate_parquet(*table.paths(staging.write(SALES, sales_with_ids(spark, 3))))
+    with pytest.warns(StagingFallbackWarning, match="unreadable"):
+        assert sale_ids(staging.read(SALES)) == [2]
+    Path(staging.folder, "stg_sales.csv").write_text("sale_id\n4\n")
+    assert sale_ids(staging.read(SALES)) == [4]
+    staging.write(SALES, sales_with_ids(spark, 5))
+    assert sale_ids(staging.read(SALES)) == [5]
+
+
+def test_a_cancelled_job_and_a_failing_input_write_no_csv(spark, staging, recwarn):
+    slow = spark.range(0, 3000, 1, 1).selectExpr("java_method('java.lang.Thread', 'sleep', 10L) AS note")
+    Timer(4, spark.sparkContext.cancelAllJobs).start()
+    with pytest.raises(Exception, match="cancelled"):
+        staging.write(SALES, slow)
+    with pytest.raises(Exception, match="made-up failure"):
+        staging.write(SALES, spark.range(1).selectExpr("string(raise_error('made-up failure')) AS note"))
+    assert not staging.table(SALES).exists() and StagingFallbackWarning not in [found.category for found in recwarn]
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_csv_files_keep_their_order_and_split_if_promised_single_lines(spark, tmp_path, single_line):
+    session, folder = spark.newSession(), tmp_path / "hr.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    folder.mkdir()
+    for name, departments in (("a b+.csv", range(5000, 3000, -1)), ("a!.csv", range(3000))):
+        (folder / name).write_text("Record_ID,Employee_ID,Department_ID\n" + "".join(f"{n},1,{n}\n" for n in departments))
+    assert (read_csv(session, str(folder), single_line).rdd.getNumPartitions() > 2) == single_line
+    staging = Staging(session, tmp_path / "staging", single_line_csv=single_line)
+    assert ingest_extract(str(folder), HR, staging) == 5000
+    assert employee_profile(staging.read(HR)).first().department_id == 5000
+
+
+def test_the_plain_copy_holds_the_current_rows_after_any_write(spark, tmp_path):
+    def rows(*months):
+        return local_frame(spark, [(month,) for month in months], "m int")
+
+    def plain():
+        return sorted(pd.read_parquet(tmp_path / "t" / "current").m)
+
+    Table(spark, tmp_path / "t", month=F.col("m"), plain=True).replace(rows(202401, 202402))
+    table, files = Table(spark, tmp_path / "t", month=F.col("m")), set(tmp_path.glob("t/current/*/*.parquet"))
+    with crash_when_publishing("t"):
+        table.rewrite(rows(202402, 202402), partitions={"202402"})
+    table.rewrite(rows(202402, 202402), partitions={"202402"})
+    assert plain() == [202401, 202402, 202402] and sum(path.exists() for path in files) == 1
+    table.append(rows(202403).withColumn("added", F.lit(1)))
+    assert "added" in pd.read_parquet(table.plain_location) and len(plain()) == 4
+    table.replace(rows())
+    assert plain() == []
+
+
+def test_retention_frees_only_finished_folders_of_its_own(spark, warehouse):
+    table = warehouse.table("t")
+    for sale_id in (1, 2, 3):
+        table.replace(sales_with_ids(spark, sale_id))
+    with crash_when_publishing("t"):
+        table.replace(sales_with_ids(spark, 4))
+    foreign = Path(table.path, "data-from-elsewhere")
+    foreign.mkdir()
+    with new_folder(table.path, "data") as under_way:
+        Path(table.path, under_way).mkdir()
+        freed = free_storage(warehouse, keep_versions=2)
+        assert freed.bytes > 0 and freed.left == sorted([str(foreign), f"{table.path}/{under_way}"])
+        assert len(list(Path(table.path).glob("data-*"))) == 4 and free_storage(warehouse, 2).files == 0
+    assert (sale_ids(table.read()), sale_ids(table.read(version=2))) == ([3], [2])
+    with pytest.raises(FileNotFoundError, match="freed"):
+        table.read(version=1)
+
+
+def test_a_delivery_with_over_five_percent_of_faulty_rows_is_held_whole(spark, staging):
+    passing = [("2024-01-01", n, "2024-01-01", "junk" if n == 0 else 1.0) for n in range(20)]
+    held = [("2024-01-02", n, "2024-01-01", "junk" if n == 20 else 1.0) for n in range(20, 39)]
+    raw = frames.extract(spark, SALES, "received_at sale_id sale_date quantity", passing + held)
+    for _ in range(2):
+        verdicts = ingest_through_gate([(SALES, raw)], staging)
+    assert_same_rows(verdicts.select("row_count", "unreadable_rows", "held"), [(20, 1, False), (19, 1, True)])
+    assert sale_ids(staging.read(SALES)) == list(range(20))
+    assert_same_rows(staging.quarantine("sales").read(), raw.where("sale_id >= 20"))
+
+
 def test_only_an_absent_table_counts_as_absent(spark, staging):
     assert staging.read_if_present(HR) is None
     with pytest.raises(FileNotFoundError, match="stg_hr"):
@@ -171,6 +261,8 @@ def test_scratch_lives_in_the_shared_folder_and_only_scratch_is_discarded(spark,
     kept = runtime.materialize(spark.range(3))
     with runtime.materialized(spark.range(5)) as passing:
         assert passing.count() == 5
+    with runtime.scratch_scope():
+        assert runtime.materialize(spark.range(7)).count() == 7
     assert {path.as_uri() for path in tmp_path.rglob("*.parquet")} == set(kept.inputFiles())
     runtime.discard_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]

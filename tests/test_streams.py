@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import HR, INVENTORY, SALES
+from tallyhouse.plans import hr_files
 from tallyhouse.plans.ingest import ingest_workbooks
-from tallyhouse.streaming import loads, summaries
+from tallyhouse.streaming import core, loads, summaries
 from tallyhouse.streaming.landing import Landing, XlsxLanding
 from tests.support import frames
 from tests.support.compare import assert_same_rows, rows_of
@@ -44,6 +45,68 @@ def test_a_batch_that_runs_twice_is_stored_once_and_remembered(spark, warehouse,
     assert_same_rows(stored, [(1, 20240101), (2, 20010101), (2, None), (None, None)])
 
 
+@pytest.mark.parametrize("table", ["feature_totals", "features_monthly", "seen_features_monthly"])
+def test_monthly_features_survive_a_crash_before_any_of_their_tables(spark, warehouse, tmp_path, table):
+    rows = {
+        "sales": frames.extract(spark, SALES, SALE, [(1, "2024-01-05", 10.0), (1, "1/5/2024", "10,0"), (2, "?", 7.0)]),
+        "inventory": frames.extract(spark, INVENTORY, "snapshot_date stock_qty", [("2024-02-01", 0.0)]),
+        "hr": frames.extract(spark, HR, "review_date salary", [("2024-01-09", 100.0), ("2024-01-09", 300.0)]),
+    }
+    landings = {name: Landing(spark, str(tmp_path / name)) for name in rows}
+    for name in rows:
+        rows[name].write.parquet(landings[name].folder)
+
+    def run():
+        summaries.start_features_monthly(landings, warehouse, tmp_path / "progress", availableNow=True).awaitTermination()
+
+    with crash_when_publishing(table):
+        run()
+    run()
+    found = warehouse.read("features_monthly").select("month", "sales_amount_total", "salary_avg", "inv_stockouts")
+    assert_same_rows(found, [(date(2024, 1, 1), 10.0, 200.0, None), (date(2024, 2, 1), None, None, 1.0)])
+
+
+def test_a_one_row_batch_adds_one_digest_and_one_delta_until_they_are_compacted(spark, warehouse, deliver, monkeypatch):
+    def load(*rows):
+        sales = frames.extract(spark, SALES, f"customer_id {SALE} note", [(*row, "x" * 30_000) for row in rows])
+        deliver(summaries.start_customer_totals, warehouse, sales)
+        return totals.version(), seen.version()
+
+    monkeypatch.setattr(core, "MAX_DELTAS", 2)
+    totals, seen = warehouse.table("live_customer_totals"), warehouse.table("seen_live_customer_totals")
+    for before, after in zip(load((1, 1, "2024-01-01", 1.0), (2, 2, "2024-02-01", 2.0)), load((1, 3, "2024-01-02", 4.0))):
+        assert set(before.folders_of()) < set(after.folders_of()) and after.rows_written == 1
+    assert [(len(row), len(row["_digest"])) for row in seen.read().collect()] == [(2, 32)] * 3
+
+    compacted, _ = load((1, 3, "2024-01-02", 4.0), (2, 4, "2024-01-03", 8.0))
+    assert len(compacted.folders_of()) == 2
+    assert_same_rows(summaries.live_totals(warehouse).select("customer_id", "frequency"), [(1, 2), (2, 2)])
+
+
+def test_a_count_leaves_the_positions_of_other_warehouses_in_their_files(spark, warehouse, deliver):
+    def count(day, *places):
+        rows = [("P1", place, day, 1.0) for place in places]
+        counts = frames.extract(spark, INVENTORY, "product_code warehouse_id snapshot_date stock_qty", rows)
+        deliver(summaries.start_inventory_position, warehouse, counts)
+        return set(warehouse.read("inventory_position").inputFiles())
+
+    before, after = count("2024-01-01", 1, 2, 3), count("2024-01-02", 2)
+    assert (len(before & after), len(after)) == (2, 3)
+
+
+def test_hr_files_keep_path_order_however_they_land(spark, staging, warehouse, tmp_path):
+    folder = tmp_path / "drop" / "hr"
+    folder.mkdir(parents=True)
+    for name, departments in (("b.xlsx", [20, 10]), ("a 100%.xlsx", [None, 10])):
+        (folder / name).write_bytes(workbook([["Employee_ID", "Department_ID"], *([1, n] for n in departments)]))
+        landing = XlsxLanding(spark, str(folder.parent))
+        hr_files.start_loading(landing, staging, warehouse, tmp_path / "progress", availableNow=True).awaitTermination()
+    streamed, employees = staging.read(HR), warehouse.read("dim_employee")
+    assert employees.where("employee_key = 1").first().department_id == 10
+    assert_same_rows(hr_files.load_workbooks(str(folder), staging, warehouse), employees)
+    assert_same_rows(staging.read(HR), streamed)
+
+
 def test_the_first_arrival_decides_whether_a_sale_is_late(spark, warehouse, deliver):
     def book(*rows):
         dated = [(*row, "2024-01-01 23:00:00") for row in rows]
@@ -109,9 +172,8 @@ def test_a_backlog_is_split_by_size_and_unmapped_columns_tell_rows_apart(spark,
     for till in "ABA":
         sale.withColumn("till", F.lit(till)).write.mode("append").parquet(landing.folder)
     settings = spark.conf.getAll
-    query = loads.start_fact_sales(landing, warehouse, tmp_path / "checkpoint", state_partitions=3, availableNow=True)
+    query = loads.start_fact_sales(landing, warehouse, tmp_path / "checkpoint", availableNow=True)
     query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == 3 and "rocksdbGetCount" in state.customMetrics
+    assert not query.lastProgress.stateOperators
     assert spark.conf.getAll == settings
     assert (warehouse.table("fact_sales").version().number, warehouse.read("fact_sales").count()) == (3, 2)

@@ -147,13 +147,14 @@ def test_unmapped_cells_tell_rows_apart_whatever_the_column_order(spark):
     assert_same_rows(staged, [(1, 1), (2, 1), (3, 1), (3, 2), (4, 1), (4, 2), (5, 4), (5, 4)])
 
 
-def test_files_are_found_by_folder_or_pattern_and_numbered_by_path(spark, tmp_path):
+def test_files_are_found_by_folder_or_pattern_and_ordered_by_path(spark, tmp_path):
     (tmp_path / "sales" / "late").mkdir(parents=True)
     for name in ("sales/b.xlsx", "sales/a.XLSX", "sales/late/c.xlsx", "sales/readme.txt", "hr_1.xlsx", "other.xlsx"):
         (tmp_path / name).write_bytes(workbook([[name]]))
     found = workbooks.read_workbook_files(spark, {"sales": f"{tmp_path}/sales", "hr": f"{tmp_path}/hr_*.xlsx"})
     cells = workbooks.sheet_cells(workbooks.open_sheets(found)).select("workbook_id", "text_value")
-    assert_same_rows(cells, list(enumerate(["hr_1.xlsx", "sales/a.XLSX", "sales/b.xlsx", "sales/late/c.xlsx"], 1)))
+    in_order = ["hr_1.xlsx", "sales/a.XLSX", "sales/b.xlsx", "sales/late/c.xlsx"]
+    assert rows_of(cells.orderBy("workbook_id")) == [(f"file:{tmp_path}/{name}", name) for name in in_order]
     with pytest.raises(FileNotFoundError, match="'inventory'"):
         workbooks.read_workbook_files(spark, {"inventory": f"{tmp_path}/inventory_*.xlsx"})
 
