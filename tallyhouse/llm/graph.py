@@ -19,7 +19,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def smallest_reachable(links: DataFrame, hold: Store) -> DataFrame:
-    """For links from a ``node`` to a smaller ``other``: each node that reaches a smaller one, and the smallest, ``root``.
+    """For links from a ``node`` to a smaller ``other``: the smallest ``root`` of each node that is not one itself.
 
     In each pass a node takes its smallest neighbour as parent. The link to that parent moves up to the grandparent,
     and every other link moves to the parents of its ends (Liu and Tarjan, 2019). Chains thus halve, and the links never

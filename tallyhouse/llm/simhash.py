@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
+from tallyhouse.llm.duplex import duplex_udf
 from tallyhouse.llm.frames import Store, attach, store, unused_name, use_small_batches, workspace
 from tallyhouse.llm.graph import smallest_reachable, unite
 from tallyhouse.operators.ranking import top_per_group
@@ -87,11 +88,12 @@ def _finer_masks(mask: int, parts: int) -> list[int]:
 def _cut_cells(members: DataFrame, radius: int) -> DataFrame:
     """Send each member of a cell to the ``radius + 1`` finer cells in which it may have close neighbours."""
 
-    @F.arrow_udf("array<bigint>")
-    def finer(masks: pa.Array) -> pa.Array:
-        distinct, which = np.unique(masks.to_numpy().view(np.uint64), return_inverse=True)
-        children = np.array([_finer_masks(mask, radius + 1) for mask in distinct.tolist()], np.uint64)
-        return pa.array(list(children.view(np.int64))).take(which)
+    @duplex_udf("array<bigint>")
+    def finer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for masks in batches:
+            distinct, which = np.unique(masks.to_numpy().view(np.uint64), return_inverse=True)
+            children = np.array([_finer_masks(mask, radius + 1) for mask in distinct.tolist()], np.uint64)
+            yield pa.array(list(children.view(np.int64))).take(which)
 
     placed = members.select("fingerprint", "node", F.explode_outer(finer("mask")).alias("mask"))
     return placed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -158,13 +160,17 @@ def group_fingerprints(
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``fingerprint`` (bigint), and as ``component_id`` the smallest id that it is linked to.
 
     Fingerprints link if at most ``max_distance`` bits differ, and links chain. Null and blank texts have fingerprint 0
     and link like any other. Repeated rows are all returned. Rows without an id add no link: they join the component of
     an equal fingerprint, or have none. Other columns are ignored, and an empty table stays empty.
+
+    Args:
+        cell_rows: The most fingerprints under one pivot table. Larger cells trade shuffling for comparisons: at
+            distance 4, a fingerprint lies in 5 cells up to 2^12 times as many documents, and in 25 up to 2^22 times.
     """
     use_small_batches(docs.sparkSession)
 
@@ -173,7 +179,7 @@ def near_duplicate_groups(
         return pa.array([simhash(text or b"", shingle_words) for text in texts.to_pylist()], pa.int64())
 
     prints = store(docs.select("doc_id", fingerprint(F.col("text").cast("binary")).alias("fingerprint")))
-    return group_fingerprints(prints, max_distance)
+    return group_fingerprints(prints, max_distance, cell_rows=cell_rows)
 
 
 def drop_near_duplicates(

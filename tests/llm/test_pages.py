@@ -18,7 +18,7 @@ from tests.support.compare import assert_same_rows
         ("<title>t</title><script>a='</p><p>x'</script><style>p{}</style><!-- <p>c --><p title='a>b'>kept", "kept"),
         ("<header><h1>Site</h1></header><nav>m</nav><p>kept</p><aside>s</aside><form>f</form><footer>e", "kept"),
         ("<p>kept</p><div class='cookie-notice'>c</div><div id=readerComments><div>a</div>b</div>", "kept"),
-        ("<div>x</div><article><header><h1>Title</h1>by me</header><ul><li>a<li><a>b</a></ul></article>", "Title\na\nb"),
+        ("x<article><header><h1>Title</h1>by me</header><ul><li>a<li><a>b</a></ul></article>", "Title\na\nb"),
         ("<div class='has-sidebar shadow'><p>a <span class=ad>x<span>y</span>z</span>b<i hidden>h</i></div>", "a b"),
         ("<form><h1>Title</h1><p>the whole page</p><div class=ad>x</div></form>", "Title\nthe whole page"),
         ("<div><a>Home</a> | <a>News</a></div><p>see <a>this</a></p></div></span>", "see this"),
@@ -54,7 +54,8 @@ def test_unmarked_boilerplate_goes_only_on_the_host_where_it_recurs(spark, broad
     rows += [row("http://big.example/q", page(n, own[n], "A saying"), own[n], "A saying") for n in range(16, 20)]
     rows += [row("http://big.example/copy", page(0, own[20]), own[20])] * 4
     rows += [row("http://mirror.example/", f"<div>Menu</div><article><p>{own[21]}</article>", own[21])] * 6
-    rows += [row(url, page(0, own[22]), "Welcome", "Offer 0", own[22], "Thanks for reading") for url in ("//a.test", None)]
+    whole_page = "Welcome", "Offer 0", own[22], "Thanks for reading"
+    rows += [row(url, page(0, own[22]), *whole_page) for url in ("//a.test", None)]
     rows += [row("http://big.example/", None), row("not a url", "")]
     pages = with_clashes(local_frame(spark, rows, "url string, html string, expected string"), "text host match count")
     found = extract_main_text(pages.repartition(3), broadcast_bytes=broadcast_bytes).collect()

@@ -7,7 +7,6 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,14 +79,16 @@ def test_passages_of_400_bytes_go_wherever_they_are(spark):
 def test_common_anchors_and_small_shards_change_nothing(spark):
     draw = random.Random(2)
     noise = ["".join(draw.choices("abcd", k=draw.randint(0, 40))) for _ in range(240)]
-    texts = [f"{before}{'a shared passage of some length'[: draw.randint(12, 31)]}{after}" for before, after in pairwise(noise)]
+    passage = "a shared passage of some length"
+    texts = [f"{before}{passage[: draw.randint(12, 31)]}{after}" for before, after in pairwise(noise)]
     texts = [*texts[::2], *("".join(draw.choices("xy", k=150)) for _ in range(30)), texts[0], "z" * 90]
     assert_like_brute_force(drop_repeated_passages(documents(spark, texts), 20, False, 500, 2).collect(), 20)
 
 
 def test_spans_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, ["1é-shared-é1", "2ĩ-shared-è2"])
-    assert sorted(row.kept for row in drop_repeated_passages(docs, 6, whole_characters=True).collect()) == [b"11", b"22"]
+    found = drop_repeated_passages(docs, 6, whole_characters=True).collect()
+    assert sorted(row.kept for row in found) == [b"11", b"22"]
 
 
 def test_an_empty_table_stays_empty(spark):

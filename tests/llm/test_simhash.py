@@ -51,7 +51,8 @@ def clustered_fingerprints(count):
 def test_the_pivot_table_loses_no_close_pair(pivots):
     values = clustered_fingerprints(500)
     found = close_pairs(np.array(values), np.arange(500) % 2, 4, pivots)
-    expected = [(a, b) for a, b in combinations(range(500), 2) if a % 2 == b % 2 and distance(values[a], values[b]) <= 4]
+    in_one_cell = [(a, b) for a, b in combinations(range(500), 2) if a % 2 == b % 2]
+    expected = [(a, b) for a, b in in_one_cell if distance(values[a], values[b]) <= 4]
     assert sorted(tuple(sorted(pair)) for left, right in found for pair in zip(left, right)) == expected
 
 
