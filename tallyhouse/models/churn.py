@@ -30,7 +30,7 @@ def predict_churn(
     """Per customer who bought before the last ``period_days`` days: whether they ``churned``, and the prediction.
 
     Args:
-        training_customers: The model's 24 weights are fitted on at most this many customers, chosen by a hash of
+        training_customers: The model's few weights are fitted on at most this many customers, chosen by a hash of
             their id. All customers are scored.
     """
     purchases = sales.dropna(subset=["customer_id", "sale_date"])

@@ -56,7 +56,8 @@ def month_end_stock(inventory: DataFrame) -> DataFrame:
     Counts are first reduced to the last of each month, so a window holds one row per month. Each of those then
     generates the months that it is carried into.
     """
-    counts = stock_counts(inventory).drop("reorder_level", "unit_cost").withColumn("month", month_floor("snapshot_date"))
+    counts = stock_counts(inventory).drop("reorder_level", "unit_cost")
+    counts = counts.withColumn("month", month_floor("snapshot_date"))
     closing = materialize(latest_per_key(counts, [*LOCATION, "month"], ["snapshot_date", "file_order"]))
     in_order = Window.partitionBy(*LOCATION).orderBy("month")
     next_count = F.coalesce(F.lead("month").over(in_order), closing.agg(F.add_months(F.max("month"), 1)).scalar())

@@ -14,7 +14,7 @@ from tallyhouse.operators.facts import with_business_date
 from tallyhouse.operators.features import FEATURES, FeatureSet, features_monthly
 from tallyhouse.operators.matrix import fill_missing, numeric_columns
 from tallyhouse.plans.control import RunControl, fingerprint_of
-from tallyhouse.runtime import concurrently
+from tallyhouse.runtime import concurrently, settle
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.reports import markdown_table, write_csv_report
 from tallyhouse.sources.staging import Staging
@@ -86,7 +86,7 @@ def run_pca(
     paths = [f"{report_folder}/{name}" for name in REPORTS]
     if control.should_build(model_table, inputs) or not all(map(Files(spark).exists, paths)):
         features_table.replace(warehouse_features(warehouse, staging, feature_set))
-        features = features_table.read()
+        features = settle(features_table.read())
         model = fit_monthly_components(features, n_components)
         write_reports(features, model, report_folder)
         model_table.replace(model.to_frame(spark), built_from=inputs)

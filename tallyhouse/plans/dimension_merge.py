@@ -108,7 +108,8 @@ class CustomerDimension:
             self.totals.rewrite(merged, applied={self.accepted.name: latest})
         if not self.table.has_applied(self.totals.name, self.totals.version().number):
             is_baseline = self.table.has_applied(self._BASELINE, self.table.version().number)
-            self._publish(self.table.read().select("customer_key", "segment_label" if is_baseline else "previous_label"))
+            old_label = "segment_label" if is_baseline else "previous_label"
+            self._publish(self.table.read().select("customer_key", old_label))
 
     def close_refresh(self) -> None:
         """Make the present segments the ones that later deliveries are compared with."""

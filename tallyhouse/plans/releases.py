@@ -56,7 +56,7 @@ class VersionedWarehouse:
         self._journal.add(entry + 1, {"builds": builds, "current": version})
 
     def give_up_versions(self, keep_versions: int) -> list[str]:
-        """Mark all but the current and the highest versions as freed, and return the folders that none of these needs."""
+        """Mark all but the current and the highest versions as freed, and return the folders that are unused."""
         entry, builds, current = self._state()
         kept = [build if n == current or n > len(builds) - keep_versions else None for n, build in enumerate(builds, 1)]
         if kept != builds:

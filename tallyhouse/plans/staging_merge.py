@@ -22,7 +22,10 @@ def merge_delivery(table: Table, delivered: DataFrame, delivery: str, batch: int
     """
     if table.has_applied(delivery, batch):
         return 0
-    new = unseen_rows(delivered, table.read(table.partitions_of(delivered))) if table.exists() else drop_repeats(delivered)
+    if table.exists():
+        new = unseen_rows(delivered, table.read(table.partitions_of(delivered)))
+    else:
+        new = drop_repeats(delivered)
     return table.append(new, applied={delivery: batch}).rows_written
 
 

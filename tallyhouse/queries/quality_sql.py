@@ -121,7 +121,8 @@ MEASURE_DRIFT = f"""
         {sql.per_feed(lambda feed: _finite_cells(feed, sql.delivered(feed), sql.month("received_at")))}),
     months AS (SELECT DISTINCT feed, received_month FROM new),
     sides AS (SELECT *, true AS is_new FROM new
-              UNION ALL SELECT feed, column_name, months.received_month, x, false FROM history JOIN months USING (feed)),
+              UNION ALL SELECT feed, column_name, months.received_month, x, false
+              FROM history JOIN months USING (feed)),
     gaps AS (
         SELECT *, count(x) FILTER (is_new) OVER so_far / nullif(count(x) FILTER (is_new) OVER whole, 0)
                   - count(x) FILTER (NOT is_new) OVER so_far / nullif(count(x) FILTER (NOT is_new) OVER whole, 0) AS gap

@@ -32,12 +32,13 @@ def refresh_plain_copy(
     present = {name for name in files.child_names(location) if name.startswith("slice=")}
     missing = slices.keys() - present
 
-    with new_folder(table_path, "data") as name:
-        draft = f"{table_path}/{name}"
+    with new_folder(table_path, "data") as draft_name:
+        draft = f"{table_path}/{draft_name}"
         if missing and folders:
             folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
             label = F.concat(F.lit("s"), F.sha1(F.concat(folder, F.lit(columns))))
-            scan([slices[name] for name in missing]).withColumn("slice", label).write.parquet(draft, partitionBy="slice")
+            rows = scan([slices[name] for name in missing]).withColumn("slice", label)
+            rows.write.parquet(draft, partitionBy="slice")
         for name in present - slices.keys():
             retired = f"{table_path}/data-{uuid.uuid4().hex}"
             files.move(f"{location}/{name}", retired)

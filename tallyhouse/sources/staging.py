@@ -124,7 +124,7 @@ class Staging:
         """Loaders of all kept versions and plain files, the one written last first."""
         files = Files(self.spark)
         loaders = {f"{table.path}.parquet": self._read_plain_parquet, f"{table.path}.csv": self._read_plain_csv}
-        plain = [(files.modified_at(path), partial(loaders[path], feed, path)) for path in filter(files.exists, loaders)]
+        plain = [(files.modified_at(at), partial(load, feed, at)) for at, load in loaders.items() if files.exists(at)]
         plain.sort(key=itemgetter(0), reverse=True)
         versions = ((table.published_at(n), partial(self._read_version, table, n)) for n in table.kept_versions()[::-1])
         return (load for _, load in merge(versions, plain, key=itemgetter(0), reverse=True))

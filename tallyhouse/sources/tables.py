@@ -172,7 +172,7 @@ class Table:
         return self._scan(state, state.folders_of(partitions))
 
     def read_with_month(self) -> DataFrame:
-        """The rows, and if all are stored by month, their ``yyyymm``. A filter on it skips the other months' folders."""
+        """The rows, and if all are stored by month, their ``yyyymm``. A filter on it skips the other months."""
         state, by_write = self.version(), {}
         for folder in state.folders_of():
             by_write.setdefault(folder.split("/")[0], []).append(folder)

@@ -43,7 +43,8 @@ def test_lost_cells(run):
 def test_reconciliation(run):
     rows = [("2024-01-31", "2024-01-01", 10.0), ("2024-01-31", "junk", 3.0), ("2024-02-01", "1/1/2024", "10,00")]
     found = run(quality.ingest_reconciliation, sales=("received_at sale_date sales_amount", rows))
-    assert_same_rows(found.drop("feed"), [(JANUARY, 2, 2, 0, 1, 13.0, 0.0, 3.0), (FEBRUARY, 1, 0, 1, 0, 0.0, 10.0, 0.0)])
+    expected = [("sales", JANUARY, 2, 2, 0, 1, 13.0, 0.0, 3.0), ("sales", FEBRUARY, 1, 0, 1, 0, 0.0, 10.0, 0.0)]
+    assert_same_rows(found, expected)
 
 
 def test_id_conflicts(run):
@@ -73,7 +74,8 @@ def test_key_integrity(run):
 
 
 def test_product_coverage(run):
-    sold, counted = [(1, 30.0), (1, None), (2, 10.0), (None, 99.0)], [("PRD_0001",), ("p1",), ("P3",), ("P2 ",), (None,)]
+    sold = [(1, 30.0), (1, None), (2, 10.0), (None, 99.0)]
+    counted = [("PRD_0001",), ("p1",), ("P3",), ("P2 ",), (None,)]
     found = run(quality.product_coverage, sales=("product_id sales_amount", sold), inventory=("product_code", counted))
     assert_same_rows(found, [(2, 1, 1, 0.5, 0.75, 2)])
 
@@ -86,8 +88,10 @@ def test_staging_profile(run):
 
 def test_cohort_retention(run):
     rows = [(1, "2024-01-31", 5.0), (2, "2024-01-01", 1.0), (1, "2024-03-01", None), (3, "2024-02-02", -2.0)]
-    found = run(customers.customer_cohort_retention, sales=("customer_id sale_date sales_amount", [*rows, (4, None, 9.0)]))
-    assert_same_rows(found, [(JANUARY, 0, 2, 2, 1.0, 6.0), (JANUARY, 2, 2, 1, 0.5, 0.0), (FEBRUARY, 0, 1, 1, 1.0, -2.0)])
+    rows.append((4, None, 9.0))
+    found = run(customers.customer_cohort_retention, sales=("customer_id sale_date sales_amount", rows))
+    expected = [(JANUARY, 0, 2, 2, 1.0, 6.0), (JANUARY, 2, 2, 1, 0.5, 0.0), (FEBRUARY, 0, 1, 1, 1.0, -2.0)]
+    assert_same_rows(found, expected)
 
 
 def test_stock_cover(run):

@@ -168,7 +168,8 @@ def test_csv_files_keep_their_order_and_split_if_promised_single_lines(spark, tm
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     folder.mkdir()
     for name, departments in (("a b+.csv", range(5000, 3000, -1)), ("a!.csv", range(3000))):
-        (folder / name).write_text("Record_ID,Employee_ID,Department_ID\n" + "".join(f"{n},1,{n}\n" for n in departments))
+        lines = "".join(f"{n},1,{n}\n" for n in departments)
+        (folder / name).write_text(f"Record_ID,Employee_ID,Department_ID\n{lines}")
     assert (read_csv(session, str(folder), single_line).rdd.getNumPartitions() > 2) == single_line
     staging = Staging(session, tmp_path / "staging", single_line_csv=single_line)
     assert ingest_extract(str(folder), HR, staging) == 5000

@@ -57,7 +57,8 @@ def test_monthly_features_survive_a_crash_before_any_of_their_tables(spark, ware
         rows[name].write.parquet(landings[name].folder)
 
     def run():
-        summaries.start_features_monthly(landings, warehouse, tmp_path / "progress", availableNow=True).awaitTermination()
+        query = summaries.start_features_monthly(landings, warehouse, tmp_path / "progress", availableNow=True)
+        query.awaitTermination()
 
     with crash_when_publishing(table):
         run()
@@ -74,7 +75,8 @@ def test_a_one_row_batch_adds_one_digest_and_one_delta_until_they_are_compacted(
 
     monkeypatch.setattr(core, "MAX_DELTAS", 2)
     totals, seen = warehouse.table("live_customer_totals"), warehouse.table("seen_live_customer_totals")
-    for before, after in zip(load((1, 1, "2024-01-01", 1.0), (2, 2, "2024-02-01", 2.0)), load((1, 3, "2024-01-02", 4.0))):
+    first = load((1, 1, "2024-01-01", 1.0), (2, 2, "2024-02-01", 2.0))
+    for before, after in zip(first, load((1, 3, "2024-01-02", 4.0))):
         assert set(before.folders_of()) < set(after.folders_of()) and after.rows_written == 1
     assert [(len(row), len(row["_digest"])) for row in seen.read().collect()] == [(2, 32)] * 3
 
