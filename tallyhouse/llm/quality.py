@@ -84,7 +84,12 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(map(measure_text, texts.to_pylist()), pa.list_(pa.float64()))
 
-    return docs.withColumn("statistics", measure(text_of().cast("binary")))
+    # Marked so that the optimizer does not copy the call into every expression that uses its result.
+    return docs.withColumn("statistics", measure.asNondeterministic()(text_of().cast("binary")))
+
+
+def _is_blank() -> Column:
+    return F.col("statistics")[STATISTICS.index("log_words")] == 0
 
 
 @dataclass(frozen=True)
@@ -154,13 +159,19 @@ def _calibration_curve(examples: DataFrame, raw_score: Column) -> tuple[np.ndarr
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights on Fourier features, and the curve from their raw score to the probability of label 1."""
+    """Ridge weights on Fourier features, and the curve from their raw score to the probability of label 1.
+
+    Attributes:
+        blank_score: The score of a text without a word, which has no statistics to go by: the mean label of such
+            examples, or 0 if there were none.
+    """
 
     features: FourierFeatures
     weights: np.ndarray
     base_rate: float
     raw_scores: np.ndarray
     probabilities: np.ndarray
+    blank_score: float
 
     @classmethod
     def fit(
@@ -176,10 +187,11 @@ class QualityModel:
             examples = hold(examples.select("statistics", F.col("label").cast("double")).where("label IN (0, 1)"))
             inputs = [F.col("statistics")[index] for index in range(size)]
             moments = F.array(*map(F.avg, inputs)), F.array(*map(F.stddev_pop, inputs))
-            base_rate, centre, spread = examples.agg(F.avg("label"), *moments).first()
+            rates = F.avg("label"), F.avg(F.when(_is_blank(), F.col("label")))
+            base_rate, blank_rate, centre, spread = examples.agg(*rates, *moments).first()
             if base_rate is None:
                 features = FourierFeatures.draw(np.zeros(size), np.zeros(size), count, bandwidth, seed)
-                return cls(features, np.zeros(count), 0.5, np.array([0.5]), np.array([0.5]))
+                return cls(features, np.zeros(count), 0.5, np.array([0.5]), np.array([0.5]), 0.5)
 
             features = FourierFeatures.draw(np.array(centre), np.array(spread), count, bandwidth, seed)
             equations = _normal_equations(examples, features, base_rate)
@@ -195,7 +207,7 @@ class QualityModel:
                 return pa.array((base_rate + fitted - leverage * labels.to_numpy()) / (1 - leverage))
 
             curve = _calibration_curve(examples, score_left_out("statistics", "label"))
-        return cls(features, weights, base_rate, *curve)
+        return cls(features, weights, base_rate, *curve, blank_rate or 0.0)
 
     def classify(self, measured: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add to measured documents a ``score`` from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
@@ -210,5 +222,6 @@ class QualityModel:
             fitted = np.concatenate([features(rows) @ weights for rows in _in_steps(statistics)])
             return pa.array(np.interp(fitted, *curve).clip(0, 1))
 
-        scored = measured.withColumn("score", F.round(score("statistics"), 9))
+        probability = F.when(_is_blank(), self.blank_score).otherwise(score("statistics"))
+        scored = measured.withColumn("score", F.round(probability, 9))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

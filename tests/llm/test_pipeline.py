@@ -38,9 +38,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, small_data):
         texts.append({row.doc_id: row.text for row in found})
 
     good, without_lines, distinct, without_passages = texts
-    assert good.keys() - {9006} == {9000, 9001, 9002, 9003, 9004}
+    assert good.keys() == {9000, 9001, 9002, 9003, 9004}
     assert (without_lines[9000], without_lines[9001]) == (planted[9000], article(3))
-    assert distinct.keys() - {9006} == {9000, 9001, 9003, 9004} and len(found) == len(distinct)
+    assert distinct.keys() == {9000, 9001, 9003, 9004} and len(found) == len(distinct)
     assert without_passages[9003] == f"{article(4)}  {article(5)}" and without_passages[9001] == article(3)
     assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, small_data).collect()} == distinct.keys()
 
