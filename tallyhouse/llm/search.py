@@ -74,12 +74,14 @@ class _ShardBuilder:
         return pa.record_batch(columns, _SHARD.split()[::2])
 
 
-def open_shard(shard: pa.RecordBatch, mean_length: float, k1: float = K1, b: float = B) -> BlockMaxIndex:
-    """The first shard of a batch, with BM25's saturated term counts as its impacts."""
+def open_shard(shard: pa.RecordBatch, weights: np.ndarray, mean_length: float, k1: float, b: float) -> BlockMaxIndex:
+    """The first shard of a batch. An impact is BM25's saturated count of a term, times the term's weight."""
     doc_ids, lengths, list_sizes = (shard[name][0].values.to_numpy() for name in ("doc_ids", "lengths", "list_sizes"))
     docs, counts = (np.frombuffer(shard[name][0].as_buffer(), "<i4") for name in ("docs", "counts"))
     damping = k1 * (1 - b + b * lengths / mean_length)
-    return BlockMaxIndex(doc_ids, list_sizes, docs, counts * (k1 + 1) / (counts + damping[docs]))
+    impacts = counts / (counts + damping[docs])
+    impacts *= (weights * (k1 + 1)).repeat(list_sizes)
+    return BlockMaxIndex(doc_ids, list_sizes, docs, impacts)
 
 
 def _visit_shards(shards: DataFrame, block: Broadcast, k: int, mean_length: float, k1: float, b: float) -> DataFrame:
@@ -90,12 +92,14 @@ def _visit_shards(shards: DataFrame, block: Broadcast, k: int, mean_length: floa
         spans = [slice(*span) for span in pairwise([*run_starts(query_ids), len(query_ids)])]
         best = [TopK(k) for _ in spans]
         for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            numbers = pc.index_in(terms.dictionary, shard["terms"][0].values).fill_null(-1)
+            its_terms = shard["terms"][0].values
+            numbers = pc.index_in(terms.dictionary, its_terms).fill_null(-1)
             numbers = numbers.to_numpy().astype(np.int64)[terms.indices.to_numpy()]
-            index = open_shard(shard, mean_length, k1, b)
+            known, term_weights = numbers >= 0, np.zeros(len(its_terms))
+            term_weights[numbers[known]] = weights[known]
+            index = open_shard(shard, term_weights, mean_length, k1, b)
             for span, top in zip(spans, best):
-                known = numbers[span] >= 0
-                index.search(numbers[span][known], weights[span][known], top)
+                index.search(numbers[span][known[span]], top)
             del index
         yield pa.record_batch(
             {

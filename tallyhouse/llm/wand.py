@@ -6,10 +6,11 @@ import numpy as np
 
 from tallyhouse.llm.arrays import offsets_of, ranges, run_starts
 
-BLOCK_DOCS = 256
+BLOCK_DOCS = 128
 
-_STRIDE_GROWTH = 6
-_LAGGING_SHARE = 0.5
+_STRIDE_GROWTH = 256
+_LAGGING_SHARE = 0.6
+_DENSE_CELLS = 1 << 22
 _ROUNDING_MARGIN = 1 - 1e-9
 
 
@@ -35,7 +36,7 @@ class TopK:
 class BlockMaxIndex:
     """Inverted lists cut into blocks at fixed document numbers, with the largest impact of each list and block.
 
-    A document's score is the sum over a query's terms of the term's weight times its impact in that document.
+    A document's score is the sum of its impacts in the lists of a query's terms.
 
     Args:
         doc_ids: The id of each document number.
@@ -51,69 +52,68 @@ class BlockMaxIndex:
         impacts: np.ndarray,
         block_docs: int = BLOCK_DOCS,
     ):
-        self._doc_ids, self._impacts, self._block_docs = doc_ids, impacts, block_docs
+        self._doc_ids, self._docs, self._impacts, self._block_docs = doc_ids, docs, impacts, block_docs
         self._blocks = -(-len(doc_ids) // block_docs)
-        # Term and document in one ascending key, so that one binary search moves the cursors of many lists.
-        self._span = self._blocks * block_docs
-        self._keys = np.repeat(np.arange(len(list_sizes)) * self._span, list_sizes)
-        self._keys += docs
-        starts = run_starts(self._keys // block_docs)
-        self._block_keys, self._block_starts = self._keys[starts] // block_docs, np.append(starts, len(docs))
-        self._block_max = np.maximum.reduceat(impacts, starts)
-        self._list_max = np.maximum.reduceat(impacts, offsets_of(list_sizes)[:-1])
+        list_starts = offsets_of(list_sizes)
+
+        # One entry per list and block. Its key ascends, so one binary search moves the cursors of many lists.
+        keys = np.repeat(np.arange(len(list_sizes)) * self._blocks, list_sizes) + docs // block_docs
+        starts = run_starts(keys)
+        self._entry_keys, self._entry_starts = keys[starts], np.append(starts, len(docs))
+        self._entry_max = np.maximum.reduceat(impacts, starts)
+        self._list_entries = self._entry_starts.searchsorted(list_starts)
+        self._list_max = np.maximum.reduceat(impacts, list_starts[:-1])
+
+        # The longest lists are also laid out by document, so that looking into them takes no search.
+        longest = np.argsort(-list_sizes)[: _DENSE_CELLS // len(doc_ids)]
+        self._dense_column = np.full(len(list_sizes), -1)
+        self._dense_column[longest] = np.arange(len(longest))
+        self._dense = np.zeros((len(doc_ids), len(longest)))
+        postings = ranges(list_starts[longest], list_sizes[longest])
+        self._dense[docs[postings], np.arange(len(longest)).repeat(list_sizes[longest])] = impacts[postings]
+
         self.scored = 0
         """How many documents have been scored in full."""
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: TopK) -> None:
-        """Offer to ``best`` every document that may enter it. Terms come heaviest first, and are summed in that order."""
-        bases, ceilings = terms * self._blocks, weights * self._list_max[terms]
-        cursors, ends = self._block_keys.searchsorted(bases), self._block_keys.searchsorted(bases + self._blocks)
-        stride = _STRIDE_GROWTH
+    def search(self, terms: np.ndarray, best: TopK) -> None:
+        """Offer to ``best`` every document that may enter it. Terms come rarest first, and are summed in that order."""
+        bases, ceilings = terms * self._blocks, self._list_max[terms]
+        cursors, ends = self._list_entries[terms], self._list_entries[terms + 1]
+        lagging_ceilings = np.where(self._dense_column[terms] < 0, np.inf, ceilings)[::-1].cumsum()
+        stride = _STRIDE_GROWTH if len(best.ids) else 1
         while True:
             # The pivot is the first block by which lists with enough ceiling between them have begun.
-            at = np.where(cursors < ends, self._block_keys.take(cursors, mode="clip") - bases, self._blocks)
+            at = np.where(cursors < ends, self._entry_keys.take(cursors, mode="clip") - bases, self._blocks)
             order = at.argsort()
             enough = ceilings[order].cumsum().searchsorted(best.threshold)
             if enough == len(order) or (pivot := at[order[enough]]) == self._blocks:
                 return
-            stop = min(pivot + stride, self._blocks)
             behind = (at < pivot).nonzero()[0]
-            cursors[behind] = self._block_keys.searchsorted(bases[behind] + pivot)
-            following = ends if stop == self._blocks else self._block_keys.searchsorted(bases + stop)
-            lagging = ceilings[::-1].cumsum().searchsorted(_LAGGING_SHARE * best.threshold)
-            self._visit(terms, weights, len(terms) - lagging, cursors, following, best)
-            cursors, stride = following, stride * _STRIDE_GROWTH
+            cursors[behind] = self._entry_keys.searchsorted(bases[behind] + pivot)
+            stops = self._entry_keys.searchsorted(bases + pivot + stride) if pivot + stride < self._blocks else ends
+            lead = len(terms) - lagging_ceilings.searchsorted(_LAGGING_SHARE * best.threshold)
+            self._visit(terms, lead, cursors, stops, best)
+            cursors, stride = stops, stride * _STRIDE_GROWTH
 
-    def _visit(
-        self, terms: np.ndarray, weights: np.ndarray, lead: int, firsts: np.ndarray, stops: np.ndarray, best: TopK
-    ) -> None:
-        """Score what may matter in blocks ``firsts`` to ``stops`` of the terms' lists.
+    def _visit(self, terms: np.ndarray, lead: int, firsts: np.ndarray, stops: np.ndarray, best: TopK) -> None:
+        """Score what may matter in entries ``firsts`` to ``stops`` of the terms' lists.
 
         A block is skipped if its maxima cannot reach the threshold. In the others only the first ``lead`` lists are
-        read. The rest, the long lists of light terms, cannot lift a document to the threshold on their own. They count
+        read. The rest, the long lists of common terms, cannot lift a document to the threshold on their own. They count
         with their block maxima, and are looked into just for the documents that are then still in reach.
         """
         sizes = stops - firsts
         entries, led = ranges(firsts, sizes), sizes[:lead].sum()
-        block = self._block_keys[entries] - (terms * self._blocks).repeat(sizes)
-        maxima = self._block_max[entries] * weights.repeat(sizes)
+        block, maxima = self._entry_keys.take(entries) - (terms * self._blocks).repeat(sizes), self._entry_max[entries]
         lag_bound = np.bincount(block[led:], maxima[led:], self._blocks)
         is_open = np.bincount(block[:led], maxima[:led], self._blocks) + lag_bound >= best.threshold
 
-        # Postings are read by runs of open blocks.
-        edges = np.diff(is_open, prepend=False, append=False).nonzero()[0]
-        if not len(edges):
-            return
-        bounds = self._block_starts[self._block_keys.searchsorted((terms[:lead, None] * self._blocks + edges).ravel())]
-        counts = bounds[1::2] - bounds[::2]
-        postings, per_term = ranges(bounds[::2], counts), counts.reshape(lead, -1).sum(axis=1)
-        docs = self._keys[postings] - (terms[:lead] * self._span).repeat(per_term)
-        scores = np.bincount(docs, self._impacts[postings] * weights[:lead].repeat(per_term), self._span)
+        entries = entries[:led].compress(is_open.take(block[:led]))
+        starts = self._entry_starts.take(entries)
+        postings = ranges(starts, self._entry_starts.take(entries + 1) - starts)
+        scores = np.bincount(self._docs.take(postings), self._impacts.take(postings), self._blocks * self._block_docs)
 
         candidates = (scores + lag_bound.repeat(self._block_docs) >= best.threshold).nonzero()[0]
-        wanted = (terms[lead:, None] * self._span + candidates).ravel()
-        found = np.minimum(self._keys.searchsorted(wanted), len(self._keys) - 1)
-        impacts = (self._impacts[found] * (self._keys[found] == wanted)).reshape(len(terms) - lead, len(candidates))
-        totals = np.vstack((scores[candidates], impacts * weights[lead:, None])).cumsum(axis=0)[-1]
+        lagging = self._dense.take(candidates[:, None] * self._dense.shape[1] + self._dense_column[terms[lead:]])
         self.scored += len(candidates)
-        best.offer(self._doc_ids[candidates], totals)
+        best.offer(self._doc_ids[candidates], np.column_stack((scores[candidates], lagging)).cumsum(axis=1)[:, -1])

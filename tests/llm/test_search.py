@@ -37,11 +37,11 @@ def test_pruning_skips_most_documents_and_loses_none(block_docs, query_terms):
     random = np.random.default_rng(1)
     impacts = random.integers(1, 9, (200, 20_000)) * (random.random((200, 20_000)) < 0.5 / np.arange(1, 201)[:, None])
     doc_ids, (terms, docs) = random.permutation(20_000), impacts.nonzero()
-    index = BlockMaxIndex(doc_ids, np.bincount(terms), docs, impacts[terms, docs] / 4, block_docs)
+    index = BlockMaxIndex(doc_ids, np.bincount(terms), docs, (1 + terms // 8) * impacts[terms, docs] / 4, block_docs)
     for _ in range(20):
         asked, best = np.sort(random.choice(200, query_terms, replace=False))[::-1], TopK(5)
         weights = 1.0 + asked // 8
-        index.search(asked, weights, best)
+        index.search(asked, best)
         expected = sorted(zip(-weights @ impacts[asked] / 4, doc_ids))[:5]
         assert list(zip(-best.scores, best.ids)) == expected
     assert index.scored < 20 * 20_000 / 10
