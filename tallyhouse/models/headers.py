@@ -5,11 +5,13 @@ Three kinds of evidence are combined:
 * the header reads like one of the column's names;
 * its cells are distributed like the column's cells in the workbooks that spell it right;
 * the column is absent from the very workbooks that have the header.
+
+Where senders use names wholly their own, :func:`map_headers_by_history` goes by the staged history instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +26,11 @@ from tallyhouse.sources.workbooks import headed_cells, header_audit, read_cell
 MIN_CONFIDENCE = 0.4
 """Below this, no column is suggested. A good name or well-fitting values can each reach it alone."""
 
+MIN_FIT = 0.4
+"""Below this, a header's cells are taken to belong to no staged column."""
+
+_UNSEEN_SHARE = 1e-5
+
 
 def _name_similarity(header: Column, names: Column) -> Column:
     """1 less the edit distance per character to the closest of ``names``, ignoring case and punctuation."""
@@ -110,3 +117,69 @@ def suggest_header_mappings(sheets: DataFrame, feeds: Sequence[Feed] = FEEDS) ->
         "value_similarity",
         "absent_share",
     )
+
+
+def _fine_class(moment: Column, number: Column, text: Column) -> Column:
+    """Like :func:`_value_class`, with dates by year and numbers in thirds of an octave, telling one decimal from more."""
+    size = F.least(F.floor(3 * F.log2(F.abs(number) + 1)), F.lit(192))
+    decimals = F.when(number == F.rint(number), 0).when(number == F.rint(number * 10) / 10, 1).otherwise(2)
+    return (
+        F.when(moment.isNotNull(), F.format_string("date %d", F.year(moment)))
+        .when(number.isNotNull(), F.concat_ws(" ", number < 0, size, decimals))
+        .when(text.rlike(r"\d\z"), "code")
+        .when(text.isNotNull(), "text")
+    )
+
+
+def _class_shares(cells: DataFrame, *heading: str) -> DataFrame:
+    counts = cells.dropna(subset="class").groupBy(*heading, "class").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*heading))
+    return counts.select(*heading, "class", share.alias("share"))
+
+
+def _history_classes(staged: DataFrame, feed: Feed) -> DataFrame:
+    def classify(column: str, role: Role) -> Column:
+        def value_if(kind: str, *roles: Role) -> Column:
+            return (F.col(column) if role in roles else F.lit(None)).cast(kind)
+
+        values = value_if("date", Role.DATE), value_if("double", Role.ID, Role.MEASURE), value_if("string", Role.CODE)
+        return _fine_class(*values).alias(column)
+
+    classes = staged.select(F.lit(feed.name).alias("feed"), *[classify(*pair) for pair in feed.roles.items()])
+    return classes.unpivot("feed", feed.columns, "column_name", "class")
+
+
+def map_headers_by_history(
+    sheets: DataFrame, staged: Mapping[str, DataFrame], feeds: Sequence[Feed] = FEEDS, min_fit: float = MIN_FIT
+) -> DataFrame:
+    """Per feed and header of stored ``sheets`` that has cells: the staged column whose values they resemble most.
+
+    The closest column is the one under whose distribution the cells are likeliest. ``fit`` says how likely they are
+    there beside that column's own values, up to 1, which needs no large sample. A header of the feed's own map keeps
+    its column. Otherwise ``suggested_column`` is null if even the closest fits too badly.
+    """
+    cell, heading = F.col("cell"), ["feed", "header", "mapped_column"]
+    cells = union_all(headed_cells(sheets, feed) for feed in feeds).where("cell.kind != 'error'")
+    cells = cells.withColumnRenamed("column_name", "mapped_column").withColumn("number", read_cell(cell, Role.MEASURE))
+    by_value = _fine_class(read_cell(cell, Role.DATE), F.col("number"), cell["text"])
+    classed = cells.withColumn("class", F.when(cell["kind"] == "boolean", "boolean").otherwise(by_value))
+
+    # At most one row per mapped column and class.
+    history = union_all(_history_classes(staged[feed.name], feed) for feed in feeds)
+    expected = _class_shares(history, "feed", "column_name").withColumnRenamed("share", "expected")
+    columns = F.create_map(*[F.lit(part) for feed in feeds for part in (feed.name, feed.columns)])[F.col("feed")]
+    entropy = -F.sum(F.col("expected") * F.log("expected")).over(Window.partitionBy("feed", "column_name"))
+    surprise = -F.sum(F.col("share") * F.log(F.greatest("expected", F.lit(_UNSEEN_SHARE))))
+    fit = F.least(F.zeroifnull(F.exp(F.max("entropy") - surprise)), F.lit(1.0))
+    fits = (
+        _class_shares(classed, *heading)
+        .withColumn("column_name", F.explode(columns))
+        .where("mapped_column IS NULL OR mapped_column = column_name")
+        .join(F.broadcast(expected.withColumn("entropy", entropy)), ["feed", "column_name", "class"], "left")
+        .groupBy(*heading, "column_name")
+        .agg(surprise.alias("surprise"), fit.alias("fit"))
+    )
+    best = top_per_group(fits, ["feed", "header"], [F.asc("surprise"), F.asc("column_name")], 1, "choice")
+    suggested = F.when(F.col("fit") >= min_fit, F.col("column_name")).otherwise(F.col("mapped_column"))
+    closest = F.col("column_name").alias("closest_column")
+    return best.select("feed", "header", suggested.alias("suggested_column"), closest, "fit")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, HR, INVENTORY, SALES, Feed
 from tallyhouse.functions.dates import date_to_key, month_floor
-from tallyhouse.models.headers import suggest_header_mappings
+from tallyhouse.models.headers import map_headers_by_history, suggest_header_mappings
 from tallyhouse.operators import cleanse, quality
 from tallyhouse.plans import ingest as jobs
 from tallyhouse.queries.locations import new_staging
@@ -76,6 +76,12 @@ def header_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_header_mappings(materialize(open_sheets(Dataset(spark, data_dir).workbooks())))
 
 
+def renamed_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per header of the senders who use their own names, the staging column whose history its cells resemble."""
+    data = Dataset(spark, data_dir)
+    return map_headers_by_history(materialize(open_sheets(data.workbooks("renamed_workbooks"))), data.all_staged())
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all workbooks under their feed's column names, with absent columns null and extras kept."""
     sheets = materialize(open_sheets(Dataset(spark, data_dir).workbooks()))

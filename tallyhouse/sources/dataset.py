@@ -24,6 +24,7 @@ class Dataset:
     * ``staged_<feed>.parquet``: history that earlier loads left in staging.
     * ``raw_<feed>.parquet``: newly delivered extracts.
     * ``workbooks.parquet``: newly delivered spreadsheet files.
+    * ``renamed_workbooks.parquet``: spreadsheet files under their senders' own headers.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,5 +63,5 @@ class Dataset:
         """A feed's new rows with their values read. Repeats are still in."""
         return read_values(self.raw(feed), feed)
 
-    def workbooks(self) -> DataFrame:
-        return self.spark.read.schema(WORKBOOK_SCHEMA).parquet(self.path("workbooks"))
+    def workbooks(self, table: str = "workbooks") -> DataFrame:
+        return self.spark.read.schema(WORKBOOK_SCHEMA).parquet(self.path(table))

@@ -5,6 +5,7 @@ import re
 import statistics
 import zipfile
 from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from xml.dom import minidom
 
@@ -130,6 +131,28 @@ def staged_rows(sheets, feed):
     return [values for values, _ in dict.fromkeys((values, extra) for _, _, values, extra in sheet_rows(sheets, feed))]
 
 
+def true_columns(data_dir, feeds):
+    """(feed, header) -> the column that most of its cells equal in the staged rows of their id, or None."""
+    database, agreeing, cell_counts = duckdb_over(data_dir), Counter(), Counter()
+    for feed in feeds:
+        records = defaultdict(set)
+        for values in database.execute(f"SELECT {', '.join(feed.columns)} FROM staged_{feed.name}").fetchall():
+            records[values[0]] |= {pair for pair in zip(feed.columns, values) if None not in (values[0], pair[1])}
+        files = database.execute(f"SELECT xlsx_bytes FROM renamed_workbooks WHERE feed = '{feed.name}'").fetchall()
+        for (content,) in files:
+            cells = sheet_cells(content) or {}
+            data = [(row, cells[1, at][1], cell) for (row, at), cell in cells.items() if row > 1 and (1, at) in cells]
+            cell_counts.update((feed.name, header) for _, header, _ in data)
+            read = [(row, h, (n, _column_value(role, *c))) for row, h, c in data for n, role in feed.roles.items()]
+            tallies = [Counter()]
+            for id_header in {header for _, header, _ in data}:
+                ids = {row: value for row, h, (name, value) in read if (h, name) == (id_header, feed.record_id)}
+                equal = [(feed.name, h, pair[0]) for row, h, pair in read if pair in records[ids.get(row)]]
+                tallies.append(Counter(equal))
+            agreeing += max(tallies, key=Counter.total)
+    return dict.fromkeys(cell_counts) | {key[:2]: key[2] for key, n in agreeing.items() if 2 * n > cell_counts[key[:2]]}
+
+
 def table(data_dir, statement, key_columns=0):
     """(keys, feature names, matrix with NaN for null) of an SQL result, ordered by its leading key columns."""
     result = duckdb_over(data_dir).execute(statement)

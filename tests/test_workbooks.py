@@ -254,3 +254,10 @@ def test_delivered_misspellings_get_their_column_and_remarks_get_none(spark, dat
     for row in suggestions:
         if expected[row.feed, row.header] or row.header == "Note":
             assert row.suggested_column == expected[row.feed, row.header]
+
+
+def test_renamed_headers_are_recognised_by_their_values(spark, small_data):
+    """The sheets copy staged records, so pairing them by id tells each header's true column."""
+    truth = brute_force.true_columns(small_data, FEEDS)
+    found = ingest.renamed_header_mapping(spark, small_data).collect()
+    assert sum(row.suggested_column == truth[row.feed, row.header] for row in found) >= 0.95 * len(truth)
