@@ -151,7 +151,9 @@ def _sort_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFram
         for _, shard in groupby(_number_shards(batches, shard_bytes), itemgetter(0)):
             yield from _repeats_in_shard(map(itemgetter(1), shard), window)
 
-    by_anchor = segments.select("anchor", "segment", "copies", "data").repartition("anchor")
+    # Sorting costs far more than reading, so the number is given, lest Spark merge partitions by their size.
+    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_anchor = segments.select("anchor", "segment", "copies", "data").repartition(partitions, "anchor")
     return by_anchor.sortWithinPartitions("anchor").mapInArrow(find, _SPANS)
 
 
@@ -181,10 +183,10 @@ class _Search:
             copied = common.where("copies > 1").select("segment", F.lit(0), F.length("data"))
             spans = spans.union(parts).union(copied)
 
-        start = F.col("start")
-        partly = to_sort.join(self.hold(_merged(spans, "segment")), "segment").select("piece", start, F.inline("spans"))
-        wholly = places.where("all_copies").select("piece", start, F.lit(0), "length")
-        return partly.union(wholly).select("piece", *((start + F.col(end)).alias(end) for end in ("first", "stop")))
+        # All windows of a segment overlap, so the repeated ones cover a single range.
+        covered = self.hold(spans.groupBy("segment").agg(F.min("first").alias("first"), F.max("stop").alias("stop")))
+        partly = to_sort.join(covered, "segment").selectExpr("piece", "start + first AS first", "start + stop AS stop")
+        return partly.union(places.where("all_copies").selectExpr("piece", "start", "start + length"))
 
     def _shared_segments(self, pieces: DataFrame, anchor_bytes: int, may_cut_again: bool) -> DataFrame:
         """The segments whose anchor occurs twice, and whether it ``is_common`` or its segments are ``all_copies``."""
@@ -199,11 +201,6 @@ class _Search:
             return self.hold(segments.join(hold(anchors.where("size > 1").drop("size")), "anchor").drop("occurrences"))
 
 
-def _merged(spans: DataFrame, key: str) -> DataFrame:
-    """The ranges of each segment or text as one ascending array. Their number is bounded by its length."""
-    return spans.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("first", "stop"))).alias("spans"))
-
-
 def _remove(data: bytes, found: list[dict] | None, whole_characters: bool) -> tuple:
     spans: list[tuple[int, int]] = []
     for start, stop in map(itemgetter("first", "stop"), found or ()):
@@ -252,7 +249,7 @@ def drop_repeated_passages(
     with workspace() as hold:
         search = _Search(min_bytes, shard_bytes, max_group, hold)
         spans = search.repeats(docs.select(piece.alias("piece"), data.alias("data")), anchor_lengths)
-        found = store(_merged(spans, "piece"))
+        found = store(spans.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("spans")))
 
     @duplex_udf(_REMOVAL)
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
