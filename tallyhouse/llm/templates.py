@@ -85,6 +85,21 @@ def _holding_most(sizes: np.ndarray) -> Callable[[Subtree], bool]:
     return lambda part: 2 * (before[part.stop] - before[part.first]) > before[-1]
 
 
+def _filled_boxes(page: Page, fixed: np.ndarray, holds_most: Callable[[Subtree], bool]) -> np.ndarray:
+    """Which blocks share a box with site-wide text, away from the title: comments under a fixed heading, say."""
+    title = next((part for part in page.subtrees if part.tag == "h1" and not fixed[part.first]), None)
+    home = title and next((part for part in page.subtrees if part.first <= title.first < title.stop < part.stop), None)
+    if not home or not fixed.any():
+        return np.zeros_like(fixed)
+    fixed_before = [0, *fixed.cumsum().tolist()]
+
+    def is_filled_box(part: Subtree) -> bool:
+        is_away = part.stop <= home.first or part.first >= home.stop
+        return is_away and fixed_before[part.stop] > fixed_before[part.first] and not holds_most(part)
+
+    return _under(page, is_filled_box)
+
+
 def _article_among(page: Page, sizes: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Of the blocks that are ``left``, those of the marked article, or all but headers and lists of links."""
     article, main, header = (_under(page, lambda part: part.role == role) for role in ("article", "main", "header"))
@@ -110,9 +125,13 @@ def main_text(html: str, recurring: set[int], site_wide: set[int]) -> tuple[str,
     sizes = np.array([len(block) for block in page.blocks], np.int64)
     frame = _frame(page, _holding_most(sizes * ~fixed))
 
+    holds_most = _holding_most(sizes * ~fixed * ~frame)
     boxes = {part for part in page.subtrees if part.hash in recurring and part.tag not in PROSE}
-    lesser_boxes = set(filterfalse(_holding_most(sizes * ~fixed * ~frame), boxes))
-    in_box, in_lesser_box = (_under(page, chosen.__contains__) & ~article for chosen in (boxes, lesser_boxes))
+    filled = _filled_boxes(page, fixed, holds_most)
+    in_box, in_lesser_box = (
+        (_under(page, chosen.__contains__) | filled) & ~article
+        for chosen in (boxes, set(filterfalse(holds_most, boxes)))
+    )
     for template in (fixed | in_box, fixed | in_lesser_box, fixed, fixed & ~article):
         kept = _article_among(page, sizes, ~template & ~frame)
         if (kept & body).any():
@@ -125,7 +144,7 @@ def extract_main_text(
 ) -> DataFrame:
     """Add to rows of ``url`` and ``html`` their main ``text``, one block per line, and ``n_template_blocks``.
 
-    Recurrence cannot show what differs on every page, such as reader comments, or anything on a host with few pages.
+    Recurrence cannot show a box that differs wholly from page to page, or anything on a host with few pages.
     So after the template, the parts go that the markup itself names as menus, adverts, comments and the like.
 
     Null or empty HTML gives an empty text, and a page without a host has no template. Repeated rows each count as a

@@ -32,6 +32,15 @@ def test_a_page_without_a_template(html, text):
     assert main_text(html, set(), set()) == (text, 0)
 
 
+def test_unmarked_comments_go_with_their_site_wide_heading():
+    def page(number):
+        story = f"<h1>Title {number}</h1><p>{prose(number, 40)}</p><div><h2>Method</h2><p>step {number}</p></div>"
+        return f"<div>{story}</div><div><h3>Have your say</h3><p>reader {number}</p></div>"
+
+    shared = set.intersection(*({part.hash for part in read_page(page(number)).subtrees} for number in (1, 2)))
+    assert main_text(page(3), shared, shared) == (f"Title 3\n{prose(3, 40)}\nstep 3", 3)
+
+
 def test_a_subtree_is_hashed_by_its_structure_and_text():
     def root(html):
         return read_page(html).subtrees[-1].hash
