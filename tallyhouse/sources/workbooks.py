@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.duplex import duplex
 from tallyhouse.feeds import Feed, Role
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.functions.keys import number_to_id, text_to_id
@@ -79,7 +80,8 @@ def open_sheets(workbooks: DataFrame) -> DataFrame:
         workbooks = workbooks.repartition(cores, "workbook_id")
     labels = workbooks.drop("xlsx_bytes").schema
     sheet = StructField("sheet", from_arrow_type(xlsx.SHEET_PART, prefer_timestamp_ntz=True))
-    return workbooks.mapInArrow(xlsx.unpack_batches, StructType([*labels, sheet])).select(*labels.names, "sheet.*")
+    sheets = workbooks.mapInArrow(duplex(xlsx.unpack_batches), StructType([*labels, sheet]))
+    return sheets.select(*labels.names, "sheet.*")
 
 
 def unreadable_workbooks(sheets: DataFrame) -> DataFrame:

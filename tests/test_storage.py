@@ -3,9 +3,10 @@
 import os
 import random
 import struct
+import time
 from datetime import datetime
 from pathlib import Path
-from threading import Timer
+from threading import Thread
 from types import SimpleNamespace
 
 import pandas as pd
@@ -153,8 +154,15 @@ def test_the_newest_copy_that_loads_wins_whoever_wrote_it(spark, staging):
 
 
 def test_a_cancelled_job_and_a_failing_input_write_no_csv(spark, staging, recwarn):
+    def cancel_once_running():
+        while not spark.sparkContext.statusTracker().getActiveJobsIds():
+            time.sleep(0.1)
+        spark.sparkContext.cancelAllJobs()
+
+    # Lets the status of the jobs of earlier tests settle.
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     slow = spark.range(0, 3000, 1, 1).selectExpr("java_method('java.lang.Thread', 'sleep', 10L) AS note")
-    Timer(4, spark.sparkContext.cancelAllJobs).start()
+    Thread(target=cancel_once_running, daemon=True).start()
     with pytest.raises(Exception, match="cancelled"):
         staging.write(SALES, slow)
     with pytest.raises(Exception, match="made-up failure"):
