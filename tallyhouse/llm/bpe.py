@@ -14,8 +14,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.duplex import duplex_udf
 from tallyhouse.llm.arrays import pack_binary, unpack_binary
-from tallyhouse.llm.duplex import duplex_udf
 from tallyhouse.llm.frames import text_of, use_small_batches
 from tallyhouse.llm.merging import NO_RANK, Merger
 from tallyhouse.llm.words import SPLIT_PATTERN, WordEncoder

@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.duplex import duplex, duplex_udf
 from tallyhouse.llm.arrays import offsets_of, run_starts, unpack_binary
-from tallyhouse.llm.duplex import duplex, duplex_udf
 from tallyhouse.llm.frames import Store, attach, store, use_small_batches, workspace
 from tallyhouse.llm.induced_sort import Spill, sort_suffixes
 

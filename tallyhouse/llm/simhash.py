@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.duplex import duplex_udf
 from tallyhouse.functions.columns import quoted
-from tallyhouse.llm.duplex import duplex_udf
 from tallyhouse.llm.frames import Store, attach, store, unused_name, use_small_batches, workspace
 from tallyhouse.llm.graph import smallest_reachable, unite
 from tallyhouse.operators.ranking import top_per_group

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.duplex import duplex_udf
+from tallyhouse.duplex import duplex_udf
 from tallyhouse.llm.frames import attach, store, text_of, use_small_batches, workspace
 from tallyhouse.llm.markup import HEADINGS, PROSE, Page, Subtree, read_page
 

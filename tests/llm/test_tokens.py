@@ -3,7 +3,6 @@
 import json
 import random
 import struct
-import time
 from itertools import groupby
 from pathlib import Path
 
@@ -15,7 +14,6 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.bpe import decode_documents, encode_documents, read_ranks
-from tallyhouse.llm.duplex import duplex
 from tallyhouse.llm.merging import Merger
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.queries import vocabulary_path
@@ -115,12 +113,3 @@ def test_only_a_last_sequence_that_is_no_power_of_two_is_padded(spark, library,
 
 def test_an_empty_table_packs_into_nothing(spark):
     assert pack_documents(documents(spark, []), vocabulary_path("json")).collect() == []
-
-
-def test_input_is_read_ahead_only_while_a_result_waits_and_only_so_far():
-    source = iter(range(100))
-    results = duplex(lambda batches: (2 * batch for batch in batches), patience=0.01)(source)
-    assert next(results) == 0
-    time.sleep(1.5)
-    assert source.__length_hint__() == 100 - 1 - 16
-    assert list(results) == list(range(2, 200, 2))
