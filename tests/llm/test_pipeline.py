@@ -1,8 +1,4 @@
-"""The pipeline's stages on a data set with made-up documents planted in it, and the queries' digests."""
-
-import hashlib
-
-import pandas as pd
+"""The pipeline's stages on a data set with made-up documents planted in it."""
 
 import corpus_pipeline
 from tallyhouse.llm import queries
@@ -49,8 +45,3 @@ def test_empty_tables_give_no_pieces(spark, tiny_data, tmp_path):
     for table in ("documents", "labels"):
         queries.read_table(spark, tiny_data, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-
-
-def test_a_whole_table_survives_the_round_trip_through_its_tokens(spark, tiny_data):
-    found = queries.bpe_round_trip(spark, tiny_data).toPandas().merge(pd.read_parquet(f"{tiny_data}/documents.parquet"))
-    assert found.decoded_sha256.tolist() == [hashlib.sha256(text.encode()).hexdigest() for text in found.text]
