@@ -13,9 +13,10 @@ from tallyhouse.llm.frames import store
 from tallyhouse.llm.lines import drop_repeated_lines
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.passages import drop_repeated_passages
-from tallyhouse.llm.quality import measure_documents
-from tallyhouse.llm.queries import fit_quality, read_table, vocabulary_path
+from tallyhouse.llm.quality import QualityModel, measure_documents
+from tallyhouse.llm.queries import quality_labels, read_table, vocabulary_path
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.operators.joins import join_lookup
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is judged as an empty one, and each repeated row alike. Without any label, all documents stay.
     """
-    model = fit_quality(spark, sf_dir, measure_documents(read_table(spark, sf_dir)))
+    labelled = join_lookup(read_table(spark, sf_dir).select("doc_id", "text"), quality_labels(spark, sf_dir), "doc_id")
+    model = QualityModel.fit(measure_documents(labelled))
     return _unwrapped(model.classify(measure_documents(_wrapped(docs))).where("predicted = 1"), docs)
 
 

@@ -41,11 +41,10 @@ def _held_out_of_quality() -> Column:
     return _in_fold(0, 5)
 
 
-def fit_quality(spark: SparkSession, sf_dir: str, measured: DataFrame) -> QualityModel:
-    """The quality model of the measured documents that have a label and are not held out."""
+def quality_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``doc_id`` and quality ``label`` of the labelled documents that are not held out."""
     labels = read_table(spark, sf_dir, "labels").where(~_held_out_of_quality())
-    labels = labels.select("doc_id", F.col("quality").alias("label"))
-    return QualityModel.fit(measured.select("doc_id", "statistics").join(labels, "doc_id"))
+    return labels.select("doc_id", F.col("quality").alias("label"))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the probability that it is of good quality. The labels of a fifth are held out of the fit."""
     measured = store(measure_documents(read_table(spark, sf_dir)).select("doc_id", "statistics"))
-    scored = fit_quality(spark, sf_dir, measured).classify(measured)
+    scored = QualityModel.fit(measured.join(quality_labels(spark, sf_dir), "doc_id")).classify(measured)
     return scored.select("doc_id", _held_out_of_quality().alias("held_out"), "score", "predicted")
 
 
