@@ -80,18 +80,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, Column], fields: Callable[[Column], Column]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Mapping[str, Column],
+    fields: Callable[[Column], Column],
+    broadcast: bool = False,
 ) -> DataFrame:
     """Left-join a stored ``lookup`` with one row per key, and add the struct ``fields(match)`` as columns.
 
-    ``keys`` maps columns of the lookup to expressions over ``rows``; no name of either side can clash. Because the
-    lookup is stored, Spark knows its size: it broadcasts a small one, and otherwise splits the partitions of hot keys.
+    ``keys`` maps columns of the lookup to expressions over ``rows``; no name of either side can clash. A lookup grows
+    with the corpus, and its compressed size says little about its size in memory. So it is merge-joined, with Spark
+    splitting the partitions of hot keys, unless the caller has measured it and asks for a ``broadcast``.
     """
     name = unused_name(rows, "match")
     match = F.col(name)
     same_key = [value == match[key] for key, value in keys.items()]
-    joined = rows.join(lookup.select(F.struct("*").alias(name)), same_key, "left")
-    return with_fields(joined, fields(match)).drop(name)
+    matches = lookup.select(F.struct("*").alias(name)).hint("broadcast" if broadcast else "merge")
+    return with_fields(rows.join(matches, same_key, "left"), fields(match)).drop(name)
 
 
 def id_cuts(rows: DataFrame, ranges: int) -> list[int]:

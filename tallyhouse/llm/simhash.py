@@ -190,6 +190,6 @@ def drop_near_duplicates(
     Rows without an id go. Of several rows under one id, only the one whose text sorts first stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id").hint("merge"), "doc_id", "left_semi")
     place = unused_name(docs, "place")
     return top_per_group(kept, ["doc_id"], [F.col("text")], 1, place).select(*map(quoted, docs.columns))

@@ -157,8 +157,7 @@ def extract_main_text(
     use_small_batches(pages.sparkSession)
     templates = find_templates(pages) if templates is None else templates
     row_bytes = 64 + F.octet_length("host") + 8 * (F.size("recurring") + F.size("site_wide"))
-    if (templates.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
-        templates = F.broadcast(templates)
+    is_small = (templates.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes
 
     def as_set(hashes: pa.ListScalar) -> set[int]:
         return set(hashes.values.to_numpy().tolist()) if hashes.is_valid else set()
@@ -169,8 +168,9 @@ def extract_main_text(
             texts = map(main_text, htmls.to_pylist(), map(as_set, recurring), map(as_set, site_wide))
             yield pa.array(texts, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))
 
+    def extracted(template: Column) -> Column:
+        return extract(text_of("html"), template["recurring"], template["site_wide"])
+
     # Pages without a host get keys of their own, or they would all meet in one task.
     host = F.coalesce(host_of(), F.concat(F.lit("/"), F.xxhash64("html")))
-    return attach(
-        pages, templates, {"host": host}, lambda its: extract(text_of("html"), its["recurring"], its["site_wide"])
-    )
+    return attach(pages, templates, {"host": host}, extracted, broadcast=is_small)
