@@ -28,9 +28,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 4 MB at a time, unless the session sets a size. This bounds a worker's memory."""
+    """Send texts to Python 1 MB at a time, unless the session sets a size. This bounds a worker's memory."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
 
 
 @contextmanager
