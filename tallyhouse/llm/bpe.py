@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 from itertools import batched, islice
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,8 @@ from tallyhouse.duplex import duplex_udf
 from tallyhouse.llm.arrays import pack_binary, unpack_binary
 from tallyhouse.llm.frames import text_of, use_small_batches
 from tallyhouse.llm.merging import NO_RANK, Merger
-from tallyhouse.llm.words import SPLIT_PATTERN, WordEncoder
+from tallyhouse.llm.splitting import Splitter, disputed_characters
+from tallyhouse.llm.words import WordEncoder
 
 _WORDS_PER_STEP = 4096
 
@@ -32,8 +32,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add the ``ids`` of each whole text and their number ``n_tokens``. No string is a special token.
 
-    A null or empty text has no ids. Nothing is shuffled: every row, repeated or without an id, is answered on its own,
-    an empty table stays empty, and other columns pass through unless a result has their name.
+    A null or empty text has no ids, a piece of n bytes takes O(n log n), and of equal pairs the leftmost merges first.
+    Nothing is shuffled: every row, repeated or without an id, is answered on its own, an empty table stays empty, and
+    other columns pass through unless a result has their name.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
@@ -41,10 +42,11 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         raise ValueError(f"Ranks must be below {NO_RANK}")
     use_small_batches(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, Merger.pair_table(ranks)))
+    stand_ins = docs.sparkSession.sparkContext.broadcast(disputed_characters())
 
     @duplex_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, merger = regex.compile(SPLIT_PATTERN).findall, Merger(*vocabulary.value)
+        split, merger = Splitter(stand_ins.value).split, Merger(*vocabulary.value)
 
         def encode_words(words: list[str]) -> Iterator[bytes]:
             for split_words in batched(map(split, words), _WORDS_PER_STEP):

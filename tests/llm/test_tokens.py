@@ -17,6 +17,7 @@ from tallyhouse.llm.bpe import decode_documents, encode_documents, read_ranks
 from tallyhouse.llm.merging import Merger
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.queries import vocabulary_path
+from tallyhouse.llm.splitting import Splitter
 from tallyhouse.llm.words import SPLIT_PATTERN, WordEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -67,6 +68,19 @@ def test_cutting_texts_into_words_changes_no_id(library):
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(library.encode_ordinary, some))
 
 
+def test_disputed_characters_are_split_as_their_stand_ins():
+    splitter = Splitter({"é": "#", "§": "x", "¶": "0"})
+    assert splitter.split("café's a§b 1¶2") == ["caf", "é'", "s", " a§b", " 1¶2"]
+    assert splitter.split("naïve's") == ["naïve", "'s"]
+
+
+def test_characters_from_all_of_unicode_encode_like_the_library(spark, ranks, library):
+    codes = [code for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f" a{chr(code)}'s 1{chr(code)}." for code in codes[part::50]) for part in range(50)]
+    found = {row.text: row.ids for row in encode_documents(documents(spark, texts), ranks).collect()}
+    assert all(found[text] == packed(library.encode_ordinary(text)) for text in texts)
+
+
 def test_documents_encode_like_the_library_and_decode_to_themselves(spark, ranks, library):
     rows = [*ODD_TEXTS, *scrambled(2000), prose(1, 50_000), "ab" * 10_000, " " * 3000, (None, "twice"), (None, "twice")]
     docs = with_clashes(documents(spark, rows), "ids n_tokens decoded")
