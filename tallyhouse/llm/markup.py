@@ -32,12 +32,15 @@ _IMPLIED_ENDS = {
 
 # Elements, and words in a class, id or role, by which a page says that a part is not its article.
 _FRAME_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_FRAME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FRAME_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sidebar "
+    "social subscribe widget".split()
+)
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|\S*[-_](?:closed|disabled|enabled|open)(?!\S))"
 )
-_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+(?![a-z])|[0-9][a-z0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,20 +76,25 @@ class Page:
     subtrees: list[Subtree] = field(default_factory=list)
 
 
-def _role(tag: str, source: str) -> str | None:
-    """What a tag and the source of its attributes say: 'unseen', 'main', 'frame', 'header', 'article' or nothing."""
+def _role(tag: str, source: str, in_running_text: bool) -> str | None:
+    """What a tag and the source of its attributes say: 'unseen', 'main', 'frame', 'header', 'article' or nothing.
+
+    Some names tell of the content and not of its purpose: a heading's id repeats its words, and within running text
+    or a listing a 'comment' or something 'related' is part of what is said. Only adverts are taken out there.
+    """
     attributes, words = {}, ()
     if source and tag not in ("html", "body") and _TELLING_ATTRIBUTE.search(source):
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
         if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
             return "unseen"
-        names = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in telling))
         words = set(map(str.lower, _NAME_WORD.findall(names)))
     if tag in _UNSEEN:
         return "unseen"
     if "main" in (tag, attributes.get("role")):
         return "main"
-    if tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words):
+    if tag in _FRAME_TAGS or not (_ADVERT_WORDS if in_running_text else _FRAME_WORDS).isdisjoint(words):
         return "frame" if tag in _BLOCKS else "unseen"
     if tag == "header" or "header" in words:
         return "header"
@@ -108,7 +116,7 @@ class _PageBuilder:
             if tag in ("br", "hr") and not self._unseen:
                 self._end_block()
             return
-        role = _role(tag, attributes)
+        role = _role(tag, attributes, tag not in _BLOCKS and (self._has_own_words or self._open_tags["pre"] > 0))
         self._in_link |= tag == "a"
         if tag in _BLOCKS:
             self._end_block()

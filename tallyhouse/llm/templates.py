@@ -22,6 +22,7 @@ BROADCAST_BYTES = 32 << 20
 """The largest table of templates that is sent to every executor. Beyond it, pages are shuffled to their templates."""
 
 _WHOLE_PAGE = -1
+_WRAPPER_TAGS = ("div", "form", "section")
 
 
 def host_of(url: str = "url") -> Column:
@@ -69,15 +70,48 @@ def _under(page: Page, chosen: Callable[[Subtree], bool]) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def _frame(page: Page, holds_most: Callable[[Subtree], bool]) -> np.ndarray:
-    """Which blocks the markup sets beside the article. A box around the title and most of the text is mere layout."""
+def _holding_any(blocks: np.ndarray) -> Callable[[Subtree], bool]:
+    before = [0, *blocks.cumsum().tolist()]
+    return lambda part: before[part.stop] > before[part.first]
+
+
+def _frame(page: Page, body: np.ndarray, holds_most: Callable[[Subtree], bool]) -> np.ndarray:
+    """Which blocks the markup sets beside the article. A box around the title and most of the text is mere layout.
+
+    If that leaves no text, so is a box around most of the text that has a heading, a body and lesser boxes of its own.
+    """
     layout, latest_title = set(), -1
     for part in page.subtrees:
         if part.tag == "h1" or part.role == "main":
             latest_title = max(latest_title, part.first)
         elif part.first <= latest_title and holds_most(part):
             layout.add(part)
-    return _under(page, lambda part: part.role == "frame" and part not in layout)
+    boxes = {part for part in page.subtrees if part.role == "frame"} - layout
+    frame, own_words = _under(page, boxes.__contains__), body & ~np.array(page.is_links, bool)
+    if (own_words & ~frame).any():
+        return frame
+    wrappers = {part for part in boxes if part.tag in _WRAPPER_TAGS and holds_most(part)}
+    lesser = _under(page, (boxes - wrappers).__contains__)
+    contents = [_holding_any(blocks) for blocks in (lesser, ~body & ~lesser, own_words & ~lesser)]
+    layout = {part for part in wrappers if all(holds(part) for holds in contents)}
+    return _under(page, (boxes - layout).__contains__)
+
+
+def _other_articles(page: Page, body: np.ndarray, frame: np.ndarray) -> np.ndarray:
+    """Which blocks are teasers or readers' posts: articles beside or within one that has the title and its own body.
+
+    A heading goes with them if it shares a box with nothing else.
+    """
+    articles = [part for part in page.subtrees if part.role == "article"]
+    if len(articles) < 2:
+        return np.zeros_like(body)
+    has_title = _holding_any(_under(page, lambda part: part.tag == "h1") & ~frame)
+    others = _under(page, set(filterfalse(has_title, articles)).__contains__)
+    has_body = _holding_any(body & ~frame & ~others & ~_under(page, lambda part: part.role == "header"))
+    if not any(map(has_body, articles)):
+        return np.zeros_like(body)
+    has_others = _holding_any(others)
+    return _under(page, lambda part: has_others(part) and not has_body(part) and not has_title(part))
 
 
 def _holding_most(sizes: np.ndarray) -> Callable[[Subtree], bool]:
@@ -91,11 +125,11 @@ def _filled_boxes(page: Page, fixed: np.ndarray, holds_most: Callable[[Subtree],
     home = title and next((part for part in page.subtrees if part.first <= title.first < title.stop < part.stop), None)
     if not home or not fixed.any():
         return np.zeros_like(fixed)
-    fixed_before = [0, *fixed.cumsum().tolist()]
+    has_fixed_text = _holding_any(fixed)
 
     def is_filled_box(part: Subtree) -> bool:
         is_away = part.stop <= home.first or part.first >= home.stop
-        return is_away and fixed_before[part.stop] > fixed_before[part.first] and not holds_most(part)
+        return is_away and has_fixed_text(part) and not holds_most(part)
 
     return _under(page, is_filled_box)
 
@@ -123,7 +157,8 @@ def main_text(html: str, recurring: set[int], site_wide: set[int]) -> tuple[str,
     body = ~_under(page, lambda part: part.tag in HEADINGS)
     fixed = _under(page, lambda part: part.hash in site_wide)
     sizes = np.array([len(block) for block in page.blocks], np.int64)
-    frame = _frame(page, _holding_most(sizes * ~fixed))
+    frame = _frame(page, body, _holding_most(sizes * ~fixed))
+    frame |= _other_articles(page, body, frame)
 
     holds_most = _holding_most(sizes * ~fixed * ~frame)
     boxes = {part for part in page.subtrees if part.hash in recurring and part.tag not in PROSE}

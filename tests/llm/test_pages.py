@@ -32,6 +32,48 @@ def test_a_page_without_a_template(html, text):
     assert main_text(html, set(), set()) == (text, 0)
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class=sidebar-right><h2>Title</h2><p>the story</p><div class=sidebar>x</div></div>", "Title\nthe story"),
+        ("<form><nav>m</nav><article><h2>Title</h2><p>the story</article><footer>f</form>", "Title\nthe story"),
+        ("<article class='post comments-open'><h2>Title</h2><p>the story</article>", "Title\nthe story"),
+        ("<h2 id=related-work>Related work</h2><p>a <i class=related-term>term</i>", "Related work\na term"),
+        ("<pre><span class=comment># add</span> a + b</pre><span class=share>Pass it on</span>", "# add a + b"),
+    ],
+    ids=["layout class", "page in a form", "state class", "names of content", "listing"],
+)
+def test_a_misleading_name_costs_no_article_text(html, text):
+    assert main_text(html, set(), set()) == (text, 0)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<nav>m</nav><div class=cookie-notice><h2>Cookies</h2><p>We use a great many of them.</div>",
+        "<div class=comments><h2>Comments</h2><div class=comment>a long one</div><div class=comment>and more</div>",
+        "<footer><h2>About</h2><p>All rights are reserved.</p><nav>m</nav></footer>",
+    ],
+    ids=["notice", "comments", "footer"],
+)
+def test_a_page_without_an_article_has_no_text(html):
+    assert main_text(html, set(), set()) == ("", 0)
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<article><h1>T</h1><p>story<section><h3>One answer</h3><article>a reader</article></section>", "T\nstory"),
+        ("<main><article><h1>T</h1><p>story</article><article><h3>Next</h3><p>a teaser</article></main>", "T\nstory"),
+        ("<article><header><h1>Live</h1>by me</header><article>one</article><article>two</article>", "Live\none\ntwo"),
+        ("<article><h2>A</h2><p>one</article><article><h2>B</h2><p>two</article>", "A\none\nB\ntwo"),
+    ],
+    ids=["readers' posts", "teaser", "live report", "equal articles"],
+)
+def test_further_articles_go_only_beside_a_titled_one_with_a_body(html, text):
+    assert main_text(html, set(), set()) == (text, 0)
+
+
 def test_unmarked_comments_go_with_their_site_wide_heading():
     def page(number):
         story = f"<h1>Title {number}</h1><p>{prose(number, 40)}</p><div><h2>Method</h2><p>step {number}</p></div>"
