@@ -29,6 +29,13 @@ def with_unknown_member(
     return taken.where("rows = 0").select(*member).unionByName(dimension)
 
 
+def sales_members(sales: DataFrame) -> DataFrame:
+    """A stand-in for the sales with the same products, stores and range of dates, in two rows per product and store."""
+    members = sales.groupingSets([["product_id"], ["store_id"]], "product_id", "store_id")
+    bounds = members.agg(F.array(F.min("sale_date"), F.max("sale_date")).alias("bounds"))
+    return bounds.select("product_id", "store_id", F.explode("bounds").alias("sale_date"))
+
+
 def date_bounds(rows: DataFrame, column: str) -> DataFrame:
     """One row with the ``first_day`` and ``last_day`` of a timestamp column; nulls if it has no value."""
     return rows.agg(day_floor(F.min(column)).alias("first_day"), day_floor(F.max(column)).alias("last_day"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tallyhouse.functions.sums import total
 from tallyhouse.operators import dimensions, facts
 from tallyhouse.operators.cleanse import distinct_keys, read_values, union_all
 from tallyhouse.plans.control import RunControl, fingerprint_of
-from tallyhouse.runtime import concurrently, materialize, scratch_scope
+from tallyhouse.runtime import concurrently, materialize, materialized, scratch_scope
 from tallyhouse.sources.staging import Staging
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -24,12 +26,17 @@ Staged = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class StarTable:
-    """A warehouse table: the operator that defines it, the feeds it takes, and the column that reconciles it."""
+    """A warehouse table: the operator that defines it, the feeds it takes, and the column that reconciles it.
+
+    Attributes:
+        members_only: Of the sales it needs only :func:`~tallyhouse.operators.dimensions.sales_members`.
+    """
 
     name: str
     operator: Callable[..., DataFrame]
     feeds: tuple[Feed, ...]
     control_column: str | None = None
+    members_only: bool = False
 
     @property
     def is_fact(self) -> bool:
@@ -40,10 +47,10 @@ class StarTable:
 
 
 STAR = (
-    StarTable("dim_date", dimensions.dim_date, (SALES,)),
-    StarTable("dim_product", dimensions.dim_product, (SALES, INVENTORY)),
+    StarTable("dim_date", dimensions.dim_date, (SALES,), members_only=True),
+    StarTable("dim_product", dimensions.dim_product, (SALES, INVENTORY), members_only=True),
     StarTable("dim_customer", dimensions.dim_customer, (SALES,), "monetary"),
-    StarTable("dim_store", dimensions.dim_store, (SALES,)),
+    StarTable("dim_store", dimensions.dim_store, (SALES,), members_only=True),
     StarTable("dim_employee", dimensions.dim_employee, (HR,), "salary"),
     StarTable("fact_sales", facts.fact_sales, (SALES,), "sales_amount"),
     StarTable("fact_inventory_snapshot", facts.fact_inventory_snapshot, (INVENTORY,), "total_value"),
@@ -68,19 +75,33 @@ def store_star(
 ) -> dict[str, int]:
     """Build the seven tables side by side from staged rows, and replace each in the warehouse.
 
+    The sales are scanned at most three times: for the fact, for the customers, and for the other dimensions together.
+
     Args:
         inputs: Table name -> a fingerprint of what it is built from, for resuming.
     """
+    scratch, one_at_a_time = ExitStack(), Lock()
+
+    @cache
+    def members() -> DataFrame:
+        return scratch.enter_context(materialized(dimensions.sales_members(staged[SALES.name])))
+
+    def feeds_of(definition: StarTable) -> Staged:
+        if not definition.members_only:
+            return staged
+        with one_at_a_time:
+            return {**staged, SALES.name: members()}
 
     def store(definition: StarTable) -> int:
         open_table = warehouse.monthly_fact if definition.is_fact and warehouse.facts_by_month else warehouse.table
         table, built_from = open_table(definition.name), (inputs or {}).get(definition.name)
         if control.should_build(table, built_from):
             with scratch_scope():
-                table.replace(definition.rows(staged), built_from=built_from)
+                table.replace(definition.rows(feeds_of(definition)), built_from=built_from)
         return table.version().rows_written
 
-    counts = concurrently(warehouse.spark, [partial(store, definition) for definition in STAR])
+    with scratch:
+        counts = concurrently(warehouse.spark, [partial(store, definition) for definition in STAR])
     return {definition.name: count for definition, count in zip(STAR, counts)}
 
 

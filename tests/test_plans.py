@@ -5,9 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tallyhouse.feeds import INVENTORY, SALES
+from tallyhouse.feeds import FEEDS, INVENTORY, SALES
 from tallyhouse.operators import cleanse, facts, joins
 from tallyhouse.plans import fact_merge
+from tallyhouse.plans.star import store_star
 from tallyhouse.queries import customers, features, incremental, ingest, quality, star, storage, trade
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.workbooks import read_workbook_files
@@ -76,6 +77,19 @@ def test_key_integrity_works_on_counts_taken_in_one_scan_per_feed(spark, tiny_da
     assert len(folders) == 3 and not any(tiny_data in folder for folder in folders)
 
 
+def test_the_star_build_scans_the_sales_three_times(spark, tiny_data, warehouse):
+    staged = {feed.name: Dataset(spark, tiny_data).staged(feed) for feed in FEEDS}
+    sales, rows_read = staged[SALES.name], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    store_star(staged | {SALES.name: sales.mapInArrow(counting, sales.schema)}, warehouse)
+    assert rows_read.value == 3 * sales.count()
+
+
 def test_workbook_files_get_their_order_without_a_shuffle(large, tmp_path, explain):
     assert not re.search("Exchange|Join", explain(read_workbook_files(large, {"sales": str(tmp_path)})))
 
