@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, quoted
 from tallyhouse.runtime import materialize, materialized
 
 Store = Callable[[DataFrame], DataFrame]
@@ -99,6 +99,21 @@ def attach(
     return with_fields(rows.join(matches, same_key, "left"), fields(match)).drop(name)
 
 
+def salted(
+    rows: DataFrame, lookup: DataFrame, key: str, value: Column, hot: Sequence
+) -> tuple[DataFrame, dict[str, Column]]:
+    """A lookup and keys for :func:`attach` that deal the rows of each ``hot`` value over the shuffle partitions.
+
+    The lookup's row for a hot ``key`` is copied once per salt. A row's salt is a hash of its plain columns, so a task
+    that runs again sends it to the same place.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plain = [quoted(name) for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
+    last_salt = F.when(F.col(key).isin(hot), salts - 1).otherwise(0)
+    salt = F.when(value.isin(hot), F.pmod(F.hash(*plain), salts)).otherwise(0)
+    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))), {key: value, "salt": salt}
+
+
 def id_cuts(rows: DataFrame, ranges: int) -> list[int]:
     """Ascending ids that each start one of at most ``ranges`` runs of ``doc_id`` with about as many rows."""
     shares = [step / ranges for step in range(ranges)]

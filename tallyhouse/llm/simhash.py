@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.duplex import duplex_udf
 from tallyhouse.functions.columns import quoted
-from tallyhouse.llm.frames import Store, attach, store, unused_name, use_small_batches, workspace
+from tallyhouse.llm.frames import Store, attach, salted, store, unused_name, use_small_batches, workspace
 from tallyhouse.llm.graph import smallest_reachable, unite
+from tallyhouse.operators.joins import counted_hot_keys
 from tallyhouse.operators.ranking import top_per_group
 
 SHINGLE_WORDS = 4
@@ -151,11 +152,13 @@ def group_fingerprints(
         raise ValueError("The distance must be from 0 to 63, and a cell must have room for 2^distance fingerprints")
     with workspace() as hold:
         # All copies of a fingerprint are one node, named by their smallest id.
-        nodes = hold(prints.groupBy("fingerprint").agg(F.min("doc_id").cast("bigint").alias("node")).dropna())
+        node, copies = F.min("doc_id").cast("bigint").alias("node"), F.count("*").alias("copies")
+        counted = hold(prints.groupBy("fingerprint").agg(node, copies))
+        nodes, hot = counted.drop("copies").dropna(), counted_hot_keys(counted, "fingerprint", "copies")
         links = _spanning_links(_small_cells(nodes, max_distance, cell_rows, hold), max_distance, pivots)
         rooted = nodes.join(smallest_reachable(links, hold), "node", "left")
         components = store(rooted.select("fingerprint", F.coalesce("root", "node").alias("component_id")))
-    keys = {"fingerprint": F.col("fingerprint")}
+    components, keys = salted(prints, components, "fingerprint", F.col("fingerprint"), hot)
     return attach(prints, components, keys, lambda match: F.struct(match["component_id"].alias("component_id")))
 
 

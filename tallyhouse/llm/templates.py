@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.duplex import duplex_udf
-from tallyhouse.llm.frames import attach, store, text_of, use_small_batches, workspace
+from tallyhouse.llm.frames import attach, salted, store, text_of, use_small_batches, workspace
 from tallyhouse.llm.markup import HEADINGS, PROSE, Page, Subtree, read_page
+from tallyhouse.operators.joins import sketch_hot_keys
 
 MIN_PAGES = 3
 MIN_SHARE = 0.01
@@ -206,6 +207,9 @@ def extract_main_text(
     def extracted(template: Column) -> Column:
         return extract(text_of("html"), template["recurring"], template["site_wide"])
 
-    # Pages without a host get keys of their own, or they would all meet in one task.
-    host = F.coalesce(host_of(), F.concat(F.lit("/"), F.xxhash64("html")))
-    return attach(pages, templates, {"host": host}, extracted, broadcast=is_small)
+    # Pages without a host share the empty one, which is salted like any other if they are many.
+    host = F.coalesce(host_of(), F.lit(""))
+    if is_small:
+        return attach(pages, templates, {"host": host}, extracted, broadcast=True)
+    large_hosts = sketch_hot_keys(pages.select(host.alias("host")), "host")
+    return attach(pages, *salted(pages, templates, "host", host, large_hosts), extracted)

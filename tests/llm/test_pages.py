@@ -117,4 +117,5 @@ def test_unmarked_boilerplate_goes_only_on_the_host_where_it_recurs(spark, broad
 def test_hosts_and_an_empty_table(spark):
     urls = [("HTTP://me@A.example:80/x", "a.example"), ("b.example?q=//c", "b.example"), ("/path", None), (None, None)]
     assert_same_rows(local_frame(spark, urls, "url string, host string").select("url", host_of()), urls)
-    assert extract_main_text(local_frame(spark, [], "url string, html string")).collect() == []
+    empty = local_frame(spark, [], "url string, html string")
+    assert extract_main_text(empty).collect() == extract_main_text(empty, broadcast_bytes=-1).collect() == []
