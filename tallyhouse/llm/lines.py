@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import attach, bind, freeing_shuffles, id_cuts, store, text_of, workspace
 from tallyhouse.runtime import scratch_folder
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.files import Files, new_folder
 
 MIN_KEY_LENGTH = 10
 BATCHES = 4
@@ -48,6 +48,7 @@ class LineIndex:
         self._version: int = state.get("version", 0)
         self._buckets: int = state.get("buckets", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         self.levels: dict[str, int] = state.get("levels", {})
+        self._written: set[str] = set()
 
     def admit(self, lines: DataFrame) -> DataFrame:
         """Take in a batch of ``line_hash`` and ``doc_id``, and return the rows whose line another document owns.
@@ -67,6 +68,16 @@ class LineIndex:
         owners = _union([*runs, self._read(added)]).where(F.col("doc_id").between(first, last))
         return lines.join(owners.hint("merge"), ["line_hash", "doc_id"], "left_anti")
 
+    def free_unused_runs(self) -> None:
+        """Delete the runs that this object wrote and no longer needs. Store the results of :meth:`admit` first."""
+        for run in self._written - self.levels.keys():
+            self._files.delete_own(f"{self._folder}/{run}")
+            self._written.remove(run)
+
+    def clear(self) -> None:
+        """Forget all lines."""
+        self._publish({})
+
     def _compact(self) -> None:
         for level in count():
             runs = [run for run, its_level in self.levels.items() if its_level == level]
@@ -91,10 +102,10 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _write(self, owners: DataFrame) -> str:
-        run = f"run-{uuid.uuid4().hex}"
         writer = owners.repartition(self._buckets, "line_hash").write.bucketBy(self._buckets, "line_hash")
-        with self._table_name() as name, freeing_shuffles(self._spark):
+        with new_folder(self._folder, "run") as run, self._table_name() as name, freeing_shuffles(self._spark):
             writer.sortBy("line_hash").saveAsTable(name, "parquet", path=f"{self._folder}/{run}")
+        self._written.add(run)
         return run
 
     def _read(self, run: str) -> DataFrame:
@@ -152,8 +163,9 @@ def drop_repeated_lines(
     empty, and other columns pass through unless a result has their name.
 
     Args:
-        index: The lines of earlier deliveries, which keep their owners. By default a new index in scratch space.
+        index: The lines of earlier deliveries, which keep their owners. By default one for this call alone.
     """
+    is_temporary = index is None
     index = index or LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "lines"))
     doc_id = F.col("doc_id")
     with workspace() as hold:
@@ -165,4 +177,7 @@ def drop_repeated_lines(
         ]
         by_text = _union(repeats or [lines]).groupBy("doc_id", "text_hash")
         dropped = store(by_text.agg(F.collect_set("line_no").alias("line_nos")))
+    if is_temporary:
+        index.clear()
+    index.free_unused_runs()
     return attach(docs, dropped, {"doc_id": doc_id, "text_hash": F.xxhash64("text")}, _without_lines)

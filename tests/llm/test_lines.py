@@ -60,3 +60,17 @@ def test_runs_are_sorted_compacted_by_level_and_remembered(spark, tmp_path):
         hashes = pq.read_table(path)["line_hash"].to_pylist()
         assert hashes == sorted(set(hashes))
     assert spark.sql("SHOW TABLES LIKE 'line_run_*'").isEmpty()
+
+
+def test_merged_runs_are_deleted_only_by_their_writer(spark, tmp_path):
+    def deliver(rows):
+        index = LineIndex(spark, tmp_path, buckets=2, fan_out=2)
+        kept = drop_repeated_lines(documents(spark, rows), index, batches=4).collect()
+        return kept, set(index.levels), {path.name for path in tmp_path.glob("run-*")}
+
+    rows = [(number, f"a line that all share\nthe line of number {number}") for number in range(10)]
+    first, first_runs, on_disk = deliver(rows[:9])
+    assert len(first_runs) == 3 and on_disk == first_runs
+    second, second_runs, on_disk = deliver(rows[9:])
+    assert first_runs.isdisjoint(second_runs) and on_disk == first_runs | second_runs
+    assert sorted(map(tuple, first + second)) == list(brute_force(rows))
