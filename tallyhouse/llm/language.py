@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import text_of, use_small_batches, with_fields
+from tallyhouse.runtime import local_frame
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -133,6 +134,16 @@ class LanguageProfiles:
         sums = table["sum"].to_numpy().reshape(-1, dimensions)
         return cls(table["lang"].to_pylist()[::dimensions], sums / np.linalg.norm(sums, axis=1, keepdims=True))
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The profiles as a table to store, with one row per language."""
+        return local_frame(spark, zip(self.languages, self.prototypes), "lang string, prototype array<double>")
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> LanguageProfiles:
+        rows = sorted(stored.select("lang", "prototype").collect())
+        prototypes = np.array([row.prototype for row in rows]) if rows else np.empty((0, DIMENSIONS))
+        return cls([row.lang for row in rows], prototypes)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, and as its ``score`` the cosine with that language, cut off below at 0.
 

@@ -10,16 +10,17 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import text_of, use_small_batches, workspace
+from tallyhouse.runtime import local_frame
 
 FEATURES = 512
 RIDGE = 0.1
@@ -27,6 +28,10 @@ THRESHOLD = 0.3
 
 _SCORE_STEPS = 500
 _ROWS_PER_STEP = 2048
+_STORED_MODEL = (
+    "centre array<double>, frequencies array<array<double>>, phases array<double>, weights array<double>, "
+    "base_rate double, raw_scores array<double>, probabilities array<double>, blank_score double"
+)
 
 # Kinds of bytes whose shares of a text are measured. Characters beyond ASCII are in none of them.
 _SENTENCE_MARKS = ".,;:'\"-?()"
@@ -209,6 +214,16 @@ class QualityModel:
             curve = _calibration_curve(examples, score_left_out("statistics", "label"))
         return cls(features, weights, base_rate, *curve, blank_rate or 0.0)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as one row to store."""
+        features, *fitted = astuple(self)
+        return local_frame(spark, [[np.asarray(part).tolist() for part in (*features, *fitted)]], _STORED_MODEL)
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> QualityModel:
+        centre, frequencies, phases, *fitted = (np.array(part) if np.ndim(part) else part for part in stored.first())
+        return cls(FourierFeatures(centre, frequencies, phases), *fitted)
+
     def classify(self, measured: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add to measured documents a ``score`` from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 

@@ -7,6 +7,7 @@ documents merge into exactly the best of all.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.duplex import duplex
@@ -24,6 +25,7 @@ from tallyhouse.llm.arrays import run_starts
 from tallyhouse.llm.frames import store, text_of, use_small_batches, workspace
 from tallyhouse.llm.wand import BlockMaxIndex, TopK
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.sources.files import Files
 
 K1 = 1.2
 B = 0.75
@@ -146,6 +148,19 @@ class SearchIndex:
         documents, words = shards.select(F.explode("lengths").alias("words")).agg(F.count("*"), F.sum("words")).first()
         return cls(shards, frequencies, documents, words / documents if words else 1.0)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a folder that holds none yet. The statistics come last, and mark it as complete."""
+        self.shards.write.parquet(f"{folder}/shards", compression="zstd")
+        self.frequencies.write.parquet(f"{folder}/frequencies", compression="zstd")
+        statistics = json.dumps({"documents": self.documents, "mean_length": self.mean_length})
+        Files(self.shards.sparkSession).publish_text(f"{folder}/statistics.json", statistics)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SearchIndex:
+        """Open an index that :meth:`save` wrote."""
+        statistics = json.loads(Files(spark).read_text(f"{folder}/statistics.json"))
+        return cls(spark.read.parquet(f"{folder}/shards"), spark.read.parquet(f"{folder}/frequencies"), **statistics)
+
     def search(
         self, queries: DataFrame, k: int = TOP, k1: float = K1, b: float = B, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:

@@ -92,3 +92,17 @@ def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_languag
     untaught = LanguageProfiles.fit(local_frame(spark, [], "lang string, text string"))
     assert [row.lang_pred for row in untaught.predict(documents(spark, ["a"])).collect()] == ["und"]
     assert profiles.predict(documents(spark, [])).collect() == []
+
+
+def test_stored_models_predict_as_the_fitted_ones(spark, tmp_path):
+    def reloaded(model):
+        path = str(tmp_path / type(model).__name__)
+        model.to_frame(spark).write.parquet(path)
+        return type(model).from_frame(spark.read.parquet(path))
+
+    rows = [(prose(n, 30), "th", 1) if n % 2 else (prose(n, 30, "xyz$"), "xy", 0) for n in range(40)]
+    docs = local_frame(spark, [*rows, (None, None, None)], "text string, lang string, label int")
+    measured = measure_documents(docs)
+    model, profiles = QualityModel.fit(measured, count=32), LanguageProfiles.fit(docs, 256)
+    assert reloaded(model).classify(measured).collect() == model.classify(measured).collect()
+    assert reloaded(profiles).predict(docs).collect() == profiles.predict(docs).collect()

@@ -61,3 +61,10 @@ def test_shards_and_query_blocks_merge_into_the_exact_ranking(spark):
 def test_indexes_and_shards_without_terms(spark, texts, hits):
     docs = documents(spark, texts).repartitionByRange(3, "doc_id")
     assert SearchIndex.build(docs).search(documents(spark, ["word"]).toDF("query_id", "text")).count() == hits
+
+
+def test_a_saved_index_answers_in_another_session(spark, tmp_path):
+    rows, later = [(seed, prose(seed, 5 + seed)) for seed in range(40)], spark.newSession()
+    SearchIndex.build(documents(spark, rows)).save(str(tmp_path))
+    hits = SearchIndex.load(later, str(tmp_path)).search(documents(later, rows[::9]).toDF("query_id", "text"), k=3)
+    assert_same_rows(hits, list(brute_force(rows, rows[::9], 3)))
