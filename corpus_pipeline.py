@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import store
+from tallyhouse.llm.frames import freeing_shuffles
 from tallyhouse.llm.lines import drop_repeated_lines
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.passages import drop_repeated_passages
@@ -17,6 +17,8 @@ from tallyhouse.llm.quality import QualityModel, measure_documents
 from tallyhouse.llm.queries import quality_labels, read_table, vocabulary_path
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.runtime import scratch_folder, scratch_scope
+from tallyhouse.sources.files import Files, new_folder
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -73,8 +75,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``, storing each result as Parquet. No documents, no pieces."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` in ``sf_dir``, storing each result as Parquet. No documents, no pieces.
+
+    Once a stage's result is written, its working tables and the result before it are freed. So the shared folder holds
+    at most two versions of the corpus beside one stage's working tables, and in the end only the pieces.
+    """
+    docs, folder, previous = read_table(spark, sf_dir), scratch_folder(spark, "pipeline"), None
+    for name, stage in STAGES:
+        with new_folder(folder, name) as output, scratch_scope():
+            result, path = stage(spark, docs, sf_dir), f"{folder}/{output}"
+            with freeing_shuffles(spark):
+                result.write.parquet(path, compression="zstd")
+        if previous:
+            Files(spark).delete_own(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(path), path
     return docs
