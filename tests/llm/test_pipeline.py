@@ -1,9 +1,11 @@
 """The pipeline's stages on a data set with made-up documents planted in it."""
 
+from pathlib import Path
+
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.llm.frames import store
-from tallyhouse.runtime import local_frame
+from tallyhouse.runtime import local_frame, shared_folder
 from tests.llm.corpus import prose, with_clashes
 
 
@@ -45,3 +47,13 @@ def test_empty_tables_give_no_pieces(spark, tiny_data, tmp_path):
     for table in ("documents", "labels"):
         queries.read_table(spark, tiny_data, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_leaves_only_its_pieces_in_the_shared_folder(spark, tiny_data):
+    def tables():
+        return {path.parent for path in Path(shared_folder(spark)).rglob("*.parquet")}
+
+    before = tables()
+    pieces = corpus_pipeline.run(spark, tiny_data).collect()
+    assert [table.name.split("-")[0] for table in tables() - before] == ["packing"]
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0) > 0
