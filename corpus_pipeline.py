@@ -20,6 +20,8 @@ from tallyhouse.operators.joins import join_lookup
 from tallyhouse.runtime import scratch_folder, scratch_scope
 from tallyhouse.sources.files import Files, new_folder
 
+MIN_PASSAGE_WORDS = 51
+
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with the other columns set aside where no operator's result can replace them."""
@@ -55,8 +57,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that occur twice. Every row stays, and a null text becomes empty."""
-    kept = drop_repeated_passages(_wrapped(docs), whole_characters=True)
+    """Cut out all passages of 400 bytes, or of over 50 words, that occur twice.
+
+    Every row stays, and a null text becomes empty.
+    """
+    kept = drop_repeated_passages(_wrapped(docs), whole_characters=True, min_words=MIN_PASSAGE_WORDS)
     return _unwrapped(kept, docs, F.col("kept").cast("string"))
 
 

@@ -5,6 +5,8 @@ Equal windows have equal anchors, so sharding by anchor loses no match. Consecut
 *segment*. A segment whose anchor occurs nowhere else can hold no repeat and is never shuffled; of identical segments,
 one stands for all. The segments of a very common anchor are cut again under longer anchors, the last of which is the
 window itself, so no shard outgrows a task however many documents share a passage.
+
+Windows of words are found in the same way, with a word in the place of each byte. Positions are always in bytes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.duplex import duplex, duplex_udf
-from tallyhouse.llm.arrays import offsets_of, run_starts, unpack_binary
+from tallyhouse.llm.arrays import offsets_of, pack_binary, run_starts, unpack_binary
 from tallyhouse.llm.frames import Store, attach, store, use_small_batches, workspace
 from tallyhouse.llm.induced_sort import Spill, sort_suffixes
 
@@ -51,8 +53,11 @@ class Segmenter:
 
     def cut(self, data: bytes) -> Iterator[tuple[int, int, int, bool]]:
         """The start, length and anchor of each segment, and whether that anchor occurs again close by."""
-        for at in range(0, len(data) - self._window + 1, _WINDOWS_PER_STEP):
-            hashes = self._hashes(np.frombuffer(data[at : at + _WINDOWS_PER_STEP + self._window - 1], np.uint8))
+        return self._cut_symbols(np.frombuffer(data, np.uint8))
+
+    def _cut_symbols(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
+        for at in range(0, len(symbols) - self._window + 1, _WINDOWS_PER_STEP):
+            hashes = self._hashes(symbols[at : at + _WINDOWS_PER_STEP + self._window - 1])
             lowest, covered = hashes, 1
             while covered < self._choices:
                 shift = min(covered, self._choices - covered)
@@ -76,11 +81,32 @@ class Segmenter:
         return (scaled * self._inverses[: len(scaled)]).view(np.int64)
 
 
-def _cut_pieces(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+class WordSegmenter(Segmenter):
+    """A segmenter whose windows and anchors are counted in words. Each segment starts and ends with a word."""
+
+    def cut(self, data: bytes) -> Iterator[tuple[int, int, int, bool]]:
+        starts, stops = _word_bounds(_in_word(np.frombuffer(data, np.uint8)))
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, data.split()), np.uint64, len(starts))
+        for first, count, anchor, again in self._cut_symbols(words):
+            yield int(starts[first]), int(stops[first + count - 1] - starts[first]), anchor, again
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
+def _word_bounds(in_word: np.ndarray, offsets: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and stops, in texts that are concatenated at ``offsets``."""
+    joined = np.concatenate(([False], in_word[:-1] & in_word[1:], [False]))[: len(in_word) + 1]
+    joined[offsets] = False
+    return (in_word & ~joined[:-1]).nonzero()[0], (in_word & ~joined[1:]).nonzero()[0] + 1
+
+
+def _cut_pieces(pieces: DataFrame, window: int, anchor_length: int, by_words: bool) -> DataFrame:
     """Where the segments of each ``piece`` of ``data`` lie. A segment is known by a 128-bit hash of its bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(window, anchor_bytes)
+        segmenter = (WordSegmenter if by_words else Segmenter)(window, anchor_length)
         types = pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()
         for batch in batches:
             rows = [
@@ -109,7 +135,7 @@ def _number_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Itera
         total, last_anchor, last_shard = total + offsets[-1], anchors[-1], shards[-1]
 
 
-def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     """The byte ranges of a shard's segments that repeated windows cover."""
     spill, labels = Spill(), []
 
@@ -121,8 +147,14 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterato
 
     text = spill.concatenate(contents())
     segments, has_copies, lengths = map(np.concatenate, zip(*labels))
-    offsets = offsets_of(lengths)
-    suffixes, shared = sort_suffixes(text, 256, window, spill)
+    offsets = byte_offsets = offsets_of(lengths)
+    alphabet = 256
+    if by_words:
+        in_word = _in_word(text)
+        word_starts, word_stops = _word_bounds(in_word, offsets)
+        words = pack_binary(text[in_word], offsets_of(word_stops - word_starts)).dictionary_encode()
+        text, alphabet, offsets = words.indices.to_numpy(), len(words.dictionary), word_starts.searchsorted(offsets)
+    suffixes, shared = sort_suffixes(text, alphabet, window, spill)
 
     # How often the window at each position is known to occur: once, twice or more, or never, as it leaves its segment.
     seen = spill.zeros(len(text), np.uint8)
@@ -142,14 +174,17 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int) -> Iterato
     for block in spill.blocks(len(text)):
         edges = np.diff(seen[block] == 2, prepend=False, append=False).nonzero()[0] + block.start
         which = offsets.searchsorted(edges[::2], "right") - 1
-        first, stop = edges[::2] - offsets[which], edges[1::2] + window - 1 - offsets[which]
+        first, stop = edges[::2], edges[1::2] + window - 1
+        if by_words:
+            first, stop = word_starts[first], word_stops[stop - 1]
+        first, stop = first - byte_offsets[which], stop - byte_offsets[which]
         yield pa.record_batch({"segment": pa.array(segments[which], pa.binary()), "first": first, "stop": stop})
 
 
-def _sort_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _sort_shards(segments: DataFrame, window: int, by_words: bool, shard_bytes: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shard in groupby(_number_shards(batches, shard_bytes), itemgetter(0)):
-            yield from _repeats_in_shard(map(itemgetter(1), shard), window)
+            yield from _repeats_in_shard(map(itemgetter(1), shard), window, by_words)
 
     # Sorting costs far more than reading, so the number is given, lest Spark merge partitions by their size.
     partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -160,14 +195,15 @@ def _sort_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFram
 @dataclass(frozen=True)
 class _Search:
     window: int
+    by_words: bool
     shard_bytes: int
     max_group: int
     hold: Store
 
     def repeats(self, pieces: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """The ranges (``piece``, ``first``, ``stop``) that windows occurring twice among ``pieces`` cover."""
-        anchor_bytes, *longer = anchor_lengths
-        places = self._shared_segments(pieces, anchor_bytes, may_cut_again=bool(longer))
+        anchor_length, *longer = anchor_lengths
+        places = self._shared_segments(pieces, anchor_length, may_cut_again=bool(longer))
         to_sort = places.where(~F.col("all_copies"))
 
         example = F.min(F.struct("piece", "start", "length")).alias("example")
@@ -176,7 +212,7 @@ class _Search:
         fetched = pieces.join(wanted.hint("merge"), F.col("piece") == F.col("example.piece"))
         distinct = self.hold(fetched.select("segment", "anchor", "is_common", "copies", content))
 
-        spans = _sort_shards(distinct.where(~F.col("is_common")), self.window, self.shard_bytes)
+        spans = _sort_shards(distinct.where(~F.col("is_common")), self.window, self.by_words, self.shard_bytes)
         common = distinct.where("is_common")
         if not common.isEmpty():
             parts = self.repeats(common.select(F.col("segment").alias("piece"), "data"), longer)
@@ -188,11 +224,11 @@ class _Search:
         partly = to_sort.join(covered, "segment").selectExpr("piece", "start + first AS first", "start + stop AS stop")
         return partly.union(places.where("all_copies").selectExpr("piece", "start", "start + length"))
 
-    def _shared_segments(self, pieces: DataFrame, anchor_bytes: int, may_cut_again: bool) -> DataFrame:
+    def _shared_segments(self, pieces: DataFrame, anchor_length: int, may_cut_again: bool) -> DataFrame:
         """The segments whose anchor occurs twice, and whether it ``is_common`` or its segments are ``all_copies``."""
         size, content = F.sum("occurrences"), F.xxhash64("segment")
         with workspace() as hold:
-            segments = hold(_cut_pieces(pieces, self.window, anchor_bytes))
+            segments = hold(_cut_pieces(pieces, self.window, anchor_length, self.by_words))
             anchors = segments.groupBy("anchor").agg(
                 size.alias("size"),
                 ((size > self.max_group) & F.lit(may_cut_again)).alias("is_common"),
@@ -201,6 +237,10 @@ class _Search:
             return self.hold(segments.join(hold(anchors.where("size > 1").drop("size")), "anchor").drop("occurrences"))
 
 
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({window // 2, window + 1 - math.isqrt(window), window})
+
+
 def _remove(data: bytes, found: list[dict] | None, whole_characters: bool) -> tuple:
     spans: list[tuple[int, int]] = []
     for start, stop in map(itemgetter("first", "stop"), found or ()):
@@ -223,6 +263,7 @@ def drop_repeated_passages(
     whole_characters: bool = False,
     shard_bytes: int = SHARD_BYTES,
     max_group: int = MAX_GROUP,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts elsewhere, in any text or the same one.
 
@@ -238,17 +279,23 @@ def drop_repeated_passages(
         shard_bytes: The text under one suffix array. It takes about 20 times as much of a task's spill space.
         max_group: The most occurrences of an anchor that are sorted together. Like ``shard_bytes``, it has no
             bearing on the result.
+        min_words: Also remove each run of so many words that occurs twice, however few bytes it has, from its first
+            word to its last. Any ASCII white space parts words, and the occurrences may differ in it.
     """
     if not 2 <= min_bytes < 2**16 - 1:
         raise ValueError("The minimum length must be from 2 to 65,534 bytes")
+    if min_words is not None and not 2 <= min_words < 2**16 - 1:
+        raise ValueError("The minimum length must be from 2 to 65,534 words")
     use_small_batches(docs.sparkSession)
-    anchor_lengths = sorted({min_bytes // 2, min_bytes + 1 - math.isqrt(min_bytes), min_bytes})
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     piece = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
 
     with workspace() as hold:
-        search = _Search(min_bytes, shard_bytes, max_group, hold)
-        spans = search.repeats(docs.select(piece.alias("piece"), data.alias("data")), anchor_lengths)
+        pieces = docs.select(piece.alias("piece"), data.alias("data"))
+        spans = _Search(min_bytes, False, shard_bytes, max_group, hold).repeats(pieces, _anchor_lengths(min_bytes))
+        if min_words is not None:
+            search = _Search(min_words, True, shard_bytes, max_group, hold)
+            spans = spans.union(search.repeats(pieces, _anchor_lengths(min_words)))
         found = store(spans.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("spans")))
 
     @duplex_udf(_REMOVAL)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter
 from itertools import groupby, pairwise
@@ -85,6 +86,47 @@ def test_common_anchors_and_small_shards_change_nothing(spark):
     assert_like_brute_force(drop_repeated_passages(documents(spark, texts), 20, False, 500, 2).collect(), 20)
 
 
+def assert_like_brute_force_with_words(found, size, count):
+    def windows(text):
+        yield from ((text[at : at + size], at, at + size) for at in range(len(text) - size + 1))
+        words, bounds = text.split(), [word.span() for word in re.finditer(rb"\S+", text)]
+        for at in range(len(words) - count + 1):
+            yield tuple(words[at : at + count]), bounds[at][0], bounds[at + count - 1][1]
+
+    texts = [(row.text or "").encode() for row in found]
+    counts = Counter(content for text in texts for content, _, _ in windows(text))
+    for row, text in zip(found, texts):
+        removed = np.zeros(len(text), bool)
+        for content, start, stop in windows(text):
+            if counts[content] > 1:
+                removed[start:stop] = True
+        assert row.kept == np.frombuffer(text, np.uint8)[~removed].tobytes()
+        runs = sum(is_removed for is_removed, _ in groupby(removed))
+        assert (row.n_bytes, row.n_removed, len(row.spans)) == (len(text), removed.sum(), runs)
+
+
+def test_passages_of_enough_words_or_enough_bytes_go(spark):
+    passage, almost, wide = prose(1, 51, "abcdefg"), prose(2, 50, "abcdefg"), prose(3, 40, ["wide", "words", "é中文"])
+    rows = [f"{prose(seed, 40)} {passage} {prose(-seed, 30, 'xyz')}" for seed in range(10, 20)]
+    rows += [f"< {almost} >", f"[ {almost} ]", f"< {wide} >", f"[ {wide} ]", passage.replace(" ", "\r\n\t", 7)]
+    rows += [f"{prose(4, 34_000, 'hijk')} {passage}", f"{prose(5, 55, 'lmn')} between {prose(5, 55, 'lmn')}"]
+    rows += [passage[:90], passage[90:], "o " * 51, "p " * 52, "q r " * 9000, " " * 399, *ODD_TEXTS]
+    rows += [(900, prose(6, 60, "stu")), (900, prose(6, 60, "stu")), (900, prose(7, 60, "stu")), (None, passage)]
+    found = drop_repeated_passages(documents(spark, rows), min_words=51).collect()
+    assert len(found) == len(rows)
+    assert_like_brute_force_with_words(found, 400, 51)
+
+
+def test_common_word_anchors_and_small_shards_change_nothing(spark):
+    draw = random.Random(3)
+    passage = prose(1, 16).split()
+    texts = [[*prose(n, n % 9).split(), *passage[: draw.randint(7, 16)], *prose(-n, n % 5).split()] for n in range(90)]
+    texts += [draw.choices(["x", "y", "xy"], k=70) for _ in range(30)]
+    texts = ["".join(word + draw.choice([" "] * 9 + ["\n", " \t"]) for word in words).rstrip() for words in texts]
+    found = drop_repeated_passages(documents(spark, texts), 400, False, 500, 2, min_words=10).collect()
+    assert_like_brute_force_with_words(found, 400, 10)
+
+
 def test_spans_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, ["1é-shared-é1", "2ĩ-shared-è2"])
     found = drop_repeated_passages(docs, 6, whole_characters=True).collect()

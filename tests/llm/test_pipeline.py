@@ -6,7 +6,7 @@ import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.llm.frames import store
 from tallyhouse.runtime import local_frame, shared_folder
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import documents, prose, with_clashes
 
 
 def article(seed, sentences=60):
@@ -43,6 +43,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, small_data):
     assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, small_data).collect()} == distinct.keys()
 
 
+def test_passages_of_over_50_words_go_even_if_shorter_than_400_bytes(spark, tiny_data):
+    over, fifty = prose(1, 51, "abcdefg"), prose(2, 50, "abcdefg")
+    assert len(over.encode()) < 400
+    texts = [f"one {over} two", f"three {over} four", f"five {fifty} six", f"seven {fifty} eight"]
+    found = corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), tiny_data).collect()
+    assert [row.text for row in sorted(found)] == ["one  two", "three  four", *texts[2:]]
+
+
 def test_empty_tables_give_no_pieces(spark, tiny_data, tmp_path):
     for table in ("documents", "labels"):
         queries.read_table(spark, tiny_data, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
