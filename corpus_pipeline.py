@@ -14,14 +14,12 @@ from tallyhouse.llm.lines import drop_repeated_lines
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.passages import drop_repeated_passages
 from tallyhouse.llm.quality import QualityModel, measure_documents
-from tallyhouse.llm.queries import quality_labels, read_table, vocabulary_path
+from tallyhouse.llm.queries import MIN_PASSAGE_WORDS, quality_labels, read_table, vocabulary_path
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.runtime import scratch_folder, scratch_scope
 from tallyhouse.sources.files import Files, new_folder
 
-MIN_PASSAGE_WORDS = 51
-
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with the other columns set aside where no operator's result can replace them."""

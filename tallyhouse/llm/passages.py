@@ -4,7 +4,8 @@ A *window* is a string of the minimum length, and its *anchor* the smallest hash
 Equal windows have equal anchors, so sharding by anchor loses no match. Consecutive windows with one anchor form a
 *segment*. A segment whose anchor occurs nowhere else can hold no repeat and is never shuffled; of identical segments,
 one stands for all. The segments of a very common anchor are cut again under longer anchors, the last of which is the
-window itself, so no shard outgrows a task however many documents share a passage.
+window itself, so no shard outgrows a task however many documents share a passage. Within a shard, longer anchors rule
+out further windows before the rest is sorted.
 
 Windows of words are found in the same way, with a word in the place of each byte. Positions are always in bytes.
 """
@@ -19,12 +20,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.duplex import duplex, duplex_udf
-from tallyhouse.llm.arrays import offsets_of, pack_binary, run_starts, unpack_binary
+from tallyhouse.llm.arrays import offsets_of, pack_binary, ranges, run_starts, unpack_binary
 from tallyhouse.llm.frames import Store, attach, store, use_small_batches, workspace
 from tallyhouse.llm.induced_sort import Spill, sort_suffixes
 
@@ -34,7 +36,8 @@ MAX_GROUP = 500
 
 _SEGMENTS = "piece binary, start int, length int, anchor bigint, occurrences int, segment binary"
 _SPANS = "segment binary, first bigint, stop bigint"
-_REMOVAL = "kept binary, spans array<struct<start: bigint, stop: bigint>>, n_bytes bigint, n_removed bigint"
+_RANGES = "array<struct<start: bigint, stop: bigint>>"
+_REMOVAL = f"kept binary, spans {_RANGES}, n_bytes bigint, n_removed bigint"
 
 _WINDOWS_PER_STEP = 1 << 15
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -51,27 +54,44 @@ class Segmenter:
         )
         self._powers *= np.uint64(_HASH_BASE)
 
-    def cut(self, data: bytes) -> Iterator[tuple[int, int, int, bool]]:
-        """The start, length and anchor of each segment, and whether that anchor occurs again close by."""
-        return self._cut_symbols(np.frombuffer(data, np.uint8))
-
-    def _cut_symbols(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
-        for at in range(0, len(symbols) - self._window + 1, _WINDOWS_PER_STEP):
-            hashes = self._hashes(symbols[at : at + _WINDOWS_PER_STEP + self._window - 1])
-            lowest, covered = hashes, 1
-            while covered < self._choices:
-                shift = min(covered, self._choices - covered)
-                lowest, covered = np.minimum(lowest[:-shift], lowest[shift:]), covered + shift
-
-            starts = run_starts(lowest)
-            anchors = lowest[starts]
-            small = np.sort(hashes[hashes <= anchors.max()])
-            recurs = small.searchsorted(anchors, "right") - small.searchsorted(anchors) > 1
-            runs = zip(pairwise([*starts.tolist(), len(lowest)]), anchors.tolist(), recurs.tolist())
-            for (first, stop), anchor, again in runs:
-                # Only periodic text keeps an anchor for more windows than one window has choices.
-                for start in range(first, stop, self._choices):
-                    yield at + start, min(stop - start, self._choices) + self._window - 1, anchor, again
+    def cut(self, data: bytes | np.ndarray, offsets: np.ndarray | None = None) -> np.ndarray:
+        """A row per segment: its start, length and anchor, and whether that anchor occurs again close by.
+
+        With ``offsets``, ``data`` is several texts that are concatenated there, and no segment leaves its text.
+        """
+        return self._cut_texts(np.frombuffer(data, np.uint8), np.array([0, len(data)]) if offsets is None else offsets)
+
+    def _cut_texts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        steps, at = [np.empty((0, 4), np.int64)], 0
+        while at + self._window <= len(symbols):
+            # A step ends with a text where it can, so that equal texts are cut alike whatever their neighbours.
+            reach = at + _WINDOWS_PER_STEP + self._window - 1
+            ends = offsets[slice(*offsets.searchsorted([at, reach], "right"))]
+            ends, following = (ends, ends[-1]) if len(ends) else (np.array([reach]), at + _WINDOWS_PER_STEP)
+            if at + self._window <= ends[-1]:
+                steps.append(self._cut_step(symbols[at : ends[-1]], ends - at) + [at, 0, 0, 0])
+            at = following
+        return np.concatenate(steps)
+
+    def _cut_step(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = self._hashes(symbols)
+        lowest, covered = hashes, 1
+        while covered < self._choices:
+            shift = min(covered, self._choices - covered)
+            lowest, covered = np.minimum(lowest[:-shift], lowest[shift:]), covered + shift
+
+        firsts = np.union1d(run_starts(lowest), ends[ends < len(lowest)])
+        text_stops = ends[ends.searchsorted(firsts, "right")] - self._window + 1
+        stops = np.minimum(np.append(firsts[1:], len(lowest)), text_stops)
+        # Only periodic text keeps an anchor for more windows than one window has choices.
+        parts = np.maximum((stops - firsts - 1) // self._choices + 1, 0)
+        starts = firsts.repeat(parts) + self._choices * ranges(np.zeros_like(parts), parts)
+        lengths = np.minimum(stops.repeat(parts) - starts, self._choices) + self._window - 1
+
+        anchors = lowest[starts]
+        small = np.sort(hashes[hashes <= lowest.max()])
+        recurs = small.searchsorted(anchors, "right") - small.searchsorted(anchors) > 1
+        return np.column_stack((starts, lengths, anchors, recurs))
 
     def _hashes(self, data: np.ndarray) -> np.ndarray:
         """A polynomial hash of the anchor-long string at each position. A collision only makes a group larger."""
@@ -84,11 +104,24 @@ class Segmenter:
 class WordSegmenter(Segmenter):
     """A segmenter whose windows and anchors are counted in words. Each segment starts and ends with a word."""
 
-    def cut(self, data: bytes) -> Iterator[tuple[int, int, int, bool]]:
-        starts, stops = _word_bounds(_in_word(np.frombuffer(data, np.uint8)))
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, data.split()), np.uint64, len(starts))
-        for first, count, anchor, again in self._cut_symbols(words):
-            yield int(starts[first]), int(stops[first + count - 1] - starts[first]), anchor, again
+    def _cut_texts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts, stops = _word_bounds(_in_word(symbols), offsets)
+        first, count, *rest = super()._cut_texts(_word_hashes(symbols, starts, stops), starts.searchsorted(offsets)).T
+        return np.column_stack((starts[first], stops[first + count - 1] - starts[first], *rest))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each whole word, summed over its parts of eight bytes. A collision only makes a group larger."""
+    parts = (stops - starts + 7) // 8
+    depth = 8 * ranges(np.zeros_like(parts), parts)
+    at = starts.repeat(parts) + depth
+    surplus = np.maximum(at + 8 - stops.repeat(parts), 0)
+    mixed = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))[at] << (8 * surplus).view(np.uint64)
+    mixed += (depth + surplus).view(np.uint64) * np.uint64(_HASH_BASE)
+    for _ in range(2):
+        mixed *= np.uint64(_HASH_BASE)
+        mixed ^= mixed >> np.uint64(32)
+    return np.add.reduceat(mixed, offsets_of(parts)[:-1])
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:
@@ -107,15 +140,15 @@ def _cut_pieces(pieces: DataFrame, window: int, anchor_length: int, by_words: bo
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = (WordSegmenter if by_words else Segmenter)(window, anchor_length)
-        types = pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()
+        types = pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()
         for batch in batches:
-            rows = [
-                (piece, start, length, anchor, 1 + again, xxhash.xxh3_128_digest(data[start : start + length]))
-                for piece, data in zip(batch["piece"].to_pylist(), batch["data"].to_pylist())
-                for start, length, anchor, again in segmenter.cut(data)
-            ]
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows), types)), _SEGMENTS.split()[::2])
+            data, offsets = unpack_binary(batch["data"])
+            start, length, anchor, again = segmenter.cut(data, offsets).T
+            if len(start):
+                rows, view = offsets.searchsorted(start, "right") - 1, memoryview(data)
+                hashes = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(start.tolist(), (start + length).tolist())]
+                columns = map(pa.array, (start - offsets[rows], length, anchor, 1 + again, hashes), types)
+                yield pa.record_batch([batch["piece"].take(rows), *columns], _SEGMENTS.split()[::2])
 
     return pieces.where(F.length("data") >= window).mapInArrow(duplex(cut), _SEGMENTS)
 
@@ -135,6 +168,22 @@ def _number_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Itera
         total, last_anchor, last_shard = total + offsets[-1], anchors[-1], shards[-1]
 
 
+def _worth_sorting(
+    text: np.ndarray, offsets: np.ndarray, has_copies: np.ndarray, window: int, by_words: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segments of a shard that may hold a repeat, and from where to where: a unique longer anchor rules one out."""
+    segmenter = (WordSegmenter if by_words else Segmenter)(window, _anchor_lengths(window)[-2])
+    start, length, anchor, again = segmenter.cut(text, offsets).T
+    _, group, sizes = np.unique(anchor, return_inverse=True, return_counts=True)
+    shared = sizes[group] + again > 1
+    owners = offsets.searchsorted(start[shared], "right") - 1
+    first, stop = np.where(has_copies, offsets[:-1], offsets[1:]), np.where(has_copies, offsets[1:], offsets[:-1])
+    np.minimum.at(first, owners, start[shared])
+    np.maximum.at(stop, owners, (start + length)[shared])
+    wanted = (first < stop).nonzero()[0]
+    return wanted, first[wanted], stop[wanted]
+
+
 def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int, by_words: bool) -> Iterator[pa.RecordBatch]:
     """The byte ranges of a shard's segments that repeated windows cover."""
     spill, labels = Spill(), []
@@ -147,13 +196,22 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int, by_words:
 
     text = spill.concatenate(contents())
     segments, has_copies, lengths = map(np.concatenate, zip(*labels))
-    offsets = byte_offsets = offsets_of(lengths)
+    offsets = offsets_of(lengths)
+    wanted, firsts, stops = _worth_sorting(text, offsets, has_copies, window, by_words)
+    if not len(wanted):
+        return
+    text = spill.concatenate([text[first:stop] for first, stop in zip(firsts.tolist(), stops.tolist())])
+    segments, has_copies, skipped = segments[wanted], has_copies[wanted], firsts - offsets[wanted]
+    offsets = offsets_of(stops - firsts)
+    origins = offsets[:-1] - skipped
     alphabet = 256
     if by_words:
         in_word = _in_word(text)
         word_starts, word_stops = _word_bounds(in_word, offsets)
         words = pack_binary(text[in_word], offsets_of(word_stops - word_starts)).dictionary_encode()
-        text, alphabet, offsets = words.indices.to_numpy(), len(words.dictionary), word_starts.searchsorted(offsets)
+        # Numbered by first appearance, new words would form ascending chains, which are induced one pop at a time.
+        ranks = pc.rank(words.dictionary).to_numpy().astype(np.int32) - 1
+        text, alphabet, offsets = ranks[words.indices.to_numpy()], len(ranks), word_starts.searchsorted(offsets)
     suffixes, shared = sort_suffixes(text, alphabet, window, spill)
 
     # How often the window at each position is known to occur: once, twice or more, or never, as it leaves its segment.
@@ -177,7 +235,7 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], window: int, by_words:
         first, stop = edges[::2], edges[1::2] + window - 1
         if by_words:
             first, stop = word_starts[first], word_stops[stop - 1]
-        first, stop = first - byte_offsets[which], stop - byte_offsets[which]
+        first, stop = first - origins[which], stop - origins[which]
         yield pa.record_batch({"segment": pa.array(segments[which], pa.binary()), "first": first, "stop": stop})
 
 
@@ -187,7 +245,11 @@ def _sort_shards(segments: DataFrame, window: int, by_words: bool, shard_bytes:
             yield from _repeats_in_shard(map(itemgetter(1), shard), window, by_words)
 
     # Sorting costs far more than reading, so the number is given, lest Spark merge partitions by their size.
-    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A small shard costs more for each byte, so the cores get no more tasks than it takes to hold the shards.
+    spark, total_bytes = segments.sparkSession, segments.agg(F.sum("length")).first()[0] or 1
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(total_bytes / (cores * shard_bytes))
+    partitions = min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     by_anchor = segments.select("anchor", "segment", "copies", "data").repartition(partitions, "anchor")
     return by_anchor.sortWithinPartitions("anchor").mapInArrow(find, _SPANS)
 
@@ -210,7 +272,7 @@ class _Search:
         wanted = to_sort.groupBy("segment", "anchor", "is_common").agg(F.count("*").alias("copies"), example)
         content = F.substring("data", F.col("example.start") + 1, F.col("example.length")).alias("data")
         fetched = pieces.join(wanted.hint("merge"), F.col("piece") == F.col("example.piece"))
-        distinct = self.hold(fetched.select("segment", "anchor", "is_common", "copies", content))
+        distinct = self.hold(fetched.select("segment", "anchor", "is_common", "copies", "example.length", content))
 
         spans = _sort_shards(distinct.where(~F.col("is_common")), self.window, self.by_words, self.shard_bytes)
         common = distinct.where("is_common")
@@ -241,9 +303,9 @@ def _anchor_lengths(window: int) -> list[int]:
     return sorted({window // 2, window + 1 - math.isqrt(window), window})
 
 
-def _remove(data: bytes, found: list[dict] | None, whole_characters: bool) -> tuple:
+def _maximal_spans(data: bytes, found: Iterable[dict], whole_characters: bool) -> list[tuple[int, int]]:
     spans: list[tuple[int, int]] = []
-    for start, stop in map(itemgetter("first", "stop"), found or ()):
+    for start, stop in map(itemgetter("first", "stop"), found):
         while whole_characters and start and data[start] >> 6 == 2:
             start -= 1
         while whole_characters and stop < len(data) and data[stop] >> 6 == 2:
@@ -252,9 +314,16 @@ def _remove(data: bytes, found: list[dict] | None, whole_characters: bool) -> tu
             spans[-1] = spans[-1][0], max(stop, spans[-1][1])
         else:
             spans.append((start, stop))
+    return spans
+
+
+def _remove(data: bytes, found: list[dict] | None, whole_characters: bool) -> dict:
+    spans = _maximal_spans(data, (span for span in found or () if not span["stays"]), whole_characters)
+    marked = _maximal_spans(data, (span for span in found or () if span["stays"]), whole_characters)
     edges = [0, *(edge for span in spans for edge in span), len(data)]
     kept = b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-    return kept, spans, len(data), len(data) - len(kept)
+    n_bytes = len(data)
+    return {"kept": kept, "spans": spans, "n_bytes": n_bytes, "n_removed": n_bytes - len(kept), "word_spans": marked}
 
 
 def drop_repeated_passages(
@@ -264,6 +333,7 @@ def drop_repeated_passages(
     shard_bytes: int = SHARD_BYTES,
     max_group: int = MAX_GROUP,
     min_words: int | None = None,
+    mark_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts elsewhere, in any text or the same one.
 
@@ -281,10 +351,12 @@ def drop_repeated_passages(
             bearing on the result.
         min_words: Also remove each run of so many words that occurs twice, however few bytes it has, from its first
             word to its last. Any ASCII white space parts words, and the occurrences may differ in it.
+        mark_words: Find runs of so many words as ``min_words`` does, but remove nothing for them. Adds ``word_spans``,
+            the maximal byte ranges of the input that they cover.
     """
     if not 2 <= min_bytes < 2**16 - 1:
         raise ValueError("The minimum length must be from 2 to 65,534 bytes")
-    if min_words is not None and not 2 <= min_words < 2**16 - 1:
+    if any(words is not None and not 2 <= words < 2**16 - 1 for words in (min_words, mark_words)):
         raise ValueError("The minimum length must be from 2 to 65,534 words")
     use_small_batches(docs.sparkSession)
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -292,16 +364,24 @@ def drop_repeated_passages(
 
     with workspace() as hold:
         pieces = docs.select(piece.alias("piece"), data.alias("data"))
-        spans = _Search(min_bytes, False, shard_bytes, max_group, hold).repeats(pieces, _anchor_lengths(min_bytes))
+
+        def repeats(window: int, by_words: bool, stays: bool = False) -> DataFrame:
+            covered = _Search(window, by_words, shard_bytes, max_group, hold).repeats(pieces, _anchor_lengths(window))
+            return covered.select("piece", F.struct("first", "stop", F.lit(stays).alias("stays")).alias("span"))
+
+        spans = repeats(min_bytes, by_words=False)
         if min_words is not None:
-            search = _Search(min_words, True, shard_bytes, max_group, hold)
-            spans = spans.union(search.repeats(pieces, _anchor_lengths(min_words)))
-        found = store(spans.groupBy("piece").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("spans")))
+            spans = spans.union(repeats(min_words, by_words=True))
+        if mark_words is not None:
+            spans = spans.union(repeats(mark_words, by_words=True, stays=True))
+        found = store(spans.groupBy("piece").agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
-    @duplex_udf(_REMOVAL)
+    @duplex_udf(_REMOVAL if mark_words is None else f"{_REMOVAL}, word_spans {_RANGES}")
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
         fields = {"kept": pa.binary(), "spans": pa.list_(span), "n_bytes": pa.int64(), "n_removed": pa.int64()}
+        if mark_words is not None:
+            fields["word_spans"] = pa.list_(span)
         for texts, spans in batches:
             rows = zip(texts.to_pylist(), spans.to_pylist())
             yield pa.array([_remove(text, its_spans, whole_characters) for text, its_spans in rows], pa.struct(fields))

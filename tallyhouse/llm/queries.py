@@ -23,6 +23,8 @@ from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.templates import extract_main_text
 from tallyhouse.sources.dataset import Dataset
 
+MIN_PASSAGE_WORDS = 51
+
 
 def read_table(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(Dataset(spark, sf_dir).path(table))
@@ -98,10 +100,22 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: how much of it lies in strings of 400 bytes that occur twice, and the digest of the rest."""
-    kept = drop_repeated_passages(read_table(spark, sf_dir))
-    n_spans = F.size("spans").cast("bigint").alias("n_spans")
-    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+    """Per document: how much of it lies in strings of 400 bytes that occur twice, and the digest of the rest.
+
+    A repeated passage of over 50 words may have fewer bytes, and then stays. The last two columns count the bytes and
+    the maximal spans that all such passages cover in the input, whether removed or not.
+    """
+    kept = drop_repeated_passages(read_table(spark, sf_dir), mark_words=MIN_PASSAGE_WORDS)
+    word_bytes = F.aggregate("word_spans", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        word_bytes.alias("n_repeated_word_bytes"),
+        F.size("word_spans").cast("bigint").alias("n_word_spans"),
+    )
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

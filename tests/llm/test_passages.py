@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.induced_sort import Spill, sort_suffixes
-from tallyhouse.llm.passages import Segmenter, drop_repeated_passages
+from tallyhouse.llm.passages import Segmenter, WordSegmenter, drop_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 REPETITIVE = st.lists(st.tuples(st.text("abc", min_size=1, max_size=4), st.integers(1, 12)), max_size=9).map(
@@ -52,6 +52,15 @@ def test_each_window_is_in_one_segment_and_equal_windows_share_their_anchor(text
     assert len({(text[at : at + 8], anchor) for at, anchor in windows}) == len({text[at : at + 8] for at, _ in windows})
 
 
+def test_texts_are_cut_together_as_they_are_alone():
+    texts = [prose(seed, 7 * seed) for seed in range(120)] + [prose(1, 40_000), "ab " * 900, *ODD_TEXTS, prose(2, 99)]
+    texts = [(text or "").encode() for text in texts]
+    offsets = np.cumsum([0, *map(len, texts)])
+    for segmenter in Segmenter(400, 200), WordSegmenter(51, 25):
+        alone = np.concatenate([segmenter.cut(text)[:, :3] + [at, 0, 0] for at, text in zip(offsets, texts)])
+        assert segmenter.cut(b"".join(texts), offsets)[:, :3].tolist() == alone.tolist()
+
+
 def assert_like_brute_force(found, size):
     texts = [(row.text or "").encode() for row in found]
     counts = Counter(text[at : at + size] for text in texts for at in range(len(text) - size + 1))
@@ -127,6 +136,25 @@ def test_common_word_anchors_and_small_shards_change_nothing(spark):
     assert_like_brute_force_with_words(found, 400, 10)
 
 
+def test_marked_word_runs_are_located_and_stay(spark):
+    passage = prose(1, 12)
+    rows = [f"{prose(seed, 5, 'abc')} {passage} {prose(-seed, 5, 'xyz')}" for seed in range(2, 8)]
+    rows += [f"{passage} and {passage}", passage.replace(" ", "\r\n", 3), (None, passage), "o " * 10, "p " * 11]
+    rows += [(900, prose(8, 100)), (900, prose(8, 100)), "z" * 401, *ODD_TEXTS]
+    found = drop_repeated_passages(documents(spark, rows), mark_words=10).collect()
+    assert len(found) == len(rows)
+    assert_like_brute_force(found, 400)
+
+    texts = [(row.text or "").encode() for row in found]
+    runs = [[tuple(words[at : at + 10]) for at in range(len(words) - 9)] for words in map(bytes.split, texts)]
+    counts = Counter(run for its_runs in runs for run in its_runs)
+    for row, text, its_runs in zip(found, texts, runs):
+        words, covered = list(re.finditer(rb"\S+", text)), np.zeros(len(text), bool)
+        for at, run in enumerate(its_runs):
+            covered[words[at].start() : words[at + 9].end()] |= counts[run] > 1
+        assert row.word_spans == [span.span() for span in re.finditer(b"\x01+", covered.tobytes())]
+
+
 def test_spans_can_be_widened_to_whole_characters(spark):
     docs = documents(spark, ["1é-shared-é1", "2ĩ-shared-è2"])
     found = drop_repeated_passages(docs, 6, whole_characters=True).collect()

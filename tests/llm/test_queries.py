@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries, queries_sql
 from tests.llm import test_search, test_simhash
+from tests.llm.corpus import documents, prose
 from tests.support.compare import assert_same_rows, duckdb_over
 
 
@@ -50,10 +51,32 @@ def test_passage_dedup_empties_copies_and_leaves_other_digests(spark, tiny_data,
     for row in queries.passage_dedup(spark, tiny_data).collect():
         content = texts[row.doc_id].encode()
         if len(content) >= 400 and list(texts.values()).count(texts[row.doc_id]) > 1:
-            assert row[1:] == (len(content), len(content), 1, sha256(b""))
+            word_counts = (len(content.strip()), 1) if len(content.split()) > 50 else (0, 0)
+            assert row[1:] == (len(content), len(content), 1, sha256(b""), *word_counts)
         assert (row.kept_sha256 == sha256(content)) == (row.n_removed == 0)
 
 
+def test_passage_dedup_counts_runs_of_over_50_words_that_are_too_short_to_remove(spark, tmp_path):
+    short, almost, long = prose(1, 51, "abcdefg"), prose(2, 50, "abcdefg"), prose(3, 200, "abcdefg")
+    assert len(short) < 400 < len(long)
+    cases = [
+        (f"< {short} >", f"< {short} >", 0, len(short), 1),
+        (f"[ {short} | {long} ]", f"[ {short} |]", 1, len(short) + len(long), 2),
+        (f"( {long} )", "()", 1, len(long), 1),
+        (f"< {almost} >", f"< {almost} >", 0, 0, 0),
+        (f"[ {almost} ]", f"[ {almost} ]", 0, 0, 0),
+        ("", "", 0, 0, 0),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, len(text), len(text) - len(kept), n_spans, sha256(kept.encode()), *word_counts)
+        for doc_id, (text, kept, n_spans, *word_counts) in enumerate(cases)
+    ]
+    found = queries.passage_dedup(spark, str(tmp_path))
+    assert found.columns[5:] == ["n_repeated_word_bytes", "n_word_spans"]
+    assert_same_rows(found, expected)
+
+
 def test_packing(spark, tiny_data, token_ids):
     pieces = queries.packing(spark, tiny_data).collect()
     assert sum(piece.length for piece in pieces) == sum(len(ids) + 1 for ids in token_ids.values())
