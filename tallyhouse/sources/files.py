warehouse_plain_parquet: stop rewriting each table for its plain copy

Symptom: Every write of a table with a plain Parquet copy was read back, labelled row by row with a regex and SHA-1, sorted and encoded again.
Evidence: On 0.08 GB of input these 22 copy jobs read 14.7 million of 55.3 million rows and included the four costliest stages.
Fix: Hard-link freshly written Parquet files into the copy. Without hard links (HDFS, object stores), or for CSV and custom write options, Spark still writes it, for a single folder now without label or sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1946 -> 1152 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 5.10 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 9382 -> 3945 s, shuffle 21.37 -> 21.37 GB, spill 6.04 -> 0.00 GB, read 52.99 -> 34.25 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 2376 -> 1100 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 5.16 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -85,6 +86,23 @@ class Files:
         copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
         copy(*self.locate(source), *self.locate(target), False, self._conf)
 
+    def link_files(self, source: str, target: str) -> bool:
+        """Fill the new folder ``target`` with hard links to the files of ``source``. No content is read.
+
+        Returns false where the storage has no hard links, as on HDFS and object stores. ``target`` is then of no use.
+        """
+        folders = [system.makeQualified(location).toUri() for system, location in map(self.locate, (source, target))]
+        if any(folder.getScheme() != "file" for folder in folders):
+            return False
+        originals, links = (Path(folder.getPath()) for folder in folders)
+        try:
+            links.mkdir(parents=True)
+            for file in originals.iterdir():
+                (links / file.name).hardlink_to(file)
+        except OSError:
+            return False
+        return True
+
     def delete_own(self, folder: str) -> tuple[int, int]:
         """Delete one of :data:`OWN_FOLDERS`, and return how many files and bytes it held."""
         if folder not in OWN_FOLDERS:

@@ -1,14 +1,15 @@
 """A table's current rows as ordinary Parquet at a fixed location, for tools that know nothing of versions.
 
 The copy in ``<table>/current`` has one partition ``slice`` for each folder of the current version, so a merge copies
-only the folders that it wrote. A reader should not open it while a job is writing the table.
+only the folders that it wrote. Where the storage has hard links, a slice shares the files of its folder, so other tools
+must not change them in place. A reader should not open the copy while a job is writing the table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,17 @@ _FOLDER_OF_FILE = r"(data-[0-9a-f]{32}(/\w+=-?\d+)?)/[^/]+$"
 
 
 def refresh_plain_copy(
-    files: Files, table_path: str, folders: Sequence[str], scan: Callable[[list[str]], DataFrame]
+    files: Files,
+    table_path: str,
+    folders: Sequence[str],
+    scan: Callable[[list[str]], DataFrame],
+    already_plain: Collection[str] = (),
 ) -> None:
-    """Make the plain copy hold just the rows of ``folders``, whatever an earlier, stopped attempt left in it."""
+    """Make the plain copy hold just the rows of ``folders``, whatever an earlier, stopped attempt left in it.
+
+    Args:
+        already_plain: The folders that hold ordinary Parquet with all the table's columns, and so can be linked.
+    """
     location, no_rows = f"{table_path}/{PLAIN_FOLDER}", scan([])
     # A slice is named after its folder and the table's columns, so all are written anew when a column is added.
     columns = str(no_rows.dtypes)
@@ -33,19 +42,33 @@ def refresh_plain_copy(
     missing = slices.keys() - present
 
     with new_folder(table_path, "data") as draft_name:
-        draft = f"{table_path}/{draft_name}"
-        if missing and folders:
-            folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
-            label = F.concat(F.lit("s"), F.sha1(F.concat(folder, F.lit(columns))))
-            rows = scan([slices[name] for name in missing]).withColumn("slice", label)
-            rows.write.parquet(draft, partitionBy="slice")
+        links, copies = f"{table_path}/{draft_name}/links", f"{table_path}/{draft_name}/copies"
+        linked = set()
+        for name in missing:
+            if slices[name] in already_plain and files.link_files(f"{table_path}/{slices[name]}", f"{links}/{name}"):
+                linked.add(name)
+        if folders and missing - linked:
+            _copy_slices({name: slices[name] for name in missing - linked}, columns, scan, copies)
         for name in present - slices.keys():
             retired = f"{table_path}/data-{uuid.uuid4().hex}"
             files.move(f"{location}/{name}", retired)
             if f"{location}/{name}" in OWN_FOLDERS:
                 OWN_FOLDERS.add(retired)
         for name in missing:
-            if not files.exists(f"{draft}/{name}"):
-                no_rows.write.parquet(f"{draft}/{name}")
-            files.move(f"{draft}/{name}", f"{location}/{name}")
+            draft = f"{links if name in linked else copies}/{name}"
+            if not files.exists(draft):
+                no_rows.write.parquet(draft)
+            files.move(draft, f"{location}/{name}")
             OWN_FOLDERS.add(f"{location}/{name}")
+
+
+def _copy_slices(slices: Mapping[str, str], columns: str, scan: Callable[[list[str]], DataFrame], target: str) -> None:
+    """Write each slice's folder to ``<target>/<slice>``. Only rows of several folders are labelled and sorted."""
+    rows = scan(list(slices.values()))
+    if len(slices) == 1:
+        (name,) = slices
+        rows.write.parquet(f"{target}/{name}")
+        return
+    folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+    label = F.concat(F.lit("s"), F.sha1(F.concat(folder, F.lit(columns))))
+    rows.withColumn("slice", label).write.parquet(target, partitionBy="slice")

@@ -272,7 +272,9 @@ class Table:
             )
             # The plain copy comes first, so a write that stops during it is unpublished and will be repeated.
             if self._plain or self._files.exists(self.plain_location):
-                refresh_plain_copy(self._files, self.path, version.folders_of(), partial(self._scan, version))
+                is_plain = base.file_format == "parquet" and not options and self._partition_column not in rows.columns
+                scan, already_plain = partial(self._scan, version), written.values() if is_plain else ()
+                refresh_plain_copy(self._files, self.path, version.folders_of(), scan, already_plain)
             self._journal.add(version.number, asdict(version))
         _log.info("Published version %d of %s with %d new rows", version.number, self.name, count)
         return version

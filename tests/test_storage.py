@@ -5,9 +5,11 @@ import random
 import struct
 import time
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from threading import Thread
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
@@ -28,6 +30,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.support import frames
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import crash_when_publishing
+from tests.support.work import rows_read_by
 
 
 def sale_ids(rows):
@@ -184,7 +187,14 @@ def test_csv_files_keep_their_order_and_split_if_promised_single_lines(spark, tm
     assert employee_profile(staging.read(HR)).first().department_id == 5000
 
 
-def test_the_plain_copy_holds_the_current_rows_after_any_write(spark, tmp_path):
+@pytest.fixture(params=[True, False], ids=["hard links", "no hard links"])
+def hard_links(request, monkeypatch):
+    if not request.param:
+        monkeypatch.setattr(Path, "hardlink_to", Mock(side_effect=OSError("made-up storage without hard links")))
+    return request.param
+
+
+def test_the_plain_copy_holds_the_current_rows_after_any_write(spark, tmp_path, hard_links):
     def rows(*months):
         return local_frame(spark, [(month,) for month in months], "m int")
 
@@ -203,6 +213,28 @@ def test_the_plain_copy_holds_the_current_rows_after_any_write(spark, tmp_path):
     assert plain() == []
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_the_plain_copy_reads_rows_again_only_without_hard_links(spark, tmp_path, hard_links, by_month):
+    odd = [(1, "2024-01-01"), (1, "2024-01-01"), (1, "2024-02-01"), (None, None)]
+    sales, staging = frames.sales(spark, "sale_id sale_date", odd), Staging(spark, tmp_path / "a b", plain_parquet=True)
+    table = staging.table(SALES, by_month)
+    for rows in (sales, sales.limit(0), sales):
+        assert rows_read_by(spark, partial(table.replace, rows)) == (0 if hard_links else rows.count())
+        assert free_storage(staging).left == []
+        plain = spark.read.parquet(table.plain_location).drop("slice")
+        assert plain.dtypes == rows.dtypes
+        assert_same_rows(plain, rows)
+        assert_same_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize("how", [{"file_format": "csv"}, {"options": {"compression": "lz4"}}])
+def test_the_plain_copy_is_ordinary_parquet_however_the_table_is_stored(spark, tmp_path, how):
+    table = Table(spark, tmp_path / "t", plain=True)
+    table.replace(sales_with_ids(spark, 1, 2), **how)
+    assert sorted(pd.read_parquet(table.plain_location).sale_id) == [1, 2]
+    assert {"".join(path.suffixes) for path in tmp_path.glob("t/current/*/part-*")} == {".snappy.parquet"}
+
+
 def test_retention_frees_only_finished_folders_of_its_own(spark, warehouse):
     table = warehouse.table("t")
     for sale_id in (1, 2, 3):
