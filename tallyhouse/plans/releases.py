@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleanse import union_all
 from tallyhouse.plans.control import RunControl
-from tallyhouse.plans.star import STAR, Staged, star_summary, store_star
+from tallyhouse.plans.star import STAR, Staged, StarTable, star_summary, store_star
 from tallyhouse.runtime import concurrently, local_frame
 from tallyhouse.sources.files import Files, new_folder
 from tallyhouse.sources.tables import Journal
@@ -41,10 +44,12 @@ class VersionedWarehouse:
 
     def rebuild(self, staged: Staged, control: RunControl = RunControl()) -> int:
         """Build, check and publish a new version, and return its number. Any failure leaves the current one."""
+        observed = {table.name: Observation() for table in STAR if table.is_fact}
+        tables = [_counting_input(table, observed[table.name]) if table.is_fact else table for table in STAR]
         with new_folder(self.folder, "build") as build:
             candidate = Warehouse(self.spark, f"{self.folder}/{build}")
-            store_star(staged, candidate, control)
-            check_fact_counts(candidate, staged)
+            store_star(staged, candidate, control, tables=tables)
+            check_fact_counts(candidate, staged, {fact: seen.get["rows"] for fact, seen in observed.items()})
             entry, builds, _ = self._state()
             self._journal.add(entry + 1, {"builds": [*builds, build], "current": len(builds) + 1})
         return len(builds) + 1
@@ -90,11 +95,20 @@ class VersionedWarehouse:
         return Warehouse(self.spark, f"{self.folder}/{builds[version - 1]}")
 
 
-def check_fact_counts(warehouse: Warehouse, staged: Staged) -> None:
-    """Fail unless each stored fact has exactly as many rows as the staging table behind it."""
+def _counting_input(fact: StarTable, observed: Observation) -> StarTable:
+    """The same fact, which also counts the staged ``rows`` before they enter its operator."""
+    return replace(fact, operator=lambda staged: fact.operator(staged.observe(observed, F.count("*").alias("rows"))))
+
+
+def check_fact_counts(warehouse: Warehouse, staged: Staged, staged_counts: Mapping[str, int] | None = None) -> None:
+    """Fail unless each stored fact has exactly as many rows as the staging table behind it.
+
+    Args:
+        staged_counts: Fact name -> the rows of its staging table, if they were counted already.
+    """
     facts = [table for table in STAR if table.is_fact]
-    frames = [frame for fact in facts for frame in (warehouse.read(fact.name), staged[fact.feeds[0].name])]
-    counts = concurrently(warehouse.spark, [frame.count for frame in frames])
-    for fact, stored, expected in zip(facts, counts[::2], counts[1::2]):
+    counts = concurrently(warehouse.spark, [warehouse.read(fact.name).count for fact in facts])
+    for fact, stored in zip(facts, counts):
+        expected = staged_counts[fact.name] if staged_counts else staged[fact.feeds[0].name].count()
         if stored != expected:
             raise ReleaseCheckError(f"{fact.name} has {stored} rows, but {expected} were staged")

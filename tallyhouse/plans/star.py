@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cache, partial
@@ -72,6 +72,7 @@ def store_star(
     warehouse: Warehouse,
     control: RunControl = RunControl(),
     inputs: Mapping[str, str | None] | None = None,
+    tables: Sequence[StarTable] = STAR,
 ) -> dict[str, int]:
     """Build the seven tables side by side from staged rows, and replace each in the warehouse.
 
@@ -79,6 +80,7 @@ def store_star(
 
     Args:
         inputs: Table name -> a fingerprint of what it is built from, for resuming.
+        tables: The definitions of the seven tables.
     """
     scratch, one_at_a_time = ExitStack(), Lock()
 
@@ -101,8 +103,8 @@ def store_star(
         return table.version().rows_written
 
     with scratch:
-        counts = concurrently(warehouse.spark, [partial(store, definition) for definition in STAR])
-    return {definition.name: count for definition, count in zip(STAR, counts)}
+        counts = concurrently(warehouse.spark, [partial(store, definition) for definition in tables])
+    return {definition.name: count for definition, count in zip(tables, counts)}
 
 
 def star_keys(staged: Staged) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """Incremental loads: any split or order of deliveries, repeated deliveries, and runs that die midway."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from tallyhouse.plans.fact_merge import InventoryFact, MonthlySales, SalesFact
 from tallyhouse.plans.releases import ReleaseCheckError, VersionedWarehouse, check_fact_counts
 from tallyhouse.plans.retention import free_storage
 from tallyhouse.plans.staging_merge import followed_by, merge_delivery
+from tallyhouse.plans.star import STAR, store_star
 from tallyhouse.sources.dataset import Dataset
 from tests.support import frames
 from tests.support.compare import assert_same_rows, rows_of
@@ -175,3 +177,37 @@ def test_a_version_is_published_whole_and_can_be_restored(spark, tmp_path):
     for use in (releases.open, releases.restore):
         with pytest.raises(FileNotFoundError, match="freed"):
             use(1)
+
+
+@pytest.fixture
+def odd_staging(spark):
+    """Staged rows with repeats, repeated ids and null keys, and a feed without rows."""
+    sale, review = (1, "2024-01-01", 1.0, 7, 7, 7), (1, 10, 100.0)
+    return {
+        "sales": frames.sales(spark, f"{SALE} customer_id product_id store_id", [sale, sale, (None,) * 6]),
+        "inventory": frames.inventory(spark, "", []),
+        "hr": frames.hr(spark, "employee_id department_id salary", [review, review, (None,) * 3]),
+    }
+
+
+def test_a_fact_that_drops_staged_rows_is_not_published(spark, tmp_path, monkeypatch, odd_staging):
+    releases = VersionedWarehouse(spark, tmp_path)
+    releases.rebuild(odd_staging)
+    faulty = [replace(t, operator=lambda rows: rows.where("row_no > 1")) if t.is_fact else t for t in STAR]
+    monkeypatch.setattr("tallyhouse.plans.releases.STAR", faulty)
+    with pytest.raises(ReleaseCheckError, match="fact_sales has 2 rows, but 3"):
+        releases.rebuild(odd_staging)
+    assert (releases.current_version(), releases.open().read("fact_sales").count()) == (1, 3)
+
+
+def test_a_fact_that_loses_its_files_is_not_published(spark, tmp_path, monkeypatch, odd_staging):
+    def store_and_lose(*arguments, **options):
+        store_star(*arguments, **options)
+        for file in tmp_path.glob("build-*/fact_sales/*/*.parquet"):
+            file.unlink()
+
+    releases = VersionedWarehouse(spark, tmp_path)
+    monkeypatch.setattr("tallyhouse.plans.releases.store_star", store_and_lose)
+    with pytest.raises(ReleaseCheckError, match="fact_sales has 0 rows, but 3"):
+        releases.rebuild(odd_staging)
+    assert releases.current_version() == 0

@@ -8,11 +8,13 @@ import pytest
 from tallyhouse.feeds import FEEDS, INVENTORY, SALES
 from tallyhouse.operators import cleanse, facts, joins
 from tallyhouse.plans import fact_merge
+from tallyhouse.plans.releases import VersionedWarehouse
 from tallyhouse.plans.star import store_star
 from tallyhouse.queries import customers, features, incremental, ingest, quality, star, storage, trade
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.workbooks import read_workbook_files
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.work import rows_read_by
 
 # The JVM never compiles a longer method, and interpreting it is many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -90,6 +92,13 @@ def test_the_star_build_scans_the_sales_three_times(spark, tiny_data, warehouse)
     assert rows_read.value == 3 * sales.count()
 
 
+def test_the_release_check_reads_only_the_stored_facts(spark, tiny_data, warehouse, tmp_path):
+    staged, releases = Dataset(spark, tiny_data).all_staged(), VersionedWarehouse(spark, tmp_path / "releases")
+    unchecked = rows_read_by(spark, lambda: store_star(staged, warehouse))
+    checked = rows_read_by(spark, lambda: releases.rebuild(staged))
+    assert checked - unchecked == staged[SALES.name].count() + staged[INVENTORY.name].count()
+
+
 def test_workbook_files_get_their_order_without_a_shuffle(large, tmp_path, explain):
     assert not re.search("Exchange|Join", explain(read_workbook_files(large, {"sales": str(tmp_path)})))
 
