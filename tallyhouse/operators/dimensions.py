@@ -90,6 +90,14 @@ def dim_product(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     return describe_products(distinct_keys(sales, "product_id"), product_catalogue(inventory))
 
 
+def sold_products(products: DataFrame) -> DataFrame:
+    """The ``product_id`` values of the sales behind a :func:`dim_product`, some of them repeated.
+
+    Product 0 may be real, so the unknown member is told by its code: every other code ends in a digit.
+    """
+    return products.where(F.col("product_code") != UNKNOWN_LABEL).select("product_id")
+
+
 def current_catalogue(inventory: DataFrame) -> DataFrame:
     """Per ``product_id``: the code and category of its latest count, and how many ``variants`` it has had."""
     seen = F.struct("snapshot_date", file_order(inventory, INVENTORY))

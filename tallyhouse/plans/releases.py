@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import INVENTORY, SALES, Feed
 from tallyhouse.operators.cleanse import union_all
+from tallyhouse.operators.dimensions import sold_products
 from tallyhouse.plans.control import RunControl
 from tallyhouse.plans.star import STAR, Staged, StarTable, star_summary, store_star
 from tallyhouse.runtime import concurrently, local_frame
@@ -16,6 +19,9 @@ from tallyhouse.sources.files import Files, new_folder
 from tallyhouse.sources.tables import Journal
 from tallyhouse.sources.warehouse import Warehouse
 
+# The version of each table that a rebuild wrote, whatever was merged into the table later.
+_AS_BUILT = 1
+
 
 class ReleaseCheckError(RuntimeError):
     """A rebuilt warehouse does not agree with staging, and was not published."""
@@ -42,14 +48,24 @@ class VersionedWarehouse:
         _, builds, current = self._state()
         return self._warehouse(builds, current if version is None else version)
 
-    def rebuild(self, staged: Staged, control: RunControl = RunControl()) -> int:
-        """Build, check and publish a new version, and return its number. Any failure leaves the current one."""
+    def rebuild(self, staged: Staged, control: RunControl = RunControl(), unchanged: Collection[Feed] = ()) -> int:
+        """Build, check and publish a new version, and return its number. Any failure leaves the current one.
+
+        Args:
+            unchanged: Promises that these feeds have the very rows that the current version was built from. What its
+                dimensions hold of them is then copied and not computed again. The facts always come from staging.
+        """
+        current = self.open() if unchanged else None
         observed = {table.name: Observation() for table in STAR if table.is_fact}
         tables = [_counting_input(table, observed[table.name]) if table.is_fact else table for table in STAR]
+        if current:
+            tables = [table if table.is_fact else _reusing(table, current, unchanged) for table in tables]
         with new_folder(self.folder, "build") as build:
             candidate = Warehouse(self.spark, f"{self.folder}/{build}")
             store_star(staged, candidate, control, tables=tables)
             check_fact_counts(candidate, staged, {fact: seen.get["rows"] for fact, seen in observed.items()})
+            if current:
+                _check_unchanged(candidate, current, unchanged)
             entry, builds, _ = self._state()
             self._journal.add(entry + 1, {"builds": [*builds, build], "current": len(builds) + 1})
         return len(builds) + 1
@@ -100,6 +116,24 @@ def _counting_input(fact: StarTable, observed: Observation) -> StarTable:
     return replace(fact, operator=lambda staged: fact.operator(staged.observe(observed, F.count("*").alias("rows"))))
 
 
+def _reusing(dimension: StarTable, current: Warehouse, unchanged: Collection[Feed]) -> StarTable:
+    """The same dimension, which reads its namesake in ``current`` in the place of unchanged feeds where it can."""
+    stored = partial(current.table(dimension.name).read, version=_AS_BUILT)
+    if all(feed in unchanged for feed in dimension.feeds):
+        return StarTable(dimension.name, stored, ())
+    if dimension.name == "dim_product" and SALES in unchanged:
+        return StarTable(dimension.name, partial(dimension.operator, sold_products(stored())), (INVENTORY,))
+    return dimension
+
+
+def _check_unchanged(candidate: Warehouse, current: Warehouse, unchanged: Collection[Feed]) -> None:
+    """Fail if the row count of a fact shows that its feed did change."""
+    for fact in (table for table in STAR if table.is_fact and table.feeds[0] in unchanged):
+        was, now = (warehouse.table(fact.name).version(_AS_BUILT).rows_written for warehouse in (current, candidate))
+        if was != now:
+            raise ReleaseCheckError(f"Feed '{fact.feeds[0].name}' is not unchanged: it had {was} rows, and has {now}")
+
+
 def check_fact_counts(warehouse: Warehouse, staged: Staged, staged_counts: Mapping[str, int] | None = None) -> None:
     """Fail unless each stored fact has exactly as many rows as the staging table behind it.
 

@@ -111,8 +111,8 @@ def warehouse_retention(spark: SparkSession, data_dir: str, keep_versions: int =
     """A drill: publish three versions, abandon a fourth, restore the first, free the rest, and measure what is kept."""
     data = Dataset(spark, data_dir)
     warehouse, extended = _first_release(spark, data)
-    warehouse.rebuild(data.all_staged() | {SALES.name: extended[SALES.name]})
-    warehouse.rebuild(extended)
+    warehouse.rebuild(data.all_staged() | {SALES.name: extended[SALES.name]}, unchanged=[INVENTORY, HR])
+    warehouse.rebuild(extended, unchanged=[SALES])
     with suppress(JobStopped):
         warehouse.rebuild(extended, RunControl(stop_before=lambda table: table.startswith("dim_")))
     warehouse.restore(1)

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.feeds import SALES
+from tallyhouse.feeds import FEEDS, HR, SALES
 from tallyhouse.operators import dimensions
 from tallyhouse.plans.control import JobStopped, RunControl
 from tallyhouse.plans.dimension_merge import CustomerDimension, EmployeeHistory, ProductDimension
@@ -211,3 +211,33 @@ def test_a_fact_that_loses_its_files_is_not_published(spark, tmp_path, monkeypat
     with pytest.raises(ReleaseCheckError, match="fact_sales has 0 rows, but 3"):
         releases.rebuild(odd_staging)
     assert releases.current_version() == 0
+
+
+@pytest.mark.parametrize("products", [[7, 7, 8, None], [0, 7], []], ids=["odd keys", "product 0 is sold", "no sales"])
+def test_reused_dimensions_equal_rebuilt_ones_after_retention(spark, tmp_path, warehouse, odd_staging, products):
+    def stocked(*codes):
+        return odd_staging | {"sales": sales, "inventory": frames.inventory(spark, "product_code category_id", codes)}
+
+    sold = [(1, "2024-01-01", 1.0, key, key, key) for key in products]
+    sales = frames.sales(spark, f"{SALE} customer_id product_id store_id", sold)
+    restocked = stocked(("PRD_0", 3), ("PRD_0", 3), ("PRD_8", 3), ("UNKNOWN", 3), (None, None))
+    releases = VersionedWarehouse(spark, tmp_path / "releases")
+    releases.rebuild(stocked(("PRD_7", 1), ("OLD_7", 2)))
+    releases.rebuild(restocked, unchanged=[SALES, HR])
+    releases.rebuild(restocked, unchanged=FEEDS)
+    free_storage(releases)
+    assert len(list(tmp_path.glob("releases/build-*"))) == 1
+
+    store_star(restocked, warehouse)
+    for table in STAR:
+        reused, rebuilt = releases.open().read(table.name), warehouse.read(table.name)
+        assert reused.dtypes == rebuilt.dtypes
+        assert_same_rows(reused, rebuilt)
+
+
+def test_a_feed_that_grew_is_not_accepted_as_unchanged(spark, tmp_path, odd_staging):
+    releases, sales = VersionedWarehouse(spark, tmp_path), odd_staging["sales"]
+    releases.rebuild(odd_staging)
+    with pytest.raises(ReleaseCheckError, match="'sales' is not unchanged: it had 3 rows, and has 6"):
+        releases.rebuild(odd_staging | {"sales": followed_by(sales, sales)}, unchanged=[SALES])
+    assert releases.current_version() == 1

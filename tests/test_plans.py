@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyhouse.feeds import FEEDS, INVENTORY, SALES
-from tallyhouse.operators import cleanse, facts, joins
+from tallyhouse.operators import cleanse, dimensions, facts, joins, rfm
 from tallyhouse.plans import fact_merge
 from tallyhouse.plans.releases import VersionedWarehouse
 from tallyhouse.plans.star import store_star
@@ -99,6 +99,14 @@ def test_the_release_check_reads_only_the_stored_facts(spark, tiny_data, warehou
     assert checked - unchecked == staged[SALES.name].count() + staged[INVENTORY.name].count()
 
 
+def test_three_versions_aggregate_each_feed_once_per_change(spark, tiny_data, monkeypatch):
+    aggregations = [(dimensions, "sales_members"), (rfm, "customer_totals"), (dimensions, "employee_profile")]
+    for module, name in aggregations:
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    incremental.warehouse_retention(spark, tiny_data)
+    assert [getattr(module, name).call_count for module, name in aggregations] == [2, 2, 2]
+
+
 def test_workbook_files_get_their_order_without_a_shuffle(large, tmp_path, explain):
     assert not re.search("Exchange|Join", explain(read_workbook_files(large, {"sales": str(tmp_path)})))
 
